@@ -5,7 +5,6 @@ time zone, which moves instants around daylight-saving changes. Nothing here dep
 """
 
 from calendar import monthrange
-from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -25,10 +24,15 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
-def days_of_month(day: date) -> list[date]:
-    """All dates of the month that `day` is in."""
+def duration_text(span: timedelta) -> str:
+    """`span` in the form that Spark's windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
+def month_bounds(day: date) -> tuple[date, date]:
+    """The first and last date of the month that `day` is in."""
     _, length = monthrange(day.year, day.month)
-    return [day.replace(day=number) for number in range(1, length + 1)]
+    return day.replace(day=1), day.replace(day=length)
 
 
 def time_literal(moment: date) -> Column:
@@ -76,10 +80,7 @@ def month_number(day: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def on_days(time: ColumnOrName, days: Collection[date]) -> Column:
-    """Whether `time` falls on one of `days`. The enclosing range is pushed down to the file scan."""
-    if not days:
-        return F.lit(False)
+def within_days(time: ColumnOrName, first: date, last: date) -> Column:
+    """Whether `time` is on a day from `first` to `last`, in a form that reaches the file scan."""
     time = as_column(time)
-    in_range = (time >= time_literal(min(days))) & (time < time_literal(max(days)) + DAY)
-    return in_range & day_of(time).isin(list(days))
+    return (time >= time_literal(first)) & (time < time_literal(last) + DAY)

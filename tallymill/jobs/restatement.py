@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import day_of, month_of, on_days, time_literal
+from tallymill.functions.times import day_of, month_of, time_literal, within_days
 from tallymill.operators.points import SERIES_KEY, last_readings
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
@@ -68,10 +68,13 @@ class DailyTotals:
         late = F.col("received_at") >= time_literal(cutoff)
         late_days = readings.where(late).select(day_of("observed_at")).dropna().distinct()
         days = [day for (day,) in late_days.collect()]
+        if not days:
+            return
         months = {day.replace(day=1) for day in days}
         published = self.table.read(months)
 
-        touched = _figures(readings.where(on_days("observed_at", days))).where(late)
+        in_span = readings.where(within_days("observed_at", min(days), max(days)))
+        touched = _figures(in_span.where(day_of("observed_at").isin(days))).where(late)
         with materialized(self._spark, touched) as fresh:
             # The log goes first: until it is stored, only the table knows the old figures.
             past = fresh.where(F.col("metric_day") < cutoff)

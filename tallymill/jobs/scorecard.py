@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ratio
-from tallymill.functions.times import days_of_month, on_days
+from tallymill.functions.times import month_bounds, within_days
 from tallymill.operators.points import monthly_totals
 from tallymill.operators.targets import TARGET_KEY, current_targets, reaches_target
 from tallymill.plans.inputs import read_points
@@ -46,7 +46,7 @@ def publish_monthly_scorecard(
     )
     months = [month.replace(day=1)] if month else []
     if month:
-        points = points.where(on_days("observed_at", days_of_month(month)))
+        points = points.where(within_days("observed_at", *month_bounds(month)))
         targets = targets.where(F.col("metric_month").isin(months))
 
     output_dir = resolve_output(spark, output_dir)

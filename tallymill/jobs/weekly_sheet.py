@@ -43,14 +43,14 @@ def export_weekly_sheet(
 
     The export replaces the earlier one. A weekday without points is an empty cell, not a zero.
     """
-    weekday, value = F.weekday("observed_at"), F.col("metric_value")
+    day_sums = [
+        F.sum(F.when(F.weekday("observed_at") == number, F.col("metric_value"))).alias(name)
+        for number, name in enumerate(WEEKDAYS)
+    ]
     weeks = (
         read_points(spark, input_dir, "flow")
         .groupBy(*SERIES_KEY, week_of("observed_at").alias("week_start"))
-        .agg(
-            *(F.sum(F.when(weekday == day, value)).alias(name) for day, name in enumerate(WEEKDAYS)),
-            F.sum(value).alias("week_total"),
-        )
+        .agg(*day_sums, F.sum("metric_value").alias("week_total"))
     )
     names = read_table(spark, input_dir, "sites", "site_id", "site_name")
     named = weeks.join(names.where(F.col("site_name") != ""), "site_id", "left")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import HOUR, day_of, epoch_micros, micros
+from tallymill.functions.times import day_of, epoch_micros, micros
 
 
 def daily_attempts(hits: DataFrame, step_count: int, within: timedelta) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import ratio
+from tallymill.functions import filled
+from tallymill.functions.numeric import growth, ratio
 from tallymill.functions.times import month_of
 from tallymill.operators.periods import beside_month_before
 from tallymill.operators.points import SERIES_KEY
@@ -49,6 +50,27 @@ def change_contribution(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def like_for_like_growth(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each flow's monthly growth among the sites that reported in both months, beside the total's.
+
+    Sites that open or close move the total without saying how the existing ones are doing.
+    """
+    now, before = F.col("metric_value"), F.col("previous_metric_value")
+    in_both = filled("metric_value", "previous_metric_value")
+    return (
+        _site_months(spark, input_dir)
+        .groupBy(*_MONTH_KEY)
+        .agg(
+            F.count_if(in_both).alias("site_count"),
+            F.sum(F.when(in_both, now)).cast("decimal(28,3)").alias("like_value"),
+            F.sum(F.when(in_both, before)).cast("decimal(28,3)").alias("previous_like_value"),
+            growth(F.sum(now), F.sum(before)).alias("total_growth"),
+        )
+        .where(F.col("site_count") > 0)
+        .withColumn("like_growth", growth("like_value", "previous_like_value"))
+    )
+
+
 def _site_months(spark: SparkSession, input_dir: str) -> DataFrame:
     points = read_points(spark, input_dir, "flow")
     dated = points.withColumn("metric_month", month_of("observed_at"))

@@ -1,10 +1,19 @@
 """How complete, valid and punctual the incoming readings are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.numeric import ratio
 from tallymill.functions.times import HOUR, day_of
-from tallymill.operators.points import ARRIVAL_ORDER, POINT_KEY, missing_key, out_of_range
+from tallymill.operators.points import (
+    ARRIVAL_ORDER,
+    POINT_KEY,
+    SERIES_KEY,
+    current_points,
+    last_readings,
+    missing_key,
+    out_of_range,
+)
 from tallymill.operators.sites import with_site_known
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.inputs import read_table
@@ -42,3 +51,45 @@ def audit_reading_quality(spark: SparkSession, input_dir: str) -> DataFrame:
             *(F.count_if(fault).alias(name) for name, fault in faults.items()),
         )
     )
+
+
+def reporting_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """On how many days each series reported between its first and last, and how long its gaps were.
+
+    A total over a series with low `coverage` understates what happened at the site.
+    """
+    previous_day = F.lag("day").over(Window.partitionBy(*SERIES_KEY).orderBy("day"))
+    return (
+        current_points(read_table(spark, input_dir, "readings"))
+        .select(*SERIES_KEY, day_of("observed_at").alias("day"))
+        .distinct()
+        .withColumn("gap", F.zeroifnull(F.datediff("day", previous_day) - 1))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("reported_days"),
+            F.count_if(F.col("gap") > 0).alias("gap_count"),
+            F.max("gap").alias("longest_gap_days"),
+        )
+        .withColumn("coverage", ratio("reported_days", F.datediff("last_day", "first_day") + 1))
+    )
+
+
+def arrival_delay_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What share of each metric's measurements is final so many days after the day they were taken.
+
+    A measurement is final once its last correction or withdrawal has arrived. The curve shows how
+    long to wait before publishing a day if restatements are to be rare.
+    """
+    delay_days = F.greatest(F.datediff(day_of("received_at"), day_of("observed_at")), F.lit(0))
+    metric = Window.partitionBy("metric_id")
+    settled = F.sum("settled_count")
+    return (
+        last_readings(read_table(spark, input_dir, "readings"))
+        .groupBy("metric_id", delay_days.alias("delay_days"))
+        .agg(F.count("*").alias("settled_count"))
+        .withColumn(
+            "final_share", ratio(settled.over(metric.orderBy("delay_days")), settled.over(metric))
+        )
+    )

@@ -1,11 +1,12 @@
 """Rates that the catalogue defines as one metric per another, such as orders per visit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
 from tallymill.functions.numeric import ratio
 from tallymill.functions.times import day_of, month_of
+from tallymill.operators.periods import beside_month_before
 from tallymill.operators.points import current_points
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.inputs import read_table
@@ -31,6 +32,43 @@ def ratio_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def rate_change_decomposition(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Why each rate over all sites moved from one month to the next.
+
+    The overall rate can fall while every site improves, if volume shifts to the weaker ones. The
+    change is split into three parts that add up to it: `rate_effect` from the sites' own rates,
+    `mix_effect` from shifts of volume between them, and `turnover_effect` from sites that had
+    volume in only one of the two months.
+    """
+    volume, volume_before = F.col("denominator"), F.col("previous_denominator")
+    rate, rate_before = ratio("numerator", volume), ratio("previous_numerator", volume_before)
+    in_both = (volume > 0) & (volume_before > 0)
+
+    def weighted(site_value: Column, site_volume: Column) -> Column:
+        weight = F.when(in_both, site_volume)
+        return ratio(F.sum(weight * site_value), F.sum(weight))
+
+    site_change = rate - rate_before
+    rate_effect = (weighted(site_change, volume) + weighted(site_change, volume_before)) / 2
+    staying_change = weighted(rate, volume) - weighted(rate_before, volume_before)
+    site_months = beside_month_before(
+        _paired_days(spark, input_dir), ["metric_id", "site_id"], "metric_month", _PARTS
+    )
+    explained = F.col("rate_effect") + F.col("mix_effect")
+    return (
+        site_months.groupBy("metric_id", "metric_month")
+        .agg(
+            F.count_if(in_both).alias("site_count"),
+            ratio(F.sum("previous_numerator"), F.sum(volume_before)).alias("previous_ratio"),
+            ratio(F.sum("numerator"), F.sum(volume)).alias("ratio"),
+            rate_effect.alias("rate_effect"),
+            (staying_change - rate_effect).alias("mix_effect"),
+        )
+        .where(F.col("site_count") > 0)
+        .withColumn("turnover_effect", F.col("ratio") - F.col("previous_ratio") - explained)
+    )
+
+
 def _paired_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """Both parts of each rate per site and day, paired by grouping and not by a self-join."""
     rates = read_table(spark, input_dir, "metric_defs").where(filled("per_metric_id"))

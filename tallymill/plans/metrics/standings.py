@@ -1,10 +1,11 @@
 """Where each site stands among all sites that report a flow."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ratio
-from tallymill.operators.points import monthly_totals
+from tallymill.functions.times import month_number
+from tallymill.operators.points import SERIES_KEY, monthly_totals
 from tallymill.operators.ranking import with_rank
 from tallymill.operators.skew import lookup_join
 from tallymill.plans.inputs import read_points
@@ -14,33 +15,75 @@ _MONTH_KEY = ["metric_id", "metric_month"]
 
 
 def rank_sites(spark: SparkSession, input_dir: str, *, top: int = 10) -> DataFrame:
-    """The `top` sites per flow and month, with their share and their rank a month earlier.
+    """The best sites per flow and month, with their share and their rank a month earlier.
 
     The catalogue says whether more or less is better. Tied sites share a rank and are all listed.
     Every site is ranked, because this month's leader may have been anywhere last month.
     """
-    directions = read_table(spark, input_dir, "metric_defs", "metric_id", "higher_is_better")
-    total = F.col("total_value")
-    totals = monthly_totals(read_points(spark, input_dir, "flow"))
-    scored = lookup_join(totals, directions, ["metric_id"]).select(
-        *totals.columns, F.when(~F.col("higher_is_better"), total).otherwise(-total).alias("score")
-    )
-    ranked = with_rank(scored, _MONTH_KEY, "score", member="site_id", summed="total_value")
-    month_before = ranked.select(
-        "metric_id",
-        F.add_months("metric_month", 1).alias("metric_month"),
-        "site_id",
-        F.col("rank").alias("previous_rank"),
-    )
+    by_month = Window.partitionBy(*SERIES_KEY).orderBy(month_number("metric_month"))
     return (
-        ranked.where(F.col("rank") <= top)
-        .join(month_before, [*_MONTH_KEY, "site_id"], "left")
+        _ranked_totals(spark, input_dir)
+        .withColumn("previous_rank", F.min("rank").over(by_month.rangeBetween(-1, -1)))
+        .where(F.col("rank") <= top)
         .select(
             *_MONTH_KEY,
             "site_id",
             "total_value",
             F.col("rank").alias("site_rank"),
-            ratio(total, "group_sum").alias("site_share"),
+            ratio("total_value", "group_sum").alias("site_share"),
             "previous_rank",
         )
     )
+
+
+def composite_site_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One score up to 100 per site and month that combines its flows, whatever their units.
+
+    A site's standing in a flow is the share of reporting sites that did no better, and the index
+    is the mean of its standings. Unlike the scorecard it needs no targets.
+    """
+    standing = F.col("standing")
+    return (
+        _ranked_totals(spark, input_dir)
+        .withColumn("standing", ratio(F.col("group_size") - F.col("rank") + 1, "group_size"))
+        .groupBy("site_id", "metric_month")
+        .agg(
+            F.count("*").alias("metric_count"),
+            F.min_by("metric_id", F.struct(-standing, "metric_id")).alias("best_metric_id"),
+            F.min_by("metric_id", F.struct(standing, "metric_id")).alias("worst_metric_id"),
+            (100 * F.avg(standing)).alias("site_index"),
+        )
+    )
+
+
+def metric_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much each flow's monthly total depends on a few sites, among those with a positive total.
+
+    Gives the share of the largest tenth of the sites, the Gini coefficient (0 if all are equal) and
+    the Herfindahl index, the sum of squared shares (1 if one site has it all).
+    """
+    totals = monthly_totals(read_points(spark, input_dir, "flow")).where(F.col("total_value") > 0)
+    # The site breaks ties, since the formulas need every site in a position of its own.
+    ordered = totals.withColumn("size", F.struct((-F.col("total_value")).alias("order"), "site_id"))
+    rank, sites, share = F.col("rank"), F.col("group_size"), ratio("total_value", "group_sum")
+    return (
+        with_rank(ordered, _MONTH_KEY, "size", member="site_id", summed="total_value")
+        .groupBy(*_MONTH_KEY)
+        .agg(
+            F.count("*").alias("site_count"),
+            F.sum("total_value").cast("decimal(28,3)").alias("total_value"),
+            F.sum(F.when((rank - 1) * 10 < sites, share)).alias("top_tenth_share"),
+            F.sum(share * (sites + 1 - 2 * rank) / sites).alias("gini"),
+            F.sum(share * share).alias("herfindahl"),
+        )
+    )
+
+
+def _ranked_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    directions = read_table(spark, input_dir, "metric_defs", "metric_id", "higher_is_better")
+    total = F.col("total_value")
+    totals = monthly_totals(read_points(spark, input_dir, "flow"))
+    scored = lookup_join(totals, directions, ["metric_id"]).select(
+        *totals.columns, F.when(~F.col("higher_is_better"), total).otherwise(-total).alias("score")
+    )
+    return with_rank(scored, _MONTH_KEY, "score", member="site_id", summed="total_value")

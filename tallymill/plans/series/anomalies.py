@@ -1,11 +1,13 @@
-"""Days on which a flow is far from what is usual for its site."""
+"""Series that jump far from what is usual for them, or stop moving at all."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import median_of_sorted
-from tallymill.operators.points import SERIES_KEY, daily_totals
+from tallymill.operators.points import SERIES_KEY, current_points, daily_totals
+from tallymill.operators.runs import find_runs
 from tallymill.plans.inputs import read_points
+from tallymill.sources.inputs import read_table
 
 
 def detect_metric_anomalies(
@@ -49,3 +51,20 @@ def detect_metric_anomalies(
             typical.cast("double"),
         )
     )
+
+
+def detect_stuck_series(spark: SparkSession, input_dir: str, *, min_points: int = 5) -> DataFrame:
+    """Stretches in which a series reported the very same value at least `min_points` times.
+
+    A frozen sensor, or an export that sends zeros, passes every range check but shows up here.
+    `resolved_at` is the time of the first different value, null while the series is still stuck.
+    """
+    points = current_points(read_table(spark, input_dir, "readings"))
+    runs = find_runs(points, SERIES_KEY, "observed_at", state="metric_value")
+    return runs.where(F.col("point_count") >= min_points).select(
+        *SERIES_KEY,
+        "started_at",
+        F.col("ended_at").alias("resolved_at"),
+        "point_count",
+        F.col("metric_value").alias("stuck_value"),
+    )

@@ -69,9 +69,10 @@ def fill_series_gaps(spark: SparkSession, input_dir: str, *, max_gap_days: int =
 
 
 def _hourly_summaries(points: DataFrame) -> DataFrame:
-    """Per series and hour, the time `held` between its first and last point and the `area` under it.
+    """Per series and hour, the time `held` from its first to its last point, and the `area`.
 
-    Hours are summed by different tasks, so no task sorts all points of a busy series.
+    The area is value times time. Hours are summed by different tasks, so that no task sorts all
+    points of a busy series.
     """
     at, value = F.col("at"), F.col("metric_value").cast("double")
     in_hour = Window.partitionBy(*SERIES_KEY, "hour").orderBy(at)

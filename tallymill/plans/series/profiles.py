@@ -63,8 +63,9 @@ def weekly_profiles(points: DataFrame) -> DataFrame:
 
 
 def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    count = profiles.count()
-    if count == 0:
+    count, differ = profiles.select(F.count("*"), F.min("profile") != F.max("profile")).first()
+    if not differ:
+        # MLlib cannot fit a model to fewer than two distinct points.
         return profiles.withColumn("cluster_no", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     model = _best_model(vectors, clusters, tasks=max(MIN_TASKS, ceil(count / PROFILES_PER_TASK)))

@@ -7,6 +7,7 @@ more than any other regular visitor.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions import filled
 from tallymill.functions.numeric import ratio
 from tallymill.functions.times import day_of, week_of
 from tallymill.plans.inputs import read_user_events
@@ -68,6 +69,42 @@ def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def user_growth_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each week's active users split into new, retained and returning ones, beside those lost.
+
+    Retained users were also active the week before, returning ones only earlier. The change in
+    active users is always new plus returning minus lost. Weeks without activity are not listed.
+    """
+    by_week = Window.partitionBy("user_id").orderBy("week")
+    days_away = F.datediff("week", F.lag("week").over(by_week))
+    weeks = (
+        _active_weeks(spark, input_dir)
+        .withColumn("days_away", days_away)
+        .groupBy(F.col("week").alias("week_start"))
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(F.col("days_away").isNull()).alias("new_users"),
+            F.count_if(F.col("days_away") == WEEK_DAYS).alias("retained_users"),
+            F.count_if(F.col("days_away") > WEEK_DAYS).alias("returning_users"),
+        )
+    )
+    counts = weeks.columns[1:]
+    is_own_week = F.col("days_on") == 0
+    active_before = F.zeroifnull(F.max(F.when(~is_own_week, F.col("active_users"))))
+    # Each week's row is also handed to the next week, which needs its number of active users.
+    return (
+        weeks.withColumn("days_on", F.explode(F.lit([0, WEEK_DAYS])))
+        .groupBy(F.date_add("week_start", F.col("days_on")).alias("week_start"))
+        .agg(
+            *(F.max(F.when(is_own_week, F.col(name))).alias(name) for name in counts),
+            active_before.alias("active_before"),
+        )
+        .where(filled("active_users"))
+        .withColumn("lost_users", F.col("active_before") - F.col("retained_users"))
+        .drop("active_before")
+    )
+
+
 def _active_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
     events = read_user_events(spark, input_dir)
     return events.select("user_id", week_of("occurred_at").alias("week")).distinct()

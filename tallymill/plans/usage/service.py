@@ -1,9 +1,12 @@
 """How fast and how reliable the service is for its users."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import week_of
+from tallymill.functions import filled
+from tallymill.functions.numeric import ratio
+from tallymill.functions.text import normalised
+from tallymill.functions.times import day_of, week_of
 from tallymill.sources.inputs import read_table
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -18,7 +21,7 @@ def approx_latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame
     """
     measured = (
         read_table(spark, input_dir, "usage_events")
-        .where(F.col("occurred_at").isNotNull() & (F.col("latency_ms") >= 0))
+        .where(filled("occurred_at") & (F.col("latency_ms") >= 0))
         .select("event_id", "device.*", week_of("occurred_at").alias("week_start"), "latency_ms")
         .distinct()
     )
@@ -27,3 +30,30 @@ def approx_latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame
         F.count("*").alias("event_count"),
         *(estimates[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES)),
     )
+
+
+def error_budget_burn(
+    spark: SparkSession, input_dir: str, *, objective: float = 0.95, slow_ms: int = 1000
+) -> DataFrame:
+    """How fast each site uses up the bad events that its service objective allows, day by day.
+
+    An event is bad if it is an error or took longer than `slow_ms`; `objective` is the share that
+    must be good. A burn rate above 1 misses the objective. The 7-day rate tells a lasting problem
+    from one bad day.
+    """
+    if not 0 < objective < 1:
+        raise ValueError(f"objective must lie between 0 and 1, not {objective}")
+    is_bad = (normalised("event_name") == "error") | (F.col("latency_ms") > slow_ms)
+    week = Window.partitionBy("site_id").orderBy(F.unix_date("service_day")).rangeBetween(-6, 0)
+    bad_share_7d = ratio(F.sum("bad_count").over(week), F.sum("event_count").over(week))
+    return (
+        read_table(spark, input_dir, "usage_events")
+        .where(filled("site_id", "occurred_at"))
+        .withColumns({"service_day": day_of("occurred_at"), "is_bad": is_bad})
+        .select("event_id", "site_id", "service_day", "is_bad")
+        .distinct()
+        .groupBy("site_id", "service_day")
+        .agg(F.count("*").alias("event_count"), F.count_if("is_bad").alias("bad_count"))
+        .withColumn("burn_rate", ratio("bad_count", "event_count") / (1 - objective))
+        .withColumn("burn_rate_7d", bad_share_7d / (1 - objective))
+    )

@@ -7,10 +7,11 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 
-from tallymill.functions.times import day_of, on_days
+from tallymill.functions.times import day_of, within_days
 from tallymill.sources.stored import Receipt
 
-DEFAULT_LOADS = 3
+# More loads lose less work to a stop; fewer rewrite the same partitions less often.
+DEFAULT_LOADS = 2
 
 
 @dataclass(frozen=True)
@@ -25,8 +26,8 @@ class Load:
         return {day.isoformat(): rows for day, rows in self.day_rows.items()}
 
     def covers(self) -> Column:
-        """Whether a row of the log belongs to this load."""
-        return on_days("received_at", self.day_rows)
+        """Whether a row of the log arrived between this load's first and last day."""
+        return within_days("received_at", min(self.day_rows), max(self.day_rows))
 
 
 def plan_loads(

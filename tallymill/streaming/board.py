@@ -24,7 +24,7 @@ def stream_latest_values(
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
     """Replay readings as a stream into a board of newest values that marks silent series."""
-    return LatestValues(spark, output_dir).replay(input_dir, batches)
+    return LatestValues(spark, input_dir, output_dir).replay(batches)
 
 
 class LatestValues(StreamJob):
@@ -45,8 +45,11 @@ class LatestValues(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(filled(*SERIES_KEY) & (F.col("observed_at") <= F.col("received_at")))
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return _newest(batch)
+
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        self.table.upsert(batch.select("*", site_bucket()), _newest, receipt)
+        self.table.upsert(batch, _newest, receipt)
 
     def result(self) -> DataFrame:
         """The board. Staleness is worked out on reading, so silent series need no rewrite."""

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.times import HOUR, SECOND, day_of, epoch_micros, time_literal
+from tallymill.functions.times import (
+    HOUR,
+    SECOND,
+    day_of,
+    duration_text,
+    epoch_micros,
+    time_literal,
+)
 from tallymill.sources.files import Folder, ScratchFolder
 from tallymill.sources.loads import plan_loads
 
+EVENT_TIME = "_event_time"
+
 # How much earlier than the latest `received_at` so far a row may be without being out of order.
 ORDER_TOLERANCE = HOUR
 
@@ -23,6 +32,15 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def with_watermark(stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
+    """Add `EVENT_TIME`, a copy of `time` with a watermark that accepts rows up to `delay` behind.
+
+    Spark allows no watermark on a `timestamp_ntz` column, and drops rows exactly on the watermark.
+    """
+    stamped = stream.withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros(time)))
+    return stamped.withWatermark(EVENT_TIME, duration_text(delay + SECOND))
+
+
 def drop_copies(stream: DataFrame, tolerance: timedelta = ORDER_TOLERANCE) -> DataFrame:
     """Pass each distinct row of a stream once; for queries in update mode.
 
@@ -30,14 +48,10 @@ def drop_copies(stream: DataFrame, tolerance: timedelta = ORDER_TOLERANCE) -> Da
     the shuffle, and a row is new if the batch that saw it last is also the one that saw it first.
     Copies share their `received_at`, so a watermark on that column can expire the state.
     """
-    stamps = {
-        "_arrival": F.timestamp_micros(epoch_micros("received_at")),
-        "_batch": F.current_timestamp(),
-    }
     return (
-        stream.withColumns(stamps)
-        .withWatermark("_arrival", f"{tolerance // SECOND + 1} seconds")
-        .groupBy(*stream.columns, "_arrival")
+        with_watermark(stream, "received_at", tolerance)
+        .withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns, EVENT_TIME)
         .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
         .where("_is_new")
         .select(stream.columns)

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 class StreamJob(ABC):
     """Keeps the table `OUTPUT` up to date from some `COLUMNS` of the input table `LOG`.
 
+    `input_dir` holds the tables that the job looks things up in, and the log for a replay.
     The stream's checkpoint lies beside the table, and the two must be kept or discarded together.
     """
 
@@ -26,18 +27,23 @@ class StreamJob(ABC):
     COLUMNS: ClassVar[tuple[str, ...]]
     OUTPUT: ClassVar[TableSpec]
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
+        self.input_dir = input_dir
         self.output_dir = resolve_output(spark, output_dir)
         self.table = self.OUTPUT.at(spark, self.output_dir)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job: filters, lookups and the removal of copies."""
+        """The streaming part of the job: filters, and whatever needs a watermark and state."""
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Shrink a prepared batch to what `merge` needs, before it is put aside for it."""
+        return batch
 
     @abstractmethod
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        """Apply a prepared, non-empty batch. Its last write must give `receipt` to the table."""
+        """Apply a condensed, non-empty batch. Its last write must give `receipt` to the table."""
 
     def result(self) -> DataFrame:
         """What the job has stored so far."""
@@ -67,9 +73,9 @@ class StreamJob(ABC):
         if skipped := sum(state.numRowsDroppedByWatermark for state in states):
             logger.warning("%d rows reached %s out of order and were skipped", skipped, inbox)
 
-    def replay(self, input_dir: str, batches: int) -> DataFrame:
+    def replay(self, batches: int) -> DataFrame:
         """Stream the stored log through the job, restarting it from its checkpoint per batch."""
-        log = read_table(self.spark, input_dir, self.LOG, *self.COLUMNS)
+        log = read_table(self.spark, self.input_dir, self.LOG, *self.COLUMNS)
         inbox = Folder(self.spark, f"{self.table.path}_inbox")
         if inbox.names():
             self.catch_up(inbox.path)
@@ -80,6 +86,6 @@ class StreamJob(ABC):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         receipt = {"batch": batch_id}
         # Even a batch that the table already holds is computed, so that the stream's state has it.
-        with materialized(self.spark, batch) as rows:
+        with materialized(self.spark, self.condense(batch)) as rows:
             if not self.table.holds(receipt) and not rows.isEmpty():
                 self.merge(rows, receipt)

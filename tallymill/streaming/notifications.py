@@ -14,6 +14,7 @@ from tallymill.sources.stored import Receipt, TableSpec
 from tallymill.streaming.job import StreamJob
 
 QUIET_PERIOD = DAY
+_KEY = ("rule_id", "site_id")
 
 
 def stream_threshold_alerts(
@@ -24,15 +25,15 @@ def stream_threshold_alerts(
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
     """Replay readings as a stream and notify of breaches, once in 24 hours per rule and site."""
-    rules = read_table(spark, input_dir, "alert_rules")
-    return ThresholdAlerts(spark, output_dir, rules).replay(input_dir, batches)
+    return ThresholdAlerts(spark, input_dir, output_dir).replay(batches)
 
 
 class ThresholdAlerts(StreamJob):
     """Appends a notification for a breach unless its rule and site had one in the last 24 hours.
 
-    Every reading is tested as it comes; a correction does not take a notification back. The stored
-    notifications are all the state there is, so quiet periods cannot drift apart from them.
+    Every reading is tested as it comes, against the rules as they are then; a correction does not
+    take a notification back. The stored notifications are all the state there is, so quiet periods
+    cannot drift apart from them.
     """
 
     LOG = "readings"
@@ -44,23 +45,16 @@ class ThresholdAlerts(StreamJob):
         partition_by="received_week",
     )
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, alert_rules: DataFrame):
-        super().__init__(spark, output_dir)
-        self._rules = alert_rules
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(filled(*SERIES_KEY, "metric_value"))
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        tested = apply_rules(batch, read_table(self.spark, self.input_dir, "alert_rules"))
+        return tested.where("breaches").select(*_KEY, *ARRIVAL_ORDER, "metric_value", "severity")
+
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        breaches = (
-            apply_rules(batch, self._rules)
-            .where("breaches")
-            .select("rule_id", "site_id", *ARRIVAL_ORDER, "metric_value", "severity")
-        )
         this_week = week_of("received_at")
         recent_weeks = F.explode(F.array(week_of(F.col("received_at") - QUIET_PERIOD), this_week))
         weeks = self.table.partitions_of(batch.select(recent_weeks.alias("received_week")))
-        notifications = throttle(
-            breaches, ["rule_id", "site_id"], ARRIVAL_ORDER, QUIET_PERIOD, self.table.read(weeks)
-        )
+        notifications = throttle(batch, _KEY, ARRIVAL_ORDER, QUIET_PERIOD, self.table.read(weeks))
         self.table.append(notifications.withColumn("received_week", this_week), receipt)

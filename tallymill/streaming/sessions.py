@@ -20,7 +20,7 @@ def stream_sessions(
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
     """Replay usage events as a stream into user sessions, split at pauses of 30 minutes."""
-    return UserSessions(spark, output_dir).replay(input_dir, batches)
+    return UserSessions(spark, input_dir, output_dir).replay(batches)
 
 
 class UserSessions(StreamJob):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import filled
 from tallymill.functions.text import normalised
-from tallymill.functions.times import HOUR, SECOND, floor_time, week_of
+from tallymill.functions.times import HOUR, duration_text, floor_time, week_of
 from tallymill.operators import combined
 from tallymill.sources.loads import DEFAULT_LOADS
 from tallymill.sources.stored import Receipt, TableSpec
@@ -34,7 +34,7 @@ def stream_window_metrics(
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
     """Replay usage events as a stream into one-hour windows that start every quarter of an hour."""
-    return WindowMetrics(spark, output_dir).replay(input_dir, batches)
+    return WindowMetrics(spark, input_dir, output_dir).replay(batches)
 
 
 class WindowMetrics(StreamJob):
@@ -71,7 +71,7 @@ def _windows(events: DataFrame) -> DataFrame:
         F.sum("amount").alias("amount_sum"),
         F.max("latency_ms").alias("max_latency_ms"),
     )
-    window = F.window("step", f"{WINDOW // SECOND} seconds", f"{SLIDE // SECOND} seconds")
+    window = F.window("step", duration_text(WINDOW), duration_text(SLIDE))
     windows = steps.select(window["start"].alias("window_start"), "event_name", *_FIGURES)
     return windows.withColumn("window_week", week_of("window_start"))
 

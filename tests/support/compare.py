@@ -32,7 +32,9 @@ def assert_matches_sql(result: DataFrame, query: Callable, input_dir: str) -> No
     expected = connect(input_dir).sql(SQL_FILES[query.__name__].read_text(encoding="utf-8"))
     types = (str(data_type).lower() for data_type in expected.types)
     assert result.dtypes == list(zip(expected.columns, (_SPARK_TYPES.get(it, it) for it in types)))
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "an empty result would prove nothing"
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
@@ -43,6 +45,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def assert_close_counts(estimates: DataFrame, exact: Iterable) -> None:
+    """Check that rows are equal, except that the last column may be off by 5% or by 2."""
+    estimates, exact = _sorted_rows(estimates), _sorted_rows(exact)
+    assert [row[:-1] for row in estimates] == [row[:-1] for row in exact]
+    for (*key, estimate), (*_, count) in zip(estimates, exact):
+        assert estimate >= 1 and abs(estimate - count) <= max(2, 0.05 * count), key
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
