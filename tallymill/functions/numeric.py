@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions import ColumnOrName, as_column
+from tallymill.functions import ColumnOrName, as_column, bind
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -31,9 +31,13 @@ def growth(value: ColumnOrName, earlier: ColumnOrName) -> Column:
     return ratio(as_column(value) - as_column(earlier), F.abs(earlier))
 
 
-def median_of_sorted(values: ColumnOrName) -> Column:
-    """The median of an ascending array, null if it is empty. Exact for decimals."""
-    size = F.size(values)
-    lower = F.get(values, F.shiftright(size - 1, 1))
-    upper = F.get(values, F.shiftright(size, 1))
-    return (lower + upper) * F.lit(Decimal("0.5"))
+def array_median(values: ColumnOrName) -> Column:
+    """The median of an array without nulls; null if it is empty. Exact for decimals."""
+
+    def middle(ascending: Column) -> Column:
+        size = F.size(ascending)
+        lower = F.get(ascending, F.shiftright(size - 1, 1))
+        upper = F.get(ascending, F.shiftright(size, 1))
+        return (lower + upper) * F.lit(Decimal("0.5"))
+
+    return bind(F.sort_array(values), middle)

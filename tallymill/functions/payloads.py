@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions import ColumnOrName, bind, as_column
+from tallymill.functions import ColumnOrName, as_column, bind
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

@@ -1,23 +1,16 @@
 """Joining each fact to the version of a record that held at the time."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.functions.times import HOUR, floor_time
-from tallymill.operators.skew import heavy_keys, join_heavy
+from tallymill.operators.skew import heavy_keys, with_time_slice
 
 
 def as_of_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    fact_time: str,
-    version_time: str,
-    slice_width: timedelta = HOUR,
+    facts: DataFrame, versions: DataFrame, keys: Sequence[str], fact_time: str, version_time: str
 ) -> DataFrame:
     """Add to each fact the other columns of its key's last version at or before `fact_time`.
 
@@ -35,10 +28,8 @@ def as_of_join(
         ),
         allowMissingColumns=True,
     )
-    sliced = join_heavy(timeline, heavy_keys(timeline, keys), keys).withColumn(
-        "_slice", F.when(F.col("_parts").isNotNull(), floor_time(fact_time, slice_width))
-    )
-    openings = _opening_versions(sliced.where(filled("_parts")), keys, fact_time)
+    sliced = with_time_slice(timeline, heavy_keys(timeline, keys), fact_time)
+    openings = _opening_versions(sliced.where(filled("_slice")), keys, fact_time)
 
     # Nulls sort first: an opening comes before its slice, a version before facts of the same time.
     so_far = (

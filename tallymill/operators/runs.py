@@ -1,13 +1,13 @@
 """Finding unbroken runs of one state in a series."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import HOUR, floor_time
+from tallymill.functions import filled
 from tallymill.operators import Measures, combined
+from tallymill.operators.skew import heavy_keys, with_time_slice
 
 
 def find_runs(
@@ -16,90 +16,92 @@ def find_runs(
     time: str,
     state: str,
     measures: Measures | None = None,
-    nth: str | None = None,
-    slice_width: timedelta = HOUR,
+    min_points: Column | int = 1,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per longest run of consecutive points of a key that are equal in `state`.
+    """One row per run of at least `min_points` consecutive points of a key with equal `state`.
 
-    A key has at most one point per `time`. The result has the keys, the state, the `measures`,
-    `started_at`, `point_count` and `ended_at`, the time of the point after the run, if any.
-    If `nth` names a key column that holds a count n, `nth_at` is the time of the run's n-th point.
+    A point with a null state ends a run and belongs to none. A key has at most one point per
+    `time`, and one value of `min_points`. The result has the keys, the state, `started_at`,
+    `confirmed_at` (when the run became long enough), `ended_at` (the time of the point after it,
+    if any), `point_count` and the `measures`.
 
-    No task sorts a whole series. Runs are first found within time slices, and only the first and
-    last piece of each slice, which may continue in a neighbour, are then brought together per key.
+    No task sorts the whole series of a heavy key. Its runs are found within time slices, and only
+    the pieces at the edges of slices are then brought together. A caller that can find the `heavy`
+    keys more cheaply than by counting `points` may pass them, also by a subset of `keys`.
     """
     measures = measures or {}
-    sliced = points.withColumn("_slice", floor_time(time, slice_width))
-    pieces = _pieces(sliced, keys, time, state, measures, nth)
-    return _join_pieces(pieces, keys, state, measures, nth)
+    heavy = heavy_keys(points, keys) if heavy is None else heavy
+    sliced = with_time_slice(points, heavy, time).withColumn("_needed", F.lit(min_points))
+    keys = [*keys, "_needed"]
+    pieces = _pieces(sliced, keys, time, state, measures)
+
+    is_run = filled(state, "confirmed_at")
+    at_edge = filled("_slice") & ((F.col("_piece") == 1) | ~filled("ended_at"))
+    # The edge pieces of a key share one lane. All others are whole runs and stay with their slice.
+    in_lanes = pieces.where(at_edge | is_run).withColumn(
+        "_lane", F.when(~at_edge, F.col("_slice"))
+    )
+    return _joined(in_lanes, keys, state, measures).where(is_run).drop("_needed")
 
 
 def _pieces(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    state: str,
-    measures: Measures,
-    nth: str | None,
+    sliced: DataFrame, keys: Sequence[str], time: str, state: str, measures: Measures
 ) -> DataFrame:
     """The runs within each slice; `_piece` is the position of their first point in the slice."""
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    position = F.col("_position")
+    position, piece, needed = F.col("_position"), F.col("_piece"), F.col("_needed")
     numbered = sliced.withColumns(
         {
             "_position": F.row_number().over(in_slice),
             "_continues": _same_as_before(state, in_slice),
             "_next_at": F.lead(time).over(in_slice),
         }
-    ).withColumn("_piece", F.max(F.when(~F.col("_continues"), position)).over(_so_far(in_slice)))
+    )
+    # Points without a state have done their part by now, unless they are at the edge of a slice.
+    relevant = numbered.where(filled(state) | (position == 1) | ~filled("_next_at"))
+    in_pieces = relevant.withColumn("_piece", _start_of_run(in_slice))
 
-    figures = [
+    # Any early point of a slice may be the one that confirms a run from before, so they stay apart.
+    early_point = F.when(filled("_slice") & (piece == 1) & (position < needed), position)
+    return in_pieces.groupBy(*keys, "_slice", piece, state, early_point.alias("_early")).agg(
         F.min(time).alias("started_at"),
+        F.min(F.when(position - piece + 1 == needed, F.col(time))).alias("confirmed_at"),
         F.max_by("_next_at", time).alias("ended_at"),
         F.count("*").alias("point_count"),
         *combined(measures),
-    ]
-    if nth:
-        early_time = F.when(position - F.col("_piece") < F.col(nth), F.col(time))
-        figures.append(F.sort_array(F.collect_list(early_time)).alias("_first_times"))
-    return numbered.groupBy(*keys, "_slice", "_piece", state).agg(*figures)
+    )
 
 
-def _join_pieces(
-    pieces: DataFrame, keys: Sequence[str], state: str, measures: Measures, nth: str | None
-) -> DataFrame:
-    # Pieces inside a slice are whole runs and keep a lane of their own; the rest share lane null.
-    opens_slice = F.col("_piece") == 1
-    lane = F.when(~opens_slice & F.col("ended_at").isNotNull(), F.col("_slice"))
+def _joined(pieces: DataFrame, keys: Sequence[str], state: str, measures: Measures) -> DataFrame:
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("started_at")
-    position = F.col("_position")
-    linked = (
-        pieces.withColumn("_lane", lane)
-        .withColumns(
-            {
-                "_position": F.sum("point_count").over(_so_far(in_lane)) - F.col("point_count"),
-                "_continues": opens_slice & _same_as_before(state, in_lane),
-                "ended_at": F.coalesce("ended_at", F.lead("started_at").over(in_lane)),
-            }
-        )
-        .withColumn("_run", F.max(F.when(~F.col("_continues"), position)).over(_so_far(in_lane)))
-    )
+    linked = pieces.withColumns(
+        {
+            "_position": F.sum("point_count").over(in_lane) - F.col("point_count"),
+            "_continues": (F.col("_piece") == 1) & _same_as_before(state, in_lane),
+            "ended_at": F.coalesce("ended_at", F.lead("started_at").over(in_lane)),
+        }
+    ).withColumn("_run", _start_of_run(in_lane))
 
-    figures = [
+    points_before = F.col("_position") - F.col("_run")
+    confirmed_at = F.when(points_before == 0, F.col("confirmed_at")).when(
+        points_before + 1 == F.col("_needed"), F.col("started_at")
+    )
+    runs = linked.groupBy(*keys, "_lane", "_run", state).agg(
         F.min("started_at").alias("started_at"),
+        F.min(confirmed_at).alias("confirmed_at"),
         F.max_by("ended_at", "started_at").alias("ended_at"),
         F.sum("point_count").alias("point_count"),
         *combined(measures),
-    ]
-    if nth:
-        index_in_piece = F.col(nth) - 1 - (position - F.col("_run"))
-        figures.append(F.min(F.get("_first_times", index_in_piece.try_cast("int"))).alias("nth_at"))
-    return linked.groupBy(*keys, "_lane", "_run", state).agg(*figures).drop("_lane", "_run")
+    )
+    return runs.drop("_lane", "_run")
 
 
 def _same_as_before(state: str, window: WindowSpec) -> Column:
-    return (F.row_number().over(window) > 1) & F.col(state).eqNullSafe(F.lag(state).over(window))
+    return (F.col(state) == F.lag(state).over(window)).eqNullSafe(True)
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _start_of_run(window: WindowSpec) -> Column:
+    """The `_position` of the last row so far that does not continue the one before it."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.max(F.when(~F.col("_continues"), F.col("_position"))).over(so_far)

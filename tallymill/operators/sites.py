@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions import filled
 from tallymill.functions.text import first_failure
 from tallymill.operators.asof import as_of_join
 from tallymill.operators.latest import latest_per_key
@@ -54,8 +53,7 @@ def site_periods(site_changes: DataFrame) -> DataFrame:
     """The longest periods in which a site existed with the same attributes; ends are exclusive."""
     state = F.when(F.col("op") != "delete", F.struct(*SITE_ATTRIBUTES))
     states = effective_changes(site_changes).withColumn("state", state)
-    runs = find_runs(states, ["site_id"], "changed_at", "state")
-    return runs.where(filled("state")).select(
+    return find_runs(states, ["site_id"], "changed_at", "state").select(
         "site_id",
         F.col("started_at").alias("valid_from"),
         F.col("ended_at").alias("valid_to"),

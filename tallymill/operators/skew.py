@@ -1,10 +1,14 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions import filled
+from tallymill.functions.times import HOUR, floor_time
+
 # A key with more rows than this gets special treatment. Results never depend on the setting.
 HEAVY_ROWS_SETTING = "spark.tallymill.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000
@@ -38,6 +42,15 @@ def join_heavy(
     return rows.withColumn("_key", key).join(F.broadcast(small), "_key", how).drop("_key")
 
 
+def with_time_slice(
+    rows: DataFrame, heavy: DataFrame, time: str, width: timedelta = HOUR
+) -> DataFrame:
+    """Add `_slice`: for the keys in `heavy` the start of the row's period, for all others null."""
+    keys = [name for name in heavy.columns if name != "_parts"]
+    period = F.when(filled("_parts"), floor_time(time, width))
+    return join_heavy(rows, heavy, keys).withColumn("_slice", period).drop("_parts")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """What the alert rules would have reported over the stored history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.points import current_points
+from tallymill.operators.points import SERIES_KEY, current_points
 from tallymill.operators.rules import apply_rules, watched
 from tallymill.operators.runs import find_runs
+from tallymill.operators.skew import heavy_keys
 from tallymill.sources.inputs import read_table
 
 
@@ -16,29 +17,33 @@ def alert_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     `min_points`-th point; shorter runs are not listed. `resolved_at` is null while it lasts.
     """
     rules = read_table(spark, input_dir, "alert_rules")
-    points = current_points(watched(read_table(spark, input_dir, "readings"), rules))
-    tested = apply_rules(points, rules).withColumns(
+    readings = watched(read_table(spark, input_dir, "readings"), rules)
+    tested = apply_rules(current_points(readings), rules).withColumns(
         {
-            "min_points": F.greatest("min_points", F.lit(1)),
+            "in_breach": F.when(F.col("breaches"), True),
             "is_upper_limit": F.col("comparator") == "above",
-            "low": F.col("metric_value"),
-            "high": F.col("metric_value"),
         }
     )
     runs = find_runs(
-        tested,
-        keys=["site_id", "rule_id", "min_points", "is_upper_limit"],
+        tested.withColumn("worst", _worst_highest("metric_value")),
+        keys=[*SERIES_KEY, "rule_id", "is_upper_limit"],
         time="observed_at",
-        state="breaches",
-        measures={"low": F.min, "high": F.max},
-        nth="min_points",
+        state="in_breach",
+        measures={"worst": F.max},
+        min_points=F.greatest("min_points", F.lit(1)),
+        heavy=heavy_keys(readings, SERIES_KEY),
     )
-    return runs.where(F.col("breaches") & F.col("nth_at").isNotNull()).select(
+    return runs.select(
         "rule_id",
         "site_id",
         "started_at",
-        F.col("nth_at").alias("fired_at"),
+        F.col("confirmed_at").alias("fired_at"),
         F.col("ended_at").alias("resolved_at"),
         "point_count",
-        F.when(F.col("is_upper_limit"), F.col("high")).otherwise(F.col("low")).alias("worst_value"),
+        _worst_highest("worst").alias("worst_value"),
     )
+
+
+def _worst_highest(name: str) -> Column:
+    """Turn the sign under a lower limit, so that worse is greater. Doing it twice undoes it."""
+    return F.when(F.col("is_upper_limit"), F.col(name)).otherwise(-F.col(name))

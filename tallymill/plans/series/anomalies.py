@@ -1,11 +1,13 @@
 """Series that jump far from what is usual for them, or stop moving at all."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import median_of_sorted
+from tallymill.functions import bind
+from tallymill.functions.numeric import array_median
 from tallymill.operators.points import SERIES_KEY, current_points, daily_totals
 from tallymill.operators.runs import find_runs
+from tallymill.operators.skew import heavy_keys
 from tallymill.plans.inputs import read_points
 from tallymill.sources.inputs import read_table
 
@@ -24,31 +26,32 @@ def detect_metric_anomalies(
     earlier spike can move. A day is listed if it is off by more than `deviations` of those and by
     more than half the median; the second test keeps very steady series from raising false alarms.
     """
+
+    # All of this is decimal arithmetic, so a day exactly on a limit is never tipped over it.
+    def typical_gap(expected: Column) -> Column:
+        return array_median(F.transform("history", lambda past: F.abs(past - expected)))
+
+    def is_far_from(expected: Column) -> Column:
+        gap = F.abs(F.col("day_value") - expected)
+        return (gap * 2 > F.abs(expected)) & (gap > typical_gap(expected) * deviations)
+
     same_weekday_before = (
         Window.partitionBy(*SERIES_KEY, F.weekday("metric_day"))
         .orderBy(F.unix_date("metric_day"))
         .rangeBetween(-7 * history_weeks, -7)
     )
-    # All of this is decimal arithmetic, so a day exactly on a limit is never tipped over it.
-    expected, typical = F.col("expected_value"), F.col("typical_deviation")
-    distance = F.abs(F.col("day_value") - expected)
     return (
         daily_totals(read_points(spark, input_dir, "flow"))
-        .withColumn("history", F.sort_array(F.collect_list("day_value").over(same_weekday_before)))
-        .withColumn("history_days", F.size("history"))
-        .where(F.col("history_days") >= min_history_days)
-        .withColumn("expected_value", median_of_sorted("history"))
-        .where(distance * 2 > F.abs(expected))
-        .withColumn("spread", F.sort_array(F.transform("history", lambda it: F.abs(it - expected))))
-        .withColumn("typical_deviation", median_of_sorted("spread"))
-        .where(distance > typical * deviations)
+        .withColumn("history", F.collect_list("day_value").over(same_weekday_before))
+        .where(F.size("history") >= min_history_days)
+        .where(bind(array_median("history"), is_far_from))
         .select(
             *SERIES_KEY,
             "metric_day",
             "day_value",
-            "history_days",
-            expected.cast("double"),
-            typical.cast("double"),
+            F.size("history").alias("history_days"),
+            array_median("history").cast("double").alias("expected_value"),
+            bind(array_median("history"), typical_gap).cast("double").alias("typical_deviation"),
         )
     )
 
@@ -59,9 +62,16 @@ def detect_stuck_series(spark: SparkSession, input_dir: str, *, min_points: int
     A frozen sensor, or an export that sends zeros, passes every range check but shows up here.
     `resolved_at` is the time of the first different value, null while the series is still stuck.
     """
-    points = current_points(read_table(spark, input_dir, "readings"))
-    runs = find_runs(points, SERIES_KEY, "observed_at", state="metric_value")
-    return runs.where(F.col("point_count") >= min_points).select(
+    readings = read_table(spark, input_dir, "readings")
+    runs = find_runs(
+        current_points(readings),
+        keys=SERIES_KEY,
+        time="observed_at",
+        state="metric_value",
+        min_points=min_points,
+        heavy=heavy_keys(readings, SERIES_KEY),
+    )
+    return runs.select(
         *SERIES_KEY,
         "started_at",
         F.col("ended_at").alias("resolved_at"),

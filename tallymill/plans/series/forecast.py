@@ -5,8 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions import bind
-from tallymill.functions.numeric import median_of_sorted
+from tallymill.functions.numeric import array_median
 from tallymill.functions.times import time_literal
 from tallymill.operators.points import SERIES_KEY, daily_totals
 from tallymill.plans.inputs import read_points
@@ -68,7 +67,7 @@ def _histories(daily: DataFrame, first_day: date) -> DataFrame:
 def _fit(histories: DataFrame) -> DataFrame:
     def usual_on(weekday: Column) -> Column:
         days = F.filter("history", lambda day: F.weekday(day["metric_day"]) == weekday)
-        return _median(days["value"])
+        return array_median(days["value"])
 
     def ratio_to_usual(day: Column) -> Column:
         return F.try_divide(day["value"], F.col("usual")[F.weekday(day["metric_day"])])
@@ -76,10 +75,6 @@ def _fit(histories: DataFrame) -> DataFrame:
     recent = F.slice("history", -RECENT_DAYS, RECENT_DAYS)
     return (
         histories.withColumn("usual", F.transform(F.lit(list(range(7))), usual_on))
-        .withColumn("level", _median(F.transform(recent, ratio_to_usual)))
-        .withColumn("recent_median", _median(recent["value"]))
+        .withColumn("level", array_median(F.array_compact(F.transform(recent, ratio_to_usual))))
+        .withColumn("recent_median", array_median(recent["value"]))
     )
-
-
-def _median(values: Column) -> Column:
-    return bind(F.sort_array(F.array_compact(values)), median_of_sorted)

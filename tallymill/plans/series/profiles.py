@@ -32,12 +32,9 @@ def cluster_weekly_profiles(spark: SparkSession, input_dir: str, *, clusters: in
     assigned = _assign_clusters(materialize(weekly_profiles(points)), clusters)
 
     profile = F.col("profile")
-    # One row per cluster, so it is safe to broadcast.
-    centres = assigned.groupBy("cluster_no").agg(
-        F.array(*(F.avg(profile[day]) for day in WEEKDAYS)).alias("centre")
-    )
-    squared_distance = sum((profile[day] - F.col("centre")[day]) ** 2 for day in WEEKDAYS)
-    return assigned.join(F.broadcast(centres), "cluster_no").select(
+    centre = F.lit(_centres(assigned, clusters))[F.col("cluster_no")]
+    squared_distance = sum((profile[day] - centre[day]) ** 2 for day in WEEKDAYS)
+    return assigned.select(
         *SERIES_KEY,
         (profile[SATURDAY] + profile[SUNDAY]).alias("weekend_share"),
         "cluster_no",
@@ -75,6 +72,13 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     return model.transform(vectors).withColumn("cluster_no", cluster_no.cast("int"))
 
 
+def _centres(assigned: DataFrame, clusters: int) -> list[list[float]]:
+    """The mean profile of each cluster, in the order of their numbers; zeros for an empty one."""
+    mean_profile = F.array(*(F.avg(F.col("profile")[day]) for day in WEEKDAYS))
+    found = dict(assigned.groupBy("cluster_no").agg(mean_profile).collect())
+    return [found.get(number, [0.0] * len(WEEKDAYS)) for number in range(clusters)]
+
+
 def _best_model(vectors: DataFrame, clusters: int, tasks: int) -> KMeansModel:
     # A seed only repeats a result if the rows lie in the same partitions in the same order.
     training = vectors.repartition(tasks, *SERIES_KEY).sortWithinPartitions(*SERIES_KEY).persist()

@@ -16,12 +16,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def __contains__(self, name: str) -> bool:
+        return self._fs.exists(self._resolve(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The visible entries of `subfolder` in ascending order; none if it does not exist."""
-        path = self._resolve(subfolder)
-        if not self._fs.exists(path):
+        if subfolder not in self:
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(path))
+        names = (it.getPath().getName() for it in self._fs.listStatus(self._resolve(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

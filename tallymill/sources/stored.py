@@ -65,6 +65,7 @@ class StoredTable:
         self._root = Folder(spark, path)
         self._commits = Folder(spark, self._root / "_commits")
         self._schema = StructType.fromDDL(spec.schema)
+        self._last_seen = _last_commit(self._commits)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -76,11 +77,11 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of commits so far."""
-        return _last_commit(self._commits).version
+        return self._current().version
 
     def receipts(self) -> Receipt:
         """The latest value of every receipt entry committed so far."""
-        return _last_commit(self._commits).receipts
+        return self._current().receipts
 
     def holds(self, receipt: Receipt | None) -> bool:
         """Whether a write with this receipt is already part of the table."""
@@ -88,11 +89,11 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders whose files make up the table, for readers other than Spark."""
-        return [self._root / folder for folder in _last_commit(self._commits).folders]
+        return [self._root / folder for folder in self._current().folders]
 
     def unused_folders(self) -> list[str]:
         """Folders that later commits have superseded, for a retention job to remove."""
-        commit = _last_commit(self._commits)
+        commit = self._current()
         in_progress = _version_prefix(commit.version + 1)
         written = {
             folder
@@ -159,7 +160,7 @@ class StoredTable:
     ) -> None:
         if self.holds(receipt):
             return
-        previous = _last_commit(self._commits)
+        previous = self._current()
         version = previous.version + 1
         name = _version_prefix(version) + uuid4().hex[:8]
         rows = rows.select([F.col(it.name).cast(it.dataType) for it in self._schema])
@@ -178,7 +179,13 @@ class StoredTable:
             receipts=previous.receipts | dict(receipt or {}),
             spec=asdict(self.spec),
         )
-        self._commits.create_text(f"{version:08d}.json", json.dumps(asdict(commit), indent=1))
+        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit), indent=1))
+
+    def _current(self) -> _Commit:
+        """The last commit. A stream piles up commits, so they are not listed every time."""
+        while (name := _commit_name(self._last_seen.version + 1)) in self._commits:
+            self._last_seen = _read_commit(self._commits, name)
+        return self._last_seen
 
     def _data_folders(self, version_name: str) -> list[str]:
         if not self.spec.partition_by:
@@ -194,7 +201,15 @@ class StoredTable:
 
 def _last_commit(commits: Folder) -> _Commit:
     names = commits.names()
-    return _Commit(**json.loads(commits.read_text(names[-1]))) if names else _Commit()
+    return _read_commit(commits, names[-1]) if names else _Commit()
+
+
+def _read_commit(commits: Folder, name: str) -> _Commit:
+    return _Commit(**json.loads(commits.read_text(name)))
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:08d}.json"
 
 
 def _version_prefix(version: int) -> str:

@@ -1,6 +1,7 @@
 """Sliding one-hour figures per event name."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallymill.functions.text import normalised
 from tallymill.functions.times import HOUR, duration_text, floor_time, week_of
 from tallymill.operators import combined
 from tallymill.sources.loads import DEFAULT_LOADS
-from tallymill.sources.stored import Receipt, TableSpec
+from tallymill.sources.stored import Receipt, StoredTable, TableSpec
 from tallymill.streaming.inbox import drop_copies
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.punctuality import timing_defect
@@ -53,12 +54,16 @@ class WindowMetrics(StreamJob):
         partition_by="window_week",
     )
 
+    @cached_property
+    def set_aside(self) -> StoredTable:
+        """The side table."""
+        return EVENTS_SET_ASIDE.at(self.spark, self.output_dir)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drop_copies(stream).withColumn("reason", timing_defect())
 
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        set_aside = EVENTS_SET_ASIDE.at(self.spark, self.output_dir)
-        set_aside.append(batch.where(filled("reason")), receipt)
+        self.set_aside.append(batch.where(filled("reason")), receipt)
         self.table.upsert(_windows(batch.where(~filled("reason"))), _added_up, receipt)
 
 

@@ -107,5 +107,5 @@ def test_growth_is_relative_to_the_absolute_earlier_value(check):
 
 def test_the_median_of_decimals_is_exact(check):
     low, high = Decimal("0.001"), Decimal("0.002")
-    cases = [([low, high], Decimal("0.0015")), ([low, low, high], low), ([], None)]
-    check(numeric.median_of_sorted("x"), "array<decimal(28,3)>", cases)
+    cases = [([low, high], Decimal("0.0015")), ([low, high, low], low), ([], None)]
+    check(numeric.array_median("x"), "array<decimal(28,3)>", cases)

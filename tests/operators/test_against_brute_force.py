@@ -61,31 +61,24 @@ def test_as_of_join(spark, random, use_settings):
     assert_same_rows(joined, [(*fact, label(*fact)) for fact in facts])
 
 
-@pytest.mark.parametrize("slice_minutes", [1, 60, 10_000])
-def test_runs(spark, random, slice_minutes):
+@pytest.mark.parametrize("minutes_apart, min_points", [(1, 1), (1, 4), (10, 4), (10, 9), (90, 2)])
+def test_runs(spark, random, use_settings, minutes_apart, min_points):
+    use_settings(AS_IF_HUGE)
     points = [
-        (key, time, random.choice(["on"] * 6 + ["off", None]), random.randrange(9))
-        for key, time in sorted(set(moments(random, 600, 250)))
+        (key, time, random.choice(["on"] * 9 + ["off", None]), random.randrange(9))
+        for key, time in sorted(set(moments(random, 600, 250, timedelta(minutes=minutes_apart))))
     ]
     expected = []
     for key, series in by_key(points):
         runs = [list(run) for _, run in groupby(series, key=lambda point: point[1])]
         for run, following in zip(runs, [*runs[1:], None]):
             times, states, values = zip(*run)
-            ended_at = following and following[0][0]
-            fourth = times[3] if len(run) > 3 else None
-            expected.append((key, 4, states[0], times[0], ended_at, len(run), sum(values), fourth))
+            if states[0] and len(run) >= min_points:
+                marks = (times[0], times[min_points - 1], following and following[0][0])
+                expected.append((key, states[0], *marks, len(run), sum(values)))
 
     rows = frame(spark, points, "key int, time timestamp_ntz, state string, value int")
-    runs = find_runs(
-        rows.withColumn("n", F.lit(4)),
-        ["key", "n"],
-        "time",
-        "state",
-        measures={"value": F.sum},
-        nth="n",
-        slice_width=timedelta(minutes=slice_minutes),
-    )
+    runs = find_runs(rows, ["key"], "time", "state", {"value": F.sum}, min_points)
     assert_same_rows(runs, expected)
 
 

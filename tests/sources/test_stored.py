@@ -36,6 +36,12 @@ def test_a_table_can_be_opened_by_its_path_alone(spark, table):
     assert_same_rows(StoredTable.open(spark, table.path).read(), ROWS)
 
 
+def test_an_open_table_sees_what_others_commit(spark, table, rows):
+    for _ in range(2):
+        StoredTable.open(spark, table.path).append(rows((9, 90, MONDAY)))
+    assert (table.version(), table.read().count()) == (3, 5)
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, rows):
     earlier = table.read()
     table.replace(rows((9, 90, MONDAY)))

@@ -8,7 +8,7 @@ from tallymill.streaming.board import LatestValues, stream_latest_values
 from tallymill.streaming.notifications import ThresholdAlerts, stream_threshold_alerts
 from tallymill.streaming.sessions import UserSessions, stream_sessions
 from tallymill.streaming.visitors import stream_active_users
-from tallymill.streaming.windows import EVENTS_SET_ASIDE, WindowMetrics, stream_window_metrics
+from tallymill.streaming.windows import WindowMetrics, stream_window_metrics
 from tests.support.compare import (
     assert_close_counts,
     assert_matches_sql,
@@ -63,7 +63,7 @@ def test_copies_in_different_batches_count_once(spark, tables, output_dir, feed)
             (at("01-01 10:15"), "view", 1, None, None),
         ],
     )
-    set_aside = EVENTS_SET_ASIDE.at(spark, output_dir).read().select("event_id", "reason")
+    set_aside = job.set_aside.read().select("event_id", "reason")
     assert_same_rows(set_aside, [(late["event_id"], "late")])
 
 
