@@ -16,6 +16,7 @@ from tallymill.jobs import (
 from tallymill.plans.metrics import (
     breakdowns,
     changes,
+    channels,
     distributions,
     pacing,
     quality,
@@ -53,6 +54,7 @@ REPORTS = (
     quality.audit_reading_quality,
     quality.reporting_coverage,
     quality.arrival_delay_profile,
+    channels.combine_reporting_channels,
     breakdowns.metrics_by_territory_as_of,
     breakdowns.metrics_by_tag,
     breakdowns.site_tree_rollup,
@@ -71,6 +73,7 @@ REPORTS = (
     gauges.fill_series_gaps,
     alerts.alert_episodes,
     anomalies.detect_metric_anomalies,
+    anomalies.detect_level_shifts,
     anomalies.detect_stuck_series,
     forecast.forecast_daily_flows,
     profiles.cluster_weekly_profiles,

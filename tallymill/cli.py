@@ -10,6 +10,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from tallymill.catalog import QUERIES, REPORTS, STREAM_JOBS
+from tallymill.plans.metrics.requests import RequestError
 from tallymill.session import build_session
 from tallymill.sources.inputs import SchemaError
 from tallymill.sources.stored import StoredTable, TableSpec
@@ -22,7 +23,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         options.handler(spark or build_session(options.master), options)
-    except (SchemaError, FileNotFoundError) as error:
+    except (FileNotFoundError, RequestError, SchemaError) as error:
         parser.exit(1, f"error: {error}\n")
 
 
@@ -41,10 +42,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     job = STREAM_JOBS[options.name](spark, options.input, options.output)
-    if options.once:
-        job.catch_up(options.inbox)
-    else:
-        job.start(options.inbox, options.every).awaitTermination()
+    job.run(options.inbox, every=None if options.once else options.every)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:

@@ -1,6 +1,6 @@
 """Column expressions built from Spark's own functions; none of them runs Python per row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -20,6 +20,11 @@ def filled(*columns: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
+def first_true(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first condition that holds, null if none does."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,8 +4,6 @@ Spark's casts accept outer spaces, signs, exponents and partial dates, so each c
 matches the whole text against the one format that senders have agreed to.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,11 +47,6 @@ def parse_instant(text: ColumnOrName) -> Column:
     return F.when(_matches(text, _INSTANT), local_time - F.lit(SECOND) * seconds_ahead)
 
 
-def first_failure(checks: Mapping[str, Column]) -> Column:
-    """The name of the first condition that holds, null if none does."""
-    return F.coalesce(*(F.when(failed, name) for name, failed in checks.items()))
-
-
 def _matches(text: ColumnOrName, pattern: str) -> Column:
     # `$` would also match before a final line break.
     return as_column(text).rlike(rf"\A{pattern}\z")

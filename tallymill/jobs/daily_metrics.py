@@ -1,12 +1,13 @@
 """The store's main table: one validated figure per site, metric and day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions import filled
+from tallymill.functions import filled, first_true
 from tallymill.functions.numeric import mean
-from tallymill.functions.text import first_failure
-from tallymill.functions.times import day_of, month_of
+from tallymill.functions.times import day_of, month_bounds, month_of, within_days
 from tallymill.operators.points import (
     POINT_KEY,
     SERIES_KEY,
@@ -29,20 +30,28 @@ DAILY_METRICS = TableSpec(
 QUARANTINE = TableSpec(
     "daily_metrics_quarantine",
     "reading_id bigint, site_id bigint, metric_id bigint, observed_at timestamp_ntz, "
-    "metric_value decimal(18,3), reason string",
+    "metric_value decimal(18,3), reason string, metric_month date",
+    partition_by="metric_month",
 )
 
 
 def build_daily_metrics(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    month: date | None = None,
 ) -> DataFrame:
     """Validate the readings and publish one figure per site, metric and day.
 
     The figure is the sum for a flow, the mean for a gauge and the last value for a counter.
     Readings without a full key, and points with an unknown site or metric or a value out of range,
     go to quarantine with a reason. Corrections apply first: a rejected one is not undone.
+    Given a date as `month`, only that month is read and replaced; otherwise everything is.
     """
     readings = read_table(spark, input_dir, "readings")
+    if month:
+        readings = readings.where(within_days("observed_at", *month_bounds(month)))
     checked = check_points(
         current_points(readings, carry=["reading_id"]),
         read_table(spark, input_dir, "sites"),
@@ -56,10 +65,12 @@ def build_daily_metrics(
 
     output_dir = resolve_output(spark, output_dir)
     daily = DAILY_METRICS.at(spark, output_dir)
+    months = [month.replace(day=1)] if month else None
     with materialized(spark, checked) as points:
-        rejected = points.where(filled("reason")).select(keyless.columns)
-        QUARANTINE.at(spark, output_dir).replace(rejected.unionByName(keyless))
-        daily.replace(daily_figures(points.where(F.col("reason").isNull())))
+        rejected = points.where(filled("reason")).select(keyless.columns).unionByName(keyless)
+        rejected = rejected.withColumn("metric_month", month_of("observed_at"))
+        QUARANTINE.at(spark, output_dir).replace(rejected, months)
+        daily.replace(daily_figures(points.where(~filled("reason"))), months)
     return daily.read().drop("metric_month")
 
 
@@ -68,7 +79,7 @@ def check_points(points: DataFrame, sites: DataFrame, metric_defs: DataFrame) ->
     measurable = metric_defs.where(F.col("metric_kind").isin("flow", "gauge", "counter")).select(
         "metric_id", "metric_kind", "min_value", "max_value"
     )
-    reason = first_failure(
+    reason = first_true(
         {
             "unknown_site": ~F.col("site_known"),
             "unknown_metric": F.col("metric_kind").isNull(),

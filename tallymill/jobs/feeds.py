@@ -1,26 +1,13 @@
-"""Turning the unparsed reports of the second channel into typed measurements."""
+"""Ingesting the reports that arrive as raw JSON or CSV text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.payloads import parse_json_text
-from tallymill.functions.text import (
-    first_failure,
-    normalised,
-    parse_day,
-    parse_id,
-    parse_instant,
-    parse_value,
-)
-from tallymill.functions.times import month_of
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.messages import parse_csv_sheets, parse_json_reports
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
 from tallymill.sources.workspace import materialized, resolve_output
 
-JSON_PAYLOAD = "struct<site: string, at: string, points: array<string>>"
-JSON_POINT = "struct<metric: string, value: string>"
-
 _JSON_COLUMNS = (
     "message_id bigint, point_no int, site_id bigint, observed_at timestamp_ntz, "
     "metric_id bigint, metric_value decimal(18,3)"
@@ -65,92 +52,6 @@ def ingest_csv_uploads(
     return _store(spark, cells, output_dir, CSV_CELLS, CSV_QUARANTINE)
 
 
-def parse_json_reports(messages: DataFrame, metric_defs: DataFrame) -> DataFrame:
-    """One row per point of each JSON message; a message without points gives one, numbered 0."""
-    elements = (
-        _payloads(messages, "json")
-        .withColumn("report", parse_json_text("payload", JSON_PAYLOAD))
-        .select("*", F.posexplode_outer("report.points").alias("index", "element"))
-        .withColumn("point", F.from_json("element", JSON_POINT))
-    )
-    readable = F.col("index").isNotNull()
-    points = elements.select(
-        "message_id",
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("point_no"),
-        F.when(readable, parse_id("report.site")).alias("site_id"),
-        F.when(readable, parse_instant("report.at")).alias("observed_at"),
-        normalised("point.metric").alias("metric_code"),
-        parse_value("point.value").alias("metric_value"),
-        F.col("payload").alias("raw_text"),
-    ).withColumn("observed_month", month_of("observed_at"))
-    checks = {
-        "malformed": F.col("point_no") == 0,
-        "bad_site": F.col("site_id").isNull(),
-        "bad_time": F.col("observed_at").isNull(),
-    }
-    return _with_status(points, metric_defs, checks)
-
-
-def parse_csv_sheets(messages: DataFrame, metric_defs: DataFrame) -> DataFrame:
-    """One row per filled metric cell of each sheet; a ragged line gives one, for cell 0.
-
-    A sheet's header is `site,day` followed by metric codes of its own choice. Cells are unquoted.
-    """
-    lines = (
-        _payloads(messages, "csv")
-        .select("message_id", F.split("payload", r"\r?\n").alias("lines"))
-        .withColumn("header", F.split(F.col("lines")[0], ","))
-        .select("message_id", "header", F.posexplode("lines").alias("line_index", "line"))
-        .where((F.col("line_index") > 0) & (F.trim("line") != ""))
-        .withColumn("cells", F.split("line", ","))
-        .withColumn("cells", F.when(F.size("cells") == F.size("header"), F.col("cells")))
-        .withColumn("site_id", parse_id(F.trim(F.get("cells", 0))))
-        .withColumn("metric_day", parse_day(F.trim(F.get("cells", 1))))
-    )
-    index, cell = F.col("index"), F.trim("cell")
-    cells = (
-        lines.select("*", F.posexplode_outer("cells").alias("index", "cell"))
-        .where(index.isNull() | ((index >= 2) & (cell != "")))
-        .select(
-            "message_id",
-            (F.col("line_index") + 1).alias("line_no"),
-            F.coalesce(index + 1, F.lit(0)).alias("cell_no"),
-            "site_id",
-            "metric_day",
-            month_of("metric_day").alias("metric_month"),
-            normalised(F.get("header", index)).alias("metric_code"),
-            parse_value(cell).alias("metric_value"),
-            F.col("line").alias("raw_text"),
-        )
-    )
-    checks = {
-        "malformed": F.col("cell_no") == 0,
-        "bad_site": F.col("site_id").isNull(),
-        "bad_day": F.col("metric_day").isNull(),
-    }
-    return _with_status(cells, metric_defs, checks)
-
-
-def _payloads(messages: DataFrame, payload_format: str) -> DataFrame:
-    of_format = messages.where(F.col("payload_format") == payload_format)
-    return of_format.select("message_id", "payload").distinct()
-
-
-def _with_status(rows: DataFrame, metric_defs: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """Look up the metric and name the first failed check. Only bad rows keep their raw text."""
-    metric_ids = metric_defs.groupBy("metric_code").agg(F.min("metric_id").alias("metric_id"))
-    failure = first_failure(
-        checks
-        | {"bad_metric": F.col("metric_id").isNull(), "bad_value": F.col("metric_value").isNull()}
-    )
-    return (
-        lookup_join(rows, metric_ids, ["metric_code"], "left")
-        .withColumn("status", F.coalesce(failure, F.lit("ok")))
-        .withColumn("raw_text", F.when(F.col("status") != "ok", F.col("raw_text")))
-        .drop("metric_code")
-    )
-
-
 def _store(
     spark: SparkSession, rows: DataFrame, output_dir: str | None, good: TableSpec, bad: TableSpec
 ) -> DataFrame:

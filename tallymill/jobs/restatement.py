@@ -79,11 +79,11 @@ class DailyTotals:
             # The log goes first: until it is stored, only the table knows the old figures.
             past = fresh.where(F.col("metric_day") < cutoff)
             changes = _changes(past, published, logged=self.log.read([cutoff]))
-            self.log.replace_partitions(changes.withColumn("cutoff", F.lit(cutoff)), [cutoff])
+            self.log.replace(changes.withColumn("cutoff", F.lit(cutoff)), [cutoff])
 
             kept = published.join(fresh, _FIGURE_KEY, "left_anti")
             renewed = fresh.where(F.col("point_count") > 0).select(kept.columns)
-            self.table.replace_partitions(kept.unionByName(renewed), months)
+            self.table.replace(kept.unionByName(renewed), months)
 
 
 def _figures(readings: DataFrame) -> DataFrame:

@@ -44,16 +44,16 @@ def publish_monthly_scorecard(
     targets = current_targets(
         read_table(spark, input_dir, "metric_targets"), read_table(spark, input_dir, "metric_defs")
     )
-    months = [month.replace(day=1)] if month else []
     if month:
         points = points.where(within_days("observed_at", *month_bounds(month)))
-        targets = targets.where(F.col("metric_month").isin(months))
+        targets = targets.where(F.col("metric_month") == month.replace(day=1))
 
     output_dir = resolve_output(spark, output_dir)
     scorecard = SCORECARD.at(spark, output_dir)
     with materialized(spark, target_outcomes(targets, points)) as outcomes:
-        SCORECARD_DETAIL.at(spark, output_dir).replace_partitions(outcomes, months)
-        scorecard.replace_partitions(site_scores(outcomes), months)
+        months = [month.replace(day=1)] if month else scorecard.partitions_of(outcomes)
+        SCORECARD_DETAIL.at(spark, output_dir).replace(outcomes, months)
+        scorecard.replace(site_scores(outcomes), months)
     return scorecard.read()
 
 

@@ -65,4 +65,4 @@ class SiteHistory:
         rebuilt = site_periods(lookup_join(self.changes.read(), sites, ["site_id"], "left_semi"))
         others = lookup_join(self.table.read(buckets), sites, ["site_id"], "left_anti")
         periods = others.unionByName(rebuilt.select("*", site_bucket()))
-        self.table.replace_partitions(periods, buckets, receipt)
+        self.table.replace(periods, buckets, receipt)

@@ -5,8 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions import filled
-from tallymill.functions.text import first_failure
+from tallymill.functions import filled, first_true
 from tallymill.sources.workspace import materialize
 
 # Marks a term whose input is derived. Substitution clears the mark, unless the input is part of a
@@ -51,7 +50,7 @@ def expand_formulas(metric_defs: DataFrame, metric_terms: DataFrame) -> Formulas
 def _direct_terms(metric_defs: DataFrame, metric_terms: DataFrame) -> DataFrame:
     derived = metric_defs.where(F.col("metric_kind") == "derived").select("metric_id")
     inputs = metric_defs.select(F.col("metric_id").alias("input_metric_id"), "metric_kind")
-    problem = first_failure(
+    problem = first_true(
         {
             "no_terms": F.col("term_id").isNull(),
             "null_factor": F.col("factor").isNull(),

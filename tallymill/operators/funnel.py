@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import day_of, epoch_micros, micros
+from tallymill.functions.times import day_of, epoch_micros, floor_time, micros
+from tallymill.operators.skew import slice_width
 
 
 def daily_attempts(hits: DataFrame, step_count: int, within: timedelta) -> DataFrame:
@@ -29,27 +30,26 @@ def daily_attempts(hits: DataFrame, step_count: int, within: timedelta) -> DataF
     in_time = F.filter(elapsed, lambda taken: taken <= micros(within))
     return (
         paths.where(step == 0)
-        .groupBy("user_id", F.col("day").alias("start_day"))
+        .groupBy("user_id", day_of("slice").alias("start_day"))
         .agg(F.min("path").alias("path"))
         .select("user_id", "start_day", in_time.alias("elapsed_micros"))
     )
 
 
 def _usable_hits(hits: DataFrame, step_count: int) -> DataFrame:
-    """Keep only the hits that an attempt can pass through, a handful per user and hour.
+    """Keep only the hits that an attempt can pass through, a handful per user and time slice.
 
-    Such a hit is the hour's first of its step, or the first after a usable hit of the step before.
-    Hours are thinned by different tasks, so a robot's whole history is never sorted in one.
+    Such a hit is the slice's first of its step, or the first after a usable hit of the step before.
+    Slices are thinned by different tasks, so a robot's whole history is never sorted in one.
     """
     step, at = F.col("step"), F.col("at")
-    earlier = Window.partitionBy("user_id", "day", "hour").orderBy(at)
+    earlier = Window.partitionBy("user_id", "slice").orderBy(at)
     earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
 
     marked = hits.distinct().select(
         "user_id",
         "step",
-        day_of("occurred_at").alias("day"),
-        F.hour("occurred_at").alias("hour"),
+        floor_time("occurred_at", slice_width(hits.sparkSession)).alias("slice"),
         epoch_micros("occurred_at").alias("at"),
         F.lit(False).alias("usable"),
     )
@@ -58,4 +58,4 @@ def _usable_hits(hits: DataFrame, step_count: int) -> DataFrame:
         last_lead_in = F.max(F.when((step == number - 1) & F.col("usable"), at)).over(earlier)
         comes_first = (step == number) & (last_own.isNull() | (last_lead_in >= last_own))
         marked = marked.withColumn("usable", F.col("usable") | comes_first)
-    return marked.where("usable").drop("hour", "usable")
+    return marked.where("usable").drop("usable")

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions import filled
-from tallymill.functions.text import first_failure
+from tallymill.functions import filled, first_true
 from tallymill.functions.times import day_of, month_of
 from tallymill.operators.latest import latest_per_key
 from tallymill.operators.skew import lookup_join
@@ -22,7 +21,7 @@ ARRIVAL_ORDER = ("received_at", "reading_id")
 
 def missing_key() -> Column:
     """Which part of its key a reading lacks, such as 'null_site_id'; null if it is complete."""
-    return first_failure({f"null_{name}": F.col(name).isNull() for name in POINT_KEY})
+    return first_true({f"null_{name}": F.col(name).isNull() for name in POINT_KEY})
 
 
 def out_of_range() -> Column:

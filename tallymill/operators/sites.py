@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import first_failure
+from tallymill.functions import first_true
 from tallymill.operators.asof import as_of_join
 from tallymill.operators.latest import latest_per_key
 from tallymill.operators.runs import find_runs
@@ -30,7 +30,7 @@ def with_site_known(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 def change_defect() -> Column:
     """Why a row of the change feed cannot be used; null if it can."""
-    return first_failure(
+    return first_true(
         {
             "null_site_id": F.col("site_id").isNull(),
             "null_changed_at": F.col("changed_at").isNull(),

@@ -3,15 +3,19 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.functions.times import HOUR, floor_time
+from tallymill.functions.times import DAY, floor_time
 
-# A key with more rows than this gets special treatment. Results never depend on the setting.
+# Two session settings steer how work is divided; results never depend on them.
+# A key with more rows than this gets special treatment.
 HEAVY_ROWS_SETTING = "spark.tallymill.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000
+# One task sorts no more of a key's history than this.
+SLICE_SETTING = "spark.tallymill.sliceSeconds"
+DEFAULT_SLICE_SECONDS = 3600
 
 # Bounds the list of heavy keys, so that it can be broadcast. A key that misses the list is handled
 # like any ordinary one, and holds less than a ten-thousandth of the rows.
@@ -42,13 +46,19 @@ def join_heavy(
     return rows.withColumn("_key", key).join(F.broadcast(small), "_key", how).drop("_key")
 
 
-def with_time_slice(
-    rows: DataFrame, heavy: DataFrame, time: str, width: timedelta = HOUR
-) -> DataFrame:
-    """Add `_slice`: for the keys in `heavy` the start of the row's period, for all others null."""
+def slice_width(spark: SparkSession) -> timedelta:
+    """The length of the time slices into which long series are cut. None spans a midnight."""
+    width = timedelta(seconds=int(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))))
+    if width <= timedelta(0) or DAY % width:
+        raise ValueError(f"{SLICE_SETTING} must divide a day evenly")
+    return width
+
+
+def with_time_slice(rows: DataFrame, heavy: DataFrame, time: str) -> DataFrame:
+    """Add `_slice`: for the keys in `heavy` the start of the row's slice, for all others null."""
     keys = [name for name in heavy.columns if name != "_parts"]
-    period = F.when(filled("_parts"), floor_time(time, width))
-    return join_heavy(rows, heavy, keys).withColumn("_slice", period).drop("_parts")
+    start = F.when(filled("_parts"), floor_time(time, slice_width(rows.sparkSession)))
+    return join_heavy(rows, heavy, keys).withColumn("_slice", start).drop("_parts")
 
 
 def lookup_join(

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,19 +102,25 @@ def run_metric_requests(
     `requests_file` is a local JSON file with a list of objects that have the fields of
     `MetricRequest`. Without it, the standard requests are answered.
     """
-    requests = STANDARD_REQUESTS
-    if requests_file:
-        entries = json.loads(Path(requests_file).read_text(encoding="utf-8"))
-        requests = [MetricRequest(**entry) for entry in entries]
+    requests = load_requests(requests_file) if requests_file else STANDARD_REQUESTS
     return answer_requests(spark, input_dir, requests)
 
 
+def load_requests(path: str) -> list[MetricRequest]:
+    """The requests in a local JSON file."""
+    try:
+        return [MetricRequest(**entry) for entry in json.loads(Path(path).read_bytes())]
+    except (TypeError, ValueError) as error:
+        raise RequestError(f"{path} is not a list of requests: {error}") from error
+
+
 def answer_requests(
     spark: SparkSession, input_dir: str, requests: Sequence[MetricRequest]
 ) -> DataFrame:
     """One row per `request`, `period_start` and `breakdown` (a JSON object), with its `value`.
 
-    A request that is not valid gets a single row with the `error` and does not stop the others.
+    A request that is not valid, or fails on the data as a division by zero does, gets a single row
+    with the `error` and does not stop the others.
     The points are prepared once for all requests, with only the metrics and joins that they use.
     """
     if not requests:
@@ -126,8 +132,10 @@ def answer_requests(
     answers = []
     for request in requests:
         try:
-            answer = _answer(request, points, recipes)
-        except (AnalysisException, RequestError) as error:
+            answer = materialize(_answer(request, points, recipes))
+        except (PySparkException, RequestError) as error:
+            if not _is_fault_of_request(error):
+                raise
             answer = spark.range(1).select(F.lit(str(error).strip().splitlines()[0]).alias("error"))
         answers.append(_in_answer_layout(answer.withColumn("request", F.lit(request.name))))
     return reduce(DataFrame.unionByName, answers)
@@ -193,9 +201,17 @@ def _answer(request: MetricRequest, points: DataFrame, recipes: Recipes) -> Data
             F.count("*").alias("point_count"),
             F.expr(request.formula).cast("double").alias("value"),
         )
+        .select("period_start", "breakdown", "point_count", "value")
     )
 
 
+def _is_fault_of_request(error: PySparkException | RequestError) -> bool:
+    """False for trouble with the cluster or the storage. SQL states 22xxx are errors in data."""
+    if isinstance(error, (AnalysisException, RequestError)):
+        return True
+    return (error.getSqlState() or "").startswith("22")
+
+
 def _contribution(recipe: dict[int, float]) -> Column:
     weights = F.map_from_arrays(F.lit(list(recipe)), F.lit(list(recipe.values())))
     return F.col("metric_value") * weights.cast("map<bigint, double>")[F.col("metric_id")]

@@ -1,10 +1,10 @@
-"""Series that jump far from what is usual for them, or stop moving at all."""
+"""Series that jump for a day, move to a new level, or stop moving at all."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions import bind
-from tallymill.functions.numeric import array_median
+from tallymill.functions import bind, filled
+from tallymill.functions.numeric import array_median, ratio
 from tallymill.operators.points import SERIES_KEY, current_points, daily_totals
 from tallymill.operators.runs import find_runs
 from tallymill.operators.skew import heavy_keys
@@ -56,6 +56,60 @@ def detect_metric_anomalies(
     )
 
 
+def detect_level_shifts(
+    spark: SparkSession, input_dir: str, *, weeks: int = 2, min_change: float = 0.25
+) -> DataFrame:
+    """Days from which a flow stayed at a new level, as opposed to jumping for a day.
+
+    Each day of the following `weeks` is paired with the same weekday that many weeks earlier, so
+    the shape of the week cancels out. A pair is up or down if it differs by `min_change` of its
+    larger value. A shift needs five pairs per week and four in five of them to agree. Of
+    neighbouring days that qualify, the one with the most `agreement` is listed, the first on ties.
+    """
+    span = 7 * weeks
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy(F.unix_date("metric_day"))
+    ahead = by_day.rangeBetween(0, span - 1)
+    value, earlier, votes = F.col("value"), F.col("earlier"), F.col("votes")
+    moved = F.abs(value - earlier) >= min_change * F.greatest(value, earlier)
+    days = (
+        daily_totals(read_points(spark, input_dir, "flow").where(F.col("metric_value") >= 0))
+        .withColumn("value", F.col("day_value").cast("double"))
+        .withColumn("earlier", F.sum(value).over(by_day.rangeBetween(-span, -span)))
+        .withColumns(
+            {
+                "pairs": F.count(earlier).over(ahead),
+                "votes": F.sum(F.when(moved, F.signum(value - earlier))).over(ahead),
+                "old_level": F.avg(earlier).over(ahead),
+                "new_level": F.avg(F.when(filled("earlier"), value)).over(ahead),
+            }
+        )
+    )
+    qualifies = (F.col("pairs") >= 5 * weeks) & (F.abs(votes) * 5 >= F.col("pairs") * 4)
+    doubt = (-ratio(F.abs(votes), "pairs")).alias("doubt")
+    candidates = days.withColumns(
+        {
+            "direction": F.when(qualifies, F.when(votes > 0, "up").otherwise("down")),
+            "candidate": F.struct(doubt, "metric_day", "old_level", "new_level"),
+        }
+    )
+    turns = ~F.col("direction").eqNullSafe(F.lag("direction").over(by_day))
+    return (
+        candidates.withColumn("turns", turns)
+        .withColumn("stretch", F.count_if("turns").over(by_day))
+        .where(filled("direction"))
+        .groupBy(*SERIES_KEY, "stretch", "direction")
+        .agg(F.min("candidate").alias("best"))
+        .select(
+            *SERIES_KEY,
+            F.col("best.metric_day").alias("shift_day"),
+            "direction",
+            (-F.col("best.doubt")).alias("agreement"),
+            "best.old_level",
+            "best.new_level",
+        )
+    )
+
+
 def detect_stuck_series(spark: SparkSession, input_dir: str, *, min_points: int = 5) -> DataFrame:
     """Stretches in which a series reported the very same value at least `min_points` times.
 

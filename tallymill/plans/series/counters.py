@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import day_of
+from tallymill.functions.times import day_of, floor_time
 from tallymill.operators.points import SERIES_KEY
+from tallymill.operators.skew import slice_width
 from tallymill.plans.inputs import read_points
 
 
@@ -14,19 +15,18 @@ def counter_increase(spark: SparkSession, input_dir: str) -> DataFrame:
     A step between two points belongs to the day of the later one. Negative values mark failed
     measurements and are skipped.
 
-    Steps are first summed within each hour, and the steps between hours are then added from the
-    hourly summaries, so no task sorts all points of a busy series.
+    Steps are first summed within time slices, and the steps between slices are then added from
+    those summaries, so no task sorts all points of a busy series.
     """
     value = F.col("metric_value")
-    hour_key = [*SERIES_KEY, "metric_day", "hour"]
-    in_hour = Window.partitionBy(*hour_key).orderBy("observed_at")
+    in_slice = Window.partitionBy(*SERIES_KEY, "slice").orderBy("observed_at")
     inner_step = _step(F.col("previous"), value)
-    hours = (
+    slices = (
         read_points(spark, input_dir, "counter")
         .where(value >= 0)
-        .withColumns({"metric_day": day_of("observed_at"), "hour": F.hour("observed_at")})
-        .withColumn("previous", F.lag(value).over(in_hour))
-        .groupBy(*hour_key)
+        .withColumn("slice", floor_time("observed_at", slice_width(spark)))
+        .withColumn("previous", F.lag(value).over(in_slice))
+        .groupBy(*SERIES_KEY, "slice")
         .agg(
             F.min_by(value, "observed_at").alias("opening"),
             F.max_by(value, "observed_at").alias("closing"),
@@ -34,11 +34,11 @@ def counter_increase(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
 
-    by_hour = Window.partitionBy(*SERIES_KEY).orderBy("metric_day", "hour")
+    by_slice = Window.partitionBy(*SERIES_KEY).orderBy("slice")
     opening_step = _step(F.col("previous"), F.col("opening"))
     return (
-        hours.withColumn("previous", F.lag("closing").over(by_hour))
-        .groupBy(*SERIES_KEY, "metric_day")
+        slices.withColumn("previous", F.lag("closing").over(by_slice))
+        .groupBy(*SERIES_KEY, day_of("slice").alias("metric_day"))
         .agg(*(F.sum(F.col(name) + amount).alias(name) for name, amount in opening_step.items()))
         .where(F.col("step_count") > 0)
         .withColumn("increase", F.col("increase").cast("decimal(28,3)"))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import mean, ratio
-from tallymill.functions.times import DAY, HOUR, SECOND, day_of, epoch_micros, micros
+from tallymill.functions.times import DAY, SECOND, day_of, epoch_micros, micros
 from tallymill.operators.points import SERIES_KEY
+from tallymill.operators.skew import slice_width
 from tallymill.plans.inputs import read_points
 
 
@@ -15,7 +16,7 @@ def gauge_time_weighted_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     A value holds until the next point, but for at most 24 hours, so an outage shows up as fewer
     `covered_seconds` and not as a flat line. Time past midnight counts for the next day.
     """
-    hours = _hourly_summaries(read_points(spark, input_dir, "gauge"))
+    slices = _slice_summaries(read_points(spark, input_dir, "gauge"))
 
     last_at, until = F.col("last_at"), F.col("until")
     next_at = F.lead("first_at").over(Window.partitionBy(*SERIES_KEY).orderBy("first_at"))
@@ -27,7 +28,7 @@ def gauge_time_weighted_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     tomorrow = _day_share(F.date_add("day", 1), held_tomorrow, held_tomorrow * F.col("last_value"))
     return (
-        hours.withColumn("until", F.least(next_at, last_at + micros(DAY)))
+        slices.withColumn("until", F.least(next_at, last_at + micros(DAY)))
         .select(*SERIES_KEY, F.inline(F.array(today, tomorrow)))
         .where(F.col("held") > 0)
         .groupBy(*SERIES_KEY, "metric_day")
@@ -68,19 +69,19 @@ def fill_series_gaps(spark: SparkSession, input_dir: str, *, max_gap_days: int =
     )
 
 
-def _hourly_summaries(points: DataFrame) -> DataFrame:
-    """Per series and hour, the time `held` from its first to its last point, and the `area`.
+def _slice_summaries(points: DataFrame) -> DataFrame:
+    """Per series and slice, the time `held` from its first to its last point, and the `area`.
 
-    The area is value times time. Hours are summed by different tasks, so that no task sorts all
+    The area is value times time. Slices are summed by different tasks, so that no task sorts all
     points of a busy series.
     """
     at, value = F.col("at"), F.col("metric_value").cast("double")
-    in_hour = Window.partitionBy(*SERIES_KEY, "hour").orderBy(at)
+    in_slice = Window.partitionBy(*SERIES_KEY, "slice").orderBy(at)
     return (
         points.withColumn("at", epoch_micros("observed_at"))
-        .withColumn("hour", at - F.pmod(at, F.lit(micros(HOUR))))
-        .withColumn("held", F.coalesce(F.lead(at).over(in_hour), at) - at)
-        .groupBy(*SERIES_KEY, "hour")
+        .withColumn("slice", at - F.pmod(at, F.lit(micros(slice_width(points.sparkSession)))))
+        .withColumn("held", F.coalesce(F.lead(at).over(in_slice), at) - at)
+        .groupBy(*SERIES_KEY, "slice")
         .agg(
             day_of(F.min("observed_at")).alias("day"),
             F.min(at).alias("first_at"),

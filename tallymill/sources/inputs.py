@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.sources.files import Folder
 from tallymill.sources.schemas import INPUT_SCHEMAS
 
 
@@ -23,6 +24,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str, *columns: str) ->
     in the middle of a job. Both raise `SchemaError` here, before any data is read or written.
     """
     path = f"{input_dir}/{name}.parquet"
+    if f"{name}.parquet" not in Folder(spark, input_dir):
+        raise FileNotFoundError(f"the input table {path} does not exist")
     needed = declared_schema(name, *columns)
     _check_schema(path, spark.read.parquet(path).schema, needed)
     return spark.read.schema(needed).parquet(path)

@@ -87,9 +87,9 @@ class StoredTable:
         """Whether a write with this receipt is already part of the table."""
         return bool(receipt) and receipt.items() <= self.receipts().items()
 
-    def folders(self) -> list[str]:
-        """The folders whose files make up the table, for readers other than Spark."""
-        return [self._root / folder for folder in self._current().folders]
+    def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+        """The folders whose files make up the table, or some of its partitions."""
+        return [self._root / folder for folder in self._folders_of(self._current(), partitions)]
 
     def unused_folders(self) -> list[str]:
         """Folders that later commits have superseded, for a retention job to remove."""
@@ -105,10 +105,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now; later writes do not change it."""
-        folders = self.folders()
-        if partitions is not None:
-            wanted = self._partition_names(partitions)
-            folders = [folder for folder in folders if _last_name(folder) in wanted]
+        folders = self.folders(partitions)
         if not folders:
             blanks = [F.lit(None).cast(it.dataType).alias(it.name) for it in self._schema]
             return self._spark.range(0).select(blanks).limit(0)
@@ -119,28 +116,34 @@ class StoredTable:
         """The partitions that `rows` fall in: one value per folder, however many rows there are."""
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
-    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, receipt, supersedes=lambda old, written: True)
-
-    def append(
-        self, rows: DataFrame, receipt: Receipt | None = None, replacing: Iterable[Partition] = ()
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] | None = None,
+        receipt: Receipt | None = None,
     ) -> None:
-        """Add `rows`, and in the same step take out what the partitions in `replacing` held."""
-        named = self._partition_names(replacing)
-        self._write(rows, receipt, supersedes=lambda old, written: old in named)
+        """In one step, take out what `partitions` held (by default, everything) and add `rows`."""
+        if self.holds(receipt):
+            return
+        previous = self._current()
+        version = previous.version + 1
+        superseded = self._folders_of(previous, partitions)
+        commit = _Commit(
+            version,
+            folders=sorted(set(previous.folders) - set(superseded)) + self._write(rows, version),
+            receipts=previous.receipts | dict(receipt or {}),
+            spec=asdict(self.spec),
+        )
+        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit), indent=1))
+
+    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Add `rows` to the table."""
+        self.replace(rows, partitions=[], receipt=receipt)
 
     def append_unseen(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose `id_column` is not in the table yet."""
         self.append(rows.join(self.read().select(id_column).distinct(), id_column, "left_anti"))
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition] = (), receipt: Receipt | None = None
-    ) -> None:
-        """Replace the partitions that `rows` fall in, and `partitions` even if they get no row."""
-        named = self._partition_names(partitions)
-        self._write(rows, receipt, supersedes=lambda old, written: old in named | written)
-
     def upsert(
         self,
         rows: DataFrame,
@@ -151,17 +154,12 @@ class StoredTable:
 
         `combine` reduces stored and new rows to one per key. A key must fix its partition.
         """
-        stored = self.read(self.partitions_of(rows))
-        merged = combine(stored.unionByName(rows.select(stored.columns)))
-        self.replace_partitions(merged, receipt=receipt)
+        partitions = self.partitions_of(rows)
+        stored = self.read(partitions)
+        self.replace(combine(stored.unionByName(rows.select(stored.columns))), partitions, receipt)
 
-    def _write(
-        self, rows: DataFrame, receipt: Receipt | None, supersedes: Callable[[str, set[str]], bool]
-    ) -> None:
-        if self.holds(receipt):
-            return
-        previous = self._current()
-        version = previous.version + 1
+    def _write(self, rows: DataFrame, version: int) -> list[str]:
+        """Write `rows` to a new folder, not yet part of the table, and list its data folders."""
         name = _version_prefix(version) + uuid4().hex[:8]
         rows = rows.select([F.col(it.name).cast(it.dataType) for it in self._schema])
         if self.spec.partition_by:
@@ -169,17 +167,7 @@ class StoredTable:
             rows = rows.hint("rebalance", self.spec.partition_by)
         writer = rows.write.options(**self.spec.options)
         writer.save(self._root / name, self.spec.file_format, partitionBy=self.spec.partition_by)
-
-        added = self._data_folders(name)
-        written = {_last_name(folder) for folder in added}
-        kept = [old for old in previous.folders if not supersedes(_last_name(old), written)]
-        commit = _Commit(
-            version,
-            folders=kept + added,
-            receipts=previous.receipts | dict(receipt or {}),
-            spec=asdict(self.spec),
-        )
-        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit), indent=1))
+        return self._data_folders(name)
 
     def _current(self) -> _Commit:
         """The last commit. A stream piles up commits, so they are not listed every time."""
@@ -192,11 +180,11 @@ class StoredTable:
             return [version_name]
         return [f"{version_name}/{name}" for name in self._root.names(version_name)]
 
-    def _partition_names(self, partitions: Iterable[Partition]) -> set[str]:
-        return {
-            f"{self.spec.partition_by}={_NULL_PARTITION if value is None else str(value).lower()}"
-            for value in partitions
-        }
+    def _folders_of(self, commit: _Commit, partitions: Iterable[Partition] | None) -> list[str]:
+        if partitions is None:
+            return commit.folders
+        texts = {_NULL_PARTITION if value is None else str(value).lower() for value in partitions}
+        return [folder for folder in commit.folders if folder.rpartition("=")[2] in texts]
 
 
 def _last_commit(commits: Folder) -> _Commit:
@@ -214,7 +202,3 @@ def _commit_name(version: int) -> str:
 
 def _version_prefix(version: int) -> str:
     return f"version={version:08d}-"
-
-
-def _last_name(folder: str) -> str:
-    return folder.rpartition("/")[2]

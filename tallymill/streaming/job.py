@@ -6,6 +6,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallymill.sources.files import Folder
 from tallymill.sources.inputs import declared_schema, read_table
@@ -15,6 +16,8 @@ from tallymill.streaming.inbox import deliver, read_inbox
 
 logger = logging.getLogger(__name__)
 
+PROGRESS_CHECK_SECONDS = 30
+
 
 class StreamJob(ABC):
     """Keeps the table `OUTPUT` up to date from some `COLUMNS` of the input table `LOG`.
@@ -49,8 +52,8 @@ class StreamJob(ABC):
         """What the job has stored so far."""
         return self.table.read().drop(self.OUTPUT.partition_by)
 
-    def start(self, inbox: str, every: str | None = "1 minute") -> StreamingQuery:
-        """Follow `inbox` with a batch `every` so often; with None, stop once all is processed."""
+    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+        """Follow `inbox` at an interval such as '1 minute'; without one, stop once caught up."""
         stream = read_inbox(self.spark, inbox, declared_schema(self.LOG, *self.COLUMNS))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -62,25 +65,28 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str) -> None:
-        """Process the files that have reached `inbox` since the last run, then stop."""
-        query = self.start(inbox, every=None)
+    def run(self, inbox: str, every: str | None = None) -> None:
+        """Like `start`, but wait for the stream to end, and warn of rows that it had to skip."""
+        query = self.start(inbox, every)
+        ended, last_seen = False, -1
         try:
-            query.awaitTermination()
+            while not ended:
+                ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
+                for progress in query.recentProgress:
+                    if progress.numInputRows and progress.batchId > last_seen:
+                        last_seen = progress.batchId
+                        _warn_of_skipped_rows(progress, inbox)
         finally:
             query.stop()
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if skipped := sum(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("%d rows reached %s out of order and were skipped", skipped, inbox)
 
     def replay(self, batches: int) -> DataFrame:
         """Stream the stored log through the job, restarting it from its checkpoint per batch."""
         log = read_table(self.spark, self.input_dir, self.LOG, *self.COLUMNS)
         inbox = Folder(self.spark, f"{self.table.path}_inbox")
         if inbox.names():
-            self.catch_up(inbox.path)
+            self.run(inbox.path)
         for _ in deliver(log, inbox, batches):
-            self.catch_up(inbox.path)
+            self.run(inbox.path)
         return self.result()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -89,3 +95,8 @@ class StreamJob(ABC):
         with materialized(self.spark, self.condense(batch)) as rows:
             if not self.table.holds(receipt) and not rows.isEmpty():
                 self.merge(rows, receipt)
+
+
+def _warn_of_skipped_rows(progress: StreamingQueryProgress, inbox: str) -> None:
+    if skipped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        logger.warning("at least %d rows reached %s out of order and were skipped", skipped, inbox)

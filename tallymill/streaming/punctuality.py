@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import first_failure
+from tallymill.functions import first_true
 from tallymill.functions.times import HOUR
 
 MAX_DELAY = HOUR
@@ -15,7 +15,7 @@ def timing_defect() -> Column:
     The test uses only the event's own two times, so it does not depend on how batches fall.
     """
     occurred_at, received_at = F.col("occurred_at"), F.col("received_at")
-    return first_failure(
+    return first_true(
         {
             "no_time": occurred_at.isNull(),
             "early": received_at < occurred_at,

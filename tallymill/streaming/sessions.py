@@ -11,6 +11,8 @@ from tallymill.streaming.inbox import ORDER_TOLERANCE, drop_copies
 from tallymill.streaming.job import StreamJob
 from tallymill.streaming.punctuality import MAX_DELAY, timing_defect
 
+_OPEN = [True]
+
 
 def stream_sessions(
     spark: SparkSession,
@@ -59,13 +61,13 @@ class UserSessions(StreamJob):
             keys=["user_id"],
             time="session_start",
             measures={"event_count": F.sum, "amount_sum": F.sum, "entry": F.min},
-            earlier_sessions=self.table.read([True]).withColumn("entry", entry),
+            earlier_sessions=self.table.read(_OPEN).withColumn("entry", entry),
         )
         # No on-time event that is still to come can have occurred before this.
         horizon = batch.select(F.max("received_at") - (ORDER_TOLERANCE + MAX_DELAY)).scalar()
         is_open = (F.col("session_end") + SESSION_GAP > horizon).alias("is_open")
         rows = sessions.select("*", "entry.entry_event_id", "entry.entry_page", is_open)
-        self.table.append(rows, receipt, replacing=[True])
+        self.table.replace(rows, _OPEN, receipt)
 
     def result(self) -> DataFrame:
         return super().result().drop("entry_event_id")

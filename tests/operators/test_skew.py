@@ -55,3 +55,9 @@ def test_only_a_lookup_within_the_threshold_goes_unsalted(facts, lookup, use_set
 def test_outer_joins_cannot_be_salted(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         salted_join(facts, lookup, ["key"], "full")
+
+
+def test_slices_may_not_span_midnight(spark, use_settings):
+    use_settings({skew.SLICE_SETTING: "7000"})
+    with pytest.raises(ValueError, match="divide a day"):
+        skew.slice_width(spark)

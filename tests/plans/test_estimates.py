@@ -25,6 +25,12 @@ WEEKDAY_AVERAGES = """
     SELECT site_id, metric_id, list(average ORDER BY weekday) FROM averages
     GROUP BY ALL HAVING count(*) = 7 AND sum(average) > 0 ORDER BY ALL
 """
+ODD_READINGS = [
+    reading(1, VISITS, "01-02 12:00", -999),
+    reading(1, VISITS, "01-03 12:00", None),
+    reading(1, VISITS, None, 50, received="01-04"),
+    reading(None, VISITS, "01-05", 50),
+]
 
 
 def daily(site_id, values):
@@ -64,6 +70,7 @@ def test_forecasts_ignore_the_future_and_cope_with_zeros_and_unseen_weekdays(spa
     spiky = [5000, *(week * 7)[1:46], 777, 777]
     weekdays_only = ([8] * 5 + [None] * 2) * 7
     readings = daily(1, spiky) + daily(2, [0] * 40) + daily(3, weekdays_only) + daily(4, [1] * 27)
+    readings += readings[:9] + ODD_READINGS
     result = forecast_daily_flows(spark, tables(readings=readings), horizon_days=3)
     assert_same_rows(
         result.select("site_id", "actual_value", "forecast_value"),
@@ -96,7 +103,7 @@ def test_clusters_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir,
 def test_identical_profiles_make_one_cluster(spark, tables):
     readings = daily(1, [1] * 7) + daily(2, [9] * 14) + daily(3, [0] * 7) + daily(4, [1] * 6)
     assert_same_rows(
-        cluster_weekly_profiles(spark, tables(readings=readings)),
+        cluster_weekly_profiles(spark, tables(readings=readings + readings[:3] + ODD_READINGS)),
         [(1, VISITS, 2 / 7, 0, 0), (2, VISITS, 2 / 7, 0, 0)],
     )
 

@@ -79,6 +79,16 @@ def test_a_day_exactly_on_the_limit_is_no_anomaly(spark, tables):
     )
 
 
+def test_a_lasting_change_is_a_shift_but_a_spike_or_a_weekend_is_not(spark, tables):
+    usual = {at("01-01") + timedelta(days=day): 70 if day % 7 < 5 else 7 for day in range(70)}
+    doubled = {time: value * 2 for time, value in usual.items() if time >= at("02-01")}
+    readings = series(VISITS, usual | doubled) + series(VISITS, usual | {at("02-01"): 900}, 2)
+    assert_same_rows(
+        anomalies.detect_level_shifts(spark, tables(readings=readings)),
+        [(1, VISITS, FEBRUARY, "up", 1, 52, 104)],
+    )
+
+
 def test_a_site_that_moves_leaves_its_past_behind(spark, tables):
     input_dir = tables(
         readings=series(VISITS, {"01-01": 1, "01-09": 2, "01-10": 4, "01-20": 8}),

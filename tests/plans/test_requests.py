@@ -5,10 +5,12 @@ import pytest
 from tallymill.plans.metrics.requests import (
     STANDARD_REQUESTS,
     MetricRequest,
+    RequestError,
     answer_requests,
+    load_requests,
     run_metric_requests,
 )
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, defined_rows
 from tests.support.tables import (
     CATALOGUE,
     FAULTS,
@@ -67,6 +69,28 @@ def test_formulas_filters_breakdowns_and_grains(spark, input_dir):
     )
 
 
+def test_requests_agree_with_the_definitions_of_fixed_reports(spark, awkward_dir):
+    requests = [
+        MetricRequest("territory", "sum(orders)", by=["territory"]),
+        MetricRequest("site_id", "sum(derived_32)", by=["site_id"]),
+    ]
+    answers = {request.name: [] for request in requests}
+    for row in answer_requests(spark, awkward_dir, requests).collect():
+        group = json.loads(row.breakdown)[row.request]
+        answers[row.request].append((group, row.period_start.date(), row.value))
+
+    totals = defined_rows("metrics_by_territory_as_of", awkward_dir)
+    derived = defined_rows("derived_metric_values", awkward_dir)
+    assert_same_rows(
+        answers["territory"],
+        [(area, month, total) for area, flow_id, month, *_, total in totals if flow_id == ORDERS],
+    )
+    assert_same_rows(
+        answers["site_id"],
+        [(site, month, value) for metric_id, site, month, _, value in derived if metric_id == 32],
+    )
+
+
 def test_a_bad_request_gets_an_error_and_the_others_their_answer(spark, input_dir, tmp_path):
     bad = {
         "names no metric": {"formula": "sum(vists)"},
@@ -74,6 +98,7 @@ def test_a_bad_request_gets_an_error_and_the_others_their_answer(spark, input_di
         "PARSE_SYNTAX_ERROR": {"formula": "sum(visits"},
         "MISSING_AGGREGATION": {"formula": "visits"},
         "fortnight": {"formula": "sum(visits)", "grain": "fortnight"},
+        "DIVIDE_BY_ZERO": {"formula": "sum(visits) / (0 * sum(visits))"},
         "circular": {"formula": "sum(endless)"},
     }
     good = {"name": "good", "formula": "sum(visits)", "grain": "year"}
@@ -85,6 +110,13 @@ def test_a_bad_request_gets_an_error_and_the_others_their_answer(spark, input_di
     assert {row.request for row in answers if row.request in (row.error or "")} == set(bad)
 
 
+@pytest.mark.parametrize("text", ["[", '[{"name": "x", "formla": "1"}]', '{"name": "x"}'])
+def test_a_file_that_holds_no_list_of_requests_is_refused(tmp_path, text):
+    (tmp_path / "requests.json").write_text(text)
+    with pytest.raises(RequestError, match="not a list of requests"):
+        load_requests(str(tmp_path / "requests.json"))
+
+
 def test_the_standard_requests_all_have_answers(spark, sample_dir):
     answers = run_metric_requests(spark, sample_dir).where("value > 0").collect()
     assert {row.request for row in answers} == {request.name for request in STANDARD_REQUESTS}

@@ -50,7 +50,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, rows):
 
 
 def test_replacing_partitions_can_also_empty_them(table, rows):
-    table.replace_partitions(rows((4, 40, MONDAY)), partitions=[None])
+    table.replace(rows((4, 40, MONDAY)), partitions=[MONDAY, None])
     assert_same_rows(table.read(), [(4, 40, MONDAY), (2, 20, TUESDAY)])
 
 

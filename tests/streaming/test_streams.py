@@ -44,7 +44,7 @@ def feed(drop, inbox):
     def run(job, *batches):
         for rows in batches:
             drop(job, rows)
-            job.catch_up(inbox)
+            job.run(inbox)
         return job.result()
 
     return run
@@ -67,6 +67,12 @@ def test_copies_in_different_batches_count_once(spark, tables, output_dir, feed)
     assert_same_rows(set_aside, [(late["event_id"], "late")])
 
 
+def test_rows_far_out_of_arrival_order_are_reported(spark, tables, output_dir, feed, caplog):
+    batches = [[usage_event(1, "view", day)] for day in ("02-01", "01-01")]
+    feed(WindowMetrics(spark, tables(), output_dir), *batches)
+    assert "out of order and were skipped" in caplog.text
+
+
 def test_an_event_out_of_order_joins_two_open_sessions(spark, tables, output_dir, feed):
     first_batch = [
         usage_event(2, "view", "01-01 01:00"),
@@ -117,7 +123,7 @@ def test_a_running_board_follows_its_inbox(spark, tables, output_dir, inbox, dro
             query.processAllAvailable()
     finally:
         query.stop()
-    job.catch_up(inbox)
+    job.run(inbox)
     assert_same_rows(
         job.result().select("site_id", "metric_value", "is_stale"),
         [(1, None, False), (2, 2, False), (3, 3, True)],

@@ -25,10 +25,10 @@ def awkward_tables(seed):
     """Rows for every input table, as keyword arguments for `write_tables`."""
     maker = _Maker(seed)
     return {
-        "readings": maker.log(maker.reading, 2500),
+        "readings": maker.log(maker.reading, 2500) + maker.daily_series(),
         "usage_events": maker.log(maker.usage_event, 1200),
         "site_changes": maker.log(maker.site_change, 250),
-        "feed_messages": maker.log(maker.message, 120),
+        "feed_messages": maker.log(maker.message, 500),
         "events": maker.log(maker.event, 400),
         "metric_targets": [maker.target() for _ in range(200)],
         "sites": [
@@ -97,6 +97,16 @@ class _Maker(Random):
         value = 0 if site == IDLE_SITE else self.choice(VALUES)
         return tables.reading(site, self.choice(METRICS), observed, value, received, tags=tags)
 
+    def daily_series(self):
+        """Flows that report nearly every day and move to another level every twenty days."""
+        rows = []
+        for site in (3, 4, 5):
+            levels = self.sample([0, 3, 4, 40], k=4)
+            for day in self.sample(range(80), k=76):
+                noon = at("01-01 12:00") + timedelta(day)
+                rows.append(tables.reading(site, ORDERS, noon, levels[day // 20]))
+        return rows
+
     def usage_event(self):
         device = {"platform": self.choice(["phone", "", None]), "app_version": "1.0"}
         return tables.usage_event(
@@ -131,11 +141,15 @@ class _Maker(Random):
             self.choice([None, "01-01", "01-02"]),
         )
 
+    def mostly(self, good, bad):
+        return self.choice(good if self.random() < 0.7 else bad)
+
     def message(self):
-        site = self.choice(["1", "007", "1", " 2", "-3", "", "9" * 19])
-        day = self.choice(["2024-02-29", "2024-03-10", "2023-02-29", "2024-1-5"])
-        codes = self.choices(["visits", " HEAT ", "nothing", ""], k=self.randrange(4))
-        values = [self.choice(["1", "-0.125", " 7", "1.", "1e3", "0.0001", ""]) for _ in codes]
+        site = self.mostly(["1", "007"], [" 2", "-3", "", "9" * 19])
+        day = self.mostly(["2024-02-29", "2024-03-10"], ["2023-02-29", "2024-1-5"])
+        columns = range(self.randrange(4))
+        codes = [self.mostly(["visits", " HEAT "], ["nothing", ""]) for _ in columns]
+        values = [self.mostly(["1", "-0.125"], [" 7", "1.", "1e3", "0.0001", ""]) for _ in columns]
         payload_format = self.choice(["json", "csv"])
         if payload_format == "json":
             stamp = f"{day}T02:30:00{self.choice(['Z', '+05:30', '-00:45', '', '+0100'])}"

@@ -27,6 +27,11 @@ def run_sql(sql: str, input_dir: str) -> list[tuple]:
     return connect(input_dir).sql(sql).fetchall()
 
 
+def defined_rows(name: str, input_dir: str) -> list[tuple]:
+    """The rows that the query's SQL definition gives."""
+    return run_sql(SQL_FILES[name].read_text(encoding="utf-8"), input_dir)
+
+
 def assert_matches_sql(result: DataFrame, query: Callable, input_dir: str) -> None:
     """Check names, types and rows against the `.sql` file that is named after `query`."""
     expected = connect(input_dir).sql(SQL_FILES[query.__name__].read_text(encoding="utf-8"))

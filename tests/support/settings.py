@@ -2,9 +2,13 @@
 
 from contextlib import contextmanager
 
-from tallymill.operators.skew import HEAVY_ROWS_SETTING
+from tallymill.operators.skew import HEAVY_ROWS_SETTING, SLICE_SETTING
 
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HEAVY_ROWS_SETTING: "10"}
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HEAVY_ROWS_SETTING: "10",
+    SLICE_SETTING: "2700",
+}
 
 
 @contextmanager

@@ -63,7 +63,8 @@ def test_a_stream_can_catch_up_with_an_inbox(spark, run, input_dir, output_dir,
     assert StoredTable.open(spark, f"{output_dir}/latest_values").read().count() == 3
 
 
-def test_a_missing_table_ends_with_a_message(run, output_dir, capsys):
+@pytest.mark.parametrize("command", [["show"], ["run", "active_users", "--input"]])
+def test_a_missing_table_ends_with_a_message(run, output_dir, capsys, command):
     with pytest.raises(SystemExit, match="1"):
-        run("show", output_dir)
-    assert "no table has been written" in capsys.readouterr().err
+        run(*command, output_dir)
+    assert capsys.readouterr().err.startswith("error: ")
