@@ -19,7 +19,7 @@ from tallymill.operators.sites import with_site_known
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
-from tallymill.sources.workspace import materialized, resolve_output
+from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 
 DAILY_METRICS = TableSpec(
     "daily_metrics",
@@ -66,7 +66,8 @@ def build_daily_metrics(
     output_dir = resolve_output(spark, output_dir)
     daily = DAILY_METRICS.at(spark, output_dir)
     months = [month.replace(day=1)] if month else None
-    with materialized(spark, checked) as points:
+    with scratch_scope():
+        points = materialize(checked)
         rejected = points.where(filled("reason")).select(keyless.columns).unionByName(keyless)
         rejected = rejected.withColumn("metric_month", month_of("observed_at"))
         QUARANTINE.at(spark, output_dir).replace(rejected, months)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.messages import parse_csv_sheets, parse_json_reports
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
-from tallymill.sources.workspace import materialized, resolve_output
+from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 
 _JSON_COLUMNS = (
     "message_id bigint, point_no int, site_id bigint, observed_at timestamp_ntz, "
@@ -58,7 +58,8 @@ def _store(
     output_dir = resolve_output(spark, output_dir)
     accepted, quarantine = good.at(spark, output_dir), bad.at(spark, output_dir)
     # Each table skips the messages it has, so a stop between the two writes heals on the next run.
-    with materialized(spark, rows) as parsed:
+    with scratch_scope():
+        parsed = materialize(rows)
         accepted.append_unseen(parsed.where(F.col("status") == "ok"), "message_id")
         quarantine.append_unseen(parsed.where(F.col("status") != "ok"), "message_id")
     rejected = quarantine.read().drop("raw_text")

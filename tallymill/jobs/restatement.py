@@ -9,7 +9,7 @@ from tallymill.functions.times import day_of, month_of, time_literal, within_day
 from tallymill.operators.points import SERIES_KEY, last_readings
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
-from tallymill.sources.workspace import materialized, resolve_output
+from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 
 DEFAULT_CUTOFF = date(2024, 2, 1)
 _FIGURE_KEY = [*SERIES_KEY, "metric_day"]
@@ -75,7 +75,8 @@ class DailyTotals:
 
         in_span = readings.where(within_days("observed_at", min(days), max(days)))
         touched = _figures(in_span.where(day_of("observed_at").isin(days))).where(late)
-        with materialized(self._spark, touched) as fresh:
+        with scratch_scope():
+            fresh = materialize(touched)
             # The log goes first: until it is stored, only the table knows the old figures.
             past = fresh.where(F.col("metric_day") < cutoff)
             changes = _changes(past, published, logged=self.log.read([cutoff]))

@@ -12,7 +12,7 @@ from tallymill.operators.targets import TARGET_KEY, current_targets, reaches_tar
 from tallymill.plans.inputs import read_points
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
-from tallymill.sources.workspace import materialized, resolve_output
+from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 
 SCORECARD = TableSpec(
     "scorecard",
@@ -50,7 +50,8 @@ def publish_monthly_scorecard(
 
     output_dir = resolve_output(spark, output_dir)
     scorecard = SCORECARD.at(spark, output_dir)
-    with materialized(spark, target_outcomes(targets, points)) as outcomes:
+    with scratch_scope():
+        outcomes = materialize(target_outcomes(targets, points))
         months = [month.replace(day=1)] if month else scorecard.partitions_of(outcomes)
         SCORECARD_DETAIL.at(spark, output_dir).replace(outcomes, months)
         scorecard.replace(site_scores(outcomes), months)

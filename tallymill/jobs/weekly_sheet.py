@@ -57,5 +57,6 @@ def export_weekly_sheet(
     named = weeks.join(names.where(F.col("site_name") != ""), "site_id", "left")
 
     sheets = WEEKLY_SHEETS.at(spark, resolve_output(spark, output_dir))
-    sheets.replace(named.withColumn("week", F.col("week_start")))
+    # Rebalancing gives a small week one file, and splits a large one into files of handy size.
+    sheets.replace(named.withColumn("week", F.col("week_start")).hint("rebalance", "week"))
     return sheets.read().drop("week")

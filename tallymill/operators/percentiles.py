@@ -34,9 +34,10 @@ def exact_percentiles(
     counts = _count_values(rows, keys, value, percents, accuracy)
 
     ascending = Window.partitionBy(*keys).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = counts.withColumns(
-        {"_up_to": F.sum("_count").over(ascending), "_all": F.sum("_count").over(whole_group)}
+        {"_up_to": F.sum("_count").over(so_far), "_all": F.sum("_count").over(whole_group)}
     )
     picks = [
         F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col(value)))

@@ -30,10 +30,9 @@ def out_of_range() -> Column:
     return ((value < F.col("min_value")) | (value > F.col("max_value"))).eqNullSafe(True)
 
 
-def of_kind(rows: DataFrame, metric_defs: DataFrame, kind: str) -> DataFrame:
-    """The rows whose metric is catalogued as a 'flow', 'gauge' or 'counter'."""
-    metrics = metric_defs.where(F.col("metric_kind") == kind).select("metric_id")
-    return lookup_join(rows, metrics, ["metric_id"], "left_semi")
+def of_metrics(rows: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The rows whose `metric_id` occurs in `metrics`."""
+    return lookup_join(rows, metrics.select("metric_id"), ["metric_id"], "left_semi")
 
 
 def last_readings(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 from tallymill.operators.skew import lookup_join
 
 
-def watched(measurements: DataFrame, alert_rules: DataFrame) -> DataFrame:
-    """The measurements of metrics that some rule names, to spare the others any further work."""
-    return lookup_join(measurements, alert_rules.select("metric_id"), ["metric_id"], "left_semi")
-
-
 def apply_rules(measurements: DataFrame, alert_rules: DataFrame) -> DataFrame:
     """One row per measurement and rule that watches it, with the rule's columns and `breaches`.
 

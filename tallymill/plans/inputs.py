@@ -1,16 +1,34 @@
 """Inputs that many reports share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.operators.points import current_points, of_kind
+from tallymill.operators.points import POINT_KEY, current_points, of_metrics
 from tallymill.sources.inputs import read_table
+from tallymill.sources.stored import StoredTable
+
+# The path of the table that `merge_reading_corrections` keeps. If it is set, points are taken from
+# there as of its last merge, which spares each report its largest shuffle.
+POINTS_TABLE_SETTING = "spark.tallymill.pointsTable"
 
 
 def read_points(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
     """The current points of all metrics of one kind: 'flow', 'gauge' or 'counter'."""
-    readings = read_table(spark, input_dir, "readings")
-    return current_points(of_kind(readings, read_table(spark, input_dir, "metric_defs"), kind))
+    metrics = read_table(spark, input_dir, "metric_defs").where(F.col("metric_kind") == kind)
+    return read_points_of(spark, input_dir, metrics)
+
+
+def read_points_of(spark: SparkSession, input_dir: str, metrics: DataFrame | None) -> DataFrame:
+    """The current points whose `metric_id` occurs in `metrics`; with None, all of them."""
+    merged = spark.conf.get(POINTS_TABLE_SETTING, None)
+    if merged:
+        rows = StoredTable.open(spark, merged).read().where(filled("metric_value"))
+    else:
+        rows = read_table(spark, input_dir, "readings")
+    if metrics is not None:
+        rows = of_metrics(rows, metrics)
+    return rows.select(*POINT_KEY, "metric_value") if merged else current_points(rows)
 
 
 def read_user_events(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from tallymill.functions import filled, first_true
 from tallymill.functions.times import day_of
 from tallymill.operators.latest import latest_per_key
 from tallymill.operators.messages import parse_csv_sheets, parse_json_reports
-from tallymill.operators.points import POINT_KEY, SERIES_KEY, of_kind
-from tallymill.plans.inputs import read_points
+from tallymill.operators.points import POINT_KEY, SERIES_KEY, of_metrics
+from tallymill.plans.inputs import read_points_of
 from tallymill.sources.inputs import read_table
 
 
@@ -22,12 +22,13 @@ def combine_reporting_channels(spark: SparkSession, input_dir: str) -> DataFrame
     """
     messages = read_table(spark, input_dir, "feed_messages")
     metric_defs = read_table(spark, input_dir, "metric_defs")
+    flows = metric_defs.where(F.col("metric_kind") == "flow")
     reports = parse_json_reports(messages, metric_defs)
     sheets = parse_csv_sheets(messages, metric_defs).withColumnRenamed("metric_day", "observed_at")
     channels = {
-        "readings": read_points(spark, input_dir, "flow"),
-        "json": _last_sent(of_kind(reports, metric_defs, "flow"), "point_no"),
-        "csv": _last_sent(of_kind(sheets, metric_defs, "flow"), "line_no", "cell_no"),
+        "readings": read_points_of(spark, input_dir, flows),
+        "json": _last_sent(of_metrics(reports, flows), "point_no"),
+        "csv": _last_sent(of_metrics(sheets, flows), "line_no", "cell_no"),
     }
     day = day_of("observed_at").alias("metric_day")
     side_by_side = reduce(

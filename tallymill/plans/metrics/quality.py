@@ -9,13 +9,13 @@ from tallymill.operators.points import (
     ARRIVAL_ORDER,
     POINT_KEY,
     SERIES_KEY,
-    current_points,
     last_readings,
     missing_key,
     out_of_range,
 )
 from tallymill.operators.sites import with_site_known
 from tallymill.operators.skew import lookup_join
+from tallymill.plans.inputs import read_points_of
 from tallymill.sources.inputs import read_table
 
 LATE_AFTER = HOUR
@@ -60,7 +60,7 @@ def reporting_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     previous_day = F.lag("day").over(Window.partitionBy(*SERIES_KEY).orderBy("day"))
     return (
-        current_points(read_table(spark, input_dir, "readings"))
+        read_points_of(spark, input_dir, metrics=None)
         .select(*SERIES_KEY, day_of("observed_at").alias("day"))
         .distinct()
         .withColumn("gap", F.zeroifnull(F.datediff("day", previous_day) - 1))

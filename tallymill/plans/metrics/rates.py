@@ -7,8 +7,8 @@ from tallymill.functions import filled
 from tallymill.functions.numeric import ratio
 from tallymill.functions.times import day_of, month_of
 from tallymill.operators.periods import beside_month_before
-from tallymill.operators.points import current_points
 from tallymill.operators.skew import lookup_join
+from tallymill.plans.inputs import read_points_of
 from tallymill.sources.inputs import read_table
 
 _PARTS = ("numerator", "denominator")
@@ -76,14 +76,12 @@ def _paired_days(spark: SparkSession, input_dir: str) -> DataFrame:
         F.col("metric_id").alias("rate_id"),
         F.posexplode(F.array("metric_id", "per_metric_id")).alias("part", "metric_id"),
     )
-    readings = read_table(spark, input_dir, "readings")
-    points = current_points(lookup_join(readings, roles, ["metric_id"], "left_semi"))
     sums = [
         F.sum(F.when(F.col("part") == number, F.col("metric_value"))).alias(part)
         for number, part in enumerate(_PARTS)
     ]
     return (
-        lookup_join(points, roles, ["metric_id"])
+        lookup_join(read_points_of(spark, input_dir, roles), roles, ["metric_id"])
         .groupBy(F.col("rate_id").alias("metric_id"), "site_id", day_of("observed_at").alias("day"))
         .agg(*sums)
         .where(filled(*_PARTS))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.points import SERIES_KEY, current_points
-from tallymill.operators.rules import apply_rules, watched
+from tallymill.operators.points import SERIES_KEY
+from tallymill.operators.rules import apply_rules
 from tallymill.operators.runs import find_runs
 from tallymill.operators.skew import heavy_keys
+from tallymill.plans.inputs import read_points_of
 from tallymill.sources.inputs import read_table
 
 
@@ -17,8 +18,7 @@ def alert_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     `min_points`-th point; shorter runs are not listed. `resolved_at` is null while it lasts.
     """
     rules = read_table(spark, input_dir, "alert_rules")
-    readings = watched(read_table(spark, input_dir, "readings"), rules)
-    tested = apply_rules(current_points(readings), rules).withColumns(
+    tested = apply_rules(read_points_of(spark, input_dir, rules), rules).withColumns(
         {
             "in_breach": F.when(F.col("breaches"), True),
             "is_upper_limit": F.col("comparator") == "above",
@@ -31,7 +31,7 @@ def alert_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
         state="in_breach",
         measures={"worst": F.max},
         min_points=F.greatest("min_points", F.lit(1)),
-        heavy=heavy_keys(readings, SERIES_KEY),
+        heavy=heavy_keys(read_table(spark, input_dir, "readings"), SERIES_KEY),
     )
     return runs.select(
         "rule_id",

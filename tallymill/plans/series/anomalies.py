@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import bind, filled
 from tallymill.functions.numeric import array_median, ratio
-from tallymill.operators.points import SERIES_KEY, current_points, daily_totals
+from tallymill.operators.points import SERIES_KEY, daily_totals
 from tallymill.operators.runs import find_runs
 from tallymill.operators.skew import heavy_keys
-from tallymill.plans.inputs import read_points
+from tallymill.plans.inputs import read_points, read_points_of
 from tallymill.sources.inputs import read_table
 
 
@@ -116,14 +116,13 @@ def detect_stuck_series(spark: SparkSession, input_dir: str, *, min_points: int
     A frozen sensor, or an export that sends zeros, passes every range check but shows up here.
     `resolved_at` is the time of the first different value, null while the series is still stuck.
     """
-    readings = read_table(spark, input_dir, "readings")
     runs = find_runs(
-        current_points(readings),
+        read_points_of(spark, input_dir, metrics=None),
         keys=SERIES_KEY,
         time="observed_at",
         state="metric_value",
         min_points=min_points,
-        heavy=heavy_keys(readings, SERIES_KEY),
+        heavy=heavy_keys(read_table(spark, input_dir, "readings"), SERIES_KEY),
     )
     return runs.select(
         *SERIES_KEY,

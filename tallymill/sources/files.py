@@ -51,24 +51,21 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._hadoop_path(target)):
             raise OSError(f"could not move {self / name} to {target}")
 
-    def create(self) -> None:
-        """Create this folder unless it exists."""
-        self._fs.mkdirs(self._resolve(""))
-
     def _resolve(self, name: str):
         return self._hadoop_path(self / name)
 
 
 class ScratchFolder(Folder):
-    """A folder with a new, random name under `parent`; the only kind that is ever removed."""
+    """A newly made folder with a random name; the only kind that is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        self._fs.mkdirs(self._resolve(""))
 
     def remove(self) -> None:
         """Remove the folder and its content."""
         self._fs.delete(self._resolve(""), True)
 
     def remove_at_exit(self) -> None:
-        """Remove the folder, which must exist by now, when the application ends."""
+        """Remove the folder and its content when the application ends."""
         self._fs.deleteOnExit(self._resolve(""))

@@ -162,9 +162,6 @@ class StoredTable:
         """Write `rows` to a new folder, not yet part of the table, and list its data folders."""
         name = _version_prefix(version) + uuid4().hex[:8]
         rows = rows.select([F.col(it.name).cast(it.dataType) for it in self._schema])
-        if self.spec.partition_by:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", self.spec.partition_by)
         writer = rows.write.options(**self.spec.options)
         writer.save(self._root / name, self.spec.file_format, partitionBy=self.spec.partition_by)
         return self._data_folders(name)

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tallymill.sources.files import ScratchFolder
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all machines can reach. Only a local session may leave it unset."""
@@ -29,28 +32,25 @@ def resolve_output(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir or f"{shared_dir(spark)}/output-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage; the copy lasts until the application ends.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and cut their lineage. The copy belongs to `spark`, if that is given.
 
+    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
     Unlike `checkpoint()`, a Parquet copy is read column by column and tells Spark its true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     scratch = ScratchFolder(spark, shared_dir(spark))
-    copy = _copy(spark, rows, scratch)
-    scratch.remove_at_exit()
-    return copy
+    if scope := _scope.get():
+        scope.callback(scratch.remove)
+    else:
+        scratch.remove_at_exit()
+    rows.write.parquet(scratch / "rows")
+    return spark.read.schema(rows.schema).parquet(scratch / "rows")
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy belongs to `spark` and lasts only for the block."""
-    scratch = ScratchFolder(spark, shared_dir(spark))
-    try:
-        yield _copy(spark, rows, scratch)
-    finally:
-        scratch.remove()
-
-
-def _copy(spark: SparkSession, rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    rows.write.parquet(scratch.path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies that `materialize` makes within the block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -77,10 +77,10 @@ def deliver(log: DataFrame, inbox: Folder, batches: int) -> Iterator[str]:
     load_no = F.coalesce(*(F.when(day <= max(it.day_rows), number) for number, it in loads.items()))
     staging = ScratchFolder(spark, inbox / "_staging")
     try:
-        log.withColumn("load", load_no).write.partitionBy("load").parquet(staging.path)
+        log.withColumn("load", load_no).write.partitionBy("load").parquet(staging / "log")
         for number in loads:
             folder = inbox / f"load-{number:06d}"
-            staging.move(f"load={number}", folder)
+            staging.move(f"log/load={number}", folder)
             yield folder
     finally:
         staging.remove()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from tallymill.sources.files import Folder
 from tallymill.sources.inputs import declared_schema, read_table
 from tallymill.sources.stored import Receipt, TableSpec
-from tallymill.sources.workspace import materialized, resolve_output
+from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 from tallymill.streaming.inbox import deliver, read_inbox
 
 logger = logging.getLogger(__name__)
@@ -91,8 +91,9 @@ class StreamJob(ABC):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         receipt = {"batch": batch_id}
-        # Even a batch that the table already holds is computed, so that the stream's state has it.
-        with materialized(self.spark, self.condense(batch)) as rows:
+        with scratch_scope():
+            # Even a batch that the table already holds is computed, to update the stream's state.
+            rows = materialize(self.condense(batch), self.spark)
             if not self.table.holds(receipt) and not rows.isEmpty():
                 self.merge(rows, receipt)
 

@@ -4,8 +4,11 @@ from tallymill.jobs import corrections, restatement, site_history
 from tallymill.jobs.corrections import CurrentReadings, merge_reading_corrections
 from tallymill.jobs.restatement import DailyTotals, restate_daily_metrics
 from tallymill.jobs.site_history import SiteHistory, maintain_site_history
+from tallymill.plans.inputs import POINTS_TABLE_SETTING
+from tallymill.plans.metrics.quality import reporting_coverage
+from tallymill.plans.metrics.rates import ratio_metrics
 from tallymill.sources.inputs import read_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.stops import stopped_at
 from tests.support.tables import VISITS, at, on, reading, site_change
 
@@ -41,6 +44,17 @@ def test_corrections_resume_with_the_unfinished_load(spark, tables, output_dir):
     assert_same_rows(current.quarantine.read().select("reason"), [("null_site_id",)])
 
 
+def test_reports_can_take_their_points_from_the_merged_table(
+    spark, awkward_dir, output_dir, use_settings
+):
+    merge_reading_corrections(spark, awkward_dir, output_dir, loads=3)
+    use_settings({POINTS_TABLE_SETTING: CurrentReadings(spark, output_dir).table.path})
+    for report in (ratio_metrics, reporting_coverage):
+        result = report(spark, awkward_dir)
+        assert not any(file.endswith("/readings.parquet") for file in result.inputFiles())
+        assert_matches_sql(result, report, awkward_dir)
+
+
 def test_a_late_change_corrects_stored_periods_even_after_a_stop(spark, tables, output_dir):
     input_dir = tables(
         site_changes=[

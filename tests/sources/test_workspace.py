@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallymill.sources.workspace import materialize, materialized, shared_dir
+from tallymill.sources.workspace import materialize, scratch_scope, shared_dir
 
 
 def session(master, folder):
@@ -38,9 +38,12 @@ def test_copies_lie_in_the_shared_folder(spark):
     assert all(urlparse(shared_dir(spark)).path in file for file in copy.inputFiles())
 
 
-def test_a_scoped_copy_is_removed_and_nothing_else(spark):
-    with materialized(spark, spark.range(3)) as copy:
-        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
-        assert folder.exists()
-    assert not folder.exists()
-    assert folder.parent.exists()
+def test_a_scope_removes_its_own_copies_and_no_others(spark):
+    def new_copy():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = new_copy()
+    with pytest.raises(KeyError), scratch_scope():
+        inside = new_copy()
+        raise KeyError
+    assert [copy.exists() for copy in (before, inside, new_copy())] == [True, False, True]
