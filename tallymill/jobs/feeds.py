@@ -1,29 +1,30 @@
 """Ingesting the reports that arrive as raw JSON or CSV text."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.messages import parse_csv_sheets, parse_json_reports
+from tallymill.operators.messages import messages_in, parse_csv_sheets, parse_json_reports
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
 from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 
-_JSON_COLUMNS = (
+_POINT = (
     "message_id bigint, point_no int, site_id bigint, observed_at timestamp_ntz, "
     "metric_id bigint, metric_value decimal(18,3)"
 )
-_CSV_COLUMNS = (
+_CELL = (
     "message_id bigint, line_no int, cell_no int, site_id bigint, metric_day date, "
     "metric_id bigint, metric_value decimal(18,3)"
 )
-JSON_POINTS = TableSpec(
-    "json_points", f"{_JSON_COLUMNS}, observed_month date", partition_by="observed_month"
-)
-JSON_QUARANTINE = TableSpec("json_quarantine", f"{_JSON_COLUMNS}, status string, raw_text string")
-CSV_CELLS = TableSpec(
-    "csv_cells", f"{_CSV_COLUMNS}, metric_month date", partition_by="metric_month"
-)
-CSV_QUARANTINE = TableSpec("csv_quarantine", f"{_CSV_COLUMNS}, status string, raw_text string")
+_REJECTION = "status string, raw_text string, run_no int"
+
+JSON_POINTS = TableSpec("json_points", f"{_POINT}, observed_month date", "observed_month")
+JSON_QUARANTINE = TableSpec("json_quarantine", f"{_POINT}, {_REJECTION}", "run_no")
+CSV_CELLS = TableSpec("csv_cells", f"{_CELL}, metric_month date", "metric_month")
+CSV_QUARANTINE = TableSpec("csv_quarantine", f"{_CELL}, {_REJECTION}", "run_no")
 
 
 def ingest_json_feed(
@@ -33,10 +34,8 @@ def ingest_json_feed(
 
     Messages that were ingested before are skipped. Returns all stored rows with their `status`.
     """
-    points = parse_json_reports(
-        read_table(spark, input_dir, "feed_messages"), read_table(spark, input_dir, "metric_defs")
-    )
-    return _store(spark, points, output_dir, JSON_POINTS, JSON_QUARANTINE)
+    feed = _Feed("json", parse_json_reports, JSON_POINTS, JSON_QUARANTINE)
+    return feed.ingest(spark, input_dir, resolve_output(spark, output_dir))
 
 
 def ingest_csv_uploads(
@@ -46,22 +45,34 @@ def ingest_csv_uploads(
 
     Messages that were ingested before are skipped. Returns all stored rows with their `status`.
     """
-    cells = parse_csv_sheets(
-        read_table(spark, input_dir, "feed_messages"), read_table(spark, input_dir, "metric_defs")
-    )
-    return _store(spark, cells, output_dir, CSV_CELLS, CSV_QUARANTINE)
+    feed = _Feed("csv", parse_csv_sheets, CSV_CELLS, CSV_QUARANTINE)
+    return feed.ingest(spark, input_dir, resolve_output(spark, output_dir))
 
 
-def _store(
-    spark: SparkSession, rows: DataFrame, output_dir: str | None, good: TableSpec, bad: TableSpec
-) -> DataFrame:
-    output_dir = resolve_output(spark, output_dir)
-    accepted, quarantine = good.at(spark, output_dir), bad.at(spark, output_dir)
-    # Each table skips the messages it has, so a stop between the two writes heals on the next run.
-    with scratch_scope():
-        parsed = materialize(rows)
-        accepted.append_unseen(parsed.where(F.col("status") == "ok"), "message_id")
-        quarantine.append_unseen(parsed.where(F.col("status") != "ok"), "message_id")
-    rejected = quarantine.read().drop("raw_text")
-    stored = accepted.read().withColumn("status", F.lit("ok")).select(rejected.columns)
-    return stored.unionByName(rejected)
+@dataclass(frozen=True)
+class _Feed:
+    payload_format: str
+    parse: Callable[[DataFrame, DataFrame], DataFrame]
+    accepted: TableSpec
+    quarantine: TableSpec
+
+    def ingest(self, spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+        accepted = self.accepted.at(spark, output_dir)
+        quarantine = self.quarantine.at(spark, output_dir)
+
+        def rows_up_to(last_run: int) -> DataFrame:
+            bad = quarantine.read(range(1, last_run + 1)).drop("raw_text", "run_no")
+            return accepted.read().withColumn("status", F.lit("ok")).select(bad.columns).union(bad)
+
+        # A run counts once its good rows are committed. If it stops before, the next run has the
+        # same number and replaces what it left in quarantine.
+        run_no = accepted.version() + 1
+        done = rows_up_to(run_no - 1).select("message_id").distinct()
+        messages = messages_in(read_table(spark, input_dir, "feed_messages"), self.payload_format)
+        new = messages.join(done, "message_id", "left_anti")
+        with scratch_scope():
+            parsed = materialize(self.parse(new, read_table(spark, input_dir, "metric_defs")))
+            is_good = F.col("status") == "ok"
+            quarantine.replace(parsed.where(~is_good).withColumn("run_no", F.lit(run_no)), [run_no])
+            accepted.append(parsed.where(is_good))
+        return rows_up_to(run_no)

@@ -14,21 +14,23 @@ JSON_POINT = "struct<metric: string, value: string>"
 _MESSAGE = ("message_id", "received_at")
 
 
+def messages_in(feed_messages: DataFrame, payload_format: str) -> DataFrame:
+    """The messages of one format, 'json' or 'csv', each of them once."""
+    of_format = feed_messages.where(F.col("payload_format") == payload_format)
+    return of_format.select(*_MESSAGE, "payload").dropDuplicates(["message_id"])
+
+
 def parse_json_reports(messages: DataFrame, metric_defs: DataFrame) -> DataFrame:
     """One row per point of each JSON message; a message without points gives one, numbered 0."""
     # Points are parsed one by one, so that a broken one does not spoil its neighbours. That happens
     # before they become rows, or Spark would copy the whole payload for each of them.
     readable = F.size("report.points") > 0
-    reports = (
-        _payloads(messages, "json")
-        .withColumn("report", parse_json_text("payload", JSON_PAYLOAD))
-        .select(
-            *_MESSAGE,
-            F.when(readable, parse_id("report.site")).alias("site_id"),
-            F.when(readable, parse_instant("report.at")).alias("observed_at"),
-            F.transform("report.points", lambda it: F.from_json(it, JSON_POINT)).alias("points"),
-            F.col("payload").alias("raw_text"),
-        )
+    reports = messages.withColumn("report", parse_json_text("payload", JSON_PAYLOAD)).select(
+        *_MESSAGE,
+        F.when(readable, parse_id("report.site")).alias("site_id"),
+        F.when(readable, parse_instant("report.at")).alias("observed_at"),
+        F.transform("report.points", lambda it: F.from_json(it, JSON_POINT)).alias("points"),
+        F.col("payload").alias("raw_text"),
     )
     points = reports.select("*", F.posexplode_outer("points").alias("index", "point")).select(
         *_MESSAGE,
@@ -54,8 +56,7 @@ def parse_csv_sheets(messages: DataFrame, metric_defs: DataFrame) -> DataFrame:
     A sheet's header is `site,day` followed by metric codes of its own choice. Cells are unquoted.
     """
     lines = (
-        _payloads(messages, "csv")
-        .select(*_MESSAGE, F.split("payload", r"\r?\n").alias("lines"))
+        messages.select(*_MESSAGE, F.split("payload", r"\r?\n").alias("lines"))
         .withColumn("header", F.split(F.col("lines")[0], ","))
         .select(*_MESSAGE, "header", F.posexplode("lines").alias("line_index", "line"))
         .where((F.col("line_index") > 0) & (F.trim("line") != ""))
@@ -88,11 +89,6 @@ def parse_csv_sheets(messages: DataFrame, metric_defs: DataFrame) -> DataFrame:
     return _with_status(cells, metric_defs, checks)
 
 
-def _payloads(messages: DataFrame, payload_format: str) -> DataFrame:
-    of_format = messages.where(F.col("payload_format") == payload_format)
-    return of_format.select(*_MESSAGE, "payload").distinct()
-
-
 def _with_status(rows: DataFrame, metric_defs: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """Look up the metric and name the first failed check. Only bad rows keep their raw text."""
     metric_ids = metric_defs.groupBy("metric_code").agg(F.min("metric_id").alias("metric_id"))

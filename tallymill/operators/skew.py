@@ -47,7 +47,7 @@ def join_heavy(
 
 
 def slice_width(spark: SparkSession) -> timedelta:
-    """The length of the time slices into which long series are cut. None spans a midnight."""
+    """The length of the time slices into which long series are cut; each lies within a day."""
     width = timedelta(seconds=int(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))))
     if width <= timedelta(0) or DAY % width:
         raise ValueError(f"{SLICE_SETTING} must divide a day evenly")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import filled, first_true
 from tallymill.functions.times import day_of
 from tallymill.operators.latest import latest_per_key
-from tallymill.operators.messages import parse_csv_sheets, parse_json_reports
+from tallymill.operators.messages import messages_in, parse_csv_sheets, parse_json_reports
 from tallymill.operators.points import POINT_KEY, SERIES_KEY, of_metrics
 from tallymill.plans.inputs import read_points_of
 from tallymill.sources.inputs import read_table
@@ -20,11 +20,12 @@ def combine_reporting_channels(spark: SparkSession, input_dir: str) -> DataFrame
     Channels are never added up, since they may tell of the same day twice. `channel` names the
     most trusted one that reported, in the order above, and `spread` is how far apart they are.
     """
-    messages = read_table(spark, input_dir, "feed_messages")
+    feed = read_table(spark, input_dir, "feed_messages")
     metric_defs = read_table(spark, input_dir, "metric_defs")
     flows = metric_defs.where(F.col("metric_kind") == "flow")
-    reports = parse_json_reports(messages, metric_defs)
-    sheets = parse_csv_sheets(messages, metric_defs).withColumnRenamed("metric_day", "observed_at")
+    reports = parse_json_reports(messages_in(feed, "json"), metric_defs)
+    sheets = parse_csv_sheets(messages_in(feed, "csv"), metric_defs)
+    sheets = sheets.withColumnRenamed("metric_day", "observed_at")
     channels = {
         "readings": read_points_of(spark, input_dir, flows),
         "json": _last_sent(of_metrics(reports, flows), "point_no"),

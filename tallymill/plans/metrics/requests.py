@@ -120,8 +120,8 @@ def answer_requests(
     """One row per `request`, `period_start` and `breakdown` (a JSON object), with its `value`.
 
     A request that is not valid, or fails on the data as a division by zero does, gets a single row
-    with the `error` and does not stop the others.
-    The points are prepared once for all requests, with only the metrics and joins that they use.
+    with the `error` and does not stop the others. The points are prepared once for all requests,
+    with only the metrics and joins that they use.
     """
     if not requests:
         raise RequestError("there are no requests to answer")

@@ -90,6 +90,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.receipts().get("batch", 0) > batch_id:
+            raise RuntimeError(f"{self.table.path} does not belong to this checkpoint: it is ahead")
         receipt = {"batch": batch_id}
         with scratch_scope():
             # Even a batch that the table already holds is computed, to update the stream's state.

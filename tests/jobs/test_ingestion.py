@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tallymill.jobs import feeds
 from tests.support.compare import assert_same_rows
 from tests.support.stops import stopped_at
@@ -55,10 +57,11 @@ def test_csv_cells_follow_their_own_header(spark, tables, output_dir):
     assert_same_rows(raw_lines, [("1,2024-01-05",), ("x,2024-02-30,1, ",)])
 
 
-def test_a_rerun_after_a_stop_adds_what_is_missing_and_nothing_twice(spark, tables, output_dir):
+@pytest.mark.parametrize("table", [feeds.JSON_POINTS, feeds.JSON_QUARANTINE])
+def test_a_rerun_after_a_stop_adds_what_is_missing(spark, tables, output_dir, table):
     payload = report([{"metric": "heat", "value": "1"}, {"metric": "cold", "value": "1"}])
     first, second = message(1, "json", payload), message(2, "json", payload)
-    with stopped_at(feeds.JSON_QUARANTINE, version=1):
+    with stopped_at(table, version=1):
         feeds.ingest_json_feed(spark, tables(feed_messages=[first]), output_dir)
 
     result = feeds.ingest_json_feed(spark, tables(feed_messages=[first, second]), output_dir)
@@ -66,3 +69,12 @@ def test_a_rerun_after_a_stop_adds_what_is_missing_and_nothing_twice(spark, tabl
         result.select("message_id", "status"),
         [(1, "ok"), (1, "bad_metric"), (2, "ok"), (2, "bad_metric")],
     )
+
+
+def test_a_message_is_ingested_once_even_if_the_catalogue_changes(spark, tables, output_dir):
+    payload = report([{"metric": "heat", "value": "1"}])
+    first, second = message(1, "json", payload), message(2, "json", payload)
+    feeds.ingest_json_feed(spark, tables(feed_messages=[first], metric_defs=[]), output_dir)
+    for _ in range(2):
+        result = feeds.ingest_json_feed(spark, tables(feed_messages=[first, second]), output_dir)
+    assert_same_rows(result.select("message_id", "status"), [(1, "bad_metric"), (2, "ok")])

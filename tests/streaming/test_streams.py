@@ -3,6 +3,7 @@ from pathlib import Path
 from shutil import copyfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallymill.streaming.board import LatestValues, stream_latest_values
 from tallymill.streaming.notifications import ThresholdAlerts, stream_threshold_alerts
@@ -73,6 +74,21 @@ def test_rows_far_out_of_arrival_order_are_reported(spark, tables, output_dir, f
     assert "out of order and were skipped" in caplog.text
 
 
+def test_a_live_inbox_can_take_over_from_a_replay(spark, tables, output_dir, feed):
+    past, new = usage_event(1, "view", "01-01 10:00"), usage_event(1, "view", "01-01 10:01")
+    job = WindowMetrics(spark, tables(usage_events=[past]), output_dir)
+    job.replay(batches=1)
+    assert_same_rows(feed(job, [past, new]).select("event_count"), [(2,)] * 4)
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_is_left_alone(spark, tables, output_dir, feed):
+    job = WindowMetrics(spark, tables(), output_dir)
+    job.table.append(job.table.read(), {"batch": 5})
+    with pytest.raises(StreamingQueryException, match="does not belong to this checkpoint"):
+        feed(job, [usage_event(1, "view", "01-01")])
+    assert job.result().isEmpty()
+
+
 def test_an_event_out_of_order_joins_two_open_sessions(spark, tables, output_dir, feed):
     first_batch = [
         usage_event(2, "view", "01-01 01:00"),
