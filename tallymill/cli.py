@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import QUERIES, REPORTS, STREAM_JOBS
 from tallymill.plans.metrics.requests import RequestError
@@ -31,18 +31,25 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     query = QUERIES[options.name]
     settings = {it.name: getattr(options, it.name) for it in _settings_of(query)}
     if query not in REPORTS:
-        query(spark, options.input, options.output, **settings)
+        result = query(spark, options.input, options.output, **settings)
     elif options.output:
-        report = query(spark, options.input, **settings)
-        columns = ", ".join(f"{name} {data_type}" for name, data_type in report.dtypes)
-        TableSpec(options.name, columns).at(spark, options.output).replace(report)
+        result = _stored(query(spark, options.input, **settings), options.name, options.output)
     else:
-        query(spark, options.input, **settings).show(truncate=False)
+        result = query(spark, options.input, **settings)
+    result.show(options.rows, truncate=False)
+
+
+def _stored(report: DataFrame, name: str, output_dir: str) -> DataFrame:
+    columns = ", ".join(f"{column} {data_type}" for column, data_type in report.dtypes)
+    table = TableSpec(name, columns).at(report.sparkSession, output_dir)
+    table.replace(report)
+    return table.read()
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     job = STREAM_JOBS[options.name](spark, options.input, options.output)
     job.run(options.inbox, every=None if options.once else options.every)
+    job.result().show(options.rows, truncate=False)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
@@ -81,11 +88,12 @@ def _build_parser() -> ArgumentParser:
     follow.add_argument("--output", required=True, help="folder for the table and its checkpoint")
     follow.add_argument("--every", default="1 minute", help="default: %(default)s")
     follow.add_argument("--once", action="store_true", help="process what is there, then stop")
+    _add_rows_argument(follow)
 
     show = commands.add_parser("show", help="print the first rows of a stored table")
     show.set_defaults(handler=_show)
     show.add_argument("table", help="path of the table")
-    show.add_argument("--rows", type=int, default=20, help="default: %(default)s")
+    _add_rows_argument(show)
 
     folders = commands.add_parser("folders", help="list the folders that make up a stored table")
     folders.set_defaults(handler=_folders)
@@ -97,6 +105,7 @@ def _build_parser() -> ArgumentParser:
 def _add_query_arguments(command: ArgumentParser, query: Callable) -> None:
     command.add_argument("--input", required=True, help="folder with the input tables")
     command.add_argument("--output", required=query not in REPORTS, help="folder to write to")
+    _add_rows_argument(command)
     for setting in _settings_of(query):
         kind, *_ = get_args(setting.annotation) or [setting.annotation]
         command.add_argument(
@@ -107,6 +116,10 @@ def _add_query_arguments(command: ArgumentParser, query: Callable) -> None:
         )
 
 
+def _add_rows_argument(command: ArgumentParser) -> None:
+    command.add_argument("--rows", type=int, default=20, help="rows to print; default: %(default)s")
+
+
 def _settings_of(query: Callable) -> list[inspect.Parameter]:
     """A query's keyword-only parameters, each of which becomes an option."""
     parameters = inspect.signature(query).parameters.values()

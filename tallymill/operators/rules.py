@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions import filled
 from tallymill.operators.skew import lookup_join
 
 
@@ -12,16 +13,15 @@ def apply_rules(measurements: DataFrame, alert_rules: DataFrame) -> DataFrame:
     A rule watches one metric, at one site or, without a site, at all of them. Rules without a
     threshold or with an unknown comparator watch nothing.
     """
-    rules = alert_rules.where(
-        F.col("threshold").isNotNull() & F.col("comparator").isin("above", "below")
-    ).withColumnRenamed("site_id", "rule_site_id")
+    usable = alert_rules.where(filled("threshold") & F.col("comparator").isin("above", "below"))
+    # A measurement looks up the rules of its own site and those of all sites, and so never meets
+    # the rules of other sites. Inside an array, a null site matches a null site.
+    own_site, all_sites = F.array("site_id"), F.array(F.lit(None))
+    rules = usable.withColumn("scope", own_site).drop("site_id")
+    scoped = measurements.withColumn("scope", F.explode(F.array(own_site, all_sites)))
+
     value, threshold = F.col("metric_value"), F.col("threshold")
-    return (
-        lookup_join(measurements, rules, ["metric_id"])
-        .where(F.col("rule_site_id").isNull() | (F.col("rule_site_id") == F.col("site_id")))
-        .withColumn(
-            "breaches",
-            F.when(F.col("comparator") == "above", value > threshold).otherwise(value < threshold),
-        )
-        .drop("rule_site_id")
-    )
+    is_upper_limit = F.col("comparator") == "above"
+    breaches = F.when(is_upper_limit, value > threshold).otherwise(value < threshold)
+    watched = lookup_join(scoped, rules, ["metric_id", "scope"])
+    return watched.withColumn("breaches", breaches).drop("scope")

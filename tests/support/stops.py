@@ -1,6 +1,7 @@
-"""Stopping a job at a chosen commit, as a crash would."""
+"""Making things go wrong: a crash at a chosen commit, or the loss of an executor's data."""
 
 from contextlib import contextmanager
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
@@ -25,3 +26,26 @@ def stopped_at(table, version, committed=False):
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+@contextmanager
+def losing_executor_data(spark, first_after=0.3):
+    """Keep discarding all shuffle output and cached blocks, ever more rarely so that jobs end."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = Event()
+
+    def discard():
+        pause = first_after
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                environment.blockManager().removeRdd(rdd_id)
+            pause *= 1.25
+
+    thread = Thread(target=discard)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

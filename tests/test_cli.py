@@ -48,7 +48,7 @@ def test_a_report_is_printed_or_stored(run, input_dir, output_dir):
 
 def test_a_job_takes_options_and_its_folders_can_be_listed(run, input_dir, output_dir):
     folders = ["--input", input_dir, "--output", output_dir]
-    run("run", "publish_monthly_scorecard", *folders, "--month", "2024-01-31")
+    assert "met_count" in run("run", "publish_monthly_scorecard", *folders, "--month", "2024-01-31")
     (folder,) = run("folders", f"{output_dir}/scorecard").splitlines()
     assert folder.endswith("metric_month=2024-01-01")
     assert run("folders", f"{output_dir}/scorecard", "--unused") == ""
@@ -59,7 +59,7 @@ def test_a_stream_can_catch_up_with_an_inbox(spark, run, input_dir, output_dir,
     inbox.mkdir()
     (inbox / "first.parquet").write_bytes(Path(input_dir, "readings.parquet").read_bytes())
     folders = ["--inbox", inbox, "--input", input_dir, "--output", output_dir]
-    run("follow", "latest_values", *folders, "--once")
+    assert "is_stale" in run("follow", "latest_values", *folders, "--once")
     assert StoredTable.open(spark, f"{output_dir}/latest_values").read().count() == 3
 
 

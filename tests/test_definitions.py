@@ -5,6 +5,7 @@ import pytest
 from tallymill.catalog import QUERIES
 from tests.support.compare import SQL_FILES, assert_matches_sql
 from tests.support.settings import AS_IF_HUGE
+from tests.support.stops import losing_executor_data
 
 DEFINED = [query for name, query in QUERIES.items() if name in SQL_FILES]
 
@@ -23,6 +24,13 @@ class TestAgainstSql:
         assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["rank_sites", "site_tree_rollup", "build_daily_metrics"])
+def test_losing_an_executors_data_changes_nothing(spark, awkward_dir, use_settings, name):
+    use_settings(AS_IF_HUGE)
+    with losing_executor_data(spark):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), QUERIES[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {"run_metric_requests"}))
 def test_empty_tables_give_an_empty_result(spark, tables, name):
     assert QUERIES[name](spark, tables()).collect() == []
