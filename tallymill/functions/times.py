@@ -29,12 +29,6 @@ def duration_text(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def month_bounds(day: date) -> tuple[date, date]:
-    """The first and last date of the month that `day` is in."""
-    _, length = monthrange(day.year, day.month)
-    return day.replace(day=1), day.replace(day=length)
-
-
 def time_literal(moment: date) -> Column:
     """A datetime, or the midnight that starts a date, as a `timestamp_ntz`."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -84,3 +78,9 @@ def within_days(time: ColumnOrName, first: date, last: date) -> Column:
     """Whether `time` is on a day from `first` to `last`, in a form that reaches the file scan."""
     time = as_column(time)
     return (time >= time_literal(first)) & (time < time_literal(last) + DAY)
+
+
+def in_month(time: ColumnOrName, day: date) -> Column:
+    """Whether `time` is in the same month as `day`, in a form that reaches the file scan."""
+    _, length = monthrange(day.year, day.month)
+    return within_days(time, day.replace(day=1), day.replace(day=length))

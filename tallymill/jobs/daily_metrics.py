@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import filled, first_true
 from tallymill.functions.numeric import mean
-from tallymill.functions.times import day_of, month_bounds, month_of, within_days
+from tallymill.functions.times import day_of, in_month, month_of
 from tallymill.operators.points import (
     POINT_KEY,
     SERIES_KEY,
@@ -51,7 +51,7 @@ def build_daily_metrics(
     """
     readings = read_table(spark, input_dir, "readings")
     if month:
-        readings = readings.where(within_days("observed_at", *month_bounds(month)))
+        readings = readings.where(in_month("observed_at", month))
     checked = check_points(
         current_points(readings, carry=["reading_id"]),
         read_table(spark, input_dir, "sites"),

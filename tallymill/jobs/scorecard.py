@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ratio
-from tallymill.functions.times import month_bounds, within_days
+from tallymill.functions.times import in_month
 from tallymill.operators.points import monthly_totals
 from tallymill.operators.targets import TARGET_KEY, current_targets, reaches_target
 from tallymill.plans.inputs import read_points
@@ -45,7 +45,7 @@ def publish_monthly_scorecard(
         read_table(spark, input_dir, "metric_targets"), read_table(spark, input_dir, "metric_defs")
     )
     if month:
-        points = points.where(within_days("observed_at", *month_bounds(month)))
+        points = points.where(in_month("observed_at", month))
         targets = targets.where(F.col("metric_month") == month.replace(day=1))
 
     output_dir = resolve_output(spark, output_dir)

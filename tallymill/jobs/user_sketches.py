@@ -1,9 +1,11 @@
 """Distinct users for any span of days, from small daily summaries."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import day_of, month_of, week_of
+from tallymill.functions.times import day_of, in_month, month_of, week_of
 from tallymill.plans.inputs import read_user_events
 from tallymill.sources.stored import TableSpec
 from tallymill.sources.workspace import resolve_output
@@ -19,15 +21,23 @@ USER_SKETCHES = TableSpec(
 
 
 def approx_distinct_users(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    month: date | None = None,
 ) -> DataFrame:
     """Estimate distinct users per platform by day, week and month.
 
     Exact daily counts cannot be added up, because users return. Sketches can, so one is stored per
     platform and day, and all periods are answered from those without reading the events again.
+    Given a date as `month`, only that month's sketches are renewed.
     """
+    events = read_user_events(spark, input_dir)
+    if month:
+        events = events.where(in_month("occurred_at", month))
     sketches = USER_SKETCHES.at(spark, resolve_output(spark, output_dir))
-    sketches.replace(daily_sketches(read_user_events(spark, input_dir)))
+    sketches.replace(daily_sketches(events), [month.replace(day=1)] if month else None)
     return estimate_users(sketches.read())
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallymill.streaming.board import LatestValues, stream_latest_values
 from tallymill.streaming.notifications import ThresholdAlerts, stream_threshold_alerts
 from tallymill.streaming.sessions import UserSessions, stream_sessions
-from tallymill.streaming.visitors import stream_active_users
+from tallymill.streaming.visitors import HourlyUsers, stream_active_users
 from tallymill.streaming.windows import WindowMetrics, stream_window_metrics
 from tests.support.compare import (
     assert_close_counts,
@@ -115,14 +115,23 @@ def test_a_quiet_period_lasts_across_batches_and_weeks(spark, tables, output_dir
     sunday_noon = at("01-07 12:00")
     monday_noon = sunday_noon + timedelta(hours=24)
     first = breach(sunday_noon)
-    later = [first, breach("01-08 11:59:59"), breach(monday_noon), breach("01-08", site_id=2)]
+    later = [breach("01-08 11:59:59"), breach(monday_noon), breach("01-08", site_id=2)]
     job = ThresholdAlerts(spark, tables(alert_rules=[rule(1, HEAT, "above", 50)]), output_dir)
     assert_same_rows(
-        feed(job, [first], later).select("site_id", "received_at"),
+        feed(job, [first], [first], later).select("site_id", "received_at"),
         [(1, sunday_noon), (1, monday_noon), (2, at("01-08"))],
     )
 
 
+def test_an_hour_stays_open_for_events_that_are_just_on_time(spark, tables, output_dir, feed):
+    first_batch = [usage_event(1, "view", "01-01 10:00"), usage_event(1, "view", "01-01 11:59")]
+    straggler = usage_event(2, "view", "01-01 10:59", received="01-01 11:59")
+    assert_same_rows(
+        feed(HourlyUsers(spark, tables(), output_dir), first_batch, [straggler, straggler]),
+        [(at("01-01 10:00"), None, 2), (at("01-01 11:00"), None, 1)],
+    )
+
+
 def test_a_running_board_follows_its_inbox(spark, tables, output_dir, inbox, drop):
     job = LatestValues(spark, tables(), output_dir)
     withdrawal = reading(1, HEAT, "01-05", None)
