@@ -44,11 +44,6 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return micros_between(time_literal(EPOCH), time)
 
 
-def from_epoch_micros(count: ColumnOrName) -> Column:
-    """The inverse of `epoch_micros`."""
-    return time_literal(EPOCH) + F.lit(MICROSECOND) * as_column(count)
-
-
 def floor_time(time: ColumnOrName, width: timedelta) -> Column:
     """The start of the period of length `width` that holds `time`, counted from the epoch."""
     return as_column(time) - F.lit(MICROSECOND) * F.pmod(epoch_micros(time), F.lit(micros(width)))

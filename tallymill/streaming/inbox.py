@@ -13,6 +13,7 @@ from tallymill.functions.times import (
     day_of,
     duration_text,
     epoch_micros,
+    micros,
     time_literal,
 )
 from tallymill.sources.files import Folder, ScratchFolder
@@ -36,8 +37,10 @@ def with_watermark(stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
     """Add `EVENT_TIME`, a copy of `time` with a watermark that accepts rows up to `delay` behind.
 
     Spark allows no watermark on a `timestamp_ntz` column, and drops rows exactly on the watermark.
+    A watermark starts at 1970, so older times, as from a reset clock, are copied as just past it.
     """
-    stamped = stream.withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros(time)))
+    after_epoch = F.greatest(epoch_micros(time), F.lit(micros(SECOND)))
+    stamped = stream.withColumn(EVENT_TIME, F.timestamp_micros(after_epoch))
     return stamped.withWatermark(EVENT_TIME, duration_text(delay + SECOND))
 
 

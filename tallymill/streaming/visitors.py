@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.functions.times import HOUR, duration_text, from_epoch_micros, week_of
+from tallymill.functions.times import HOUR, duration_text, floor_time, week_of
 from tallymill.operators.latest import latest_per_key
 from tallymill.sources.loads import DEFAULT_LOADS
 from tallymill.sources.stored import Receipt, TableSpec
@@ -47,9 +47,9 @@ class HourlyUsers(StreamJob):
         users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
         return (
             with_watermark(on_time, "occurred_at", MAX_DELAY + ORDER_TOLERANCE)
-            .groupBy(F.window(EVENT_TIME, duration_text(HOUR)), "device.platform")
+            .withColumn("window_start", floor_time("occurred_at", HOUR))
+            .groupBy(F.window(EVENT_TIME, duration_text(HOUR)), "window_start", "device.platform")
             .agg(users.alias("user_estimate"))
-            .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
             .drop("window")
         )
 

@@ -86,10 +86,10 @@ def test_flooring_ignores_daylight_saving_and_works_before_1970(check):
     check(times.floor_time("x", timedelta(minutes=15)), "timestamp_ntz", cases)
 
 
-def test_epoch_microseconds_convert_back_exactly(check):
-    moments = [datetime.min, datetime.max, at("03-10 02:30:00.000001"), None]
-    there_and_back = times.from_epoch_micros(times.epoch_micros("x"))
-    check(there_and_back, "timestamp_ntz", [(it, it) for it in moments])
+def test_epoch_microseconds_are_exact_in_any_session_zone(check):
+    moments = [datetime.min, datetime.max, at("03-10 02:30:00.000001")]
+    cases = [(moment, times.micros(moment - times.EPOCH)) for moment in moments]
+    check(times.epoch_micros("x"), "timestamp_ntz", [*cases, (None, None)])
 
 
 def test_weeks_start_on_monday(check):

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from shutil import copyfile
 
@@ -74,6 +74,13 @@ def test_rows_far_out_of_arrival_order_are_reported(spark, tables, output_dir, f
     assert "out of order and were skipped" in caplog.text
 
 
+@pytest.mark.parametrize("job", [UserSessions, HourlyUsers])
+def test_events_from_a_reset_clock_are_not_taken_for_late(spark, tables, output_dir, feed, job):
+    times = [datetime(1969, 12, 31, 16), datetime(1970, 1, 1)]
+    result = feed(job(spark, tables(), output_dir), [usage_event(1, "view", it) for it in times])
+    assert_same_rows(result.select(result.colRegex("`.*_start`")), [(time,) for time in times])
+
+
 def test_a_live_inbox_can_take_over_from_a_replay(spark, tables, output_dir, feed):
     past, new = usage_event(1, "view", "01-01 10:00"), usage_event(1, "view", "01-01 10:01")
     job = WindowMetrics(spark, tables(usage_events=[past]), output_dir)
