@@ -22,9 +22,10 @@ def detect_metric_anomalies(
 ) -> DataFrame:
     """Days on which a flow is far from what the site usually reports on that weekday.
 
-    The same weekday of the weeks before gives a median and a median deviation, neither of which an
-    earlier spike can move. A day is listed if it is off by more than `deviations` of those and by
-    more than half the median; the second test keeps very steady series from raising false alarms.
+    The same weekday of the last `history_weeks`, if reported on at least `min_history_days`, gives
+    a median and a median deviation, neither of which an earlier spike can move. A day is listed if
+    it is off by more than `deviations` of those and by more than half the median; the second test
+    keeps very steady series from raising false alarms.
     """
 
     # All of this is decimal arithmetic, so a day exactly on a limit is never tipped over it.

@@ -22,7 +22,7 @@ def forecast_daily_flows(
     first_day: date = DEFAULT_FIRST_DAY,
     horizon_days: int = 14,
 ) -> DataFrame:
-    """Forecast each flow series from `first_day` on, beside what then happened, if known.
+    """Forecast each flow series for `horizon_days` from `first_day`, beside what then happened.
 
     The model learns from earlier days only. It takes the median of each weekday and scales it by
     the median ratio of the last 21 reported days to their weekday's median. Being medians, both

@@ -25,8 +25,8 @@ def cluster_weekly_profiles(spark: SparkSession, input_dir: str, *, clusters: in
     """Group flow series by the shape of their week, so that sites can be compared with their peers.
 
     A profile is each weekday's share of an average week, so the size of a site plays no part.
-    Clusters are numbered from the quietest weekend to the busiest. `centre_distance` says how
-    untypical a series is of its cluster.
+    There are at most `clusters` groups, numbered from the quietest weekend to the busiest.
+    `centre_distance` says how untypical a series is of its group.
     """
     points = read_points(spark, input_dir, "flow").where(F.col("metric_value") >= 0)
     assigned = _assign_clusters(materialize(weekly_profiles(points)), clusters)

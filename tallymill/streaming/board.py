@@ -23,7 +23,10 @@ def stream_latest_values(
     *,
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
-    """Replay readings as a stream into a board of newest values that marks silent series."""
+    """Replay readings as a stream into a board of newest values that marks silent series.
+
+    The log is cut by time of arrival into `batches` batches, or more if it is very large.
+    """
     return LatestValues(spark, input_dir, output_dir).replay(batches)
 
 

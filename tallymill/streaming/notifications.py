@@ -24,7 +24,10 @@ def stream_threshold_alerts(
     *,
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
-    """Replay readings as a stream and notify of breaches, once in 24 hours per rule and site."""
+    """Replay readings as a stream and notify of breaches, once in 24 hours per rule and site.
+
+    The log is cut by time of arrival into `batches` batches, or more if it is very large.
+    """
     return ThresholdAlerts(spark, input_dir, output_dir).replay(batches)
 
 

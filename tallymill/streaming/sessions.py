@@ -21,7 +21,10 @@ def stream_sessions(
     *,
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
-    """Replay usage events as a stream into user sessions, split at pauses of 30 minutes."""
+    """Replay usage events as a stream into user sessions, split at pauses of 30 minutes.
+
+    The log is cut by time of arrival into `batches` batches, or more if it is very large.
+    """
     return UserSessions(spark, input_dir, output_dir).replay(batches)
 
 

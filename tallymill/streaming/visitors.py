@@ -22,7 +22,10 @@ def stream_active_users(
     *,
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
-    """Replay usage events as a stream into estimates of distinct users per hour and platform."""
+    """Replay usage events as a stream into estimates of distinct users per hour and platform.
+
+    The log is cut by time of arrival into `batches` batches, or more if it is very large.
+    """
     return HourlyUsers(spark, input_dir, output_dir).replay(batches)
 
 

@@ -34,7 +34,10 @@ def stream_window_metrics(
     *,
     batches: int = DEFAULT_LOADS,
 ) -> DataFrame:
-    """Replay usage events as a stream into one-hour windows that start every quarter of an hour."""
+    """Replay usage events as a stream into one-hour windows that start every quarter of an hour.
+
+    The log is cut by time of arrival into `batches` batches, or more if it is very large.
+    """
     return WindowMetrics(spark, input_dir, output_dir).replay(batches)
 
 

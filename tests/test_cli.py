@@ -35,7 +35,9 @@ def test_every_query_is_listed_and_explained(run, capsys):
         assert name in listing
         with pytest.raises(SystemExit):
             run("run", name, "--help")
-        assert query.__doc__.splitlines()[0] in capsys.readouterr().out
+        text = capsys.readouterr().out
+        assert query.__doc__.splitlines()[0] in text
+        assert all(f"`{option}`" in text for option in query.__kwdefaults__ or ())
 
 
 def test_a_report_is_printed_or_stored(run, input_dir, output_dir):
