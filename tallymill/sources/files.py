@@ -19,6 +19,11 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to programs other than Spark."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The visible entries of `subfolder` in ascending order; none if it does not exist."""
         if subfolder not in self:

@@ -32,6 +32,16 @@ def resolve_output(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir or f"{shared_dir(spark)}/output-{uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new shared folder that lasts as long as the enclosing `scratch_scope` or the application."""
+    scratch = ScratchFolder(spark, shared_dir(spark))
+    if scope := _scope.get():
+        scope.callback(scratch.remove)
+    else:
+        scratch.remove_at_exit()
+    return scratch
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy belongs to `spark`, if that is given.
 
@@ -39,11 +49,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Unlike `checkpoint()`, a Parquet copy is read column by column and tells Spark its true size.
     """
     spark = spark or rows.sparkSession
-    scratch = ScratchFolder(spark, shared_dir(spark))
-    if scope := _scope.get():
-        scope.callback(scratch.remove)
-    else:
-        scratch.remove_at_exit()
+    scratch = scratch_folder(spark)
     rows.write.parquet(scratch / "rows")
     return spark.read.schema(rows.schema).parquet(scratch / "rows")
 

@@ -1,5 +1,6 @@
 """Comparing results with each other and with their SQL definitions."""
 
+import inspect
 import math
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -9,7 +10,11 @@ from pyspark.sql import DataFrame
 
 import tallymill
 
-SQL_FILES = {path.stem: path for path in Path(tallymill.__file__).parent.rglob("*.sql")}
+SQL_FILES = {
+    path.stem: path
+    for package in ("jobs", "plans", "streaming")
+    for path in (Path(tallymill.__file__).parent / package).rglob("*.sql")
+}
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -33,8 +38,9 @@ def defined_rows(name: str, input_dir: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, query: Callable, input_dir: str) -> None:
-    """Check names, types and rows against the `.sql` file that is named after `query`."""
-    expected = connect(input_dir).sql(SQL_FILES[query.__name__].read_text(encoding="utf-8"))
+    """Check names, types and rows against the `.sql` file of the same name beside `query`."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    expected = connect(input_dir).sql(path.read_text(encoding="utf-8"))
     types = (str(data_type).lower() for data_type in expected.types)
     assert result.dtypes == list(zip(expected.columns, (_SPARK_TYPES.get(it, it) for it in types)))
     rows = expected.fetchall()
