@@ -19,9 +19,14 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    @property
+    def qualified(self) -> str:
+        """The folder's absolute path, with the file system that it is on."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, which means the same to programs other than Spark."""
+        """The same with special characters escaped, for programs other than Spark."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
     def names(self, subfolder: str = "") -> list[str]:

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -33,7 +33,7 @@ def resolve_output(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
-    """A new shared folder that lasts as long as the enclosing `scratch_scope` or the application."""
+    """A new shared folder that lasts until the enclosing `scratch_scope` or application ends."""
     scratch = ScratchFolder(spark, shared_dir(spark))
     if scope := _scope.get():
         scope.callback(scratch.remove)
@@ -49,9 +49,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Unlike `checkpoint()`, a Parquet copy is read column by column and tells Spark its true size.
     """
     spark = spark or rows.sparkSession
+    return _copy(spark, rows, scratch_folder(spark))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the copies that it made along the way."""
     scratch = scratch_folder(spark)
-    rows.write.parquet(scratch / "rows")
-    return spark.read.schema(rows.schema).parquet(scratch / "rows")
+    with scratch_scope():
+        return _copy(spark, compute(), scratch)
 
 
 @contextmanager
@@ -60,3 +65,8 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def _copy(spark: SparkSession, rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    rows.write.parquet(scratch / "rows")
+    return spark.read.schema(rows.schema).parquet(scratch / "rows")
