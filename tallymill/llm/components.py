@@ -1,0 +1,53 @@
+"""Connected components of a graph of any size and shape.
+
+Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014). Neither adds edges or gathers a node's neighbours in one place, and long chains
+shrink geometrically. Each pass is stored, so losing an executor costs no more than that pass.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.llm.columns import look_up
+from tallymill.sources.workspace import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For two columns of linked nodes, each `node` with the smallest one it can reach, its `root`.
+
+    The roots themselves are left out, so the result is again a table of links with the same
+    components. Links may be repeated or reversed, and those to null or to the same node are ignored.
+    """
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    edges = materialize(edges.where("node != root"))
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that points to a smaller one has no other edge."""
+    ends = _both_ways(edges).groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("n"))
+    return ends.where("root < node AND n > 1").count() == 0
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge on to the smallest neighbour of its smaller end."""
+    joined, lowest = look_up(edges, F.col("root"), _lowest_roots(edges))
+    return joined.select("node", F.coalesce(lowest["root"], "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Of the edges from one node keep that to the smallest, and link the others' ends to it."""
+    joined, lowest = look_up(edges, F.col("node"), _lowest_roots(edges))
+    node = F.when(F.col("root") == lowest["root"], F.col("node")).otherwise(F.col("root"))
+    return joined.select(node.alias("node"), lowest["root"].alias("root")).distinct()
+
+
+def _lowest_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("node").alias("key")).agg(F.min("root").alias("root"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
