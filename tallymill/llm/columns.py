@@ -1,13 +1,13 @@
 """Column expressions and joins that the corpus operators share."""
 
-from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, \s stands for just those six characters.
+WORD = r"\S+"
 
 # With a hash and a few numbers per row, a table of this many rows takes well under 100 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -20,7 +20,7 @@ def text_of(name: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def fingerprint(text: Column) -> Column:
@@ -28,11 +28,6 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Spark would repeat it for every element inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def spare_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid4().hex}"

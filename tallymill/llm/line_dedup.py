@@ -12,7 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import WHITE_SPACE, fingerprint, let, look_up, text_of
+from tallymill.functions import bind
+from tallymill.llm.columns import WHITE_SPACE, fingerprint, look_up, text_of
 from tallymill.llm.line_index import LineIndex
 from tallymill.sources.workspace import materialize, scratch_folder
 
@@ -102,7 +103,7 @@ def _without_repeats(docs: DataFrame, sightings: DataFrame, index: LineIndex) ->
     lines = F.split(text_of(), "\n")
     return joined.withColumns(
         {
-            "text": F.when(found.isNull(), text_of()).otherwise(let(lines, remaining)),
+            "text": F.when(found.isNull(), text_of()).otherwise(bind(lines, remaining)),
             "n_lines": F.size(lines).cast("long"),
             "n_dropped": F.size(dropped).cast("long"),
         }

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import WORD, broadcast_if_few, let, look_up, packed, text_of, unpacked
+from tallymill.functions import bind
+from tallymill.llm.columns import WORD, broadcast_if_few, look_up, packed, text_of, unpacked
 from tallymill.sources.workspace import materialize
 
 FAN_IN = 128
@@ -169,4 +170,4 @@ def _settle(entrants: Column, level: int) -> Column:
         first = outcome(F.get(entrants, 0), F.array().cast("array<long>"))
         return F.aggregate(F.slice(entrants, 2, F.size(entrants)), first, duel)
 
-    return let(entrants, fold)
+    return bind(entrants, fold)

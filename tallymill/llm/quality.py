@@ -9,13 +9,14 @@ the distinct vote patterns of all texts, of which there are at most 3 to the num
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import WORD, let, spare_name, text_of, words_of
+from tallymill.functions import bind
+from tallymill.llm.columns import WORD, spare_name, text_of, words_of
 from tallymill.sources.workspace import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -105,7 +106,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """
     text, name = text_of(), spare_name()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measures = let(words_of(text), lambda words: let(lines, lambda it: _measures(text, words, it)))
+    measures = bind(words_of(text), lambda words: bind(lines, lambda it: _measures(text, words, it)))
     measured = docs.withColumn(name, measures)
     fields = measured.schema[name].dataType.names
     return measured.withColumns({it: F.col(name)[it].cast("long") for it in fields}).drop(name)
@@ -136,29 +137,44 @@ def _measures(text: Column, words: Column, lines: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so the work is n log n however long the text is."""
+    """Sorts the windows by hash, and then by their words only those whose hash recurs."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(*(F.get(ordered, i + step)["window"] for step in (-1, 1)))
+    def count(hashes: Column) -> Column:
+        # With the hash in its upper half and the start in its lower, a window sorts as one long.
+        by_hash = F.transform(hashes, lambda it, start: F.shiftleft(it.cast("long"), 32) + start)
+        suspects = _recurring(by_hash, lambda it: F.shiftright(it, 32))
+        by_words = F.transform(suspects, lambda it: spelled_out(it.bitwiseAND(2**31 - 1)))
+        starts = F.sort_array(_recurring(by_words, lambda it: it["words"])["start"])
+        any_suspects = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_suspects, bind(starts, covered)).otherwise(0)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(start: Column) -> Column:
+        window = F.slice(words, start.cast("int") + 1, WINDOW_WORDS)
+        return F.struct(F.concat_ws(" ", window).alias("words"), start.cast("int").alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(
             starts, lambda start, i: F.least(F.lit(WINDOW_WORDS), start - F.get(starts, i - 1))
         )
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda it, i: F.struct(it.alias("window"), i.alias("start")))
-        any_repeated = F.size(F.array_distinct(windows)) < F.size(windows)
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(any_repeated, let(starts, covered)).otherwise(0)
+    def window_hash(word: Column, start: Column) -> Column:
+        return F.hash(word, *(F.get(words, start + step) for step in range(1, WINDOW_WORDS)))
 
     # The last four windows are cut short, each to another length, and so equal no other.
-    windows = F.transform(words, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, WINDOW_WORDS)))
-    return let(windows, count)
+    return bind(F.transform(words, window_hash), count)
+
+
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key` another one has too. Entries must sort by their key first."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(entries), with_twins)
 
 
 @dataclass(frozen=True)
