@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 
@@ -20,8 +20,8 @@ _BLOCKS = HEADINGS | CONTAINERS | _words(
 _EMPTY = _words("area base br col embed hr img input link meta param source track wbr")
 _FRAME = _words("html head body")
 _NEVER_PROSE = _words(
-    "aside audio button canvas datalist dialog footer iframe label menu nav noscript object script"
-    " select style svg template textarea title video"
+    "aside audio button canvas datalist dialog footer iframe label menu nav noscript object select"
+    " svg template video"
 )
 # The open elements that a start tag ends, and those that shield them from it.
 _IMPLIED_ENDS = {
@@ -47,6 +47,20 @@ _FURNITURE_WORDS = _words(
 )
 _CONTENT_WORDS = _words("article body content entry main post prose story text")
 
+# A comment, a tag or a declaration. Each may be cut off by the end of the page.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# What these elements hold is not markup, whatever it looks like.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" say what an element has, not what it is.
 _MODIFIER_CLASS = re.compile(r"(?<![^\s-])(?:has|with|without|no|tag|category)-\S+")
@@ -79,10 +93,21 @@ def parse(html: str) -> tuple[list[Box], list[Block]]:
 
     The first box is the page itself. There is no recursion, so elements may nest to any depth.
     """
-    reader = _Reader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
-    return reader.boxes, reader.blocks
+    tree, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        tree.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        ends_itself = markup[0].endswith("/>") and tag not in _BLOCKS and tag != "a"
+        if markup["end"]:
+            tree.end_tag(tag)
+        elif tag in _RAW_TEXT_ENDS and not ends_itself:
+            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+        elif tag and (tag in _EMPTY or not ends_itself):
+            found = _ATTRIBUTE.findall(markup["attributes"])
+            tree.start_tag(tag, {name.lower(): "".join(value) for name, *value in found})
+    tree.add_text(html[position:])
+    tree.finish()
+    return tree.boxes, tree.blocks
 
 
 class _Open(NamedTuple):
@@ -92,11 +117,10 @@ class _Open(NamedTuple):
     skipped: bool = False
 
 
-class _Reader(HTMLParser):
+class _TreeBuilder:
     """Keeps the stack of open elements, and supplies the end tags that authors leave out."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.boxes, self.blocks = [Box("body")], []
         self._open = [_Open("body", self.boxes[0])]
         self._depths: dict[str, list[int]] = {}
@@ -104,7 +128,7 @@ class _Reader(HTMLParser):
         self._link_chars = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._line_break()
         if tag in _IMPLIED_ENDS:
@@ -113,9 +137,9 @@ class _Reader(HTMLParser):
             self._end_element({"p"}, _NEVER_PROSE)
             self._end_block()
         if tag not in _EMPTY and tag not in _FRAME:
-            self._start_element(tag, {name: value or "" for name, value in attrs})
+            self._start_element(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             self._end_element(HEADINGS if tag in HEADINGS else {tag})
@@ -126,17 +150,17 @@ class _Reader(HTMLParser):
             if self._open[depth].box is self._open[-1].box:
                 self._end_element({tag})
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, source: str) -> None:
         current = self._open[-1]
-        if not current.skipped:
-            self._parts.append(data)
-            self._after_break &= data.isspace()
+        if source and not current.skipped:
+            self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
+            self._after_break &= text.isspace()
             if current.in_link:
-                self._link_chars += len(" ".join(data.split()))
+                self._link_chars += len(" ".join(text.split()))
 
-    def close(self) -> None:
-        super().close()
-        del self._open[next((i for i, it in enumerate(self._open) if it.skipped), len(self._open)) :]
+    def finish(self) -> None:
+        while self._open[-1].skipped:
+            self._open.pop()
         self._end_block()
 
     def _start_element(self, tag: str, attributes: dict[str, str]) -> None:
@@ -174,7 +198,7 @@ class _Reader(HTMLParser):
         """One break is white space, but two in a row part paragraphs."""
         if self._after_break:
             self._end_block()
-        self.handle_data(" ")
+        self.add_text(" ")
         self._after_break = not self._open[-1].skipped
 
     def _end_block(self) -> None:
