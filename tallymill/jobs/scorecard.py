@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ratio
-from tallymill.functions.times import in_month
+from tallymill.functions.times import in_month, month_of
 from tallymill.operators.points import monthly_totals
 from tallymill.operators.targets import TARGET_KEY, current_targets, reaches_target
 from tallymill.plans.inputs import read_points
@@ -37,22 +37,23 @@ def publish_monthly_scorecard(
 ) -> DataFrame:
     """Publish each site's monthly score, the weighted share of its targets that it met.
 
-    Publishes the month of the date `month`, or else every month that has targets. Other stored
-    months stay as they are. A detail table lists each target with its actual and its outcome.
+    Publishes the month of the date `month`, or else every month for which a target was ever set,
+    so one whose targets are all cancelled is taken out. Other stored months stay as they are.
+    A detail table lists each target with its actual and its outcome.
     """
     points = read_points(spark, input_dir, "flow")
-    targets = current_targets(
-        read_table(spark, input_dir, "metric_targets"), read_table(spark, input_dir, "metric_defs")
-    )
+    revisions = read_table(spark, input_dir, "metric_targets")
+    targets = current_targets(revisions, read_table(spark, input_dir, "metric_defs"))
     if month:
         points = points.where(in_month("observed_at", month))
         targets = targets.where(F.col("metric_month") == month.replace(day=1))
 
     output_dir = resolve_output(spark, output_dir)
     scorecard = SCORECARD.at(spark, output_dir)
+    ever_set = revisions.select(month_of("target_month").alias("metric_month"))
+    months = [month.replace(day=1)] if month else scorecard.partitions_of(ever_set)
     with scratch_scope():
         outcomes = materialize(target_outcomes(targets, points))
-        months = [month.replace(day=1)] if month else scorecard.partitions_of(outcomes)
         SCORECARD_DETAIL.at(spark, output_dir).replace(outcomes, months)
         scorecard.replace(site_scores(outcomes), months)
     return scorecard.read()

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.functions.times import week_of
 from tallymill.operators.points import SERIES_KEY
 from tallymill.plans.inputs import read_points
+from tallymill.sources.exports import replace_export
 from tallymill.sources.inputs import read_table
-from tallymill.sources.stored import TableSpec
 from tallymill.sources.workspace import resolve_output
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -26,15 +27,7 @@ _CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 _SUMS = ", ".join(f"{name} decimal(28,3)" for name in (*WEEKDAYS, "week_total"))
-
-# The folder is named after a copy of `week_start`, so that the column itself stays in the files.
-WEEKLY_SHEETS = TableSpec(
-    "weekly_sheets",
-    f"site_id bigint, metric_id bigint, week_start date, site_name string, {_SUMS}, week date",
-    partition_by="week",
-    file_format="csv",
-    options=_CSV_OPTIONS,
-)
+_COLUMNS = f"site_id bigint, metric_id bigint, week_start date, site_name string, {_SUMS}"
 
 
 def export_weekly_sheet(
@@ -42,7 +35,8 @@ def export_weekly_sheet(
 ) -> DataFrame:
     """Export flow metrics as CSV sheets with a column per weekday, one folder per week.
 
-    The export replaces the earlier one. A weekday without points is an empty cell, not a zero.
+    The folder `weekly_sheets` holds just the current export, and earlier ones are moved to
+    `weekly_sheets_earlier`. A weekday without points is an empty cell, not a zero.
     """
     day_sums = [
         F.sum(F.when(F.weekday("observed_at") == number, F.col("metric_value"))).alias(name)
@@ -56,7 +50,11 @@ def export_weekly_sheet(
     names = read_table(spark, input_dir, "sites", "site_id", "site_name")
     named = weeks.join(names.where(F.col("site_name") != ""), "site_id", "left")
 
-    sheets = WEEKLY_SHEETS.at(spark, resolve_output(spark, output_dir))
-    # Rebalancing gives a small week one file, and splits a large one into files of handy size.
-    sheets.replace(named.withColumn("week", F.col("week_start")).hint("rebalance", "week"))
-    return sheets.read().drop("week")
+    def write(folder: str) -> None:
+        # Folders are named after a copy of `week_start`, so that the column itself stays in the files.
+        sheets = named.to(StructType.fromDDL(_COLUMNS)).withColumn("week", F.col("week_start"))
+        # Rebalancing gives a small week one file, and splits a large one into files of handy size.
+        sheets.hint("rebalance", "week").write.partitionBy("week").options(**_CSV_OPTIONS).csv(folder)
+
+    folder = replace_export(spark, resolve_output(spark, output_dir), "weekly_sheets", write)
+    return spark.read.schema(_COLUMNS).options(**_CSV_OPTIONS).csv(folder).drop("week")

@@ -58,6 +58,7 @@ class Folder:
         """Move an entry to the full path `target` on the same file system, which must be free."""
         if self._fs.exists(self._hadoop_path(target)):
             raise FileExistsError(target)
+        self._fs.mkdirs(self._hadoop_path(target).getParent())
         if not self._fs.rename(self._resolve(name), self._hadoop_path(target)):
             raise OSError(f"could not move {self / name} to {target}")
 

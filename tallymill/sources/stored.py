@@ -39,8 +39,6 @@ class TableSpec:
     name: str
     schema: str
     partition_by: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def at(self, spark: SparkSession, output_dir: str) -> "StoredTable":
         """The table of this layout in `output_dir`; it is empty until first written."""
@@ -56,7 +54,7 @@ class _Commit:
 
 
 class StoredTable:
-    """A table of ordinary Parquet or CSV files; see the module's description."""
+    """A table of ordinary Parquet files; see the module's description."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.path = path
@@ -73,7 +71,7 @@ class StoredTable:
         spec = _last_commit(Folder(spark, f"{path}/_commits")).spec
         if spec is None:
             raise FileNotFoundError(f"no table has been written at {path}")
-        return cls(spark, path, TableSpec(**spec))
+        return cls(spark, path, TableSpec(spec["name"], spec["schema"], spec["partition_by"]))
 
     def version(self) -> int:
         """The number of commits so far."""
@@ -109,8 +107,8 @@ class StoredTable:
         if not folders:
             blanks = [F.lit(None).cast(it.dataType).alias(it.name) for it in self._schema]
             return self._spark.range(0).select(blanks).limit(0)
-        reader = self._spark.read.options(basePath=self._root.path, **self.spec.options)
-        return reader.load(folders, self.spec.file_format, self._schema).select(self._schema.names)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._root.path)
+        return reader.parquet(*folders).select(self._schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall in: one value per folder, however many rows there are."""
@@ -140,9 +138,9 @@ class StoredTable:
         """Add `rows` to the table."""
         self.replace(rows, partitions=[], receipt=receipt)
 
-    def append_unseen(self, rows: DataFrame, id_column: str) -> None:
-        """Add the rows whose `id_column` is not in the table yet."""
-        self.append(rows.join(self.read().select(id_column).distinct(), id_column, "left_anti"))
+    def append_unseen(self, rows: DataFrame, *key: str) -> None:
+        """Add the rows whose `key` is not in the table yet."""
+        self.append(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"))
 
     def upsert(
         self,
@@ -162,8 +160,7 @@ class StoredTable:
         """Write `rows` to a new folder, not yet part of the table, and list its data folders."""
         name = _version_prefix(version) + uuid4().hex[:8]
         rows = rows.select([F.col(it.name).cast(it.dataType) for it in self._schema])
-        writer = rows.write.options(**self.spec.options)
-        writer.save(self._root / name, self.spec.file_format, partitionBy=self.spec.partition_by)
+        rows.write.parquet(self._root / name, partitionBy=self.spec.partition_by)
         return self._data_folders(name)
 
     def _current(self) -> _Commit:
