@@ -11,6 +11,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(["\\]|u0022)'
 
 
 def parse_json_text(payload: ColumnOrName, schema: str) -> Column:
@@ -30,3 +31,11 @@ def parse_json_text(payload: ColumnOrName, schema: str) -> Column:
         return F.when((opened["seal"] == seal) & (F.size(opened["body"]) == 1), opened["body"][0])
 
     return bind(parsed, content)
+
+
+def without_inner_quotes(payload: ColumnOrName) -> Column:
+    """A JSON document of the same shape in whose strings no quotation mark is left.
+
+    Read as text, an object and a string that spells one out look alike. In this copy they do not.
+    """
+    return F.regexp_replace(as_column(payload), _ESCAPED_QUOTE_OR_BACKSLASH, "_")

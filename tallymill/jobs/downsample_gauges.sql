@@ -14,5 +14,5 @@ SELECT resolution, site_id, metric_id, date_trunc(resolution, observed_at) AS pe
     arg_max(metric_value, observed_at) AS closing_value
 FROM (SELECT *, unnest(['hour', 'day', 'week']) AS resolution FROM points)
 JOIN metric_defs USING (metric_id)
-WHERE metric_kind = 'gauge'
+WHERE metric_kind = 'gauge' AND (metric_value < min_value OR metric_value > max_value) IS NOT TRUE
 GROUP BY ALL

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import HOUR, day_of, floor_time, month_of, week_of
 from tallymill.operators import combined
-from tallymill.operators.points import SERIES_KEY
+from tallymill.operators.points import SERIES_KEY, valid_points
 from tallymill.plans.inputs import read_points
+from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
 from tallymill.sources.workspace import resolve_output
 
@@ -36,10 +37,11 @@ def downsample_gauges(
     """Store each gauge's count, sum, extremes and first and last value per hour, day and week.
 
     Only the hourly table reads the points. Each coarser one is built from the one before it, which
-    is why they keep sums and counts and not means.
+    is why they keep sums and counts and not means. Values outside a gauge's range are left out.
     """
     output_dir = resolve_output(spark, output_dir)
-    finer = read_points(spark, input_dir, "gauge").withColumns(
+    points = read_points(spark, input_dir, "gauge")
+    finer = valid_points(points, read_table(spark, input_dir, "metric_defs")).withColumns(
         {"period_start": F.col("observed_at"), "point_count": F.lit(1)}
         | dict.fromkeys(_VALUES, F.col("metric_value"))
     )

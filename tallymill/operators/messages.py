@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import first_true
-from tallymill.functions.payloads import parse_json_text
+from tallymill.functions.payloads import parse_json_text, without_inner_quotes
 from tallymill.functions.text import normalised, parse_day, parse_id, parse_instant, parse_value
 from tallymill.functions.times import month_of
 from tallymill.operators.skew import lookup_join
@@ -29,7 +29,7 @@ def parse_json_reports(messages: DataFrame, metric_defs: DataFrame) -> DataFrame
         *_MESSAGE,
         F.when(readable, parse_id("report.site")).alias("site_id"),
         F.when(readable, parse_instant("report.at")).alias("observed_at"),
-        F.transform("report.points", lambda it: F.from_json(it, JSON_POINT)).alias("points"),
+        _parsed_points(F.col("payload"), F.col("report.points")).alias("points"),
         F.col("payload").alias("raw_text"),
     )
     points = reports.select("*", F.posexplode_outer("points").alias("index", "point")).select(
@@ -89,6 +89,17 @@ def parse_csv_sheets(messages: DataFrame, metric_defs: DataFrame) -> DataFrame:
     return _with_status(cells, metric_defs, checks)
 
 
+def _parsed_points(payload: Column, texts: Column) -> Column:
+    """Parse the list elements that are objects with fields; any other gives null."""
+
+    def parsed(text: Column, shape: Column) -> Column:
+        return F.when(shape.contains('"'), F.from_json(text, JSON_POINT))
+
+    # Without an escape no string holds a quotation mark, so most payloads are not read again.
+    unquoted = parse_json_text(without_inner_quotes(payload), JSON_PAYLOAD)["points"]
+    return F.zip_with(texts, F.when(payload.contains("\\"), unquoted).otherwise(texts), parsed)
+
+
 def _with_status(rows: DataFrame, metric_defs: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """Look up the metric and name the first failed check. Only bad rows keep their raw text."""
     metric_ids = metric_defs.groupBy("metric_code").agg(F.min("metric_id").alias("metric_id"))

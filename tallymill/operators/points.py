@@ -30,6 +30,12 @@ def out_of_range() -> Column:
     return ((value < F.col("min_value")) | (value > F.col("max_value"))).eqNullSafe(True)
 
 
+def valid_points(points: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The points of `metrics` that lie within their range; a failed measurement does not."""
+    ranges = metrics.select("metric_id", "min_value", "max_value")
+    return lookup_join(points, ranges, ["metric_id"]).where(~out_of_range()).select(points.columns)
+
+
 def of_metrics(rows: DataFrame, metrics: DataFrame) -> DataFrame:
     """The rows whose `metric_id` occurs in `metrics`."""
     return lookup_join(rows, metrics.select("metric_id"), ["metric_id"], "left_semi")

@@ -42,6 +42,16 @@ def test_json_points_are_typed_or_quarantined_with_their_payload(spark, tables,
     assert {row.raw_text for row in quarantined if row.message_id == 1} == {mixed}
 
 
+def test_a_string_that_spells_out_a_point_is_not_one(spark, tables):
+    point = {"metric": "visits", "value": "1", "note": 'a "quote" and a \\'}
+    spelled = report([json.dumps(point), point, "{'metric': 'visits', 'value': '1'}", [point]])
+    escaped = report([json.dumps({"metric": "visits", "value": 1})]).replace('\\"', "\\u0022")
+    input_dir = tables(feed_messages=[message(1, "json", spelled), message(2, "json", escaped)])
+    result = feeds.ingest_json_feed(spark, input_dir)
+    assert_same_rows(result.where("status != 'bad_metric'"), [(1, 2, 17, NOON, VISITS, 1, "ok")])
+    assert result.count() == 5
+
+
 def test_csv_cells_follow_their_own_header(spark, tables, output_dir):
     sheet = "site,day,HEAT, visits \r\n1,2024-01-05,,3\r\n  \r\n1,2024-01-05\r\nx,2024-02-30,1, "
     input_dir = tables(feed_messages=[message(1, "csv", sheet)])
