@@ -28,18 +28,17 @@ def throttle(
     keys: Sequence[str],
     order: Sequence[str],
     quiet: timedelta,
-    passed_before: DataFrame,
     events_per_period: int = EVENTS_PER_PERIOD,
 ) -> DataFrame:
     """The events that come at least `quiet` after the last one of their key that passed.
 
-    `order` names the time column, then tie-breakers. `passed_before` holds keys and times of events
-    that passed earlier. Keys and times must be filled. Copies of an event pass at most once.
+    `order` names the time column, then tie-breakers. Keys and times must be filled. Copies of an
+    event pass at most once.
     """
     at = epoch_micros(order[0])
     others = [name for name in events.columns if name not in (*keys, *order)]
     timed = events.select(*keys, at.alias("at"), F.struct(*order, *others).alias("event"))
-    states = passed_before.groupBy(*keys).agg((F.max(at) + micros(quiet)).alias("quiet_until"))
+    states = timed.select(*keys, F.col("at").alias("quiet_until")).limit(0)
 
     walks = []
     pending = timed.withColumn("origin", F.lit(0))

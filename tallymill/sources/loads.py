@@ -26,8 +26,9 @@ class Load:
         return {day.isoformat(): rows for day, rows in self.day_rows.items()}
 
     def covers(self) -> Column:
-        """Whether a row of the log arrived between this load's first and last day."""
-        return within_days("received_at", min(self.day_rows), max(self.day_rows))
+        """Whether a row of the log arrived on one of this load's days."""
+        in_span = within_days("received_at", min(self.day_rows), max(self.day_rows))
+        return in_span & day_of("received_at").isin(list(self.day_rows))
 
 
 def plan_loads(

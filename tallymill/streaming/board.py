@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tallymill.functions import filled
 from tallymill.operators.latest import latest_per_key
 from tallymill.operators.points import ARRIVAL_ORDER, POINT_KEY, SERIES_KEY
-from tallymill.operators.sites import site_bucket
 from tallymill.sources.loads import DEFAULT_LOADS
 from tallymill.sources.stored import Receipt, TableSpec
+from tallymill.sources.workspace import materialize
 from tallymill.streaming.job import StreamJob
 
 STALE_AFTER = timedelta(hours=48)
 
+# So many small batches are gathered into one folder, to keep reading the board cheap.
+MAX_RECENT_FOLDERS = 50
+_RECENT = [True]
+
 
 def stream_latest_values(
     spark: SparkSession,
@@ -34,6 +38,10 @@ class LatestValues(StreamJob):
     """The most recently observed reading of every site and metric, in whatever order they arrive.
 
     A reading that claims to be from the future is ignored, or it would block the board for long.
+
+    A batch only appends its own winners as `is_recent`, and `result` picks the newest of all. The
+    board is rewritten once more rows have been appended than it holds, so over time a batch costs
+    in proportion to its own size.
     """
 
     LOG = "readings"
@@ -41,26 +49,35 @@ class LatestValues(StreamJob):
     OUTPUT = TableSpec(
         "latest_values",
         "site_id bigint, metric_id bigint, reading_id bigint, observed_at timestamp_ntz, "
-        "metric_value decimal(18,3), received_at timestamp_ntz, site_bucket int",
-        partition_by="site_bucket",
+        "metric_value decimal(18,3), received_at timestamp_ntz, is_recent boolean",
+        partition_by="is_recent",
     )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(filled(*SERIES_KEY) & (F.col("observed_at") <= F.col("received_at")))
-
     def condense(self, batch: DataFrame) -> DataFrame:
-        return _newest(batch)
+        usable = filled(*SERIES_KEY) & (F.col("observed_at") <= F.col("received_at"))
+        return _newest(batch.where(usable)).withColumn("is_recent", F.lit(True))
 
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        self.table.upsert(batch, _newest, receipt)
+        counts = {"board_rows": 0, "appended_rows": 0, **self.table.receipts()}
+        receipt = {**receipt, "appended_rows": counts["appended_rows"] + batch.count()}
+        if receipt["appended_rows"] > counts["board_rows"]:
+            board = materialize(_newest(self.table.read().unionByName(batch)))
+            receipt |= {"board_rows": board.count(), "appended_rows": 0}
+            self.table.replace(board.withColumn("is_recent", F.lit(False)), receipt=receipt)
+        elif len(self.table.folders(_RECENT)) >= MAX_RECENT_FOLDERS:
+            recent = _newest(self.table.read(_RECENT).unionByName(batch))
+            self.table.replace(recent.withColumn("is_recent", F.lit(True)), _RECENT, receipt)
+        else:
+            self.table.append(batch, receipt)
 
     def result(self) -> DataFrame:
         """The board. Staleness is worked out on reading, so silent series need no rewrite."""
-        board = super().result().drop("received_at")
+        newest = _newest(self.table.read())
+        board = newest.select(*SERIES_KEY, "reading_id", "observed_at", "metric_value")
         stale_before = board.select(F.max("observed_at") - STALE_AFTER).scalar()
         return board.withColumn("is_stale", F.col("observed_at") < stale_before)
 
 
 def _newest(readings: DataFrame) -> DataFrame:
     order = ["observed_at", *ARRIVAL_ORDER]
-    return latest_per_key(readings, SERIES_KEY, order, ["metric_value"]).select("*", site_bucket())
+    return latest_per_key(readings, SERIES_KEY, order, ["metric_value"])

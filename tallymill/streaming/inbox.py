@@ -1,89 +1,70 @@
-"""Inboxes: folders in which the Parquet files of a log appear in the order of `received_at`."""
+"""Inboxes: folders in which the Parquet files of a log appear, mostly in the order of arrival."""
 
+import json
 from collections.abc import Iterator
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.times import (
-    HOUR,
-    SECOND,
-    day_of,
-    duration_text,
-    epoch_micros,
-    micros,
-    time_literal,
-)
+from tallymill.functions.times import day_of
 from tallymill.sources.files import Folder, ScratchFolder
-from tallymill.sources.loads import plan_loads
+from tallymill.sources.loads import Load, plan_loads
+from tallymill.sources.stored import Receipt
 
-EVENT_TIME = "_event_time"
+# A replay adds loads as needed to stay near this size.
+ROWS_PER_LOAD = 200_000_000
 
-# How much earlier than the latest `received_at` so far a row may be without being out of order.
-ORDER_TOLERANCE = HOUR
+_RECEIPT_FILE = "_receipt.json"
 
-# A replay adds batches as needed to stay near this size, which bounds the streaming state.
-ROWS_PER_BATCH = 2_000_000_000
 
-
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The files in `inbox` and its subfolders, as a stream."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
-
-
-def with_watermark(stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    """Add `EVENT_TIME`, a copy of `time` with a watermark that accepts rows up to `delay` behind.
-
-    Spark allows no watermark on a `timestamp_ntz` column, and drops rows exactly on the watermark.
-    A watermark starts at 1970, so older times, as from a reset clock, are copied as just past it.
-    """
-    after_epoch = F.greatest(epoch_micros(time), F.lit(micros(SECOND)))
-    stamped = stream.withColumn(EVENT_TIME, F.timestamp_micros(after_epoch))
-    return stamped.withWatermark(EVENT_TIME, duration_text(delay + SECOND))
-
-
-def drop_copies(stream: DataFrame, tolerance: timedelta = ORDER_TOLERANCE) -> DataFrame:
-    """Pass each distinct row of a stream once; for queries in update mode.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregation folds them before
-    the shuffle, and a row is new if the batch that saw it last is also the one that saw it first.
-    Copies share their `received_at`, so a watermark on that column can expire the state.
-    """
-    return (
-        with_watermark(stream, "received_at", tolerance)
-        .withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns, EVENT_TIME)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .select(stream.columns)
-    )
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int | None
+) -> DataFrame:
+    """The files in `inbox` and its subfolders as a stream, oldest first, in batches of that size."""
+    reader = spark.readStream.schema(schema)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def deliver(log: DataFrame, inbox: Folder, batches: int) -> Iterator[str]:
-    """Copy a stored log into `inbox` in the order of arrival, pausing after each new subfolder.
+    """Copy what `inbox` lacks of a stored log into it, pausing after each new subfolder.
 
-    Only rows received after everything in the inbox are copied, so a stopped replay can go on.
+    Each subfolder holds a receipt of the rows per day delivered so far. So a stopped replay can go
+    on, and a day that has grown since it was delivered is topped up with just its new rows.
     """
-    spark = log.sparkSession
-    delivered = inbox.names()
-    if delivered:
-        newest = spark.read.schema(log.schema).parquet(inbox / delivered[-1])
-        (received_until,) = newest.select(F.max("received_at")).first()
-        log = log.where(F.col("received_at") > time_literal(received_until))
-    loads = dict(enumerate(plan_loads(log, batches, rows_per_load=ROWS_PER_BATCH), len(delivered)))
+    delivered, done = inbox.names(), _receipts(inbox)
+    loads = dict(enumerate(plan_loads(log, batches, done, ROWS_PER_LOAD), len(delivered)))
     if not loads:
         return
 
     day = day_of("received_at")
     load_no = F.coalesce(*(F.when(day <= max(it.day_rows), number) for number, it in loads.items()))
-    staging = ScratchFolder(spark, inbox / "_staging")
+    due = Load({day: rows for load in loads.values() for day, rows in load.day_rows.items()})
+    staging = ScratchFolder(log.sparkSession, inbox / "_staging")
     try:
-        log.withColumn("load", load_no).write.partitionBy("load").parquet(staging / "log")
-        for number in loads:
-            folder = inbox / f"load-{number:06d}"
-            staging.move(f"log/load={number}", folder)
+        rows = _undelivered(log, inbox, due, done).withColumn("load", load_no)
+        rows.write.partitionBy("load").parquet(staging / "log")
+        for number, load in loads.items():
+            staging.create_text(f"log/load={number}/{_RECEIPT_FILE}", json.dumps(load.receipt))
+            staging.move(f"log/load={number}", folder := inbox / f"load-{number:06d}")
             yield folder
     finally:
         staging.remove()
+
+
+def _receipts(inbox: Folder) -> Receipt:
+    receipts = (json.loads(inbox.read_text(f"{name}/{_RECEIPT_FILE}")) for name in inbox.names())
+    return {day: rows for receipt in receipts for day, rows in receipt.items()}
+
+
+def _undelivered(log: DataFrame, inbox: Folder, due: Load, done: Receipt) -> DataFrame:
+    """The rows of the days that are `due`. Only those of grown days are compared with the inbox."""
+    rows = log.where(due.covers())
+    grown = Load({day: count for day, count in due.day_rows.items() if day.isoformat() in done})
+    if not grown.day_rows:
+        return rows
+    earlier = log.sparkSession.read.schema(log.schema).parquet(inbox.path, recursiveFileLookup=True)
+    added = rows.where(grown.covers()).exceptAll(earlier.where(grown.covers()))
+    return rows.where(~grown.covers()).union(added)

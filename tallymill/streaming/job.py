@@ -1,12 +1,14 @@
-"""What all streaming jobs share: starting, resuming and applying each batch exactly once."""
+"""What all streaming jobs share: starting, resuming and applying each batch exactly once.
+
+The jobs keep their state in stored tables, not in Spark's state store. That store would hold a hot
+key in one task, and can only forget by a watermark, behind which it discards rows.
+"""
 
-import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallymill.sources.files import Folder
 from tallymill.sources.inputs import declared_schema, read_table
@@ -14,9 +16,8 @@ from tallymill.sources.stored import Receipt, TableSpec
 from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 from tallymill.streaming.inbox import deliver, read_inbox
 
-logger = logging.getLogger(__name__)
-
-PROGRESS_CHECK_SECONDS = 30
+# A larger backlog is worked off in several batches.
+MAX_BATCH_BYTES = 10 << 30
 
 
 class StreamJob(ABC):
@@ -29,6 +30,8 @@ class StreamJob(ABC):
     LOG: ClassVar[str]
     COLUMNS: ClassVar[tuple[str, ...]]
     OUTPUT: ClassVar[TableSpec]
+    # Whether the result depends on the order in which batches come.
+    ORDER_MATTERS: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
@@ -37,12 +40,8 @@ class StreamJob(ABC):
         self.table = self.OUTPUT.at(spark, self.output_dir)
 
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job: filters, and whatever needs a watermark and state."""
-
     def condense(self, batch: DataFrame) -> DataFrame:
-        """Shrink a prepared batch to what `merge` needs, before it is put aside for it."""
-        return batch
+        """Shrink a batch of the log to what `merge` needs, before it is put aside for it."""
 
     @abstractmethod
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
@@ -52,30 +51,27 @@ class StreamJob(ABC):
         """What the job has stored so far."""
         return self.table.read().drop(self.OUTPUT.partition_by)
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
         """Follow `inbox` at an interval such as '1 minute'; without one, stop once caught up."""
-        stream = read_inbox(self.spark, inbox, declared_schema(self.LOG, *self.COLUMNS))
+        schema = declared_schema(self.LOG, *self.COLUMNS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.table.path}_checkpoint")
+            read_inbox(self.spark, inbox, schema, max_batch_bytes)
+            .writeStream.option("checkpointLocation", f"{self.table.path}_checkpoint")
             .foreachBatch(self._apply)
             .trigger(**trigger)
             .start()
         )
 
-    def run(self, inbox: str, every: str | None = None) -> None:
-        """Like `start`, but wait for the stream to end, and warn of rows that it had to skip."""
-        query = self.start(inbox, every)
-        ended, last_seen = False, -1
+    def run(
+        self, inbox: str, every: str | None = None, max_batch_bytes: int | None = MAX_BATCH_BYTES
+    ) -> None:
+        """Like `start`, but wait for the stream to end."""
+        query = self.start(inbox, every, max_batch_bytes)
         try:
-            while not ended:
-                ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
-                for progress in query.recentProgress:
-                    if progress.numInputRows and progress.batchId > last_seen:
-                        last_seen = progress.batchId
-                        _warn_of_skipped_rows(progress, inbox)
+            query.awaitTermination()
         finally:
             query.stop()
 
@@ -83,23 +79,21 @@ class StreamJob(ABC):
         """Stream the stored log through the job, restarting it from its checkpoint per batch."""
         log = read_table(self.spark, self.input_dir, self.LOG, *self.COLUMNS)
         inbox = Folder(self.spark, f"{self.table.path}_inbox")
+        # Loads are in order, but the files within one are not.
+        max_batch_bytes = None if self.ORDER_MATTERS else MAX_BATCH_BYTES
         if inbox.names():
-            self.run(inbox.path)
+            self.run(inbox.path, max_batch_bytes=max_batch_bytes)
         for _ in deliver(log, inbox, batches):
-            self.run(inbox.path)
+            self.run(inbox.path, max_batch_bytes=max_batch_bytes)
         return self.result()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.receipts().get("batch", 0) > batch_id:
             raise RuntimeError(f"{self.table.path} does not belong to this checkpoint: it is ahead")
         receipt = {"batch": batch_id}
+        if self.table.holds(receipt):
+            return
         with scratch_scope():
-            # Even a batch that the table already holds is computed, to update the stream's state.
             rows = materialize(self.condense(batch), self.spark)
-            if not self.table.holds(receipt) and not rows.isEmpty():
+            if not rows.isEmpty():
                 self.merge(rows, receipt)
-
-
-def _warn_of_skipped_rows(progress: StreamingQueryProgress, inbox: str) -> None:
-    if skipped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        logger.warning("at least %d rows reached %s out of order and were skipped", skipped, inbox)

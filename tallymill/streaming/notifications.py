@@ -1,21 +1,31 @@
 """Notifications of threshold breaches as readings arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.functions.times import DAY, week_of
+from tallymill.functions.times import DAY, floor_time, week_of
 from tallymill.operators.points import ARRIVAL_ORDER, SERIES_KEY
 from tallymill.operators.rules import apply_rules
+from tallymill.operators.skew import lookup_join
 from tallymill.operators.throttle import throttle
 from tallymill.sources.inputs import read_table
 from tallymill.sources.loads import DEFAULT_LOADS
-from tallymill.sources.stored import Receipt, TableSpec
+from tallymill.sources.stored import Receipt, StoredTable, TableSpec
+from tallymill.sources.workspace import materialize
 from tallymill.streaming.job import StreamJob
 
 QUIET_PERIOD = DAY
 _KEY = ("rule_id", "site_id")
 
+_BREACH_COLUMNS = (
+    "rule_id bigint, reading_id bigint, site_id bigint, received_at timestamp_ntz, "
+    "metric_value decimal(18,3), severity string"
+)
+BREACHES_SET_ASIDE = TableSpec("breaches_set_aside", f"{_BREACH_COLUMNS}, reason string")
+
 
 def stream_threshold_alerts(
     spark: SparkSession,
@@ -37,27 +47,57 @@ class ThresholdAlerts(StreamJob):
     Every reading is tested as it comes, against the rules as they are then; a correction does not
     take a notification back. The stored notifications are all the state there is, so quiet periods
     cannot drift apart from them.
+
+    A breach may come out of order, after a notification that it would have silenced. As that cannot
+    be unsent, the breach goes to a side table with the reason 'overtaken'.
     """
 
     LOG = "readings"
     COLUMNS = (*SERIES_KEY, *ARRIVAL_ORDER, "metric_value")
     OUTPUT = TableSpec(
-        "notifications",
-        "rule_id bigint, reading_id bigint, site_id bigint, received_at timestamp_ntz, "
-        "metric_value decimal(18,3), severity string, received_week date",
-        partition_by="received_week",
+        "notifications", f"{_BREACH_COLUMNS}, received_week date", partition_by="received_week"
     )
+    ORDER_MATTERS = True
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(filled(*SERIES_KEY, "metric_value"))
+    @cached_property
+    def set_aside(self) -> StoredTable:
+        """The side table."""
+        return BREACHES_SET_ASIDE.at(self.spark, self.output_dir)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        tested = apply_rules(batch, read_table(self.spark, self.input_dir, "alert_rules"))
+        usable = batch.where(filled(*SERIES_KEY, "metric_value"))
+        tested = apply_rules(usable, read_table(self.spark, self.input_dir, "alert_rules"))
         return tested.where("breaches").select(*_KEY, *ARRIVAL_ORDER, "metric_value", "severity")
 
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        this_week = week_of("received_at")
-        recent_weeks = F.explode(F.array(week_of(F.col("received_at") - QUIET_PERIOD), this_week))
-        weeks = self.table.partitions_of(batch.select(recent_weeks.alias("received_week")))
-        notifications = throttle(batch, _KEY, ARRIVAL_ORDER, QUIET_PERIOD, self.table.read(weeks))
-        self.table.append(notifications.withColumn("received_week", this_week), receipt)
+        breach = F.struct(*ARRIVAL_ORDER)
+        unsilenced = materialize(
+            self._with_sent_nearby(batch)
+            .where(~F.exists("sent", lambda sent: _silences(sent, breach)))
+            .withColumn("overtaken", F.exists("sent", lambda sent: _silences(breach, sent)))
+            .drop("sent")
+        )
+        overtaken = unsilenced.where("overtaken").withColumn("reason", F.lit("overtaken"))
+        if not overtaken.isEmpty():
+            self.set_aside.append_unseen(overtaken.distinct(), "rule_id", "reading_id")
+        notifications = throttle(unsilenced.where("NOT overtaken"), _KEY, ARRIVAL_ORDER, QUIET_PERIOD)
+        self.table.append(notifications.withColumn("received_week", week_of("received_at")), receipt)
+
+    def _with_sent_nearby(self, breaches: DataFrame) -> DataFrame:
+        """Add `sent`, the at most three notifications of the same key in and around its period."""
+        period = floor_time("received_at", QUIET_PERIOD)
+        around = F.array(period - QUIET_PERIOD, period, period + QUIET_PERIOD)
+        weeks = breaches.select(F.explode(F.transform(around, week_of)).alias("received_week"))
+        sent = (
+            self.table.read(self.table.partitions_of(weeks))
+            .withColumn("period", F.explode(around))
+            .groupBy(*_KEY, "period")
+            .agg(F.collect_list(F.struct(*ARRIVAL_ORDER)).alias("sent"))
+        )
+        joined = lookup_join(breaches.withColumn("period", period), sent, [*_KEY, "period"], "left")
+        return joined.withColumn("sent", F.coalesce("sent", F.array())).drop("period")
+
+
+def _silences(first: Column, second: Column) -> Column:
+    """Whether `second` would fall in the quiet period of a notification of `first`."""
+    return (first <= second) & (second["received_at"] < first["received_at"] + QUIET_PERIOD)

@@ -1,13 +1,22 @@
-"""Which usage events arrive soon enough to count in live figures."""
+"""Which usage events arrive soon enough to count in live figures, and when results settle."""
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import first_true
-from tallymill.functions.times import HOUR
+from tallymill.functions.times import HOUR, epoch_micros, micros
+from tallymill.sources.stored import Receipt, StoredTable
 
 MAX_DELAY = HOUR
 
+# How far files usually are out of the order of arrival. Later ones count too, at a higher cost.
+USUAL_DISORDER = HOUR
+
+# The partition of the rows that the horizon has not passed yet.
+OPEN = None
+
 
 def timing_defect() -> Column:
     """'no_time', 'early' or 'late' for an event that is not on time; null for one that is.
@@ -22,3 +31,34 @@ def timing_defect() -> Column:
             "late": received_at > occurred_at + MAX_DELAY,
         }
     )
+
+
+@dataclass(frozen=True)
+class Horizon:
+    """The time before which no more on-time events are expected, before and after a batch.
+
+    Results behind it are stored apart, so that a usual batch reworks only the few open ones.
+    """
+
+    before: int
+    after: int
+
+    @classmethod
+    def of(cls, table: StoredTable, batch: DataFrame) -> "Horizon":
+        """How a non-empty batch moves the horizon that was last committed to `table`."""
+        before = table.receipts().get("horizon", -(2**63))
+        (newest,) = batch.agg(F.max(epoch_micros("received_at"))).first()
+        return cls(before, max(before, newest - micros(MAX_DELAY + USUAL_DISORDER)))
+
+    @property
+    def receipt(self) -> Receipt:
+        """What to commit with the batch."""
+        return {"horizon": self.after}
+
+    def had_passed(self, time: Column) -> Column:
+        """Whether `time` was behind the horizon before the batch."""
+        return epoch_micros(time) < self.before
+
+    def has_passed(self, time: Column) -> Column:
+        """Whether `time` is behind the horizon after the batch."""
+        return epoch_micros(time) < self.after

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
+from tallymill.functions.times import time_literal, week_of
 from tallymill.operators.sessions import SESSION_GAP, sessionize
 from tallymill.sources.loads import DEFAULT_LOADS
-from tallymill.sources.stored import Receipt, TableSpec
-from tallymill.streaming.inbox import ORDER_TOLERANCE, drop_copies
-from tallymill.streaming.job import StreamJob
-from tallymill.streaming.punctuality import MAX_DELAY, timing_defect
-
-_OPEN = [True]
+from tallymill.sources.stored import Partition, Receipt, TableSpec
+from tallymill.streaming.copies import DistinctEventsJob
+from tallymill.streaming.punctuality import OPEN, Horizon, timing_defect
 
 
 def stream_sessions(
@@ -28,30 +26,31 @@ def stream_sessions(
     return UserSessions(spark, input_dir, output_dir).replay(batches)
 
 
-class UserSessions(StreamJob):
+class UserSessions(DistinctEventsJob):
     """Sessions of on-time events, with their entry page and amount; copies count once.
 
-    Sessions that an event still to come could extend or join are stored as `is_open`. Each batch
-    reworks only those and appends the ones that have closed. Spark's `session_window` would hide
-    open sessions in its state and sort all of a robot's events in one task.
+    A batch reworks the open sessions and moves those that have closed to the partition of their
+    week. An event from far back reopens the weeks of the sessions that it could extend or join.
+    Spark's `session_window` would hide open sessions and sort all of a robot's events in one task.
     """
 
-    LOG = "usage_events"
     COLUMNS = ("event_id", "user_id", "occurred_at", "received_at", "amount", "page_path")
     OUTPUT = TableSpec(
         "user_sessions",
         "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
         "event_count bigint, entry_page string, amount_sum decimal(22,2), "
-        "entry_event_id bigint, is_open boolean",
-        partition_by="is_open",
+        "entry_event_id bigint, closed_week date",
+        partition_by="closed_week",
     )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_copies(stream.where(filled("user_id") & timing_defect().isNull()))
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return super().condense(batch.where(filled("user_id") & timing_defect().isNull()))
 
-    def merge(self, batch: DataFrame, receipt: Receipt) -> None:
+    def merge_new(self, events: DataFrame, receipt: Receipt) -> None:
+        horizon = Horizon.of(self.table, events)
+        reworked = [OPEN, *self._weeks_near(events.where(horizon.had_passed(F.col("occurred_at"))))]
         entry = F.struct("session_start", "entry_event_id", "entry_page")
-        events = batch.select(
+        events = events.select(
             "user_id",
             F.col("occurred_at").alias("session_start"),
             F.lit(1).alias("event_count"),
@@ -64,13 +63,23 @@ class UserSessions(StreamJob):
             keys=["user_id"],
             time="session_start",
             measures={"event_count": F.sum, "amount_sum": F.sum, "entry": F.min},
-            earlier_sessions=self.table.read(_OPEN).withColumn("entry", entry),
+            earlier_sessions=self.table.read(reworked).withColumn("entry", entry),
         )
-        # No on-time event that is still to come can have occurred before this.
-        horizon = batch.select(F.max("received_at") - (ORDER_TOLERANCE + MAX_DELAY)).scalar()
-        is_open = (F.col("session_end") + SESSION_GAP > horizon).alias("is_open")
-        rows = sessions.select("*", "entry.entry_event_id", "entry.entry_page", is_open)
-        self.table.replace(rows, _OPEN, receipt)
+        closed = horizon.has_passed(F.col("session_end") + SESSION_GAP)
+        closed_week = F.when(closed, week_of("session_end")).alias("closed_week")
+        rows = sessions.select("*", "entry.entry_event_id", "entry.entry_page", closed_week)
+        self.table.replace(rows, reworked, {**receipt, **horizon.receipt})
 
     def result(self) -> DataFrame:
         return super().result().drop("entry_event_id")
+
+    def _weeks_near(self, stragglers: DataFrame) -> list[Partition]:
+        """The partitions of closed sessions that are within reach of these events."""
+        after, before = F.min("occurred_at") - SESSION_GAP, F.max("occurred_at") + SESSION_GAP
+        (earliest,) = stragglers.agg(after).first()
+        if earliest is None:
+            return []
+        reach = stragglers.groupBy("user_id").agg(after.alias("after"), before.alias("before"))
+        closed = self.table.read().where(F.col("closed_week") >= week_of(time_literal(earliest)))
+        near = closed.join(reach, "user_id").where("session_end > after AND session_start < before")
+        return self.table.partitions_of(near)

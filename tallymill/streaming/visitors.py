@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.functions.times import HOUR, duration_text, floor_time, week_of
-from tallymill.operators.latest import latest_per_key
+from tallymill.functions.times import HOUR, floor_time, week_of
 from tallymill.sources.loads import DEFAULT_LOADS
 from tallymill.sources.stored import Receipt, TableSpec
-from tallymill.streaming.inbox import EVENT_TIME, ORDER_TOLERANCE, with_watermark
 from tallymill.streaming.job import StreamJob
-from tallymill.streaming.punctuality import MAX_DELAY, timing_defect
+from tallymill.streaming.punctuality import timing_defect
 
 SKETCH_BITS = 14
 
@@ -32,38 +30,39 @@ def stream_active_users(
 class HourlyUsers(StreamJob):
     """Distinct users with an on-time event per clock hour and platform, within about 1%.
 
-    The state is one sketch of at most 16 KB per open hour and platform, however many users there
-    are. A sketch is not affected by copies, so there is no need to remember events.
+    The table holds one sketch of at most 16 KB per hour and platform, however many users there are.
+    A sketch is not affected by copies or by order, so there is no need to remember events.
     """
 
     LOG = "usage_events"
     COLUMNS = ("user_id", "device", "occurred_at", "received_at")
     OUTPUT = TableSpec(
         "hourly_users",
-        "window_start timestamp_ntz, platform string, user_estimate bigint, batch bigint, "
+        "window_start timestamp_ntz, platform string, user_estimate bigint, users binary, "
         "window_week date",
         partition_by="window_week",
     )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        on_time = stream.where(filled("user_id") & timing_defect().isNull())
-        users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
-        return (
-            with_watermark(on_time, "occurred_at", MAX_DELAY + ORDER_TOLERANCE)
-            .withColumn("window_start", floor_time("occurred_at", HOUR))
-            .groupBy(F.window(EVENT_TIME, duration_text(HOUR)), "window_start", "device.platform")
-            .agg(users.alias("user_estimate"))
-            .drop("window")
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return _estimated(
+            batch.where(filled("user_id") & timing_defect().isNull())
+            .groupBy(floor_time("occurred_at", HOUR).alias("window_start"), "device.platform")
+            .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
         )
 
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        stamps = {"batch": F.lit(receipt["batch"]), "window_week": week_of("window_start")}
-        self.table.upsert(batch.withColumns(stamps), _newest, receipt)
+        self.table.upsert(batch, _united, receipt)
 
     def result(self) -> DataFrame:
-        return super().result().drop("batch")
+        return super().result().drop("users")
 
 
-def _newest(estimates: DataFrame) -> DataFrame:
-    key = ["window_week", "window_start", "platform"]
-    return latest_per_key(estimates, key, order=["batch"], carry=["user_estimate"])
+def _united(sketches: DataFrame) -> DataFrame:
+    hours = sketches.groupBy("window_start", "platform")
+    return _estimated(hours.agg(F.hll_union_agg("users").alias("users")))
+
+
+def _estimated(sketches: DataFrame) -> DataFrame:
+    return sketches.withColumns(
+        {"user_estimate": F.hll_sketch_estimate("users"), "window_week": week_of("window_start")}
+    )

@@ -12,8 +12,7 @@ from tallymill.functions.times import HOUR, duration_text, floor_time, week_of
 from tallymill.operators import combined
 from tallymill.sources.loads import DEFAULT_LOADS
 from tallymill.sources.stored import Receipt, StoredTable, TableSpec
-from tallymill.streaming.inbox import drop_copies
-from tallymill.streaming.job import StreamJob
+from tallymill.streaming.copies import DistinctEventsJob
 from tallymill.streaming.punctuality import timing_defect
 
 WINDOW = HOUR
@@ -41,14 +40,13 @@ def stream_window_metrics(
     return WindowMetrics(spark, input_dir, output_dir).replay(batches)
 
 
-class WindowMetrics(StreamJob):
+class WindowMetrics(DistinctEventsJob):
     """Count, amount and worst latency per window and event name; copies count once.
 
     Each batch is added to the stored windows, so the newest ones are visible while still open.
     Events that are not on time go to a side table with the reason.
     """
 
-    LOG = "usage_events"
     COLUMNS = ("event_id", "event_name", "occurred_at", "received_at", "latency_ms", "amount")
     OUTPUT = TableSpec(
         "window_metrics",
@@ -62,12 +60,10 @@ class WindowMetrics(StreamJob):
         """The side table."""
         return EVENTS_SET_ASIDE.at(self.spark, self.output_dir)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_copies(stream).withColumn("reason", timing_defect())
-
-    def merge(self, batch: DataFrame, receipt: Receipt) -> None:
-        self.set_aside.append(batch.where(filled("reason")), receipt)
-        self.table.upsert(_windows(batch.where(~filled("reason"))), _added_up, receipt)
+    def merge_new(self, events: DataFrame, receipt: Receipt) -> None:
+        events = events.withColumn("reason", timing_defect())
+        self.set_aside.append(events.where(filled("reason")), receipt)
+        self.table.upsert(_windows(events.where(~filled("reason"))), _added_up, receipt)
 
 
 def _windows(events: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from shutil import copyfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.streaming import board
 from tallymill.streaming.board import LatestValues, stream_latest_values
+from tallymill.streaming.carts import CartOutcomes, stream_abandoned_carts
 from tallymill.streaming.notifications import ThresholdAlerts, stream_threshold_alerts
 from tallymill.streaming.sessions import UserSessions, stream_sessions
 from tallymill.streaming.visitors import HourlyUsers, stream_active_users
@@ -17,7 +19,7 @@ from tests.support.compare import (
     run_sql,
 )
 from tests.support.stops import stopped_at
-from tests.support.tables import HEAT, at, reading, rule, usage_event
+from tests.support.tables import HEAT, at, on, reading, rule, usage_event
 
 
 @pytest.fixture
@@ -68,10 +70,68 @@ def test_copies_in_different_batches_count_once(spark, tables, output_dir, feed)
     assert_same_rows(set_aside, [(late["event_id"], "late")])
 
 
-def test_rows_far_out_of_arrival_order_are_reported(spark, tables, output_dir, feed, caplog):
-    batches = [[usage_event(1, "view", day)] for day in ("02-01", "01-01")]
-    feed(WindowMetrics(spark, tables(), output_dir), *batches)
-    assert "out of order and were skipped" in caplog.text
+def log_rows(job, *entries):
+    """Rows of the job's log from a site or user, an event name and a time."""
+    if job.LOG == "readings":
+        return [reading(who, HEAT, time, 99, received=time) for who, _, time in entries]
+    return [usage_event(*entry) for entry in entries]
+
+
+ALL_JOBS = [WindowMetrics, UserSessions, HourlyUsers, CartOutcomes, LatestValues, ThresholdAlerts]
+RULES = [rule(1, HEAT, "above", 50)]
+
+
+@pytest.mark.parametrize("job", ALL_JOBS)
+def test_a_second_replay_takes_in_rows_added_anywhere_in_the_log(spark, tables, output_dir, job):
+    def replay(rows, folder=None):
+        return job(spark, tables(**{job.LOG: rows}, alert_rules=RULES), folder).replay(batches=1)
+
+    rows = log_rows(job, (1, "cart", "01-07 23:45"), (1, "view", "01-20 12:00"))
+    replay(rows, output_dir)
+    tied, earlier = (2, "cart", "01-20 12:00"), (3, "cart", "01-20 11:50")
+    rows += [rows[0], *log_rows(job, tied, earlier, (1, "purchase", "01-08 00:05"))]
+    assert_same_rows(replay(rows, output_dir), replay(rows))
+
+
+@pytest.mark.parametrize("job", ALL_JOBS)
+def test_a_backlog_out_of_order_runs_as_several_batches_and_loses_nothing(
+    spark, tables, inbox, drop, job
+):
+    files = [
+        log_rows(job, (1, "cart", "01-01 10:10"), (1, "view", "01-01 10:50"), (2, "view", "01-09")),
+        log_rows(job, (1, "purchase", "01-01 10:30"), (3, "cart", "01-01 10:30")),
+    ]
+    for rows in (files[0], files[1] + files[0][:1]):
+        drop(job, rows)
+    at_once, piecemeal = (job(spark, tables(alert_rules=RULES)) for _ in range(2))
+    at_once.run(inbox)
+    piecemeal.run(inbox, max_batch_bytes=1)
+    assert (at_once.table.version(), piecemeal.table.version()) == (1, 2)
+    assert_same_rows(piecemeal.result(), at_once.result())
+
+
+def test_a_breach_behind_a_notification_it_would_have_silenced_is_set_aside(spark, tables, feed):
+    job = ThresholdAlerts(spark, tables(alert_rules=RULES))
+    times = ("01-08 10:00", "01-07 10:01", "01-07 10:00", "01-08 11:00")
+    sent, overtaken, long_before, silenced = log_rows(job, *((1, None, it) for it in times))
+    result = feed(job, [sent], [overtaken, overtaken, long_before, silenced], [overtaken])
+    assert_same_rows(result.select("received_at"), [(at(times[0]),), (at(times[2]),)])
+    set_aside = job.set_aside.read().select("reading_id", "reason")
+    assert_same_rows(set_aside, [(overtaken["reading_id"], "overtaken")])
+
+
+def test_small_batches_do_not_rewrite_the_board(spark, tables, feed, monkeypatch):
+    monkeypatch.setattr(board, "MAX_RECENT_FOLDERS", 1)
+    job = LatestValues(spark, tables())
+    feed(job, [reading(site, HEAT, "01-01", 1) for site in range(100)])
+    first_folders = job.table.folders([False])
+    for day in (2, 3):
+        result = feed(job, [reading(site, HEAT, f"01-0{day}", day) for site in range(0, 100, day)])
+    assert job.table.folders([False]) == first_folders and len(job.table.folders()) == 2
+    assert_same_rows(result.groupBy("metric_value").count(), [(1, 33), (2, 33), (3, 34)])
+
+    feed(job, [reading(site, HEAT, "01-04", 4) for site in range(20)])
+    assert job.table.read().count() == 100
 
 
 @pytest.mark.parametrize("job", [UserSessions, HourlyUsers])
@@ -105,7 +165,7 @@ def test_an_event_out_of_order_joins_two_open_sessions(spark, tables, output_dir
     bridge = usage_event(1, "view", "01-01 10:25", received="01-01 11:25", page_path="/a")
     job = UserSessions(spark, tables(), output_dir)
     assert feed(job, first_batch).count() == 3
-    assert_same_rows(job.table.read([False]).select("user_id"), [(2,)])
+    assert_same_rows(job.table.read([on("01-01")]).select("user_id"), [(2,)])
     assert_same_rows(
         feed(job, [bridge]),
         [
@@ -167,6 +227,7 @@ def test_a_running_board_follows_its_inbox(spark, tables, output_dir, inbox, dro
     [
         (stream_window_metrics, WindowMetrics),
         (stream_sessions, UserSessions),
+        (stream_abandoned_carts, CartOutcomes),
         (stream_latest_values, LatestValues),
         (stream_threshold_alerts, ThresholdAlerts),
     ],
