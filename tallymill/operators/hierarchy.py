@@ -7,6 +7,7 @@ passes is the logarithm of the depth, and no table ever has more rows than the r
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +27,25 @@ def subtree_totals(
     `values` has one row per `node` and group, and those of unknown nodes are ignored.
     The nodes of a loop share one subtree, in which each node counts once.
     """
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node", *groups).agg(*combined(measures))
+
     *jumps, endless = _jump_tables(nodes)
     # Whoever can still jump at the end is circling a loop, and together they land on all its nodes.
     loops = materialize(endless.select(F.col("target").alias("node"), "loop").distinct())
 
-    totals = values.join(nodes.select("node"), "node", "left_semi")
+    totals, arrived = values.join(nodes.select("node"), "node", "left_semi"), []
     for jump in jumps:
         # Totals travel as far as the first node of a loop, but not along the loop.
         links = lookup_join(jump, loops.select(F.col("node").alias("last")), ["last"], "left_anti")
-        totals = (
-            totals.join(links.select("node", "target"), "node", "left")
-            .withColumn("node", F.explode(F.array("node", "target")))
-            .where(filled("node"))
-            .groupBy("node", *groups)
-            .agg(*combined(measures))
-        )
+        linked = materialize(totals.join(links.select("node", "target"), "node", "left"))
+        # A node without this jump has no longer one either, so its totals sit out the later passes.
+        arrived.append(linked.where(~filled("target")).drop("target"))
+        moving = linked.where(filled("target"))
+        totals = added_up(moving.withColumn("node", F.explode(F.array("node", "target"))))
 
+    totals = added_up(reduce(DataFrame.unionByName, arrived, totals))
     placed = materialize(totals.join(loops, "node", "left"))
     pooled = placed.where(filled("loop")).groupBy("loop", *groups).agg(*combined(measures))
     columns = ["node", *groups, *measures]
@@ -49,6 +53,18 @@ def subtree_totals(
     return placed.where(F.col("loop").isNull()).select(columns).unionByName(shared)
 
 
+def nodes_below(nodes: DataFrame, tops: DataFrame) -> DataFrame:
+    """Each `node` of `tops`, as `top`, with every other `node` that has it as an ancestor.
+
+    Only the subtrees of `tops` are listed, by going down each jump table once.
+    """
+    below = tops.select(F.col("node").alias("top"), "node").distinct()
+    for jump in _jump_tables(nodes)[:-1]:
+        further = lookup_join(jump, below.withColumnRenamed("node", "target"), ["target"])
+        below = materialize(below.union(further.select("top", "node")).distinct())
+    return below.where(F.col("top") != F.col("node"))
+
+
 def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
     """Jumps of 1, 2, 4 ... steps, until each remaining path has been all the way along a loop.
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
-from tallymill.functions import filled
+from tallymill.functions import filled, spare_name
 from tallymill.functions.times import DAY, floor_time
 
 # Two session settings steer how work is divided; results never depend on them.
@@ -68,7 +69,7 @@ def lookup_join(
 
     `lookup` is broadcast if its size is within the session's threshold, and salted otherwise.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
@@ -78,14 +79,15 @@ def salted_join(
 ) -> DataFrame:
     """Spread the facts of each heavy key over many tasks and copy its lookup rows to all of them.
 
-    The salt is a hash of the fact, so a retried task sends each row where it went before.
+    The salt is a hash of the fact's numbers and times, so a retried task sends each row where it
+    went before, and texts and lists are not read for its sake.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     heavy = heavy_keys(facts, keys)
     parts = F.coalesce("_parts", F.lit(1))
     spread = join_heavy(facts, heavy, keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(*facts.columns), parts)
+        "_salt", F.pmod(F.xxhash64(*_salt_columns(facts, keys)), parts)
     )
     copied = join_heavy(lookup, heavy, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
@@ -93,7 +95,25 @@ def salted_join(
     return spread.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def look_up(rows: DataFrame, key: Column, lookup: DataFrame) -> tuple[DataFrame, Column]:
+    """Left-join the row of `lookup` whose column `key` equals `key`, as one struct.
+
+    Returns the joined rows and that struct's column, which the caller drops when done. `lookup` has
+    one row per key, so adaptive execution is free to split the rows of a hot key over many tasks.
+    """
+    name = spare_name()
+    found = F.col(name)
+    return rows.join(lookup.select(F.struct("*").alias(name)), key == found["key"], "left"), found
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size of `table` is known to be within the session's broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(size)) <= threshold
+
+
+def _salt_columns(facts: DataFrame, keys: Sequence[str]) -> list[str]:
+    narrow = (NumericType, DateType, TimestampNTZType)
+    names = [it.name for it in facts.schema if isinstance(it.dataType, narrow)]
+    return [name for name in names if name not in keys] or facts.columns

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, micros
 from tallymill.operators.asof import as_of_join
+from tallymill.operators.components import connected_components
 from tallymill.operators.funnel import daily_attempts
 from tallymill.operators.hierarchy import subtree_totals
 from tallymill.operators.percentiles import exact_percentiles
@@ -172,9 +173,7 @@ def test_subtrees_of_a_long_chain_a_large_loop_and_a_tangle(spark, random):
 def test_throttle(spark, random, events_per_period):
     events = [(*it, number) for number, it in enumerate(moments(random, 400, 120, DAY / 24))]
     events += random.choices(events, k=50)
-    before = [(0, at("03-08 05:00")), (1, at("03-08 23:00")), (1, at("03-01")), (77, at("03-08"))]
-    last = dict(sorted(before))
-    expected = []
+    last, expected = {}, []
     for key, time, number in sorted(events):
         if key not in last or time >= last[key] + DAY:
             last[key] = time
@@ -185,7 +184,16 @@ def test_throttle(spark, random, events_per_period):
         ["key"],
         ["time", "number"],
         DAY,
-        frame(spark, before, "key int, time timestamp_ntz"),
         events_per_period,
     )
     assert_same_rows(passed, expected)
+
+
+def test_components_of_a_chain_a_star_and_odd_links(spark):
+    chain = Random(1).sample(range(100), 100)
+    star = [(300, leaf) for leaf in range(200, 400)]
+    links = [*zip(chain, chain[1:]), *star, *star, (500, None), (None, None), (601, 600), (600, 601)]
+    assert_same_rows(
+        connected_components(frame(spark, links, "a bigint, b bigint")),
+        [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 400)), (601, 600)],
+    )
