@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import QUERIES, REPORTS, STREAM_JOBS
 from tallymill.plans.metrics.requests import RequestError
+from tallymill.plans.scope import Scope
 from tallymill.session import build_session
 from tallymill.sources.inputs import SchemaError
 from tallymill.sources.stored import StoredTable, TableSpec
+from tallymill.streaming.job import MAX_BATCH_BYTES
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -29,7 +31,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     query = QUERIES[options.name]
-    settings = {it.name: getattr(options, it.name) for it in _settings_of(query)}
+    settings = _chosen_settings(query, options)
     if query not in REPORTS:
         result = query(spark, options.input, options.output, **settings)
     elif options.output:
@@ -48,7 +50,7 @@ def _stored(report: DataFrame, name: str, output_dir: str) -> DataFrame:
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     job = STREAM_JOBS[options.name](spark, options.input, options.output)
-    job.run(options.inbox, every=None if options.once else options.every)
+    job.run(options.inbox, None if options.once else options.every, options.max_batch_bytes)
     job.result().show(options.rows, truncate=False)
 
 
@@ -71,7 +73,8 @@ def _build_parser() -> ArgumentParser:
     run.set_defaults(handler=_run)
     names = run.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        text = inspect.getdoc(query)
+        parts = [query, *(Scope for it in _settings_of(query) if it.annotation is Scope)]
+        text = "\n\n".join(map(inspect.getdoc, parts))
         command = names.add_parser(
             name,
             help=text.splitlines()[0],
@@ -88,6 +91,9 @@ def _build_parser() -> ArgumentParser:
     follow.add_argument("--output", required=True, help="folder for the table and its checkpoint")
     follow.add_argument("--every", default="1 minute", help="default: %(default)s")
     follow.add_argument("--once", action="store_true", help="process what is there, then stop")
+    follow.add_argument(
+        "--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="default: %(default)s"
+    )
     _add_rows_argument(follow)
 
     show = commands.add_parser("show", help="print the first rows of a stored table")
@@ -106,7 +112,14 @@ def _add_query_arguments(command: ArgumentParser, query: Callable) -> None:
     command.add_argument("--input", required=True, help="folder with the input tables")
     command.add_argument("--output", required=query not in REPORTS, help="folder to write to")
     _add_rows_argument(command)
-    for setting in _settings_of(query):
+    _add_settings(command, query)
+
+
+def _add_settings(command: ArgumentParser, owner: Callable) -> None:
+    for setting in _settings_of(owner):
+        if setting.annotation is Scope:
+            _add_settings(command, Scope)
+            continue
         kind, *_ = get_args(setting.annotation) or [setting.annotation]
         command.add_argument(
             f"--{setting.name.replace('_', '-')}",
@@ -120,7 +133,16 @@ def _add_rows_argument(command: ArgumentParser) -> None:
     command.add_argument("--rows", type=int, default=20, help="rows to print; default: %(default)s")
 
 
-def _settings_of(query: Callable) -> list[inspect.Parameter]:
-    """A query's keyword-only parameters, each of which becomes an option."""
-    parameters = inspect.signature(query).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+def _chosen_settings(owner: Callable, options: Namespace) -> dict[str, object]:
+    def chosen(setting: inspect.Parameter) -> object:
+        if setting.annotation is Scope:
+            return Scope(**_chosen_settings(Scope, options))
+        return getattr(options, setting.name)
+
+    return {setting.name: chosen(setting) for setting in _settings_of(owner)}
+
+
+def _settings_of(owner: Callable) -> list[inspect.Parameter]:
+    """A query's keyword-only parameters, or the fields of a scope; each becomes an option."""
+    parameters = inspect.signature(owner).parameters.values()
+    return [it for it in parameters if it.kind is it.KEYWORD_ONLY or owner is Scope]

@@ -1,36 +1,63 @@
 """Inputs that many reports share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.operators.points import POINT_KEY, current_points, of_metrics
+from tallymill.operators.points import POINT_KEY, SERIES_KEY, current_points, of_metrics
+from tallymill.operators.skew import heavy_keys
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import StoredTable
 
-# The path of the table that `merge_reading_corrections` keeps. If it is set, points are taken from
-# there as of its last merge, which spares each report its largest shuffle.
-POINTS_TABLE_SETTING = "spark.tallymill.pointsTable"
-
 
-def read_points(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
+def read_points(
+    spark: SparkSession, input_dir: str, kind: str, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """The current points of all metrics of one kind: 'flow', 'gauge' or 'counter'."""
     metrics = read_table(spark, input_dir, "metric_defs").where(F.col("metric_kind") == kind)
-    return read_points_of(spark, input_dir, metrics)
+    return read_points_of(spark, input_dir, metrics, scope)
 
 
-def read_points_of(spark: SparkSession, input_dir: str, metrics: DataFrame | None) -> DataFrame:
+def read_points_of(
+    spark: SparkSession,
+    input_dir: str,
+    metrics: DataFrame | None,
+    scope: Scope = ALL_DAYS,
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """The current points whose `metric_id` occurs in `metrics`; with None, all of them."""
-    merged = spark.conf.get(POINTS_TABLE_SETTING, None)
-    if merged:
-        rows = StoredTable.open(spark, merged).read().where(filled("metric_value"))
-    else:
-        rows = read_table(spark, input_dir, "readings")
-    if metrics is not None:
-        rows = of_metrics(rows, metrics)
-    return rows.select(*POINT_KEY, "metric_value") if merged else current_points(rows)
+    rows = _point_source(spark, input_dir, metrics, scope)
+    if scope.points_table:
+        return rows.where(filled("metric_value")).select(*POINT_KEY, "metric_value", *carry)
+    return current_points(rows, carry)
+
+
+def heavy_series(
+    spark: SparkSession, input_dir: str, metrics: DataFrame | None, scope: Scope
+) -> DataFrame:
+    """The `heavy_keys` among the series of `read_points_of`, from a scan of their keys alone."""
+    return heavy_keys(_point_source(spark, input_dir, metrics, scope), SERIES_KEY)
 
 
-def read_user_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The usage events that have a user and a time, copies included."""
-    return read_table(spark, input_dir, "usage_events").where(filled("user_id", "occurred_at"))
+def read_readings(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
+    """The readings observed within `scope`, as they were delivered."""
+    return read_table(spark, input_dir, "readings").where(scope.covers("observed_at"))
+
+
+def read_user_events(spark: SparkSession, input_dir: str, scope: Scope = ALL_DAYS) -> DataFrame:
+    """The usage events that have a user and occurred within `scope`, copies included."""
+    events = read_table(spark, input_dir, "usage_events")
+    return events.where(filled("user_id", "occurred_at") & scope.covers("occurred_at"))
+
+
+def _point_source(
+    spark: SparkSession, input_dir: str, metrics: DataFrame | None, scope: Scope
+) -> DataFrame:
+    if scope.points_table:
+        rows = StoredTable.open(spark, scope.points_table).read().where(scope.covers("observed_at"))
+    else:
+        rows = read_readings(spark, input_dir, scope)
+    return rows if metrics is None else of_metrics(rows, metrics)

@@ -9,17 +9,21 @@ from tallymill.functions.times import month_of
 from tallymill.operators.hierarchy import subtree_totals
 from tallymill.operators.points import SERIES_KEY, current_points, monthly_totals
 from tallymill.operators.sites import with_site_attributes
-from tallymill.plans.inputs import read_points
+from tallymill.plans.inputs import read_points, read_readings
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
+from tallymill.sources.workspace import materialize
 
 
-def metrics_by_territory_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+def metrics_by_territory_as_of(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Monthly flow totals by the territory that each site was in when it measured.
 
     A site that moves does not take its past with it. Points from before a site's first change or
     after its deletion fall under a null territory.
     """
-    points = read_points(spark, input_dir, "flow")
+    points = read_points(spark, input_dir, "flow", scope.months())
     return (
         with_site_attributes(points, read_table(spark, input_dir, "site_changes"), ["territory"])
         .groupBy("territory", "metric_id", month_of("observed_at").alias("metric_month"))
@@ -31,14 +35,14 @@ def metrics_by_territory_as_of(spark: SparkSession, input_dir: str) -> DataFrame
     )
 
 
-def metrics_by_tag(spark: SparkSession, input_dir: str) -> DataFrame:
+def metrics_by_tag(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """Points, sites and mean value of every metric per tag key and tag value.
 
     Keys are compared without case or outer spaces, values exactly. Untagged points fall under a
     null key.
     """
     return (
-        current_points(read_table(spark, input_dir, "readings"), carry=["tags"])
+        current_points(read_readings(spark, input_dir, scope), carry=["tags"])
         .select(*SERIES_KEY, "metric_value", F.inline_outer(usable_tags("tags")))
         .groupBy("metric_id", "tag_key", "tag_value")
         .agg(
@@ -49,15 +53,14 @@ def metrics_by_tag(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def site_tree_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def site_tree_rollup(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """Monthly flow totals of each site together with all sites below it, to any depth.
 
     Sites that report to each other in a loop share one total, in which each counts once.
     """
     groups = ["metric_id", "metric_month"]
-    own = monthly_totals(read_points(spark, input_dir, "flow")).select(
-        F.col("site_id").alias("node"), *groups, F.col("total_value").alias("own_value")
-    )
+    totals = monthly_totals(read_points(spark, input_dir, "flow", scope.months()))
+    own = materialize(totals.withColumnsRenamed({"site_id": "node", "total_value": "own_value"}))
     tree = subtree_totals(
         read_table(spark, input_dir, "sites", "site_id", "parent_site_id").toDF("node", "parent"),
         own.withColumnRenamed("own_value", "tree_value").withColumn("reporting_sites", F.lit(1)),

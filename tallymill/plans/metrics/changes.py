@@ -9,11 +9,14 @@ from tallymill.functions.times import month_of
 from tallymill.operators.periods import beside_month_before
 from tallymill.operators.points import SERIES_KEY
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 _MONTH_KEY = ["metric_id", "metric_month"]
 
 
-def change_contribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def change_contribution(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Each flow's monthly change, split by sites that started, stopped, rose, fell or stayed flat.
 
     `top_site_id` names the site that moved most. A month is only explained if the metric has
@@ -28,7 +31,7 @@ def change_contribution(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise("flat")
     )
     movements = (
-        _site_months(spark, input_dir)
+        _site_months(spark, input_dir, scope)
         .withColumn("change", F.zeroifnull(now) - F.zeroifnull(before))
         .groupBy(*_MONTH_KEY, movement.alias("movement"))
         .agg(
@@ -50,7 +53,9 @@ def change_contribution(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def like_for_like_growth(spark: SparkSession, input_dir: str) -> DataFrame:
+def like_for_like_growth(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Each flow's monthly growth among the sites that reported in both months, beside the total's.
 
     Sites that open or close move the total without saying how the existing ones are doing.
@@ -58,7 +63,7 @@ def like_for_like_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     now, before = F.col("metric_value"), F.col("previous_metric_value")
     in_both = filled("metric_value", "previous_metric_value")
     return (
-        _site_months(spark, input_dir)
+        _site_months(spark, input_dir, scope)
         .groupBy(*_MONTH_KEY)
         .agg(
             F.count_if(in_both).alias("site_count"),
@@ -71,7 +76,8 @@ def like_for_like_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _site_months(spark: SparkSession, input_dir: str) -> DataFrame:
-    points = read_points(spark, input_dir, "flow")
+def _site_months(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
+    points = read_points(spark, input_dir, "flow", scope.months(before=1))
     dated = points.withColumn("metric_month", month_of("observed_at"))
-    return beside_month_before(dated, SERIES_KEY, "metric_month", ["metric_value"])
+    months = beside_month_before(dated, SERIES_KEY, "metric_month", ["metric_value"])
+    return months.where(scope.months().covers("metric_month"))

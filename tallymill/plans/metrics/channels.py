@@ -9,16 +9,20 @@ from tallymill.functions import filled, first_true
 from tallymill.functions.times import day_of
 from tallymill.operators.latest import latest_per_key
 from tallymill.operators.messages import messages_in, parse_csv_sheets, parse_json_reports
-from tallymill.operators.points import POINT_KEY, SERIES_KEY, of_metrics
+from tallymill.operators.points import POINT_KEY, SERIES_KEY, of_metrics, valid_points
 from tallymill.plans.inputs import read_points_of
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 
-def combine_reporting_channels(spark: SparkSession, input_dir: str) -> DataFrame:
+def combine_reporting_channels(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Daily flow totals from readings, with missing days filled from JSON reports or CSV sheets.
 
     Channels are never added up, since they may tell of the same day twice. `channel` names the
     most trusted one that reported, in the order above, and `spread` is how far apart they are.
+    A value outside its metric's range, such as the mark of a failed measurement, is not a report.
     """
     feed = read_table(spark, input_dir, "feed_messages")
     metric_defs = read_table(spark, input_dir, "metric_defs")
@@ -27,7 +31,7 @@ def combine_reporting_channels(spark: SparkSession, input_dir: str) -> DataFrame
     sheets = parse_csv_sheets(messages_in(feed, "csv"), metric_defs)
     sheets = sheets.withColumnRenamed("metric_day", "observed_at")
     channels = {
-        "readings": read_points_of(spark, input_dir, flows),
+        "readings": read_points_of(spark, input_dir, flows, scope),
         "json": _last_sent(of_metrics(reports, flows), "point_no"),
         "csv": _last_sent(of_metrics(sheets, flows), "line_no", "cell_no"),
     }
@@ -35,7 +39,8 @@ def combine_reporting_channels(spark: SparkSession, input_dir: str) -> DataFrame
     side_by_side = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (
-            points.select(*SERIES_KEY, day, F.col("metric_value").alias(channel))
+            valid_points(points.where(scope.covers("observed_at")), flows)
+            .select(*SERIES_KEY, day, F.col("metric_value").alias(channel))
             for channel, points in channels.items()
         ),
     )

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import month_of
 from tallymill.operators.percentiles import exact_percentiles
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 
-def gauge_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def gauge_percentiles(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """Exact monthly percentiles of each gauge per site, and over all sites under a null `site_id`.
 
     Each percentile is a value that was measured; nothing is interpolated.
     """
     points = (
-        read_points(spark, input_dir, "gauge")
+        read_points(spark, input_dir, "gauge", scope.months())
         .withColumn("metric_month", month_of("observed_at"))
         .withColumn("site_id", F.explode(F.array("site_id", F.lit(None))))
     )

@@ -8,10 +8,11 @@ from tallymill.functions.times import month_of
 from tallymill.operators.points import SERIES_KEY, daily_totals
 from tallymill.operators.targets import TARGET_KEY, current_targets, reaches_target
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 
-def target_pacing(spark: SparkSession, input_dir: str) -> DataFrame:
+def target_pacing(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """For each target and day with points: the total so far, and where the month is heading.
 
     `projected_value` continues the month's average per calendar day to its end, and `on_track`
@@ -24,10 +25,11 @@ def target_pacing(spark: SparkSession, input_dir: str) -> DataFrame:
     days_gone = F.day("metric_day")
     scaled_up = F.col("month_to_date") * F.day(F.last_day("metric_day"))
     return (
-        daily_totals(read_points(spark, input_dir, "flow"))
+        daily_totals(read_points(spark, input_dir, "flow", scope.months()))
         .withColumn("metric_month", month_of("metric_day"))
         .join(targets, list(TARGET_KEY))
         .withColumn("month_to_date", so_far.cast("decimal(28,3)"))
+        .where(scope.covers("metric_day"))
         .select(
             *SERIES_KEY,
             "metric_day",

@@ -15,13 +15,16 @@ from tallymill.operators.points import (
 )
 from tallymill.operators.sites import with_site_known
 from tallymill.operators.skew import lookup_join
-from tallymill.plans.inputs import read_points_of
+from tallymill.plans.inputs import read_points_of, read_readings
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 LATE_AFTER = HOUR
 
 
-def audit_reading_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_reading_quality(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Repeated, incomplete, unknown, out-of-range and badly timed readings per metric and day.
 
     Days are days of arrival, so that a faulty sender shows up at once. Apart from `row_count` and
@@ -29,6 +32,7 @@ def audit_reading_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     readings = (
         read_table(spark, input_dir, "readings")
+        .where(scope.covers("received_at"))
         .groupBy(*POINT_KEY, *ARRIVAL_ORDER, "metric_value")
         .agg(F.count("*").alias("deliveries"))
     )
@@ -53,14 +57,16 @@ def audit_reading_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def reporting_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+def reporting_coverage(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """On how many days each series reported between its first and last, and how long its gaps were.
 
     A total over a series with low `coverage` understates what happened at the site.
     """
     previous_day = F.lag("day").over(Window.partitionBy(*SERIES_KEY).orderBy("day"))
     return (
-        read_points_of(spark, input_dir, metrics=None)
+        read_points_of(spark, input_dir, metrics=None, scope=scope)
         .select(*SERIES_KEY, day_of("observed_at").alias("day"))
         .distinct()
         .withColumn("gap", F.zeroifnull(F.datediff("day", previous_day) - 1))
@@ -76,7 +82,9 @@ def reporting_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def arrival_delay_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def arrival_delay_profile(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """What share of each metric's measurements is final so many days after the day they were taken.
 
     A measurement is final once its last correction or withdrawal has arrived. The curve shows how
@@ -86,7 +94,7 @@ def arrival_delay_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     metric = Window.partitionBy("metric_id")
     settled = F.sum("settled_count")
     return (
-        last_readings(read_table(spark, input_dir, "readings"))
+        last_readings(read_readings(spark, input_dir, scope))
         .groupBy("metric_id", delay_days.alias("delay_days"))
         .agg(F.count("*").alias("settled_count"))
         .withColumn(

@@ -9,12 +9,13 @@ from tallymill.functions.times import day_of, month_of
 from tallymill.operators.periods import beside_month_before
 from tallymill.operators.skew import lookup_join
 from tallymill.plans.inputs import read_points_of
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 _PARTS = ("numerator", "denominator")
 
 
-def ratio_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def ratio_metrics(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """Each rate per month and site, and over all sites under a null `site_id`.
 
     Only days on which a site reported both metrics count, so a missing report does not distort the
@@ -22,7 +23,7 @@ def ratio_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     month = ["metric_id", "metric_month"]
     return (
-        _paired_days(spark, input_dir)
+        _paired_days(spark, input_dir, scope.months())
         .groupingSets([[*month, "site_id"], month], *month, "site_id")
         .agg(
             F.count("*").alias("paired_days"),
@@ -32,7 +33,9 @@ def ratio_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def rate_change_decomposition(spark: SparkSession, input_dir: str) -> DataFrame:
+def rate_change_decomposition(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Why each rate over all sites moved from one month to the next.
 
     The overall rate can fall while every site improves, if volume shifts to the weaker ones. The
@@ -51,9 +54,8 @@ def rate_change_decomposition(spark: SparkSession, input_dir: str) -> DataFrame:
     site_change = rate - rate_before
     rate_effect = (weighted(site_change, volume) + weighted(site_change, volume_before)) / 2
     staying_change = weighted(rate, volume) - weighted(rate_before, volume_before)
-    site_months = beside_month_before(
-        _paired_days(spark, input_dir), ["metric_id", "site_id"], "metric_month", _PARTS
-    )
+    days = _paired_days(spark, input_dir, scope.months(before=1))
+    site_months = beside_month_before(days, ["metric_id", "site_id"], "metric_month", _PARTS)
     explained = F.col("rate_effect") + F.col("mix_effect")
     return (
         site_months.groupBy("metric_id", "metric_month")
@@ -64,12 +66,12 @@ def rate_change_decomposition(spark: SparkSession, input_dir: str) -> DataFrame:
             rate_effect.alias("rate_effect"),
             (staying_change - rate_effect).alias("mix_effect"),
         )
-        .where(F.col("site_count") > 0)
+        .where((F.col("site_count") > 0) & scope.months().covers("metric_month"))
         .withColumn("turnover_effect", F.col("ratio") - F.col("previous_ratio") - explained)
     )
 
 
-def _paired_days(spark: SparkSession, input_dir: str) -> DataFrame:
+def _paired_days(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
     """Both parts of each rate per site and day, paired by grouping and not by a self-join."""
     rates = read_table(spark, input_dir, "metric_defs").where(filled("per_metric_id"))
     roles = rates.select(
@@ -81,7 +83,7 @@ def _paired_days(spark: SparkSession, input_dir: str) -> DataFrame:
         for number, part in enumerate(_PARTS)
     ]
     return (
-        lookup_join(read_points_of(spark, input_dir, roles), roles, ["metric_id"])
+        lookup_join(read_points_of(spark, input_dir, roles, scope), roles, ["metric_id"])
         .groupBy(F.col("rate_id").alias("metric_id"), "site_id", day_of("observed_at").alias("day"))
         .agg(*sums)
         .where(filled(*_PARTS))

@@ -1,18 +1,21 @@
 """Answering metric requests that users write themselves.
 
 The parts of a request are Spark SQL expressions, so Spark parses and optimises them; like any SQL,
-they should come from trusted authors. They can use these columns of a point:
+they should come from trusted authors. They work on rows that each stand for one site in one base
+period, and have these columns:
 
-- every metric code, which holds the point's value if it is of that metric and null otherwise. The
-  code of a derived metric holds the point's weighted contribution, so it is meant for `sum`;
-- `site_id`, `observed_at`, and `tags`, a map such as `tags['channel']`;
+- every metric code that the request names. A flow holds its sum over the period, a derived metric
+  its weighted sum of flows, a gauge its mean and a counter its last value; null without a point;
+- `site_id`, `period_start` of the request's grain and `base_start` of the base period;
+- `observed_at`, if the base is 'instant';
 - `site_name`, `parent_site_id` and `opened_on` from the site register;
-- `territory` and `tier` as they were when the point was observed.
+- `territory` and `tier` as they were at the time, and `tags`, a map such as `tags['channel']`.
+  Points that differ in any of these that the request names are on different rows.
 """
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
@@ -21,18 +24,19 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.tags import usable_tags
 from tallymill.functions.times import day_of
-from tallymill.operators.formulas import expand_formulas
-from tallymill.operators.points import current_points
-from tallymill.operators.sites import SITE_ATTRIBUTES, with_site_attributes
-from tallymill.operators.skew import lookup_join
-from tallymill.sources.inputs import read_table
+from tallymill.plans.metrics.request_rows import (
+    DESCRIPTIONS,
+    Metric,
+    described_points,
+    feeds,
+    find_metrics,
+    side_by_side,
+)
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.workspace import materialize
 
 CALENDAR_GRAINS = ("week", "month", "quarter", "year")
-REGISTER_COLUMNS = ("site_name", "parent_site_id", "opened_on")
-_POINT_COLUMNS = {"site_id", "metric_id", "metric_value", "observed_at", "tags"}
 _ANSWER_TYPES = {
     "request": "string",
     "period_start": "timestamp_ntz",
@@ -42,8 +46,12 @@ _ANSWER_TYPES = {
     "error": "string",
 }
 
-# Metric code -> id of each measured metric that feeds it -> weight.
-Recipes = dict[str, dict[int, float]]
+# Finds the names of columns. Strings, comments, fields and functions are matched only to skip them.
+_NAME = re.compile(
+    r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | --[^\n]* | /\*.*?\*/ | \.\s*\w+ | \w+\s*\(
+    | (?P<name>\w+|`[^`]+`) (?:\[['"](?P<key>[\w -]+)['"]\])?""",
+    re.DOTALL | re.VERBOSE,
+)
 
 
 class RequestError(ValueError):
@@ -55,8 +63,13 @@ class MetricRequest:
     """One question, such as `try_divide(sum(web_orders), sum(web_visits))` by territory and week.
 
     `formula` is an aggregate, on which window functions over `period_start` may build. `where`
-    filters points and `by` lists what to break down by. `grain` is 'all', 'year', 'quarter',
-    'month', 'week', 'day', 'hour' or a fixed length such as '15 minutes'.
+    filters rows and `by` lists what to break down by. `grain` is 'all', 'year', 'quarter', 'month',
+    'week', 'day', 'hour' or a fixed length such as '15 minutes'.
+
+    `base` is the period of one row: a grain, or 'instant' for each time of observation. It is cut
+    where a period of `grain` ends. By default it is 'day', so that `avg(web_visits)` is per site and
+    day; but 'instant' if the request names `observed_at`, or only gauges and counters.
+    `valid_only` leaves out the points that are outside their metric's range.
     """
 
     name: str
@@ -64,10 +77,21 @@ class MetricRequest:
     where: str = "true"
     by: Sequence[str] = ()
     grain: str = "month"
+    base: str | None = None
+    valid_only: bool = False
 
-    def words(self) -> set[str]:
-        """Every word in the request's expressions: a superset of the columns that it uses."""
-        return set(re.findall(r"\w+", " ".join([self.formula, self.where, *self.by]).lower()))
+    def names(self) -> set[str]:
+        """The words in the request's expressions that can be columns."""
+        return {name for name, _ in self._references()}
+
+    def tag_keys(self) -> list[str] | None:
+        """The keys that it looks up in `tags`; None if it uses them in any other way."""
+        keys = [key for name, key in self._references() if name == "tags"]
+        return keys if all(keys) else None
+
+    def _references(self) -> list[tuple[str, str]]:
+        found = (it for text in (self.formula, self.where, *self.by) for it in _NAME.findall(text))
+        return [(name.strip("`").lower(), key) for name, key in found if name]
 
 
 STANDARD_REQUESTS = (
@@ -95,7 +119,11 @@ STANDARD_REQUESTS = (
 
 
 def run_metric_requests(
-    spark: SparkSession, input_dir: str, *, requests_file: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    requests_file: str | None = None,
+    scope: Scope = ALL_DAYS,
 ) -> DataFrame:
     """Answer metric requests with any formula, filter, breakdown and time grain.
 
@@ -103,7 +131,7 @@ def run_metric_requests(
     `MetricRequest`. Without it, the standard requests are answered.
     """
     requests = load_requests(requests_file) if requests_file else STANDARD_REQUESTS
-    return answer_requests(spark, input_dir, requests)
+    return answer_requests(spark, input_dir, requests, scope)
 
 
 def load_requests(path: str) -> list[MetricRequest]:
@@ -115,7 +143,7 @@ def load_requests(path: str) -> list[MetricRequest]:
 
 
 def answer_requests(
-    spark: SparkSession, input_dir: str, requests: Sequence[MetricRequest]
+    spark: SparkSession, input_dir: str, requests: Sequence[MetricRequest], scope: Scope = ALL_DAYS
 ) -> DataFrame:
     """One row per `request`, `period_start` and `breakdown` (a JSON object), with its `value`.
 
@@ -125,14 +153,14 @@ def answer_requests(
     """
     if not requests:
         raise RequestError("there are no requests to answer")
-    words = set().union(*(request.words() for request in requests))
-    recipes = _recipes(spark, input_dir, words)
-    points = materialize(_described_points(spark, input_dir, words, _sources(recipes.values())))
+    names = set().union(*(request.names() for request in requests))
+    metrics = find_metrics(spark, input_dir, names)
+    points = materialize(described_points(spark, input_dir, metrics.values(), names, scope))
 
     answers = []
     for request in requests:
         try:
-            answer = materialize(_answer(request, points, recipes))
+            answer = materialize(_answer(request, points, metrics))
         except (PySparkException, RequestError) as error:
             if not _is_fault_of_request(error):
                 raise
@@ -141,70 +169,40 @@ def answer_requests(
     return reduce(DataFrame.unionByName, answers)
 
 
-def _recipes(spark: SparkSession, input_dir: str, words: set[str]) -> Recipes:
-    """Look up the few catalogue entries that the requests name. An unresolved one has no inputs."""
-    metric_defs = read_table(spark, input_dir, "metric_defs")
-    codes = words.difference(_POINT_COLUMNS, REGISTER_COLUMNS, SITE_ATTRIBUTES)
-    named = (
-        metric_defs.where(F.col("metric_code").isin(list(codes)))
-        .groupBy("metric_code")
-        .agg(F.min("metric_id"), F.min_by("metric_kind", "metric_id"))
-        .collect()
-    )
-    derived = {metric_id: code for code, metric_id, kind in named if kind == "derived"}
-    recipes = {code: {} if kind == "derived" else {own_id: 1.0} for code, own_id, kind in named}
-    if derived:
-        weights = expand_formulas(metric_defs, read_table(spark, input_dir, "metric_terms")).weights
-        for term in weights.where(F.col("metric_id").isin(list(derived))).collect():
-            recipes[derived[term.metric_id]][term.flow_id] = term.weight
-    return recipes
-
-
-def _sources(recipes: Iterable[dict[int, float]]) -> Column:
-    """Whether a point feeds one of the recipes."""
-    return F.col("metric_id").isin(sorted(set().union(*recipes)))
-
-
-def _described_points(
-    spark: SparkSession, input_dir: str, words: set[str], wanted: Column
-) -> DataFrame:
-    readings = read_table(spark, input_dir, "readings").where(wanted)
-    points = current_points(readings, carry=["tags"] if "tags" in words else [])
-    if attributes := [name for name in SITE_ATTRIBUTES if name in words]:
-        changes = read_table(spark, input_dir, "site_changes")
-        points = with_site_attributes(points, changes, attributes)
-    if columns := [name for name in REGISTER_COLUMNS if name in words]:
-        register = read_table(spark, input_dir, "sites", "site_id", *columns)
-        points = lookup_join(points, register, ["site_id"], "left")
-    if "tags" in words:
-        points = points.withColumn("tags", F.map_from_entries(usable_tags("tags")))
-    return points
-
-
-def _answer(request: MetricRequest, points: DataFrame, recipes: Recipes) -> DataFrame:
-    used = {code: recipes[code] for code in sorted(request.words()) if code in recipes}
-    if not used:
-        raise RequestError("the request names no metric of the catalogue")
-    if unresolved := [code for code, recipe in used.items() if not recipe]:
-        raise RequestError(f"the definition of {', '.join(unresolved)} is incomplete or circular")
-
-    values = {code: _contribution(recipe) for code, recipe in used.items()}
+def _answer(request: MetricRequest, points: DataFrame, metrics: Mapping[str, Metric]) -> DataFrame:
     groups = [F.expr(text) for text in request.by]
     breakdown = F.struct(*(group.alias(text) for group, text in zip(groups, request.by)))
     return (
-        points.where(_sources(used.values()))
-        .withColumns(values | {"period_start": _period_start(request.grain)})
+        _rows(request, points, metrics)
         .where(request.where)
         .groupBy("period_start", *groups)
         .agg(
             F.to_json(breakdown, {"ignoreNullFields": "false"}).alias("breakdown"),
-            F.count("*").alias("point_count"),
+            F.sum("_points").alias("point_count"),
             F.expr(request.formula).cast("double").alias("value"),
         )
         .select("period_start", "breakdown", "point_count", "value")
     )
 
 
+def _rows(request: MetricRequest, points: DataFrame, metrics: Mapping[str, Metric]) -> DataFrame:
+    names = request.names()
+    used = {code: metrics[code] for code in sorted(names) if code in metrics}
+    if not used:
+        raise RequestError("the request names no metric of the catalogue")
+    if unresolved := [code for code, metric in used.items() if not metric.weights]:
+        raise RequestError(f"the definition of {', '.join(unresolved)} is incomplete or circular")
+
+    daily = "observed_at" not in names and any(metric.adds_up for metric in used.values())
+    base = request.base or ("day" if daily else "instant")
+    periods = {"period_start": _period_start(request.grain), "base_start": _period_start(base)}
+    keys = [*periods, *(name for name in (*DESCRIPTIONS, "tags") if name in names)]
+    if base == "instant":
+        keys.append("observed_at")
+    points = points.where(feeds(used.values()) & (F.col("is_valid") | (not request.valid_only)))
+    return side_by_side(points.withColumns(periods), used, keys, request.tag_keys())
+
+
 def _is_fault_of_request(error: PySparkException | RequestError) -> bool:
     """False for trouble with the cluster or the storage. SQL states 22xxx are errors in data."""
     if isinstance(error, (AnalysisException, RequestError)):
@@ -212,14 +210,11 @@ def _is_fault_of_request(error: PySparkException | RequestError) -> bool:
     return (error.getSqlState() or "").startswith("22")
 
 
-def _contribution(recipe: dict[int, float]) -> Column:
-    weights = F.map_from_arrays(F.lit(list(recipe)), F.lit(list(recipe.values())))
-    return F.col("metric_value") * weights.cast("map<bigint, double>")[F.col("metric_id")]
-
-
 def _period_start(grain: str) -> Column:
     if grain == "all":
         return F.lit(None).cast("timestamp_ntz")
+    if grain == "instant":
+        return F.col("observed_at")
     if grain in CALENDAR_GRAINS:
         return F.trunc(day_of("observed_at"), grain).cast("timestamp_ntz")
     return F.window("observed_at", f"1 {grain}" if grain.isalpha() else grain)["start"]

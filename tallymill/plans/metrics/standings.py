@@ -9,12 +9,15 @@ from tallymill.operators.points import SERIES_KEY, monthly_totals
 from tallymill.operators.ranking import with_rank
 from tallymill.operators.skew import lookup_join
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 _MONTH_KEY = ["metric_id", "metric_month"]
 
 
-def rank_sites(spark: SparkSession, input_dir: str, *, top: int = 10) -> DataFrame:
+def rank_sites(
+    spark: SparkSession, input_dir: str, *, top: int = 10, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """The `top` sites per flow and month, with their share and their rank a month earlier.
 
     The catalogue says whether more or less is better. Tied sites share a rank and are all listed.
@@ -22,9 +25,9 @@ def rank_sites(spark: SparkSession, input_dir: str, *, top: int = 10) -> DataFra
     """
     by_month = Window.partitionBy(*SERIES_KEY).orderBy(month_number("metric_month"))
     return (
-        _ranked_totals(spark, input_dir)
+        _ranked_totals(spark, input_dir, scope.months(before=1))
         .withColumn("previous_rank", F.min("rank").over(by_month.rangeBetween(-1, -1)))
-        .where(F.col("rank") <= top)
+        .where((F.col("rank") <= top) & scope.months().covers("metric_month"))
         .select(
             *_MONTH_KEY,
             "site_id",
@@ -36,7 +39,9 @@ def rank_sites(spark: SparkSession, input_dir: str, *, top: int = 10) -> DataFra
     )
 
 
-def composite_site_index(spark: SparkSession, input_dir: str) -> DataFrame:
+def composite_site_index(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """One score up to 100 per site and month that combines its flows, whatever their units.
 
     A site's standing in a flow is the share of reporting sites that did no better, and the index
@@ -44,7 +49,7 @@ def composite_site_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     standing = F.col("standing")
     return (
-        _ranked_totals(spark, input_dir)
+        _ranked_totals(spark, input_dir, scope.months())
         .withColumn("standing", ratio(F.col("group_size") - F.col("rank") + 1, "group_size"))
         .groupBy("site_id", "metric_month")
         .agg(
@@ -56,13 +61,16 @@ def composite_site_index(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def metric_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
+def metric_concentration(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """How much each flow's monthly total depends on a few sites, among those with a positive total.
 
     Gives the share of the largest tenth of the sites, the Gini coefficient (0 if all are equal) and
     the Herfindahl index, the sum of squared shares (1 if one site has it all).
     """
-    totals = monthly_totals(read_points(spark, input_dir, "flow")).where(F.col("total_value") > 0)
+    points = read_points(spark, input_dir, "flow", scope.months())
+    totals = monthly_totals(points).where(F.col("total_value") > 0)
     # The site breaks ties, since the formulas need every site in a position of its own.
     ordered = totals.withColumn("size", F.struct((-F.col("total_value")).alias("order"), "site_id"))
     rank, sites, share = F.col("rank"), F.col("group_size"), ratio("total_value", "group_sum")
@@ -79,10 +87,10 @@ def metric_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _ranked_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def _ranked_totals(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
     directions = read_table(spark, input_dir, "metric_defs", "metric_id", "higher_is_better")
     total = F.col("total_value")
-    totals = monthly_totals(read_points(spark, input_dir, "flow"))
+    totals = monthly_totals(read_points(spark, input_dir, "flow", scope))
     scored = lookup_join(totals, directions, ["metric_id"]).select(
         *totals.columns, F.when(~F.col("higher_is_better"), total).otherwise(-total).alias("score")
     )

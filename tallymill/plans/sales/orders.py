@@ -7,24 +7,28 @@ from tallymill.functions import filled
 from tallymill.functions.numeric import finite, growth
 from tallymill.functions.times import day_of, month_number, month_of
 from tallymill.operators.skew import lookup_join
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 
-def order_period_change(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_period_change(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Each nation's monthly order value against the month before and the same month a year before.
 
     The comparison is by calendar: if the earlier month had no orders, there is no growth figure.
     """
-    monthly = _order_value(spark, input_dir, "c_nationkey", month_of("o_orderdate")).toDF(
-        "nation_key", "order_month", "order_value"
-    )
+    monthly = _order_value(
+        spark, input_dir, scope.months(before=12), "c_nationkey", month_of("o_orderdate")
+    ).toDF("nation_key", "order_month", "order_value")
     by_month = Window.partitionBy("nation_key").orderBy(month_number("order_month"))
-    return monthly.withColumns(
+    compared = monthly.withColumns(
         {
             "prev_month_value": F.sum("order_value").over(by_month.rangeBetween(-1, -1)),
             "prev_year_value": F.sum("order_value").over(by_month.rangeBetween(-12, -12)),
         }
-    ).withColumns(
+    )
+    return compared.where(scope.months().covers("order_month")).withColumns(
         {
             "month_growth": growth("order_value", "prev_month_value"),
             "year_growth": growth("order_value", "prev_year_value"),
@@ -32,14 +36,16 @@ def order_period_change(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def order_moving_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_moving_metrics(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Trailing, month-to-date and year-to-date order value per market segment and day.
 
     Trailing figures span calendar days, so a day without orders counts as zero.
     """
-    daily = _order_value(spark, input_dir, "c_mktsegment", day_of("o_orderdate")).toDF(
-        "segment", "order_day", "day_value"
-    )
+    daily = _order_value(
+        spark, input_dir, scope.widened(before=365), "c_mktsegment", day_of("o_orderdate")
+    ).toDF("segment", "order_day", "day_value")
     total = F.sum("day_value")
     by_day = Window.partitionBy("segment").orderBy(F.unix_date("order_day"))
     in_month = Window.partitionBy("segment", month_of("order_day")).orderBy("order_day")
@@ -51,15 +57,17 @@ def order_moving_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
             "month_to_date": total.over(in_month),
             "year_to_date": total.over(in_year),
         }
-    )
+    ).where(scope.covers("order_day"))
 
 
-def _order_value(spark: SparkSession, input_dir: str, attribute: str, period: Column) -> DataFrame:
+def _order_value(
+    spark: SparkSession, input_dir: str, scope: Scope, attribute: str, period: Column
+) -> DataFrame:
     """Order value by a customer attribute, which is null for unknown customers, and by period."""
     orders = (
         read_table(spark, input_dir, "orders", "o_custkey", "o_orderdate", "o_totalprice")
         .withColumn("o_totalprice", finite("o_totalprice"))
-        .where(filled("o_orderdate", "o_totalprice"))
+        .where(filled("o_orderdate", "o_totalprice") & scope.covers("o_orderdate"))
         .withColumnRenamed("o_custkey", "c_custkey")
     )
     customers = read_table(spark, input_dir, "customer", "c_custkey", attribute)

@@ -64,7 +64,7 @@ def revenue_cube(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _customer_years(spark: SparkSession, input_dir: str) -> DataFrame:
     """Totals per customer and year. Summing before each join keeps big orders and buyers small."""
-    lines = read_table(spark, input_dir, "lineitem")
+    lines = read_table(spark, input_dir, "lineitem", "l_orderkey", "l_extendedprice", "l_discount")
     orders = read_table(spark, input_dir, "orders", "o_orderkey", "o_custkey", "o_orderdate")
     revenue = finite("l_extendedprice") * (1 - finite("l_discount"))
     return (

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from tallymill.operators.points import SERIES_KEY
 from tallymill.operators.rules import apply_rules
 from tallymill.operators.runs import find_runs
-from tallymill.operators.skew import heavy_keys
-from tallymill.plans.inputs import read_points_of
+from tallymill.plans.inputs import heavy_series, read_points_of
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 
-def alert_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """When each alert would have begun, fired and cleared, with its worst value.
 
     An episode is a run of breaching points of one rule at one site. It fires at the rule's
     `min_points`-th point; shorter runs are not listed. `resolved_at` is null while it lasts.
     """
     rules = read_table(spark, input_dir, "alert_rules")
-    tested = apply_rules(read_points_of(spark, input_dir, rules), rules).withColumns(
+    tested = apply_rules(read_points_of(spark, input_dir, rules, scope), rules).withColumns(
         {
             "in_breach": F.when(F.col("breaches"), True),
             "is_upper_limit": F.col("comparator") == "above",
@@ -31,7 +31,7 @@ def alert_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
         state="in_breach",
         measures={"worst": F.max},
         min_points=F.greatest("min_points", F.lit(1)),
-        heavy=heavy_keys(read_table(spark, input_dir, "readings"), SERIES_KEY),
+        heavy=heavy_series(spark, input_dir, rules, scope),
     )
     return runs.select(
         "rule_id",

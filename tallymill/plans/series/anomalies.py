@@ -7,9 +7,8 @@ from tallymill.functions import bind, filled
 from tallymill.functions.numeric import array_median, ratio
 from tallymill.operators.points import SERIES_KEY, daily_totals
 from tallymill.operators.runs import find_runs
-from tallymill.operators.skew import heavy_keys
-from tallymill.plans.inputs import read_points, read_points_of
-from tallymill.sources.inputs import read_table
+from tallymill.plans.inputs import heavy_series, read_points, read_points_of
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 
 def detect_metric_anomalies(
@@ -19,6 +18,7 @@ def detect_metric_anomalies(
     history_weeks: int = 8,
     min_history_days: int = 4,
     deviations: int = 6,
+    scope: Scope = ALL_DAYS,
 ) -> DataFrame:
     """Days on which a flow is far from what the site usually reports on that weekday.
 
@@ -42,9 +42,9 @@ def detect_metric_anomalies(
         .rangeBetween(-7 * history_weeks, -7)
     )
     return (
-        daily_totals(read_points(spark, input_dir, "flow"))
+        daily_totals(read_points(spark, input_dir, "flow", scope.widened(before=7 * history_weeks)))
         .withColumn("history", F.collect_list("day_value").over(same_weekday_before))
-        .where(F.size("history") >= min_history_days)
+        .where(scope.covers("metric_day") & (F.size("history") >= min_history_days))
         .where(bind(array_median("history"), is_far_from))
         .select(
             *SERIES_KEY,
@@ -58,7 +58,12 @@ def detect_metric_anomalies(
 
 
 def detect_level_shifts(
-    spark: SparkSession, input_dir: str, *, weeks: int = 2, min_change: float = 0.25
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    weeks: int = 2,
+    min_change: float = 0.25,
+    scope: Scope = ALL_DAYS,
 ) -> DataFrame:
     """Days from which a flow stayed at a new level, as opposed to jumping for a day.
 
@@ -73,7 +78,7 @@ def detect_level_shifts(
     value, earlier, votes = F.col("value"), F.col("earlier"), F.col("votes")
     moved = F.abs(value - earlier) >= min_change * F.greatest(value, earlier)
     days = (
-        daily_totals(read_points(spark, input_dir, "flow").where(F.col("metric_value") >= 0))
+        daily_totals(read_points(spark, input_dir, "flow", scope).where(F.col("metric_value") >= 0))
         .withColumn("value", F.col("day_value").cast("double"))
         .withColumn("earlier", F.sum(value).over(by_day.rangeBetween(-span, -span)))
         .withColumns(
@@ -111,19 +116,21 @@ def detect_level_shifts(
     )
 
 
-def detect_stuck_series(spark: SparkSession, input_dir: str, *, min_points: int = 5) -> DataFrame:
+def detect_stuck_series(
+    spark: SparkSession, input_dir: str, *, min_points: int = 5, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Stretches in which a series reported the very same value at least `min_points` times.
 
     A frozen sensor, or an export that sends zeros, passes every range check but shows up here.
     `resolved_at` is the time of the first different value, null while the series is still stuck.
     """
     runs = find_runs(
-        read_points_of(spark, input_dir, metrics=None),
+        read_points_of(spark, input_dir, metrics=None, scope=scope),
         keys=SERIES_KEY,
         time="observed_at",
         state="metric_value",
         min_points=min_points,
-        heavy=heavy_keys(read_table(spark, input_dir, "readings"), SERIES_KEY),
+        heavy=heavy_series(spark, input_dir, metrics=None, scope=scope),
     )
     return runs.select(
         *SERIES_KEY,

@@ -7,9 +7,10 @@ from tallymill.functions.times import day_of, floor_time
 from tallymill.operators.points import SERIES_KEY
 from tallymill.operators.skew import slice_width
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 
-def counter_increase(spark: SparkSession, input_dir: str) -> DataFrame:
+def counter_increase(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """Daily increases of running totals, allowing for counters that restart from zero.
 
     A step between two points belongs to the day of the later one. Negative values mark failed
@@ -22,7 +23,7 @@ def counter_increase(spark: SparkSession, input_dir: str) -> DataFrame:
     in_slice = Window.partitionBy(*SERIES_KEY, "slice").orderBy("observed_at")
     inner_step = _step(F.col("previous"), value)
     slices = (
-        read_points(spark, input_dir, "counter")
+        read_points(spark, input_dir, "counter", scope.with_history())
         .where(value >= 0)
         .withColumn("slice", floor_time("observed_at", slice_width(spark)))
         .withColumn("previous", F.lag(value).over(in_slice))
@@ -40,7 +41,7 @@ def counter_increase(spark: SparkSession, input_dir: str) -> DataFrame:
         slices.withColumn("previous", F.lag("closing").over(by_slice))
         .groupBy(*SERIES_KEY, day_of("slice").alias("metric_day"))
         .agg(*(F.sum(F.col(name) + amount).alias(name) for name, amount in opening_step.items()))
-        .where(F.col("step_count") > 0)
+        .where((F.col("step_count") > 0) & scope.covers("metric_day"))
         .withColumn("increase", F.col("increase").cast("decimal(28,3)"))
     )
 

@@ -9,6 +9,7 @@ from tallymill.functions.numeric import array_median
 from tallymill.functions.times import time_literal
 from tallymill.operators.points import SERIES_KEY, daily_totals
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 DEFAULT_FIRST_DAY = date(2024, 2, 16)
 MIN_TRAINING_DAYS = 28
@@ -21,15 +22,17 @@ def forecast_daily_flows(
     *,
     first_day: date = DEFAULT_FIRST_DAY,
     horizon_days: int = 14,
+    scope: Scope = ALL_DAYS,
 ) -> DataFrame:
     """Forecast each flow series for `horizon_days` from `first_day`, beside what then happened.
 
     The model learns from earlier days only. It takes the median of each weekday and scales it by
     the median ratio of the last 21 reported days to their weekday's median. Being medians, both
-    shrug off spikes. Where either is undefined, the median of those last days stands in.
+    shrug off spikes. Where either is undefined, the median of those last days stands in. The scope
+    limits the days that the model learns from and that forecasts are compared with.
     """
     end = time_literal(first_day + timedelta(days=horizon_days))
-    points = read_points(spark, input_dir, "flow").where(
+    points = read_points(spark, input_dir, "flow", scope).where(
         (F.col("metric_value") >= 0) & (F.col("observed_at") < end)
     )
     day = F.col("forecast_day")

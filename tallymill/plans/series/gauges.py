@@ -8,15 +8,18 @@ from tallymill.functions.times import DAY, SECOND, day_of, epoch_micros, micros
 from tallymill.operators.points import SERIES_KEY
 from tallymill.operators.skew import slice_width
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 
-def gauge_time_weighted_mean(spark: SparkSession, input_dir: str) -> DataFrame:
+def gauge_time_weighted_mean(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Daily means of gauges, with each value weighted by how long it held.
 
     A value holds until the next point, but for at most 24 hours, so an outage shows up as fewer
     `covered_seconds` and not as a flat line. Time past midnight counts for the next day.
     """
-    slices = _slice_summaries(read_points(spark, input_dir, "gauge"))
+    slices = _slice_summaries(read_points(spark, input_dir, "gauge", scope.widened(before=1)))
 
     last_at, until = F.col("last_at"), F.col("until")
     next_at = F.lead("first_at").over(Window.partitionBy(*SERIES_KEY).orderBy("first_at"))
@@ -30,7 +33,7 @@ def gauge_time_weighted_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         slices.withColumn("until", F.least(next_at, last_at + micros(DAY)))
         .select(*SERIES_KEY, F.inline(F.array(today, tomorrow)))
-        .where(F.col("held") > 0)
+        .where((F.col("held") > 0) & scope.covers("metric_day"))
         .groupBy(*SERIES_KEY, "metric_day")
         .agg(
             (F.sum("held") / micros(SECOND)).alias("covered_seconds"),
@@ -39,7 +42,9 @@ def gauge_time_weighted_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def fill_series_gaps(spark: SparkSession, input_dir: str, *, max_gap_days: int = 7) -> DataFrame:
+def fill_series_gaps(
+    spark: SparkSession, input_dir: str, *, max_gap_days: int = 7, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Gauges on a daily grid, with short gaps filled by carrying forward and by interpolation.
 
     Observed days more than `max_gap_days` apart are not bridged: nothing is known in between.
@@ -49,7 +54,7 @@ def fill_series_gaps(spark: SparkSession, input_dir: str, *, max_gap_days: int =
     offset, day_mean = F.col("offset"), F.col("day_mean")
     on_line = day_mean + (F.col("next_mean") - day_mean) * offset / F.col("span")
     return (
-        read_points(spark, input_dir, "gauge")
+        read_points(spark, input_dir, "gauge", scope.widened(max_gap_days, max_gap_days))
         .groupBy(*SERIES_KEY, day_of("observed_at").alias("day"))
         .agg(mean("metric_value").alias("day_mean"))
         .withColumns(
@@ -66,6 +71,7 @@ def fill_series_gaps(spark: SparkSession, input_dir: str, *, max_gap_days: int =
             day_mean.alias("carried_value"),
             F.when(offset > 0, on_line).otherwise(day_mean).alias("linear_value"),
         )
+        .where(scope.covers("metric_day"))
     )
 
 

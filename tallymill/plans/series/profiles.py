@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import mean
 from tallymill.operators.points import SERIES_KEY, daily_totals
 from tallymill.plans.inputs import read_points
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.workspace import materialize
 
 WEEKDAYS = range(7)
@@ -21,14 +22,16 @@ PROFILES_PER_TASK = 1_000_000
 MIN_TASKS = 4
 
 
-def cluster_weekly_profiles(spark: SparkSession, input_dir: str, *, clusters: int = 4) -> DataFrame:
+def cluster_weekly_profiles(
+    spark: SparkSession, input_dir: str, *, clusters: int = 4, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Group flow series by the shape of their week, so that sites can be compared with their peers.
 
     A profile is each weekday's share of an average week, so the size of a site plays no part.
     There are at most `clusters` groups, numbered from the quietest weekend to the busiest.
     `centre_distance` says how untypical a series is of its group.
     """
-    points = read_points(spark, input_dir, "flow").where(F.col("metric_value") >= 0)
+    points = read_points(spark, input_dir, "flow", scope).where(F.col("metric_value") >= 0)
     assigned = _assign_clusters(materialize(weekly_profiles(points)), clusters)
 
     profile = F.col("profile")

@@ -11,12 +11,13 @@ from tallymill.functions import filled
 from tallymill.functions.numeric import ratio
 from tallymill.functions.times import day_of, week_of
 from tallymill.plans.inputs import read_user_events
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 WEEK_DAYS = 7
 MONTH_DAYS = 28
 
 
-def active_users(spark: SparkSession, input_dir: str) -> DataFrame:
+def active_users(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """Exact daily, trailing 7-day, trailing 28-day and new users for each day with activity.
 
     A user counts in a trailing window through their last visit in it, so each visit stands for the
@@ -24,7 +25,7 @@ def active_users(spark: SparkSession, input_dir: str) -> DataFrame:
     over the days they cover; no user row is multiplied.
     """
     visits = (
-        read_user_events(spark, input_dir)
+        read_user_events(spark, input_dir, scope.with_history())
         .select("user_id", day_of("occurred_at").alias("day"))
         .distinct()
     )
@@ -49,27 +50,30 @@ def active_users(spark: SparkSession, input_dir: str) -> DataFrame:
             _users(age < MONTH_DAYS).alias("monthly_users"),
             _users((age == 0) & F.col("is_first")).alias("new_users"),
         )
-        .where(F.col("daily_users") > 0)
+        .where((F.col("daily_users") > 0) & scope.covers("activity_day"))
         .withColumn("stickiness", ratio("daily_users", "monthly_users"))
     )
 
 
-def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """The share of each week's new users that is active in each later week."""
     week_no = (F.datediff("week", "cohort_week") / WEEK_DAYS).cast("int")
     # All users of a cohort are active in its first week, so that week has the most.
     cohort_users = F.max("retained_users").over(Window.partitionBy("cohort_week"))
     return (
-        _active_weeks(spark, input_dir)
+        _active_weeks(spark, input_dir, scope)
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", week_no.alias("week_no"))
         .agg(F.count("*").alias("retained_users"))
         .select("cohort_week", "week_no", cohort_users.alias("cohort_users"), "retained_users")
         .withColumn("retention", ratio("retained_users", "cohort_users"))
+        .where(scope.weeks().covers(F.date_add("cohort_week", F.col("week_no") * WEEK_DAYS)))
     )
 
 
-def user_growth_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
+def user_growth_accounting(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Each week's active users split into new, retained and returning ones, beside those lost.
 
     Retained users were also active the week before, returning ones only earlier. The change in
@@ -78,7 +82,7 @@ def user_growth_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
     by_week = Window.partitionBy("user_id").orderBy("week")
     days_away = F.datediff("week", F.lag("week").over(by_week))
     weeks = (
-        _active_weeks(spark, input_dir)
+        _active_weeks(spark, input_dir, scope)
         .withColumn("days_away", days_away)
         .groupBy(F.col("week").alias("week_start"))
         .agg(
@@ -99,14 +103,14 @@ def user_growth_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
             *(F.max(F.when(is_own_week, F.col(name))).alias(name) for name in counts),
             active_before.alias("active_before"),
         )
-        .where(filled("active_users"))
+        .where(filled("active_users") & scope.weeks().covers("week_start"))
         .withColumn("lost_users", F.col("active_before") - F.col("retained_users"))
         .drop("active_before")
     )
 
 
-def _active_weeks(spark: SparkSession, input_dir: str) -> DataFrame:
-    events = read_user_events(spark, input_dir)
+def _active_weeks(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
+    events = read_user_events(spark, input_dir, scope.weeks().with_history())
     return events.select("user_id", week_of("occurred_at").alias("week")).distinct()
 
 

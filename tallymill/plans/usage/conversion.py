@@ -8,24 +8,26 @@ from tallymill.functions.text import normalised
 from tallymill.functions.times import DAY, SECOND, micros
 from tallymill.operators.funnel import daily_attempts
 from tallymill.plans.inputs import read_user_events
+from tallymill.plans.scope import ALL_DAYS, Scope
 
 STEPS = ["view", "cart", "purchase"]
 
 
-def conversion_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def conversion_funnel(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """How many of each day's viewers go on to the cart and then to a purchase within 24 hours.
 
     The clock starts at a user's first view of the day; `mean_seconds` is the time to the purchase.
     """
     step = F.array_position(F.lit(STEPS), normalised("event_name")) - 1
     hits = (
-        read_user_events(spark, input_dir)
+        read_user_events(spark, input_dir, scope.widened(after=1))
         .select("user_id", step.alias("step"), "occurred_at")
         .where(F.col("step") >= 0)
     )
     to_cart, to_purchase = F.get("elapsed_micros", 1), F.get("elapsed_micros", 2)
     return (
         daily_attempts(hits, len(STEPS), within=DAY)
+        .where(scope.covers("start_day"))
         .groupBy("start_day")
         .agg(
             F.count("*").alias("viewers"),

@@ -7,14 +7,17 @@ from tallymill.functions import filled
 from tallymill.functions.numeric import finite
 from tallymill.functions.times import HOUR, floor_time
 from tallymill.operators.sessions import sessionize
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 
-def event_window_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def event_window_metrics(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Events, distinct users, and the sum and maximum of values per event type and clock hour."""
     return (
         read_table(spark, input_dir, "events")
-        .where(filled("ts"))
+        .where(filled("ts") & scope.covers("ts"))
         .groupBy(floor_time("ts", HOUR).alias("window_start"), "event_type")
         .agg(
             F.count("*").alias("event_count"),
@@ -25,12 +28,13 @@ def event_window_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def event_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+def event_sessions(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS) -> DataFrame:
     """Each user's sessions, split at pauses of 30 minutes, with events, purchases and value."""
     amounts = {
         "event_count": F.lit(1),
         "purchase_count": F.col("event_type").eqNullSafe("purchase").cast("int"),
         "value_sum": finite("value"),
     }
-    events = read_table(spark, input_dir, "events").where(filled("user_id", "ts"))
+    events = read_table(spark, input_dir, "events")
+    events = events.where(filled("user_id", "ts") & scope.covers("ts"))
     return sessionize(events.withColumns(amounts), ["user_id"], "ts", dict.fromkeys(amounts, F.sum))

@@ -7,13 +7,16 @@ from tallymill.functions import filled
 from tallymill.functions.numeric import ratio
 from tallymill.functions.text import normalised
 from tallymill.functions.times import day_of, week_of
+from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 SKETCH_ACCURACY = 2000
 
 
-def approx_latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_latency_percentiles(
+    spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
+) -> DataFrame:
     """Weekly median and tail latency per platform and app version, estimated with sketches.
 
     Each estimate is a latency that occurred, and its rank is off by at most 0.05% of the events.
@@ -22,6 +25,7 @@ def approx_latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame
     measured = (
         read_table(spark, input_dir, "usage_events")
         .where(filled("occurred_at") & (F.col("latency_ms") >= 0))
+        .where(scope.weeks().covers("occurred_at"))
         .select("event_id", "device.*", week_of("occurred_at").alias("week_start"), "latency_ms")
         .distinct()
     )
@@ -33,7 +37,12 @@ def approx_latency_percentiles(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def error_budget_burn(
-    spark: SparkSession, input_dir: str, *, objective: float = 0.95, slow_ms: int = 1000
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    objective: float = 0.95,
+    slow_ms: int = 1000,
+    scope: Scope = ALL_DAYS,
 ) -> DataFrame:
     """How fast each site uses up the bad events that its service objective allows, day by day.
 
@@ -48,7 +57,7 @@ def error_budget_burn(
     bad_share_7d = ratio(F.sum("bad_count").over(week), F.sum("event_count").over(week))
     return (
         read_table(spark, input_dir, "usage_events")
-        .where(filled("site_id", "occurred_at"))
+        .where(filled("site_id", "occurred_at") & scope.widened(before=6).covers("occurred_at"))
         .withColumns({"service_day": day_of("occurred_at"), "is_bad": is_bad})
         .select("event_id", "site_id", "service_day", "is_bad")
         .distinct()
@@ -56,4 +65,5 @@ def error_budget_burn(
         .agg(F.count("*").alias("event_count"), F.count_if("is_bad").alias("bad_count"))
         .withColumn("burn_rate", ratio("bad_count", "event_count") / (1 - objective))
         .withColumn("burn_rate_7d", bad_share_7d / (1 - objective))
+        .where(scope.covers("service_day"))
     )

@@ -17,7 +17,7 @@ def test_other_channels_fill_missing_days_without_adding_up(spark, tables):
     sheet = "site,day,visits,heat\n1,2024-01-02,9,9\n1,2024-01-03,5,\n1,2024-01-03,3,"
     messages = [message(number, "json", report(*it)) for number, it in enumerate(sent)]
     input_dir = tables(
-        readings=[reading(1, VISITS, "01-01", 10)],
+        readings=[reading(1, VISITS, "01-01", 10), reading(1, VISITS, "01-02", -999)],
         feed_messages=[*messages, *[message(9, "csv", sheet)] * 2, message(10, "csv", None)],
     )
     assert_same_rows(
@@ -46,7 +46,7 @@ def test_against_a_loop_over_the_rows_of_each_channel(spark, awkward_dir):
 
     days = defaultdict(lambda: defaultdict(int))
     for (channel, site, metric, day, _), value in last.items():
-        if value is not None and metric in (VISITS, ORDERS, FAULTS):
+        if value is not None and (metric in (ORDERS, FAULTS) or metric == VISITS and 0 <= value <= 1000):
             days[site, metric, day][channel] += value
     assert any(len(sums) == 3 for sums in days.values())
     assert_same_rows(

@@ -5,12 +5,14 @@ import re
 import pytest
 
 from tallymill.catalog import REPORTS
-from tallymill.plans.metrics.breakdowns import metrics_by_territory_as_of
+from tallymill.plans.metrics.breakdowns import metrics_by_territory_as_of, site_tree_rollup
 from tallymill.plans.metrics.distributions import gauge_percentiles
 from tallymill.plans.series.counters import counter_increase
 from tallymill.plans.series.forecast import forecast_daily_flows
+from tests.support.settings import AS_IF_HUGE
+from tests.support.work import work_done
 
-UNSCALABLE = "CartesianProduct|NestedLoopJoin|Exchange SinglePartition|EvalPython|InPandas"
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas"
 
 
 @pytest.fixture
@@ -30,7 +32,10 @@ def scans_of_readings(plan):
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_no_report_pairs_all_rows_funnels_them_or_runs_python(spark, tables, plan_of, report):
-    assert not re.findall(UNSCALABLE, plan_of(report(spark, tables())))
+    with work_done(spark) as earlier:
+        result = report(spark, tables())
+    stored_steps = [plan for plan in earlier.plans if "InsertIntoHadoopFsRelation" in plan]
+    assert not re.findall(UNSCALABLE, "".join([*stored_steps, plan_of(result)]))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, tables, plan_of):
@@ -51,3 +56,17 @@ def test_looking_for_heavy_keys_does_not_scan_the_readings_again(
     result = report(spark, awkward_dir)
     result.collect()
     assert len(scans_of_readings(plan_of(result))) == 1
+
+
+def test_the_rollup_scans_the_readings_once_over_all_its_steps(spark, awkward_dir):
+    with work_done(spark) as work:
+        site_tree_rollup(spark, awkward_dir).collect()
+    assert work.scans_of("readings") == 1
+
+
+def test_salting_reads_no_text_or_list_that_the_report_does_not_need(
+    spark, awkward_dir, plan_of, use_settings
+):
+    use_settings(AS_IF_HUGE)
+    scans = scans_of_readings(plan_of(counter_increase(spark, awkward_dir)))
+    assert scans and not re.findall("remark|tags", "".join(scans))

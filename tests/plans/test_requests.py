@@ -14,6 +14,7 @@ from tests.support.compare import assert_same_rows, defined_rows
 from tests.support.tables import (
     CATALOGUE,
     FAULTS,
+    HEAT,
     ORDERS,
     VISITS,
     at,
@@ -69,6 +70,38 @@ def test_formulas_filters_breakdowns_and_grains(spark, input_dir):
     )
 
 
+def test_metrics_stand_side_by_side_for_formulas_and_filters(spark, tables):
+    crew = [{"tag_key": "crew", "tag_value": "a"}]
+    input_dir = tables(
+        readings=[
+            *(reading(1, VISITS, f"01-01 {time}", 50) for time in ("08:00", "16:00")),
+            reading(1, ORDERS, "01-01 09:00", 10, tags=crew),
+            reading(1, FAULTS, "01-01 10:00", 4),
+            *(reading(1, metric_id, "01-02", it) for metric_id, it in [(VISITS, 20), (ORDERS, 2)]),
+            *(reading(1, HEAT, f"01-01 0{hour}:00", it) for hour, it in enumerate([10, 30, 500])),
+        ],
+        metric_defs=[*CATALOGUE, metric(10, "net", "derived")],
+        metric_terms=[term(10, ORDERS, 1), term(10, FAULTS, -0.5)],
+    )
+    no_filter = "coalesce(site_name, tags['visits'], '') <> 'visits' -- visits"
+    expected = {
+        MetricRequest("difference", "sum(visits - orders)"): (5, 108),
+        MetricRequest("filtered", "sum(orders) / sum(visits)", where="visits > 50"): (3, 0.1),
+        MetricRequest("literal", "sum(orders) / count(*)", where=no_filter): (2, 6),
+        MetricRequest("other_tag", "sum(visits - orders)", where="tags['x'] IS NULL"): (5, 108),
+        MetricRequest("mean_net", "avg(net)"): (3, 5),
+        MetricRequest("best_net", "max(net)"): (3, 8),
+        MetricRequest("per_point", "max(visits)", base="instant"): (3, 50),
+        MetricRequest("afternoon", "sum(visits)", where="hour(observed_at) >= 12"): (1, 50),
+        MetricRequest("peak", "max(heat)", valid_only=True): (2, 30),
+        MetricRequest("mixed", "sum(orders * heat)", valid_only=True): (4, 200),
+    }
+    assert_same_rows(
+        answer_requests(spark, input_dir, list(expected))["request", "point_count", "value", "error"],
+        [(request.name, *figures, None) for request, figures in expected.items()],
+    )
+
+
 def test_requests_agree_with_the_definitions_of_fixed_reports(spark, awkward_dir):
     requests = [
         MetricRequest("territory", "sum(orders)", by=["territory"]),
@@ -99,6 +132,7 @@ def test_a_bad_request_gets_an_error_and_the_others_their_answer(spark, input_di
         "MISSING_AGGREGATION": {"formula": "visits"},
         "fortnight": {"formula": "sum(visits)", "grain": "fortnight"},
         "DIVIDE_BY_ZERO": {"formula": "sum(visits) / (0 * sum(visits))"},
+        "`observed_at`": {"formula": "sum(visits)", "by": ["hour(observed_at)"], "base": "day"},
         "circular": {"formula": "sum(endless)"},
     }
     good = {"name": "good", "formula": "sum(visits)", "grain": "year"}
