@@ -1,15 +1,19 @@
 """The table of current measurements, kept up to date load by load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled
-from tallymill.functions.times import week_of
-from tallymill.operators.points import POINT_KEY, last_readings, missing_key
+from tallymill.functions.times import day_of, time_literal
+from tallymill.operators.latest import latest_per_key
+from tallymill.operators.points import ARRIVAL_ORDER, POINT_KEY, last_readings, missing_key
+from tallymill.operators.skew import fits_broadcast
 from tallymill.sources.inputs import read_table
 from tallymill.sources.loads import DEFAULT_LOADS, plan_loads
 from tallymill.sources.stored import Receipt, TableSpec
-from tallymill.sources.workspace import resolve_output
+from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
 
 _READING_COLUMNS = (
     "site_id bigint, metric_id bigint, observed_at timestamp_ntz, reading_id bigint, "
@@ -17,8 +21,8 @@ _READING_COLUMNS = (
 )
 CURRENT_READINGS = TableSpec(
     "current_readings",
-    f"{_READING_COLUMNS}, withdrawn boolean, observed_week date",
-    partition_by="observed_week",
+    f"{_READING_COLUMNS}, withdrawn boolean, observed_day date",
+    partition_by="observed_day",
 )
 QUARANTINE = TableSpec("current_readings_quarantine", f"{_READING_COLUMNS}, reason string")
 
@@ -29,17 +33,21 @@ def merge_reading_corrections(
     output_dir: str | None = None,
     *,
     loads: int = DEFAULT_LOADS,
+    since: date | None = None,
 ) -> DataFrame:
     """Merge new readings, corrections and withdrawals into the table of current measurements.
 
     The days of arrival that the table does not hold yet are merged in `loads` steps. Each step is
-    committed on its own, so after a stop the job goes on with the days that are left.
+    committed on its own, so after a stop the job goes on with the days that are left. With `since`,
+    earlier days of arrival are not even counted to see whether they have grown.
     """
     readings = read_table(spark, input_dir, "readings")
+    if since:
+        readings = readings.where(F.col("received_at") >= time_literal(since))
     current = CurrentReadings(spark, resolve_output(spark, output_dir))
     for load in plan_loads(readings, loads, done=current.table.receipts()):
         current.merge(readings.where(load.covers()), load.receipt)
-    return current.table.read().drop("observed_week")
+    return current.table.read().drop("observed_day")
 
 
 class CurrentReadings:
@@ -54,17 +62,33 @@ class CurrentReadings:
         self.quarantine = QUARANTINE.at(spark, output_dir)
 
     def merge(self, readings: DataFrame, receipt: Receipt | None = None) -> None:
-        """Upsert one load, rewriting only the weeks it has readings for."""
-        rejected = readings.withColumn("reason", missing_key()).where(filled("reason"))
-        self.quarantine.append_unseen(rejected.dropDuplicates(["reading_id"]), "reading_id")
-        self.table.upsert(_as_rows(readings.where(filled(*POINT_KEY))), _winners, receipt)
+        """Upsert one load. It is read once, and only the days it has readings for are rewritten."""
+        # A reading without a full key competes with nothing but its own copies.
+        keyed = readings.withColumn("reject_id", F.when(~filled(*POINT_KEY), F.col("reading_id")))
+        reduced = latest_per_key(keyed, [*POINT_KEY, "reject_id"], ARRIVAL_ORDER, ["metric_value"])
+        with scratch_scope():
+            load = materialize(_as_rows(reduced))
+            rejected = load.where(filled("reject_id")).withColumn("reason", missing_key())
+            self.quarantine.append_unseen(rejected, "reading_id")
+            accepted = load.where(~filled("reject_id")).drop("reject_id")
+            days = self.table.partitions_of(accepted)
+            self.table.replace(_merged(self.table.read(days), accepted), days, receipt)
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    return _as_rows(last_readings(rows))
+def _merged(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The later of both sides' rows per key, laid out so that a task writes to few days."""
+    if not fits_broadcast(load):
+        # Neither side repeats a key, so one shuffle by ranges of time both groups and clusters.
+        contestants = stored.unionByName(load).repartitionByRange(*reversed(POINT_KEY))
+        return _as_rows(last_readings(contestants))
+    # Stored rows that a small load does not touch go from file to file without a shuffle.
+    keys = F.broadcast(load.select(*POINT_KEY))
+    touched, untouched = (stored.join(keys, list(POINT_KEY), how) for how in ("semi", "anti"))
+    winners = _as_rows(last_readings(touched.unionByName(load)))
+    return untouched.unionByName(winners.hint("rebalance", "observed_day"))
 
 
 def _as_rows(readings: DataFrame) -> DataFrame:
     return readings.withColumns(
-        {"withdrawn": F.col("metric_value").isNull(), "observed_week": week_of("observed_at")}
+        {"withdrawn": F.col("metric_value").isNull(), "observed_day": day_of("observed_at")}
     )

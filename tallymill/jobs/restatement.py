@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import day_of, month_of, time_literal, within_days
 from tallymill.operators.points import SERIES_KEY, last_readings
+from tallymill.operators.skew import lookup_join
 from tallymill.sources.inputs import read_table
 from tallymill.sources.stored import TableSpec
 from tallymill.sources.workspace import materialize, resolve_output, scratch_scope
@@ -65,37 +66,38 @@ class DailyTotals:
 
         The table must already account for everything received before the cutoff.
         """
-        late = F.col("received_at") >= time_literal(cutoff)
-        late_days = readings.where(late).select(day_of("observed_at")).dropna().distinct()
-        days = [day for (day,) in late_days.collect()]
-        if not days:
-            return
-        months = {day.replace(day=1) for day in days}
-        published = self.table.read(months)
-
-        in_span = readings.where(within_days("observed_at", min(days), max(days)))
-        touched = _figures(in_span.where(day_of("observed_at").isin(days))).where(late)
+        dated = readings.withColumn("metric_day", day_of("observed_at"))
+        late = dated.where(F.col("received_at") >= time_literal(cutoff))
         with scratch_scope():
-            fresh = materialize(touched)
+            touched = materialize(late.select(_FIGURE_KEY).dropna().distinct())
+            days = [day for (day,) in touched.select("metric_day").distinct().collect()]
+            if not days:
+                return
+            months = {day.replace(day=1) for day in days}
+            published = self.table.read(months)
+            in_span = dated.where(within_days("observed_at", min(days), max(days)))
+            on_days = in_span.where(F.col("metric_day").isin(days))
+            fresh = materialize(_figures(lookup_join(on_days, touched, _FIGURE_KEY, "left_semi")))
+
             # The log goes first: until it is stored, only the table knows the old figures.
             past = fresh.where(F.col("metric_day") < cutoff)
-            changes = _changes(past, published, logged=self.log.read([cutoff]))
+            outdated = published.join(touched, _FIGURE_KEY, "left_semi")
+            changes = _changes(past, outdated, logged=self.log.read([cutoff]))
             self.log.replace(changes.withColumn("cutoff", F.lit(cutoff)), [cutoff])
 
-            kept = published.join(fresh, _FIGURE_KEY, "left_anti")
+            kept = published.join(touched, _FIGURE_KEY, "left_anti")
             renewed = fresh.where(F.col("point_count") > 0).select(kept.columns)
             self.table.replace(kept.unionByName(renewed), months)
 
 
 def _figures(readings: DataFrame) -> DataFrame:
-    """Figures with their last `received_at`; one whose points are all withdrawn has count 0."""
+    """The figures of some readings; one whose points are all withdrawn has count 0."""
     return (
         last_readings(readings)
         .groupBy(*SERIES_KEY, day_of("observed_at").alias("metric_day"))
         .agg(
             F.count("metric_value").alias("point_count"),
             F.sum("metric_value").alias("value_sum"),
-            F.max("received_at").alias("received_at"),
         )
         .withColumn("metric_month", month_of("metric_day"))
     )

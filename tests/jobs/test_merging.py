@@ -1,16 +1,19 @@
 """Jobs that merge new input into what they stored before."""
 
+import pytest
+
 from tallymill.jobs import corrections, restatement, site_history
 from tallymill.jobs.corrections import CurrentReadings, merge_reading_corrections
 from tallymill.jobs.restatement import DailyTotals, restate_daily_metrics
 from tallymill.jobs.site_history import SiteHistory, maintain_site_history
-from tallymill.plans.inputs import POINTS_TABLE_SETTING
 from tallymill.plans.metrics.quality import reporting_coverage
 from tallymill.plans.metrics.rates import ratio_metrics
+from tallymill.plans.scope import Scope
 from tallymill.sources.inputs import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.stops import stopped_at
 from tests.support.tables import VISITS, at, on, reading, site_change
+from tests.support.work import work_done
 
 
 def test_an_older_reading_in_a_later_load_does_not_undo_a_withdrawal(spark, tables, output_dir):
@@ -44,13 +47,11 @@ def test_corrections_resume_with_the_unfinished_load(spark, tables, output_dir):
     assert_same_rows(current.quarantine.read().select("reason"), [("null_site_id",)])
 
 
-def test_reports_can_take_their_points_from_the_merged_table(
-    spark, awkward_dir, output_dir, use_settings
-):
+def test_reports_can_take_their_points_from_the_merged_table(spark, awkward_dir, output_dir):
     merge_reading_corrections(spark, awkward_dir, output_dir, loads=3)
-    use_settings({POINTS_TABLE_SETTING: CurrentReadings(spark, output_dir).table.path})
+    scope = Scope(points_table=CurrentReadings(spark, output_dir).table.path)
     for report in (ratio_metrics, reporting_coverage):
-        result = report(spark, awkward_dir)
+        result = report(spark, awkward_dir, scope=scope)
         assert not any(file.endswith("/readings.parquet") for file in result.inputFiles())
         assert_matches_sql(result, report, awkward_dir)
 
@@ -114,3 +115,15 @@ def test_a_restated_table_equals_one_built_at_once(spark, awkward_dir, tmp_path)
     at_once = DailyTotals(spark, f"{tmp_path}/at_once")
     at_once.publish(read_table(spark, awkward_dir, "readings"))
     assert_same_rows(DailyTotals(spark, f"{tmp_path}/restated").table.read(), at_once.table.read())
+
+
+@pytest.mark.parametrize("job", [merge_reading_corrections, restate_daily_metrics])
+def test_a_few_late_rows_do_not_shuffle_their_whole_days(spark, tables, output_dir, job):
+    readings = [reading(site, VISITS, "01-10", 10) for site in range(5000)]
+    job(spark, tables(readings=readings), output_dir)
+    late = [reading(site, VISITS, "01-10", 11, received="02-05") for site in range(3)]
+    grown = tables(readings=readings + late)
+    with work_done(spark) as work:
+        result = job(spark, grown, output_dir)
+    assert work.shuffled_rows < 50 and work.scans_of("readings") == 2
+    assert_matches_sql(result, job, grown)
