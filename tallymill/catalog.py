@@ -4,8 +4,10 @@ from tallymill.jobs import (
     corrections,
     daily_metrics,
     derived_metrics,
+    digest,
     downsampling,
     feeds,
+    purge,
     restatement,
     revenue_report,
     scorecard,
@@ -14,6 +16,7 @@ from tallymill.jobs import (
     weekly_sheet,
 )
 from tallymill.plans.metrics import (
+    allocation,
     breakdowns,
     changes,
     channels,
@@ -24,10 +27,27 @@ from tallymill.plans.metrics import (
     requests,
     standings,
 )
-from tallymill.plans.sales import orders, revenue
-from tallymill.plans.series import alerts, anomalies, counters, forecast, gauges, profiles
-from tallymill.plans.usage import audience, conversion, events, service
-from tallymill.streaming import board, notifications, sessions, visitors, windows
+from tallymill.plans.sales import backlog, orders, revenue
+from tallymill.plans.series import (
+    alerts,
+    anomalies,
+    counters,
+    forecast,
+    gauges,
+    incidents,
+    indicators,
+    profiles,
+)
+from tallymill.plans.usage import (
+    attribution,
+    audience,
+    churn,
+    conversion,
+    events,
+    releases,
+    service,
+)
+from tallymill.streaming import board, carts, notifications, sessions, visitors, windows
 
 JOBS = (
     feeds.ingest_json_feed,
@@ -36,17 +56,20 @@ JOBS = (
     site_history.maintain_site_history,
     daily_metrics.build_daily_metrics,
     restatement.restate_daily_metrics,
+    digest.backfill_daily_digest,
     derived_metrics.derived_metric_values,
     downsampling.downsample_gauges,
     scorecard.publish_monthly_scorecard,
     revenue_report.publish_revenue_report,
     weekly_sheet.export_weekly_sheet,
     user_sketches.approx_distinct_users,
+    purge.purge_deleted_sites,
 )
 STREAMS = (
     windows.stream_window_metrics,
     sessions.stream_sessions,
     visitors.stream_active_users,
+    carts.stream_abandoned_carts,
     board.stream_latest_values,
     notifications.stream_threshold_alerts,
 )
@@ -66,28 +89,35 @@ REPORTS = (
     changes.change_contribution,
     changes.like_for_like_growth,
     pacing.target_pacing,
+    allocation.allocate_site_targets,
     distributions.gauge_percentiles,
     requests.run_metric_requests,
     counters.counter_increase,
     gauges.gauge_time_weighted_mean,
     gauges.fill_series_gaps,
     alerts.alert_episodes,
+    incidents.group_alert_incidents,
     anomalies.detect_metric_anomalies,
     anomalies.detect_level_shifts,
     anomalies.detect_stuck_series,
     forecast.forecast_daily_flows,
+    indicators.find_leading_indicators,
     profiles.cluster_weekly_profiles,
     events.event_window_metrics,
     events.event_sessions,
     audience.active_users,
     audience.cohort_retention,
     audience.user_growth_accounting,
+    churn.predict_user_churn,
     conversion.conversion_funnel,
+    attribution.attribute_purchases,
     service.approx_latency_percentiles,
     service.error_budget_burn,
+    releases.compare_app_releases,
     revenue.revenue_cube,
     orders.order_period_change,
     orders.order_moving_metrics,
+    backlog.order_backlog,
 )
 
 QUERIES = {query.__name__: query for query in (*JOBS, *STREAMS, *REPORTS)}
@@ -99,6 +129,7 @@ STREAM_JOBS = {
         windows.WindowMetrics,
         sessions.UserSessions,
         visitors.HourlyUsers,
+        carts.CartOutcomes,
         board.LatestValues,
         notifications.ThresholdAlerts,
     )

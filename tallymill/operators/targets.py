@@ -13,18 +13,18 @@ TARGET_KEY = (*SERIES_KEY, "metric_month")
 
 
 def current_targets(metric_targets: DataFrame, metric_defs: DataFrame) -> DataFrame:
-    """The last revision of each flow target, with its `weight` and `higher_is_better`.
+    """The `revised_targets` that count towards a score: those with a `weight` of at least 1."""
+    targets = revised_targets(metric_targets, metric_defs)
+    return targets.fillna({"weight": 1}).where(F.col("weight") >= 1)
 
-    A revision without a value, or with a weight below 1, cancels the target.
-    """
+
+def revised_targets(metric_targets: DataFrame, metric_defs: DataFrame) -> DataFrame:
+    """The last revision of each flow target, with `higher_is_better`; one without a value cancels."""
     revisions = metric_targets.where(filled("site_id", "target_month")).withColumn(
         "metric_month", month_of("target_month")
     )
-    standing = (
-        latest_per_key(revisions, TARGET_KEY, ["set_at", "target_id"], ["target_value", "weight"])
-        .fillna({"weight": 1})
-        .where(filled("target_value") & (F.col("weight") >= 1))
-    )
+    last = latest_per_key(revisions, TARGET_KEY, ["set_at", "target_id"], ["target_value", "weight"])
+    standing = last.where(filled("target_value"))
     flows = metric_defs.where(F.col("metric_kind") == "flow")
     return lookup_join(standing, flows.select("metric_id", "higher_is_better"), ["metric_id"])
 

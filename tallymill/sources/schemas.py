@@ -41,8 +41,13 @@ INPUT_SCHEMAS = {
         threshold decimal(18,3), min_points int, severity string
     """,
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
-    "lineitem": "l_orderkey bigint, l_extendedprice double, l_discount double",
-    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
+    "lineitem": """
+        l_orderkey bigint, l_extendedprice double, l_discount double, l_shipdate timestamp_ntz
+    """,
+    "orders": """
+        o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz,
+        o_orderpriority string
+    """,
     "customer": "c_custkey bigint, c_nationkey int, c_mktsegment string",
     "nation": "n_nationkey int, n_regionkey int",
     "region": "r_regionkey int, r_name string",

@@ -6,6 +6,7 @@ import numpy
 
 from tallymill.plans.series.forecast import forecast_daily_flows
 from tallymill.plans.series.profiles import cluster_weekly_profiles
+from tallymill.plans.usage.churn import predict_user_churn
 from tallymill.plans.usage.service import LATENCY_QUANTILES, approx_latency_percentiles
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import VISITS, at, reading
@@ -125,3 +126,35 @@ def test_latency_estimates_are_observed_values_of_nearly_the_right_rank(spark, a
             assert row[name] in values
             assert sum(value < row[name] for value in values) <= (quantile + 0.005) * len(values)
             assert sum(value <= row[name] for value in values) >= (quantile - 0.005) * len(values)
+
+
+def test_churn_estimates_beat_the_overall_share(spark, sample_dir):
+    rows = predict_user_churn(spark, sample_dir).collect()
+    facts = run_sql(
+        """SELECT user_id, count(DISTINCT day) FILTER (known), max(day) FILTER (known),
+            NOT bool_or(day BETWEEN '2024-02-16' AND '2024-02-29')
+        FROM (
+            SELECT user_id, occurred_at::DATE AS day,
+                occurred_at < '2024-02-16' AND received_at < '2024-02-16' AS known
+            FROM usage_events WHERE user_id IS NOT NULL
+        ) GROUP BY user_id HAVING bool_or(known)""",
+        sample_dir,
+    )
+    assert_same_rows([row[:-1] for row in rows], facts)
+    share = sum(row.churned for row in rows) / len(rows)
+    error = sum((row.churn_probability - row.churned) ** 2 for row in rows) / len(rows)
+    assert error <= 0.9 * share * (1 - share)
+
+
+def test_churn_estimates_ignore_all_that_was_not_known_in_time(spark, tables):
+    def estimates(events):
+        return predict_user_churn(spark, tables(usage_events=events)).drop("churned").collect()
+
+    visits = [(1, "01-05"), (2, "01-30"), (2, "02-10"), (3, "02-15")]
+    history = [usage_event(user, "view", day) for user, day in visits]
+    unknown = [
+        usage_event(1, "view", "02-10", received="02-16"),
+        usage_event(2, "view", "02-16", received="02-15"),
+        usage_event(4, "view", "02-20"),
+    ]
+    assert sorted(estimates(history)) == sorted(estimates(history * 2 + unknown))

@@ -25,7 +25,7 @@ def awkward_tables(seed):
     """Rows for every input table, as keyword arguments for `write_tables`."""
     maker = _Maker(seed)
     return {
-        "readings": maker.log(maker.reading, 2500) + maker.daily_series(),
+        "readings": maker.log(maker.reading, 2500) + maker.daily_series() + _daily_gauges(),
         "usage_events": maker.log(maker.usage_event, 1200),
         "site_changes": maker.log(maker.site_change, 250),
         "feed_messages": maker.log(maker.message, 500),
@@ -40,6 +40,16 @@ def awkward_tables(seed):
     }
 
 
+def _daily_gauges():
+    """Gauges beside the daily flows, of which one only ever rises by the same amount."""
+    return [
+        tables.reading(site, HEAT, at(f"01-01 {hour}:00") + timedelta(day), day**power % 97 + hour % 2)
+        for site, power in [(3, 1), (4, 2)]
+        for day in range(60)
+        for hour in (10, 11, 12)
+    ]
+
+
 def _catalogues():
     return {
         "metric_defs": [
@@ -197,6 +207,10 @@ class _Maker(Random):
             }
             for key in range(20)
         ]
+        for line in lines:
+            line["l_shipdate"] = self.choice([None, self.time(), self.time()])
+        for order in orders:
+            order["o_orderpriority"] = self.choice(["HIGH", "high", None])
         return {
             "lineitem": lines,
             "orders": orders,
