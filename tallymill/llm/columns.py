@@ -1,7 +1,5 @@
 """Column expressions and joins that the corpus operators share."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +26,6 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def spare_name() -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    return f"_{uuid4().hex}"
-
-
 def packed(docs: DataFrame, *visible: str) -> DataFrame:
     """Only `text` and the `visible` columns, with the row put away where no operator overwrites it."""
     others = (F.col(_quoted(name)) for name in docs.columns if name != "text")
@@ -44,17 +37,6 @@ def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("_row.*", "text").select(*map(_quoted, docs.columns))
 
 
-def look_up(rows: DataFrame, key: Column, lookup: DataFrame) -> tuple[DataFrame, Column]:
-    """Left-join the row of `lookup` whose column `key` equals `key`, as one struct.
-
-    Returns the joined rows and that struct's column, which the caller drops when done. `lookup` has
-    one row per key, so adaptive execution is free to split the rows of a hot key over many tasks.
-    """
-    name = spare_name()
-    found = F.col(name)
-    return rows.join(lookup.select(F.struct("*").alias(name)), key == found["key"], "left"), found
-
-
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Mark a stored table of short, fixed-width rows for broadcast if a count shows it is small."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import bind
-from tallymill.llm.columns import WHITE_SPACE, fingerprint, look_up, text_of
+from tallymill.llm.columns import WHITE_SPACE, fingerprint, text_of
 from tallymill.llm.line_index import LineIndex
+from tallymill.operators.skew import look_up
 from tallymill.sources.workspace import materialize, scratch_folder
 
 MIN_KEY_CHARS = 20

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import bind
-from tallymill.llm.columns import WORD, broadcast_if_few, look_up, packed, text_of, unpacked
+from tallymill.llm.columns import WORD, broadcast_if_few, packed, text_of, unpacked
+from tallymill.operators.skew import look_up
 from tallymill.sources.workspace import materialize
 
 FAN_IN = 128

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions import bind
-from tallymill.llm.columns import WORD, spare_name, text_of, words_of
+from tallymill.functions import bind, spare_name
+from tallymill.llm.columns import WORD, text_of, words_of
 from tallymill.sources.workspace import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1

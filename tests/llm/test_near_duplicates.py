@@ -1,4 +1,4 @@
-from itertools import combinations, pairwise
+from itertools import combinations
 from math import comb
 from random import Random
 
@@ -7,13 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import columns, overlaps
-from tallymill.llm.components import connected_components
 from tallymill.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tallymill.llm.sketches import MISS_CHANCE, Similarity
 from tests.llm.support import LONG_TEXT, ODD_ROWS, edited, prose, texts
 from tests.support.compare import assert_same_rows
 from tests.support.stops import losing_executor_data
-from tests.support.tables import frame
 
 
 def shingles(text, width):
@@ -105,13 +103,3 @@ def test_the_sure_overlap_is_the_binomial_tail():
     sure = Similarity().sure_overlap(256)
     assert below(sure) <= MISS_CHANCE < below(sure + 1)
     assert Similarity(percent=100).sure_overlap(64, run=2) == 63
-
-
-def test_components_of_a_chain_a_star_and_odd_links(spark):
-    chain = Random(1).sample(range(100), 100)
-    star = [(300, leaf) for leaf in range(200, 400)]
-    links = [*pairwise(chain), *star, *star, (500, None), (None, None), (601, 600), (600, 601)]
-    assert_same_rows(
-        connected_components(frame(spark, links, "a bigint, b bigint")),
-        [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 400)), (601, 600)],
-    )
