@@ -27,8 +27,8 @@ from tallymill.sources.workspace import materialize, scratch_scope
 
 # A word and the space after it, cut to each of these lengths, give its features.
 STEM_LENGTHS = (4, 5, 6, 8, 32)
-# The G statistic that a feature with no bearing on the label reaches once in ten thousand times.
-MIN_G_STATISTIC = 15.1
+# The G statistic that a feature with no bearing on the label reaches once in a thousand times.
+MIN_G_STATISTIC = 10.8
 
 _FIT_STEPS, _FIRST_STEP_SIZE = 400, 0.5
 
@@ -61,7 +61,7 @@ def train_toxicity(
     *,
     max_examples: int = 30_000,
     max_features: int = 2_000,
-    sparsity: float = 0.5,
+    sparsity: float = 0.2,
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
