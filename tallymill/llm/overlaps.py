@@ -20,8 +20,8 @@ from tallymill.operators.skew import look_up
 from tallymill.sources.workspace import materialize
 
 SKETCH_VALUES = 256
-# Another pass with pivots is not worth its stages once this few comparisons per posting are left.
-COMPARISONS_PER_POSTING = 1
+# Taking a posting through another pass with pivots costs about as much as comparing this many.
+COMPARISONS_PER_POSTING = 100
 # A task compares about this many members of a list with about as many others.
 TILE_SIDE = 500
 
