@@ -1,7 +1,11 @@
 """Running vectorised Python inside tasks, one bounded Arrow batch at a time."""
 
 import sys
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice, starmap
+from threading import Event, Thread
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +18,8 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some twenty times the bytes of the texts they describe.
 DEFAULT_BATCH_BYTES = 6 << 20
 
+STALL_SECONDS, MAX_BATCHES_AHEAD = 1.0, 8
+
 
 def prepare_tasks(spark: SparkSession) -> None:
     """Send this package's code along with its tasks, and bound batches unless the session does."""
@@ -27,12 +33,42 @@ def with_computed(
 ) -> DataFrame:
     """Set column `name` to `compute` of the `inputs`; the other columns never leave the JVM."""
     prepare_tasks(rows.sparkSession)
+    compute_all = partial(starmap if len(inputs) > 1 else map, compute)
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        return compute(*columns)
+    @F.arrow_udf(data_type)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return without_stalls(compute_all, batches)
 
     # Spark would evaluate a deterministic function anew for each filter and column that uses it.
-    return rows.withColumn(name, F.arrow_udf(on_batch, data_type).asNondeterministic()(*inputs))
+    return rows.withColumn(name, computed.asNondeterministic()(*inputs))
+
+
+def without_stalls(transform: Callable[[Iterable], Iterable], batches: Iterable) -> Iterator:
+    """`transform(batches)`, but taking in a few more batches whenever a result is not accepted.
+
+    Spark sends a worker all the input that their socket holds. On some Linux kernels a full socket
+    also drops the acknowledgements of what the worker writes, and only reading from it ends that.
+    """
+    batches, ahead = iter(batches), deque()
+
+    def incoming() -> Iterator:
+        for batch in batches:
+            yield batch
+            while ahead:
+                yield ahead.popleft()
+
+    def read_ahead(accepted: Event) -> None:
+        while len(ahead) < MAX_BATCHES_AHEAD and not accepted.wait(STALL_SECONDS):
+            ahead.extend(islice(batches, 1))
+
+    for result in transform(incoming()):
+        reader = Thread(target=read_ahead, args=[accepted := Event()], daemon=True)
+        reader.start()
+        try:
+            yield result
+        finally:
+            accepted.set()
+        reader.join()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

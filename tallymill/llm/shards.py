@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.batches import cut_bytes, list_offsets, prepare_tasks
+from tallymill.llm.batches import cut_bytes, list_offsets, prepare_tasks, without_stalls
 from tallymill.llm.feistel import FeistelPermutation
 from tallymill.sources.files import Folder
 
@@ -130,7 +130,7 @@ def write_shards(
 
     # The order within a partition follows from the rows, so that a retried task cuts as before.
     parts = rows.sortWithinPartitions(F.xxhash64(F.lit(key), "doc_id"), *rows.columns).mapInArrow(
-        partial(_cut_sequences, layout, spans), from_arrow_schema(_PARTS)
+        partial(without_stalls, partial(_cut_sequences, layout, spans)), from_arrow_schema(_PARTS)
     )
     shard = F.expr(f"slot div {shard_sequences}").cast("int")
     index = (
