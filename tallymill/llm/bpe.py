@@ -124,22 +124,24 @@ class Vocabulary:
         """Merge all rows to the end. Each round drops one column and the rows that are finished."""
         # A padding column on either side gives every merged token two neighbours.
         ids = np.pad(matrix, ((0, 0), (1, 1)), constant_values=_NONE)
-        ranks = self._pairs.ranks(ids[:, :-1], ids[:, 1:])
-        result, origin = np.full_like(ids, _NONE), np.arange(len(ids))
-        while len(ids):
-            at = ranks.argmin(axis=1)
-            best = ranks[np.arange(len(ids)), at]
-            if (done := best == _NONE).any():
-                result[origin[done], : ids.shape[1]] = ids[done]
-                ids, ranks, origin, at, best = (it[~done] for it in (ids, ranks, origin, at, best))
-
-            stays = np.arange(ranks.shape[1]) <= at[:, None]
-            ids = np.where(stays, ids[:, :-1], ids[:, 1:])
-            ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
-            rows = np.arange(len(ids))
-            ids[rows, at] = best
-            ranks[rows, at - 1] = self._pairs.ranks(ids[rows, at - 1], best)
-            ranks[rows, at] = self._pairs.ranks(best, ids[rows, at + 1])
+        ranks, result = np.full_like(ids, _NONE), np.full_like(ids, _NONE)
+        ranks[:, 1:-2] = self._pairs.ranks(matrix[:, :-1], matrix[:, 1:])
+        origin = np.arange(len(ids))
+        while len(origin):
+            width, cells, cell_ranks = ids.shape[1], ids.ravel(), ranks.ravel()
+            at = ranks.argmin(axis=1) + np.arange(0, ids.size, width)
+            merging = cell_ranks.take(at) != _NONE
+            done, at = np.flatnonzero(~merging), at[merging]
+            result[origin[done], :width] = ids.take(done, axis=0)
+
+            cells[at] = merged = cell_ranks.take(at)
+            cell_ranks[at - 1] = self._pairs.ranks(cells.take(at - 1), merged)
+            cell_ranks[at] = self._pairs.ranks(merged, cells.take(at + 2))
+
+            stays = merging.repeat(width)
+            stays[at + 1] = False
+            remaining = np.flatnonzero(stays).reshape(-1, width - 1)
+            ids, ranks, origin = cells.take(remaining), cell_ranks.take(remaining), origin[merging]
         return result
 
     def _merge_long(self, piece: np.ndarray) -> list[int]:
