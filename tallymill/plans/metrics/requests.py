@@ -195,12 +195,15 @@ def _rows(request: MetricRequest, points: DataFrame, metrics: Mapping[str, Metri
 
     daily = "observed_at" not in names and any(metric.adds_up for metric in used.values())
     base = request.base or ("day" if daily else "instant")
-    periods = {"period_start": _period_start(request.grain), "base_start": _period_start(base)}
-    keys = [*periods, *(name for name in (*DESCRIPTIONS, "tags") if name in names)]
+    keys = ["period_start", "base_start", *sorted(names.intersection([*DESCRIPTIONS, "tags"]))]
     if base == "instant":
         keys.append("observed_at")
-    points = points.where(feeds(used.values()) & (F.col("is_valid") | (not request.valid_only)))
-    return side_by_side(points.withColumns(periods), used, keys, request.tag_keys())
+    dated = (
+        points.where(feeds(used.values()) & (F.col("is_valid") | (not request.valid_only)))
+        .withColumn("period_start", _period_start(request.grain))
+        .withColumn("base_start", _period_start(base))
+    )
+    return side_by_side(dated, used, keys, request.tag_keys())
 
 
 def _is_fault_of_request(error: PySparkException | RequestError) -> bool:

@@ -9,7 +9,7 @@ from tallymill.plans.series.profiles import cluster_weekly_profiles
 from tallymill.plans.usage.churn import predict_user_churn
 from tallymill.plans.usage.service import LATENCY_QUANTILES, approx_latency_percentiles
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import VISITS, at, reading
+from tests.support.tables import VISITS, at, reading, usage_event
 
 WEEKDAY_AVERAGES = """
     WITH points AS (

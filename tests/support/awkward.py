@@ -28,7 +28,7 @@ def awkward_tables(seed):
         "readings": maker.log(maker.reading, 2500) + maker.daily_series() + _daily_gauges(),
         "usage_events": maker.log(maker.usage_event, 1200),
         "site_changes": maker.log(maker.site_change, 250),
-        "feed_messages": maker.log(maker.message, 500),
+        "feed_messages": maker.log(maker.message, 500) + _second_opinions(),
         "events": maker.log(maker.event, 400),
         "metric_targets": [maker.target() for _ in range(200)],
         "sites": [
@@ -50,6 +50,16 @@ def _daily_gauges():
     ]
 
 
+def _second_opinions():
+    """A report and a sheet for each of some days on which a daily flow has readings too."""
+    payloads = []
+    for day in (f"2024-01-0{number}" for number in range(1, 7)):
+        points = [{"metric": "orders", "value": "5"}]
+        payloads.append(("json", json.dumps({"site": "3", "at": f"{day}T00:00:00Z", "points": points})))
+        payloads.append(("csv", f"site,day,orders\n3,{day},6"))
+    return [tables.message(number, *payload) for number, payload in enumerate(payloads)]
+
+
 def _catalogues():
     return {
         "metric_defs": [
