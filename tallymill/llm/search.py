@@ -24,10 +24,9 @@ from tallymill.sources.workspace import materialize
 # threshold cheaply, and double up to the larger size.
 FIRST_WINDOW, LARGEST_WINDOW = 16, 512
 
-# No product of two vectors below this squared length overflows a long, nor does any bound on it.
-MAX_SQUARED_LENGTH = 2.0**56
-
-_NO_SCORE = -(2**62)
+# Scores beyond the range of a long are clamped to these.
+LOWEST_SCORE, HIGHEST_SCORE = -(2**63) + 2, 2**63 - 1
+_NO_SCORE = LOWEST_SCORE - 1
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -51,8 +50,8 @@ def top_k(
     the smaller `vec_id`. With `skip_own_id`, a query never finds a candidate of the same id.
 
     A shorter vector is padded with zeros. A row takes no part if its id, its vector or a component
-    is null, or if the vector is 2**28 or more in length. Repeated rows count once, and different
-    vectors under one id are different rows.
+    is null. Repeated rows count once, and different vectors under one id are different rows. A
+    score too large for a long is clamped. Without queries or candidates there are no rows.
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be at least 1")
@@ -88,9 +87,8 @@ def top_k(
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return (
-        rows.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
+        rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
         .distinct()
         .withColumn("row_hash", F.xxhash64("vec_id", "vector"))
     )
@@ -107,7 +105,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     start, size = 0, FIRST_WINDOW
     while start < len(candidates):
         window = postings[:, start : start + size]
-        query, place, score = max_score(queries[:, :terms], window, best.thresholds)
+        query, place, score = _scores_above(queries[:, :terms], window, best.thresholds)
         vec_id = candidate_ids[start + place]
         allowed = (vec_id != query_ids[query]) | (not skip_own_id)
         best.offer(query[allowed], vec_id[allowed], score[allowed])
@@ -124,6 +122,18 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     )
 
 
+def _scores_above(queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """As `max_score`, but queries whose sums could overflow are scored with Python's integers."""
+    wide = abs(queries.astype(float)) @ abs(postings.astype(float)).max(axis=1) >= 2**62
+    found = max_score(queries * ~wide[:, None], postings, np.where(wide, 0, thresholds))
+    if not wide.any():
+        return np.array(found)
+    scores = (queries[wide].astype(object) @ postings).clip(LOWEST_SCORE, HIGHEST_SCORE)
+    query, candidate = np.nonzero(scores > thresholds[wide, None])
+    exact = np.flatnonzero(wide)[query], candidate, scores[query, candidate].astype(np.int64)
+    return np.hstack([found, exact])
+
+
 def max_score(
     queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.search import max_score, quantize, top_k
+from tallymill.llm.search import HIGHEST_SCORE, LOWEST_SCORE, max_score, quantize, top_k
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
@@ -47,8 +47,8 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark, spread):
 
 
 def test_odd_rows_and_fewer_candidates_than_k(spark):
-    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [0, 5, 7]), (4, [2, 2])]
-    rows = [*usable, (1, [1, 2]), (None, [9]), (5, None), (6, [1, None]), (7, [2**62])]
+    usable = [(1, [1, 2]), (2, [-3]), (3, []), (4, [0, 5, 7]), (4, [2, 2]), (7, [2**31 + 1, 3])]
+    rows = [*usable, (1, [1, 2]), (None, [9]), (5, None), (6, [1, None])]
     table = vectors(spark, rows).withColumns({name: F.lit("x") for name in ("shard", "score")})
     assert_same_rows(top_k(table, table, 9), brute_force(usable, usable, 9))
     itself = top_k(table.where("vec_id = 2"), table, 1, skip_own_id=False)
@@ -57,6 +57,16 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
     assert top_k(table.limit(0), table, 3).collect() == []
 
 
+def test_scores_beyond_a_long_are_clamped(spark):
+    rows = enumerate([[3e38], [1.0], [-1.0], [0.0]])
+    table = frame(spark, rows, "vec_id bigint, embedding array<float>")
+    table = table.withColumn("vector", quantize(F.col("embedding")))
+    assert_same_rows(
+        top_k(table.where("vec_id = 0"), table, 3),
+        [(0, 1, 1, HIGHEST_SCORE), (0, 2, 3, 0), (0, 3, 2, LOWEST_SCORE)],
+    )
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     rows = enumerate([[0.5, -0.001, 0.999], None, [1.0, None], [nan], [-inf]])
     table = frame(spark, rows, "n int, embedding array<float>")
