@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,13 +25,20 @@ LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 PARAGRAPH_CHARS, CHARS_PER_POINT = 25, 100
 # The factor for a container that is marked up as content.
 CONTENT_BONUS = 2
-# A sibling continues the article if its own paragraphs earn this share of the article's points.
-SIBLING_SHARE = 0.2
+# A sibling continues the article if its own paragraphs earn a share of the article's points: the
+# first if it has the same markup, and otherwise the second.
+ALIKE_SIBLING_SHARE, OTHER_SIBLING_SHARE = 0.2, 0.5
 # The share of link text above which a sibling is no prose, and a part of the article is a menu.
 SIBLING_LINK_DENSITY, MENU_LINK_DENSITY = 0.25, 0.6
 
 _COMMAS = ",，、،"
 _SENTENCE_END = re.compile(r"[.!?。](?: |$)")
+# What readers' comments are headed with, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)"
+    r"[\d ():]*",
+    re.IGNORECASE,
+)
 _MENU_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
 
 
@@ -94,10 +102,19 @@ def _without_furniture(boxes: list[Box], blocks: list[Block]) -> list[Block]:
         holds_article = tallies[box].has_title or (box.tag == "form" and not has_title)
         return holds_article and tallies[box].chars > max(page_chars / 2, 2 * CHARS_PER_POINT)
 
-    furniture = _within((box for box in boxes if box.furniture and not is_wrapper(box)), boxes)
+    marked = [box for box in boxes if box.furniture and not is_wrapper(box)]
+    furniture = _within([*marked, *_comment_sections(boxes, blocks)], boxes)
     return [block for block in blocks if block.box not in furniture]
 
 
+def _comment_sections(boxes: list[Box], blocks: list[Block]) -> list[Box]:
+    """The boxes that open with a heading such as "3 comments", however they are marked up."""
+    headings = {
+        box for box, text, _ in blocks if box.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text)
+    }
+    return [box for box, first in pairwise(boxes[1:]) if first in headings and first.parent is box]
+
+
 def _tally(boxes: list[Box], blocks: list[Block]) -> Mapping[Box, _Tally]:
     tallies = defaultdict(_Tally)
     for box, text, link_chars in blocks:
@@ -167,7 +184,8 @@ def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, _Tally]) -
         alike = (box.tag, box.classes) == (best.tag, best.classes)
         if alike and box.classes:
             return True
-        substantial = tally.own_points >= SIBLING_SHARE * tallies[best].points
+        share = ALIKE_SIBLING_SHARE if alike else OTHER_SIBLING_SHARE
+        substantial = tally.own_points >= share * tallies[best].points
         long_enough = tally.chars >= 2 * CHARS_PER_POINT
         return substantial and long_enough and (alike or best.tag != "article")
 

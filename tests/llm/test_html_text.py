@@ -31,6 +31,10 @@ PAGES = {
         <div class=x6>All rights reserved.</div>""",
         ["Title", A, B, C],
     ),
+    "outweighed by unmarked comments": (
+        f"<div><p>{A}</div><div><h3>9 Comments</h3>{f'<p>{NOISE}' * 9}</div>",
+        [A],
+    ),
     "split by an advert": (
         f"""<h1>Title</h1><div class=part><p>{A}<p>{B}<p>{C}</div><div class="ad-slot">{NOISE}</div>
         <div class=part><p>Short end.</div><div>{LINKS}</div>""",
