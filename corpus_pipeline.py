@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
-A stage takes the session, the documents that the stage before it kept, and the input folder. All but
-the last return documents with the columns they were given. Each result is stored as Parquet before
-the next stage reads it, so losing an executor never repeats more than one stage.
+A stage takes the session, the documents that the stage before it kept, and the input folder. All
+but the last return documents with the columns they were given. Each result is stored as Parquet
+before the next stage reads it, so losing an executor never repeats more than one stage.
 
     spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
@@ -25,7 +25,7 @@ from tallymill.sources.workspace import materialize_outcome
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's labels finds toxic; a null text scores as empty."""
+    """Drop the rows that a model of the folder's labels finds toxic; null texts count as empty."""
     scored = score_toxicity(packed(docs), toxicity_model(spark, sf_dir))
     return unpacked(scored.where(F.col("score") < TOXIC_FROM), docs)
 
@@ -37,7 +37,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that shares 80% of its five-word shingles, and all wordless rows."""
+    """Keep one row of each group that shares 80% of its five-word shingles; wordless rows stay."""
     return drop_near_duplicates(docs)
 
 

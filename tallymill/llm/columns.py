@@ -27,13 +27,13 @@ def fingerprint(text: Column) -> Column:
 
 
 def packed(docs: DataFrame, *visible: str) -> DataFrame:
-    """Only `text` and the `visible` columns, with the row put away where no operator overwrites it."""
+    """Only `text` and the `visible` columns, with the row put away where nothing overwrites it."""
     others = (F.col(_quoted(name)) for name in docs.columns if name != "text")
     return docs.select("text", *visible, F.struct(*others).alias("_row"))
 
 
 def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give `rows` that stem from `packed(docs)` the columns of `docs` again, with their own `text`."""
+    """Give `rows` that stem from `packed(docs)` the columns of `docs`, but their own `text`."""
     return rows.select("_row.*", "text").select(*map(_quoted, docs.columns))
 
 

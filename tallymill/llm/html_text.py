@@ -39,7 +39,7 @@ _COMMENTS_HEADING = re.compile(
     r"[\d ():]*",
     re.IGNORECASE,
 )
-_MENU_TAGS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
+_MENU_TAGS = CONTAINERS - {"td"} | {"body", "ul", "ol", "dl", "table"}
 
 
 @dataclass(slots=True)
@@ -86,14 +86,14 @@ def main_text(html: str) -> str:
     menus = [
         box
         for box in inside
-        if (box.tag in _MENU_TAGS or not box.parent) and tallies[box].link_density > MENU_LINK_DENSITY
+        if box.tag in _MENU_TAGS and tallies[box].link_density > MENU_LINK_DENSITY
     ]
     kept = inside - _within(menus, boxes)
     return "\n\n".join(block.text for block in blocks if block.box in kept)
 
 
 def _without_furniture(boxes: list[Box], blocks: list[Block]) -> list[Block]:
-    """Drop what is marked up as furniture, except a wrapper such as a form around the whole page."""
+    """Drop what is marked up as furniture, except a wrapper such as a form around the page."""
     tallies = _tally(boxes, blocks)
     page_chars = tallies[boxes[0]].chars
     has_title = tallies[boxes[0]].has_title

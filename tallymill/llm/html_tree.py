@@ -12,7 +12,9 @@ def _words(text: str) -> frozenset[str]:
 
 # HTML elements by their part in a page. All others are inline.
 HEADINGS = _words("h1 h2 h3 h4 h5 h6")
-CONTAINERS = _words("article aside center details dialog div footer form header main nav section td")
+CONTAINERS = _words(
+    "article aside center details dialog div footer form header main nav section td"
+)
 _BLOCKS = HEADINGS | CONTAINERS | _words(
     "address blockquote caption dd dl dt fieldset figcaption figure hgroup hr li menu ol p pre"
     " summary table tbody tfoot th thead tr ul"
@@ -43,7 +45,8 @@ _FURNITURE_WORDS = _words(
     " comment commentlist comments consent cookie cookies copyright disclaimer discussion disqus"
     " foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice overlay"
     " pager pagination paywall popup promo recommended related replies reply respond share sharing"
-    " side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar trending widget"
+    " side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar trending"
+    " widget"
 )
 _CONTENT_WORDS = _words("article body content entry main post prose story text")
 

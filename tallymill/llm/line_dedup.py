@@ -80,7 +80,7 @@ def _sightings(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _id_ranges(sightings: DataFrame, count: int) -> list[Column]:
-    """Conditions for up to `count` ascending ranges of ids that cover all, with null in the first."""
+    """Conditions for up to `count` ascending ranges that cover all ids, with null in the first."""
     shares = [number / count for number in range(1, count + 1)]
     quantiles = sightings.agg(F.percentile_approx("doc_id", shares, 100)).first()[0] or []
     above = [F.coalesce(F.col("doc_id") > it, F.lit(False)) for it in sorted(set(quantiles[:-1]))]

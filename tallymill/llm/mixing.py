@@ -1,10 +1,10 @@
 """Mixing sources to target weights by taking each document a whole number of times.
 
 A source's target fixes how often its documents are taken on average, say 1.3 times. Tossing a coin
-per document for the fraction would miss the target by a random amount. Pivotal rounding instead lets
-two fractions duel: words of expected mass pass from one document to the other, in a random direction
-that favours neither, until one of them is at 0 or 1. Duels keep the source's total and every
-document's chance, so only the one fraction left at the very end adds any error.
+per document for the fraction would miss the target by a random amount. Pivotal rounding instead
+lets two fractions duel: words of expected mass pass from one document to the other, in a random
+direction that favours neither, until one of them is at 0 or 1. Duels keep the source's total and
+every document's chance, so only the one fraction left at the very end adds any error.
 
 The duels run in a tree per source. Each node settles about `FAN_IN` fractions and passes one on, so
 a source of any size is spread over all tasks. Everything is done with built-in functions.
@@ -124,7 +124,8 @@ def _source_targets(units: DataFrame, weight: Column, budget: float, max_copies:
 
 def _fraction(draw: Column, unit: Column, words: Column, mass: Column) -> Column:
     """A document of so many `words`, of which `mass` are expected to be taken once more."""
-    return F.struct(draw.alias("draw"), unit.alias("unit"), words.alias("words"), mass.alias("mass"))
+    fields = {"draw": draw, "unit": unit, "words": words, "mass": mass}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _round_pivotally(fractions: DataFrame, most_fractions: int) -> DataFrame:

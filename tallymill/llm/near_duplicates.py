@@ -1,8 +1,9 @@
 """Finding groups of nearly equal documents with bottom-k MinHash sketches.
 
-Most documents have no near copy, and a small sketch proves it: in the sketches of similar texts, many
-values are followed by the same next value, which hardly ever happens by chance. Only the distinct
-texts of the remaining documents get a larger sketch and go on to the inverted lists of `overlaps`.
+Most documents have no near copy, and a small sketch proves it: in the sketches of similar texts,
+many values are followed by the same next value, which hardly ever happens by chance. Only the
+distinct texts of the remaining documents get a larger sketch and go on to the inverted lists of
+`overlaps`.
 
 Every link is verified on the full shingle sets. A pair is missed with a probability of about one in
 a billion if it is exactly at the threshold, with far less above it, and never if the texts are so
@@ -27,9 +28,10 @@ SCREEN_VALUES = 64
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row, only its `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
-    `component_id` is the smallest id that a chain of similar texts leads to, the row's own included,
-    and the row is kept if that is its own. A row whose text is null or has no words is a group by
-    itself. Repeated rows each get the same answer. A null id names a group only if it has no other.
+    `component_id` is the smallest id that a chain of similar texts leads to, the row's own
+    included, and the row is kept if that is its own. A row whose text is null or has no words is a
+    group by itself. Repeated rows each get the same answer. A null id names a group only if it has
+    no other.
     """
     screened = _screened(docs, similarity)
     groups = materialize_outcome(docs.sparkSession, lambda: _groups(docs, screened, similarity))
@@ -55,7 +57,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `row` with its `text_key`, `n_shingles` and the hashed neighbours of its small sketch."""
+    """Each `row` with its `text_key`, `n_shingles` and the hashed neighbours of a small sketch."""
     neighbours = partial(similarity.neighbours, SCREEN_VALUES)
     texts = docs.select("doc_id", text_of().alias("text"))
     return materialize(
@@ -93,7 +95,8 @@ def _suspects(screened: DataFrame, similarity: Similarity) -> DataFrame:
 def _groups(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
     """For the `key` of each suspect text, its `component_id` and whether that id has this text."""
     suspects = broadcast_if_few(materialize(_suspects(screened, similarity)))
-    texts, suspect = look_up(docs.select(text_of().alias("text")), fingerprint(F.col("text")), suspects)
+    texts = docs.select(text_of().alias("text"))
+    texts, suspect = look_up(texts, fingerprint(F.col("text")), suspects)
     texts = (
         texts.where(suspect.isNotNull())
         .select(suspect["key"].alias("text_key"), suspect["first_id"].alias("first_id"), "text")

@@ -37,7 +37,8 @@ def link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     components = members.select("node", "root").limit(0)
     for attempt in count():
         lists = materialize(_open_lists(members, attempt))
-        before, comparisons = comparisons, lists.agg(F.expr("sum(1d * outsiders * size)")).first()[0]
+        before = comparisons
+        (comparisons,) = lists.agg(F.sum(F.col("size").cast("double") * F.col("outsiders"))).first()
         if not comparisons:
             return components
         finish = attempt > 0 and not affordable < comparisons < before / 2
@@ -61,7 +62,8 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     holders = retained.groupBy(F.col("value").alias("key")).count().where("count > 1")
     joined, held = look_up(retained, F.col("value"), holders)
     by_rarity = F.sort_array(F.collect_list(F.struct(held["count"], "value")))["value"]
-    texts = joined.where(held.isNotNull()).groupBy("node", "n_shingles").agg(by_rarity.alias("shared"))
+    shared = joined.where(held.isNotNull())
+    texts = shared.groupBy("node", "n_shingles").agg(by_rarity.alias("shared"))
 
     needed = _needed_overlap(similarity, F.col("n_shingles") * similarity.percent / 100)
     rarest = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)))
@@ -147,5 +149,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     needed = _needed_overlap(similarity, F.size(union_sketch) * similarity.percent / 100)
     likely = with_both(pairs, "values").where(in_both >= needed).select("a", "b")
     both_texts = F.col("text_a"), F.col("text_b")
-    compared = with_computed(with_both(likely, "text"), "similar", "boolean", similarity.holds, *both_texts)
+    fetched = with_both(likely, "text")
+    compared = with_computed(fetched, "similar", "boolean", similarity.holds, *both_texts)
     return compared.where("similar").select("a", "b")

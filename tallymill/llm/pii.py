@@ -26,7 +26,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+    )
 )
 
 
@@ -40,7 +42,7 @@ class Span(NamedTuple):
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Set `pii_spans` to the `Span`s of the whole `text`, by start and then in the order of `KINDS`.
+    """Set `pii_spans` to the `Span`s of the whole `text`, by start and then in order of `KINDS`.
 
     An empty or null text has none. Spans may overlap. Repeated rows each get their own list.
     """

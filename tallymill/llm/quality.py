@@ -11,6 +11,7 @@ the distinct vote patterns of all texts, of which there are at most 3 to the num
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """
     text, name = text_of(), spare_name()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measures = bind(words_of(text), lambda words: bind(lines, lambda it: _measures(text, words, it)))
+    measures = bind(words_of(text), lambda words: bind(lines, partial(_measures, text, words)))
     measured = docs.withColumn(name, measures)
     fields = measured.schema[name].dataType.names
     return measured.withColumns({it: F.col(name)[it].cast("long") for it in fields}).drop(name)
@@ -202,7 +203,7 @@ _PRIOR_TEXTS = 10
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts and the accuracy of each rule; rules are taken to err independently."""
+    """The share of good texts and the accuracy of each rule, taken to be independent."""
 
     good_share: float
     accuracies: Mapping[Rule, Accuracy]
@@ -211,7 +212,7 @@ class LabelModel:
     def fit(
         cls, measured: DataFrame, rules: Sequence[Rule] = RULES, max_steps: int = 200
     ) -> "LabelModel":
-        """Estimate the model from the votes on all `measured` texts; without any, give the prior."""
+        """Estimate the model from the votes on all `measured` texts; with none, give the prior."""
         if not 0 < len(set(rules)) == len(rules) <= MAX_RULES:
             raise ValueError(f"there must be from 1 to {MAX_RULES} rules, all different")
         counted = measured.groupBy(F.array(*(rule.vote() for rule in rules))).count().collect()

@@ -46,7 +46,9 @@ def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def training_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_shards(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Encode all documents, write them as shards in training order, and list every sequence.
 
     Documents are separated by the first id that the vocabulary leaves free.
@@ -115,7 +117,7 @@ def repeated_line_removal(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For every fiftieth embedding, find the five others with the largest quantized inner product."""
+    """For every fiftieth embedding, find the five others of largest quantized inner product."""
     embeddings = read(spark, input_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)

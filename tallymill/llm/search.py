@@ -192,7 +192,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """An exact product of integer matrices; in floating point, which is faster, where that holds."""
+    """An exact product of integer matrices, by the faster floating point where that is exact."""
     largest = partial(np.max, initial=0)
     if int(largest(abs(left))) * int(largest(abs(right))) * len(right) >= 2**53:
         return left @ right

@@ -38,7 +38,7 @@ class Similarity:
             raise ValueError("a shingle needs at least one word, and percent must be from 1 to 100")
 
     def holds(self, texts: pa.Array, others: pa.Array) -> pa.Array:
-        """Whether each text is similar to its counterpart, by their full sets and without hashes."""
+        """Whether each text is similar to its counterpart, by their full sets and not by hashes."""
         verdicts = []
         for pair in zip(texts.to_pylist(), others.to_pylist()):
             first, second = map(self._shingles, pair)
@@ -99,5 +99,6 @@ class Similarity:
 def _sketches(entries: list[tuple[int, np.ndarray]]) -> pa.StructArray:
     sizes, values = zip(*entries)
     offsets = offsets_of([len(it) for it in values]).astype(np.int32)
-    columns = [pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, np.concatenate(values))]
+    lists = pa.ListArray.from_arrays(offsets, np.concatenate(values))
+    columns = [pa.array(sizes, pa.int64()), lists]
     return pa.StructArray.from_arrays(columns, ["n_shingles", "values"])

@@ -12,7 +12,7 @@ the sample's chosen features are collected to fit the weights. Scoring shuffles
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +84,8 @@ def train_toxicity(
         rows = rows.select("key", "toxic", "found").toArrow().sort_by("key")
         swaps = _swaps(examples, features, TermSwapper(identity_terms), max_examples)
     bias, weights = _fit(rows, swaps, len(features), sparsity, counterfactual_weight)
-    return ToxicityModel(bias, {it: w for it, w in zip(features.to_pylist(), weights.tolist()) if w})
+    named = zip(features.to_pylist(), weights.tolist())
+    return ToxicityModel(bias, {feature: weight for feature, weight in named if weight})
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -155,23 +156,10 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _swaps(examples: DataFrame, features: pa.Array, swapper: TermSwapper, limit: int) -> pa.Table:
-    """The commonest ways in which swaps change a sentence: features `lost`, `gained`, how `often`."""
-
-    def changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mentions = pc.match_substring_regex(pc.utf8_lower(batch["text"]), swapper.pattern)
-            pairs = (it for text in batch["text"].filter(mentions) for it in swapper.pairs(str(text)))
-            for some in batched(pairs, 256):
-                *sentences, shares = zip(*some)
-                before, after = (_features_of(pa.array(it), features)[1].tolist() for it in sentences)
-                lost, gained = (
-                    pa.array([sorted(set(a) - set(b)) for a, b in zip(*sides)], pa.list_(pa.int32()))
-                    for sides in ((before, after), (after, before))
-                )
-                yield pa.record_batch({"lost": lost, "gained": gained, "often": shares})
-
+    """The commonest effects of a swap on a sentence: features `lost`, `gained` and how `often`."""
+    effects = partial(_swap_effects, features, swapper)
     return (
-        examples.mapInArrow(changes, "lost array<int>, gained array<int>, often double")
+        examples.mapInArrow(effects, "lost array<int>, gained array<int>, often double")
         .groupBy("lost", "gained")
         .agg(F.round(F.sum("often"), 6).alias("often"))
         .orderBy(F.desc("often"), "lost", "gained")
@@ -180,10 +168,29 @@ def _swaps(examples: DataFrame, features: pa.Array, swapper: TermSwapper, limit:
     )
 
 
+def _swap_effects(
+    features: pa.Array, swapper: TermSwapper, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def feature_sets(sentences: Sequence[str]) -> list[set[int]]:
+        return list(map(set, _features_of(pa.array(sentences), features)[1].to_pylist()))
+
+    def only_in(sets: list[set[int]], others: list[set[int]]) -> pa.Array:
+        return pa.array([sorted(a - b) for a, b in zip(sets, others)], pa.list_(pa.int32()))
+
+    for batch in batches:
+        mentions = pc.match_substring_regex(pc.utf8_lower(batch["text"]), swapper.pattern)
+        texts = batch["text"].filter(mentions).to_pylist()
+        for pairs in batched(chain.from_iterable(map(swapper.pairs, texts)), 256):
+            *sentences, shares = zip(*pairs)
+            before, after = map(feature_sets, sentences)
+            lost, gained = only_in(before, after), only_in(after, before)
+            yield pa.record_batch({"lost": lost, "gained": gained, "often": shares})
+
+
 def _fit(
     rows: pa.Table, swaps: pa.Table, features: int, sparsity: float, counterfactual_weight: float
 ) -> tuple[float, np.ndarray]:
-    """Minimise the log loss plus both penalties by Adam steps, holding the weights at 0 or above."""
+    """Minimise the log loss plus both penalties by Adam steps, holding weights at 0 or above."""
     found, toxic = _Incidence(rows["found"].combine_chunks()), rows["toxic"].to_numpy()
     lost, gained = (_Incidence(swaps[name].combine_chunks()) for name in ("lost", "gained"))
     swap_costs = counterfactual_weight * swaps["often"].to_numpy()
@@ -191,7 +198,8 @@ def _fit(
     def gradient(bias: float, weights: np.ndarray) -> np.ndarray:
         errors = _sigmoid(bias + found.times(weights)) - toxic
         pulls = 2 * swap_costs * (gained.times(weights) - lost.times(weights))
-        penalties = gained.transposed_times(pulls, features) - lost.transposed_times(pulls, features)
+        penalties = gained.transposed_times(pulls, features)
+        penalties = penalties - lost.transposed_times(pulls, features)
         # One made-up example that is a tenth toxic keeps the bias finite whatever the labels are.
         of_bias = errors.sum() + _sigmoid(bias) - 0.1
         return np.append(of_bias, found.transposed_times(errors, features) + sparsity + penalties)

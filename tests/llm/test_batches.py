@@ -17,6 +17,7 @@ def test_a_result_that_is_not_accepted_makes_room_for_a_few_more_batches(monkeyp
 
 
 def test_words_are_split_at_ascii_white_space_alone():
-    distinct, words, offsets = batches.split_words(pa.array(["", " a\x0bb\x1cc  a ", "\n", "é\xa0"]))
+    texts = pa.array(["", " a\x0bb\x1cc  a ", "\n", "é\xa0"])
+    distinct, words, offsets = batches.split_words(texts)
     assert distinct.take(words).to_pylist() == ["a", "b\x1cc", "a", "é\xa0"]
     assert offsets.tolist() == [0, 0, 3, 3, 4]

@@ -15,7 +15,7 @@ from tests.llm.support import ODD_ROWS, prose, texts
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
-TRICKY = ["'", "s", "t", "re", "ll", "S", " ", " ", "\n", "\u3000", "\x85", "\x1c", "1", "½", "!", "é"]
+TRICKY = ["re", "ll", *"'stS  \n　\x85\x1c1½!é"]
 
 
 def library_encoding(ranks):

@@ -26,7 +26,8 @@ PAGES = {
     ),
     "no telling markup": (
         f"""<div class=x1>{LINKS}</div><div class=x2><div class=x3><div><h2>Title</h2><p>{A}</p>
-        <p>{B}</p><p>{C}</p><div>{LINKS}</div></div></div><div class=x4><p>About us.</p>{LINKS}</div>
+        <p>{B}</p><p>{C}</p><div>{LINKS}</div></div></div>
+        <div class=x4><p>About us.</p>{LINKS}</div>
         <div class=x5>{f"<div><b>Jo</b><p>{prose(1, 30)}</p></div>" * 4}</div></div>
         <div class=x6>All rights reserved.</div>""",
         ["Title", A, B, C],
@@ -44,7 +45,7 @@ PAGES = {
         f"""<article><h1>Title</h1><section><p>{A}<p>{B}<p>{C}<p>{D}</section><section><h2>More</h2>
         <ul><li>one<li>two<ol><li>three</ol></ul><table><tr><td>1<td>2<tr><td>3</table>
         <blockquote><p>Quoted</blockquote><p><a href=/x>Only a link</a></section></article>""",
-        ["Title", A, B, C, D, "More", "one", "two", "three", "1", "2", "3", "Quoted", "Only a link"],
+        ["Title", A, B, C, D, *"More one two three 1 2 3 Quoted".split(), "Only a link"],
     ),
     "laid out as a table": (
         f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}<br>\n<br>{C}<td>Visit us</table>",

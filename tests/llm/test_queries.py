@@ -86,7 +86,8 @@ def test_page_texts_are_their_articles(spark, sample_dir):
         FROM pages WHERE NOT regexp_matches(html, '<article>.*&.*</article>', 's')""",
         sample_dir,
     )
-    found = {it.page_id: "".join(it.text.split()) for it in queries.page_texts(spark, sample_dir).collect()}
+    pages = queries.page_texts(spark, sample_dir).collect()
+    found = {page.page_id: "".join(page.text.split()) for page in pages}
     assert articles and all(found[page_id] == text for page_id, text in articles)
 
 
@@ -113,7 +114,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
 
     expected = {row for row in ODD_ROWS if (row[1] or "").strip()}
     expected |= {(30, original), (40, prose(40)), (41, prose(41)), planted[-1]}
-    assert_same_rows(outputs[-2], [(n, text, None, None, len(text), *extra) for n, text in expected])
+    mixed = [(doc_id, text, None, None, len(text), *extra) for doc_id, text in expected]
+    assert_same_rows(outputs[-2], mixed)
     result = outputs[-1].toArrow()
     decoded = Vocabulary.load().decode(result["token_ids"].combine_chunks()).cast(pa.string())
     assert_same_rows(zip(result["doc_id"].to_pylist(), decoded.to_pylist()), expected)
