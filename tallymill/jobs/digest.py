@@ -35,9 +35,9 @@ def backfill_daily_digest(
 ) -> DataFrame:
     """Publish each flow's daily total, and how many of the past week's sites failed to report.
 
-    Replaces the days from `first_day` to `last_day`, by default all there are, and leaves the others.
-    The work is cut into `ranges` of days, each of which reads only its own readings and those of the
-    week before. After a stop, the same call goes on with the ranges that are left.
+    Replaces the days from `first_day` to `last_day`, by default all there are, and leaves the
+    others. The work is cut into `ranges` of days, each of which reads only its own readings and
+    those of the week before. After a stop, the same call goes on with the ranges that are left.
     """
     if ranges < 1:
         raise ValueError(f"ranges must be at least 1, not {ranges}")
@@ -64,10 +64,10 @@ def daily_digest(points: DataFrame) -> DataFrame:
     A site is missed from the day after a report until its next, for at most a week. Reports are
     counted by day and by that length, and only those counts are spread over the days.
     """
-    days_to_next = F.datediff(
-        F.lead("metric_day").over(Window.partitionBy(*SERIES_KEY).orderBy("metric_day")), "metric_day"
-    )
+    next_day = F.lead("metric_day").over(Window.partitionBy(*SERIES_KEY).orderBy("metric_day"))
+    days_to_next = F.datediff(next_day, "metric_day")
     by_day = Window.partitionBy("metric_id").orderBy(F.unix_date("metric_day"))
+    week_before = by_day.rangeBetween(-WEEK_DAYS, -WEEK_DAYS)
     reported = F.col("days_on") == 0
     return (
         daily_totals(points.where(F.col("metric_value") >= 0))
@@ -82,13 +82,13 @@ def daily_digest(points: DataFrame) -> DataFrame:
             F.sum(F.when(reported, 0).otherwise(F.col("sites"))).alias("missing_sites"),
         )
         .where(filled("reporting_sites"))
-        .withColumn(
-            "week_before_total", F.max("day_total").over(by_day.rangeBetween(-WEEK_DAYS, -WEEK_DAYS))
-        )
+        .withColumn("week_before_total", F.max("day_total").over(week_before))
     )
 
 
-def _days_to_publish(spark: SparkSession, input_dir: str, digest: StoredTable, scope: Scope) -> range:
+def _days_to_publish(
+    spark: SparkSession, input_dir: str, digest: StoredTable, scope: Scope
+) -> range:
     """Their ordinals. An open end reaches as far as there are readings or published days."""
     first, last = scope.from_day, scope.to_day
     if not (first and last):

@@ -18,7 +18,8 @@ STORED_COPIES = {
     for name in ("readings", "usage_events", "metric_targets")
 }
 PURGE_RECORD = TableSpec(
-    "purge_record", "table_name string, site_id bigint, deleted_at timestamp_ntz, rows_removed bigint"
+    "purge_record",
+    "table_name string, site_id bigint, deleted_at timestamp_ntz, rows_removed bigint",
 )
 
 
@@ -28,15 +29,16 @@ def purge_deleted_sites(
     """Remove deleted sites from stored copies of readings, events and targets, and keep a record.
 
     A site is deleted if its last change is a delete. A table is copied when it is not stored yet or
-    its input has grown. Only the buckets that hold such a site are rewritten, and each table is then
-    read back to verify it. Returns every site's rows per table before and after.
+    its input has grown. Only the buckets that hold such a site are rewritten, and each table is
+    then read back to verify it. Returns every site's rows per table before and after.
 
     Like any superseded version, the old files stay until a retention job removes them.
     """
     output_dir = resolve_output(spark, output_dir)
     changes = read_table(spark, input_dir, "site_changes").where(change_defect().isNull())
     last = latest_per_key(changes, ["site_id"], ["changed_at", "received_at", "change_id"], ["op"])
-    deleted = materialize(last.where("op = 'delete'").selectExpr("site_id", "changed_at AS deleted_at"))
+    deletes = last.where(F.col("op") == "delete")
+    deleted = materialize(deletes.select("site_id", F.col("changed_at").alias("deleted_at")))
 
     counts = []
     for name, spec in STORED_COPIES.items():

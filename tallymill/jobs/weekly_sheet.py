@@ -51,10 +51,11 @@ def export_weekly_sheet(
     named = weeks.join(names.where(F.col("site_name") != ""), "site_id", "left")
 
     def write(folder: str) -> None:
-        # Folders are named after a copy of `week_start`, so that the column itself stays in the files.
+        # Folders are named after a copy of `week_start`, so that the column stays in the files.
         sheets = named.to(StructType.fromDDL(_COLUMNS)).withColumn("week", F.col("week_start"))
         # Rebalancing gives a small week one file, and splits a large one into files of handy size.
-        sheets.hint("rebalance", "week").write.partitionBy("week").options(**_CSV_OPTIONS).csv(folder)
+        writer = sheets.hint("rebalance", "week").write.partitionBy("week")
+        writer.options(**_CSV_OPTIONS).csv(folder)
 
     folder = replace_export(spark, resolve_output(spark, output_dir), "weekly_sheets", write)
     return spark.read.schema(_COLUMNS).options(**_CSV_OPTIONS).csv(folder).drop("week")

@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes, each `node` with the smallest one it can reach, its `root`.
 
     The roots themselves are left out, so the result is again a table of links with the same
-    components. Links may be repeated or reversed, and those to null or to the same node are ignored.
+    components. Links may be repeated or reversed, and those to null or to the same node are
+    ignored.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -28,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that points to a smaller one has no other edge."""
-    ends = _both_ways(edges).groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("n"))
+    nearest, degree = F.min("root").alias("root"), F.count("*").alias("n")
+    ends = _both_ways(edges).groupBy("node").agg(nearest, degree)
     return ends.where("root < node AND n > 1").count() == 0
 
 

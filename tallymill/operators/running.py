@@ -27,7 +27,8 @@ def with_running_totals(
         .agg(*(F.sum(F.sum(name)).over(earlier).alias(name) for name in amounts))
     )
     # An opening has no time, and so sorts first in its slice.
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in amounts})

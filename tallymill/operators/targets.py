@@ -19,11 +19,12 @@ def current_targets(metric_targets: DataFrame, metric_defs: DataFrame) -> DataFr
 
 
 def revised_targets(metric_targets: DataFrame, metric_defs: DataFrame) -> DataFrame:
-    """The last revision of each flow target, with `higher_is_better`; one without a value cancels."""
+    """The last revision of each flow target unless it has no value, with `higher_is_better`."""
     revisions = metric_targets.where(filled("site_id", "target_month")).withColumn(
         "metric_month", month_of("target_month")
     )
-    last = latest_per_key(revisions, TARGET_KEY, ["set_at", "target_id"], ["target_value", "weight"])
+    order = ["set_at", "target_id"]
+    last = latest_per_key(revisions, TARGET_KEY, order, carry=["target_value", "weight"])
     standing = last.where(filled("target_value"))
     flows = metric_defs.where(F.col("metric_kind") == "flow")
     return lookup_join(standing, flows.select("metric_id", "higher_is_better"), ["metric_id"])

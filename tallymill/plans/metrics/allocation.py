@@ -19,7 +19,7 @@ _TARGET = ["target_site_id", "metric_id", "metric_month"]
 def allocate_site_targets(
     spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DAYS
 ) -> DataFrame:
-    """Split each monthly flow target over all sites below its own, by their totals before the month.
+    """Split each monthly flow target over all sites below its own, by their earlier totals.
 
     Negative values mark failed measurements and do not count. If there are sites below but none has
     a positive total, the target stays whole in one row with a null `site_id`.
@@ -32,7 +32,8 @@ def allocate_site_targets(
         .withColumnRenamed("site_id", "target_site_id")
         .select(*_TARGET, "target_value")
     )
-    sites = read_table(spark, input_dir, "sites", "site_id", "parent_site_id").toDF("node", "parent")
+    register = read_table(spark, input_dir, "sites", "site_id", "parent_site_id")
+    sites = register.toDF("node", "parent")
     below = nodes_below(sites, targets.select(F.col("target_site_id").alias("node")))
     below = below.toDF("target_site_id", "site_id")
 
@@ -46,7 +47,8 @@ def allocate_site_targets(
         .agg(F.sum("total_value").cast("decimal(28,3)").alias("past_total"))
     )
     sums = materialize(pasts.groupBy(*_TARGET).agg(F.sum("past_total").alias("all_past")))
-    split = lookup_join(pasts, sums, _TARGET).withColumn("site_share", ratio("past_total", "all_past"))
+    share = ratio("past_total", "all_past")
+    split = lookup_join(pasts, sums, _TARGET).withColumn("site_share", share)
     whole = (
         targets.join(below.select("target_site_id").distinct(), "target_site_id")
         .join(sums, _TARGET, "left_anti")

@@ -1,4 +1,4 @@
-"""The rows that a metric request works on: the metrics of one site and base period, side by side."""
+"""The rows that a metric request works on: one site's metrics in a base period, side by side."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -37,7 +37,7 @@ class Metric:
         """Aggregate: the metric's value over some points of one site; null if none is of it."""
         own = F.when(feeds([self]), F.col("metric_value"))
         if self.kind == "derived":
-            weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+            weights = F.create_map(*(F.lit(it) for entry in self.weights.items() for it in entry))
             return F.sum(own * weights.cast("map<bigint, double>")[F.col("metric_id")])
         if self.kind == "counter":
             return F.max_by(own, F.when(feeds([self]), F.col("observed_at"))).cast("double")
@@ -73,7 +73,8 @@ def described_points(
     inputs = read_table(spark, input_dir, "metric_defs", "metric_id", "min_value", "max_value")
     inputs = inputs.where(feeds(metrics))
     if "tags" in names:
-        points = current_points(of_metrics(read_readings(spark, input_dir, scope), inputs), ["tags"])
+        readings = of_metrics(read_readings(spark, input_dir, scope), inputs)
+        points = current_points(readings, carry=["tags"])
         points = points.withColumn("tags", usable_tags("tags"))
     else:
         points = read_points_of(spark, input_dir, inputs, scope)

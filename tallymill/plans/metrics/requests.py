@@ -67,8 +67,8 @@ class MetricRequest:
     'week', 'day', 'hour' or a fixed length such as '15 minutes'.
 
     `base` is the period of one row: a grain, or 'instant' for each time of observation. It is cut
-    where a period of `grain` ends. By default it is 'day', so that `avg(web_visits)` is per site and
-    day; but 'instant' if the request names `observed_at`, or only gauges and counters.
+    where a period of `grain` ends. By default it is 'day', so that `avg(web_visits)` is per site
+    and day; but 'instant' if the request names `observed_at`, or only gauges and counters.
     `valid_only` leaves out the points that are outside their metric's range.
     """
 

@@ -43,7 +43,7 @@ def order_backlog(spark: SparkSession, input_dir: str, *, overdue_days: int = 30
 
 
 def _spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many `lines`, and how many whole `orders`, open and ship on each pair of numbered days."""
+    """How many `lines`, and how many whole `orders`, open and ship on each pair of day numbers."""
     orders = read_table(spark, input_dir, "orders", "o_orderkey", "o_orderdate", "o_orderpriority")
     orders = orders.where(filled("o_orderdate")).select(
         F.col("o_orderkey").alias("l_orderkey"),

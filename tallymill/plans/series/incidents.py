@@ -31,7 +31,8 @@ def group_alert_incidents(
     reach = timedelta(hours=link_hours)
     rules = read_table(spark, input_dir, "alert_rules")
     points = read_points_of(spark, input_dir, rules, scope, carry=["reading_id"])
-    breaches = apply_rules(points, rules).where("breaches").select(*POINT_KEY, "reading_id").distinct()
+    breaching = apply_rules(points, rules).where("breaches")
+    breaches = breaching.select(*POINT_KEY, "reading_id").distinct()
     figures = {"node": F.col("reading_id"), "breaches": F.lit(1), "metrics": F.array("metric_id")}
     bursts = materialize(
         sessionize(
@@ -72,7 +73,8 @@ def _links(bursts: DataFrame, parents: DataFrame, reach: timedelta) -> DataFrame
         days(start, end),
         F.struct("node", start, end).alias("parent"),
     )
-    close = (F.col("parent.session_start") <= end + reach) & (F.col("parent.session_end") >= start - reach)
+    parent = F.col("parent")
+    close = (parent["session_start"] <= end + reach) & (parent["session_end"] >= start - reach)
     return lookup_join(children, above, ["parent_site_id", "day"]).where(close).select(
         "node", F.col("parent.node").alias("parent_node")
     )

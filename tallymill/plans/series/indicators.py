@@ -71,7 +71,10 @@ def _weekly_changes(spark: SparkSession, input_dir: str, scope: Scope) -> DataFr
     return (
         points.where(~out_of_range())
         .groupBy(*SERIES_KEY, F.unix_date(day_of("observed_at")).alias("day"))
-        .agg((1000 * F.sum("metric_value")).cast("double").alias("thousandths"), divisor.alias("divisor"))
+        .agg(
+            (1000 * F.sum("metric_value")).cast("double").alias("thousandths"),
+            divisor.alias("divisor"),
+        )
         .repartition("site_id")
         # With whole numbers and one division, changes that are equal come out exactly equal.
         .withColumn("change", (total * old_count - old_total * count) / (count * old_count))

@@ -32,9 +32,9 @@ def attribute_purchases(
 ) -> DataFrame:
     """Credit each month's purchase amounts to the pages that the buyer viewed in the week before.
 
-    `first_amount` gives a purchase to its first view, `last_amount` to its last, and `linear_amount`
-    an equal part to each view. A purchase without any goes to a null page, so each of the three adds
-    up to the month's amounts. `purchase_count` counts a purchase once per page.
+    `first_amount` gives a purchase to its first view, `last_amount` to its last, and
+    `linear_amount` an equal part to each view. A purchase without any goes to a null page, so each
+    of the three adds up to the month's amounts. `purchase_count` counts a purchase once per page.
     """
     name, months = normalised("event_name"), scope.months()
     is_purchase = (name == "purchase") & filled("amount") & months.covers("occurred_at")
@@ -65,7 +65,7 @@ def attribute_purchases(
 
 
 def _timeline(events: DataFrame) -> DataFrame:
-    """Purchases, and marks with a `step` of 1 or -1 around each view and each page's open stretches."""
+    """Purchases, and a `step` up and down around each view and each stretch of a page's views."""
 
     def marks(rows: DataFrame, kind: int, first: str, last: str) -> DataFrame:
         start, end = F.col(first), F.col(last) + LOOK_BACK
@@ -73,7 +73,8 @@ def _timeline(events: DataFrame) -> DataFrame:
         return (
             rows.withColumn("purchase_month", F.explode(months))
             .withColumn("step", F.explode(F.lit([1, -1])))
-            .withColumns({"kind": F.lit(kind), "at": F.when(F.col("step") > 0, start).otherwise(end)})
+            .withColumn("at", F.when(F.col("step") > 0, start).otherwise(end))
+            .withColumn("kind", F.lit(kind))
         )
 
     views = events.where(filled("page_path"))
@@ -88,7 +89,7 @@ def _timeline(events: DataFrame) -> DataFrame:
 
 
 def _with_totals(timeline: DataFrame) -> DataFrame:
-    """Add the views `opened` and `closed`, the purchases `bought` and their amount `per_view` so far."""
+    """Add the views `opened` and `closed` so far, the purchases `bought` and their `per_view`."""
     view_step = F.when(F.col("kind") == _VIEW, F.col("step"))
     counts = {
         "opened": (view_step > 0).cast("int"),
@@ -102,7 +103,7 @@ def _with_totals(timeline: DataFrame) -> DataFrame:
 
 
 def _credits(timeline: DataFrame) -> DataFrame:
-    """Rows that add up to each page's figures. Purchases meet their views by the `view`'s number."""
+    """Rows that add up to each page's figures. Purchases meet a view by its number, `view`."""
     kind, step, amount = F.col("kind"), F.col("step"), F.col("amount")
     opened, closed = F.col("opened"), F.col("closed")
 
@@ -116,11 +117,14 @@ def _credits(timeline: DataFrame) -> DataFrame:
         F.when(kind == _VIEW, F.array(credit(own_view, linear_amount=_signed("per_view"))))
         .when(kind == _PAGE, F.array(credit(no_view, purchase_count=_signed("bought"))))
         .when(opened == closed, F.array(credit(no_view, purchase_count=F.lit(1), **whole)))
-        .otherwise(F.array(credit(closed + 1, first_amount=amount), credit(opened, last_amount=amount)))
+        .otherwise(
+            F.array(credit(closed + 1, first_amount=amount), credit(opened, last_amount=amount))
+        )
     )
     credits = timeline.select(*_TIMELINE, "page_path", F.inline(parts))
     of_view = F.when(filled("view"), F.struct("user_id", "view"))
-    return credits.groupBy("purchase_month", of_view, F.when(~filled("view"), F.col("page_path"))).agg(
+    of_page = F.when(~filled("view"), F.col("page_path"))
+    return credits.groupBy("purchase_month", of_view, of_page).agg(
         F.max("page_path").alias("page_path"),
         *(F.sum(name).alias(name) for name in ("purchase_count", *whole)),
     )

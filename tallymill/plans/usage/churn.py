@@ -1,8 +1,8 @@
 """Which users are about to stay away.
 
-The history is wound back by the horizon, which gives users whose outcome is already known. Each user
-is summed up by a few small whole numbers, so all of them fall into a bounded table of profiles, and a
-logistic regression on that table is the same as one on all users.
+The history is wound back by the horizon, which gives users whose outcome is already known. Each
+user is summed up by a few small whole numbers, so all of them fall into a bounded table of
+profiles, and a logistic regression on that table is the same as one on all users.
 """
 
 from datetime import date, timedelta
@@ -57,7 +57,7 @@ def predict_user_churn(
 
 
 def _state_on(first_day: date, horizon: timedelta) -> Column:
-    """Aggregate: what was known of a user when `first_day` began, and whether they then `churned`."""
+    """Aggregate: what was known of a user as `first_day` began, and whether they then `churned`."""
     day = F.col("day")
     known = (day < first_day) & (F.col("known_on") < first_day)
     age = F.when(known, F.datediff(F.lit(first_day), day))

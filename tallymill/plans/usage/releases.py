@@ -39,7 +39,7 @@ def compare_app_releases(
         )
         .withColumns(
             {
-                "previous": F.lag(F.struct("app_version", "user_count", "mean_value")).over(in_order),
+                "previous": F.lag(F.struct(*_RELEASE, "user_count", "mean_value")).over(in_order),
                 "next_version": F.lead("app_version").over(in_order),
             }
         )
@@ -79,7 +79,7 @@ def _user_totals(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame
 
 
 def _variances(users: DataFrame, releases: DataFrame) -> DataFrame:
-    """The `variance` of each release's change. A residual counts for its own and against the next."""
+    """The `variance` of each change. A residual counts for its release and against the next."""
     residual = (F.col("total") - F.col("events") * F.col("mean_value")) / F.col("all_events")
     both = F.stack(F.lit(2), "app_version", residual, "next_version", -residual)
     return (

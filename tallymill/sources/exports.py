@@ -13,7 +13,8 @@ def replace_export(
     """Have `write` fill a new folder, put that at `<output_dir>/<name>`, and return this path.
 
     The path only ever shows one complete export. The one before is kept, under the next number in
-    `<name>_earlier`. In the instant between the two renames there is none; a rerun mends a stop there.
+    `<name>_earlier`. In the instant between the two renames there is none; a rerun mends a stop
+    there.
     """
     output = Folder(spark, output_dir)
     draft = ScratchFolder(spark, output / "_drafts")

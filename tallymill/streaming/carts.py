@@ -45,8 +45,8 @@ def stream_abandoned_carts(
 class CartOutcomes(DistinctEventsJob):
     """Each on-time cart with its user's next on-time purchase within an hour, if there is one.
 
-    A cart waits, shown with its outcome so far, until the horizon has passed its hour; then it moves
-    to the partition of its week. A purchase that turns up after that reopens the week. Events
+    A cart waits, shown with its outcome so far, until the horizon has passed its hour; then it
+    moves to the partition of its week. A purchase that turns up after that reopens the week. Events
     without a user, or not on time, go to a side table with the reason.
     """
 
@@ -91,11 +91,12 @@ class CartOutcomes(DistinctEventsJob):
         at = F.col("cart_at")
         weeks = F.collect_set(week_of(at)), F.collect_set(week_of(at + PATIENCE))
         first, weeks = carts.agg(F.min(at), F.array_union(*weeks)).first()
-        return self._purchases.read(weeks).where(F.col("occurred_at") > time_literal(first or EPOCH))
+        purchases = self._purchases.read(weeks)
+        return purchases.where(F.col("occurred_at") > time_literal(first or EPOCH))
 
 
 def _matched(carts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """With time running backwards, the next purchase is the last one so far; no pairs are formed."""
+    """With time running backwards, the next purchase is the last so far; no pairs are formed."""
 
     def backwards(time: Column) -> Column:
         return time_literal(EPOCH) - (time - time_literal(EPOCH))

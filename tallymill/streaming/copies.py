@@ -31,9 +31,10 @@ class DistinctEventsJob(StreamJob):
 
     def merge(self, batch: DataFrame, receipt: Receipt) -> None:
         arrival, week = F.col("received_at"), week_of("received_at")
+        weeks = batch.groupBy(week).agg(F.min(arrival), F.max(arrival))
         spans = {
             monday: arrival.between(time_literal(first), time_literal(last))
-            for monday, first, last in batch.groupBy(week).agg(F.min(arrival), F.max(arrival)).collect()
+            for monday, first, last in weeks.collect()
             if self._seen.folders([monday])
         }
         if spans:

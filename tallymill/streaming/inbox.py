@@ -21,7 +21,7 @@ _RECEIPT_FILE = "_receipt.json"
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int | None
 ) -> DataFrame:
-    """The files in `inbox` and its subfolders as a stream, oldest first, in batches of that size."""
+    """The files in `inbox` and its subfolders as a stream, oldest first, in bounded batches."""
     reader = spark.readStream.schema(schema)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

@@ -192,7 +192,8 @@ def test_throttle(spark, random, events_per_period):
 def test_components_of_a_chain_a_star_and_odd_links(spark):
     chain = Random(1).sample(range(100), 100)
     star = [(300, leaf) for leaf in range(200, 400)]
-    links = [*zip(chain, chain[1:]), *star, *star, (500, None), (None, None), (601, 600), (600, 601)]
+    odd = [(500, None), (None, None), (601, 600), (600, 601)]
+    links = [*zip(chain, chain[1:]), *star, *star, *odd]
     assert_same_rows(
         connected_components(frame(spark, links, "a bigint, b bigint")),
         [*((n, 0) for n in range(1, 100)), *((n, 200) for n in range(201, 400)), (601, 600)],

@@ -100,13 +100,14 @@ def test_the_audit_counts_a_fault_once_however_often_it_is_delivered(spark, tabl
         reading(1, VISITS, "01-01 08:00", None, received="01-01 09:00:01"),
         reading(None, VISITS, "01-02", 0, received="01-01 23:00"),
     ]
-    (row,) = audit_reading_quality(spark, tables(readings=readings, sites=[{"site_id": 1}])).collect()
+    input_dir = tables(readings=readings, sites=[{"site_id": 1}])
+    (row,) = audit_reading_quality(spark, input_dir).collect()
     assert tuple(row) == (VISITS, on("01-01"), 6, 2, 1, 1, 1, 1, 1, 1)
 
 
 def test_hourly_events_count_repeats_but_no_null_user_or_nan(spark, tables):
     entries = [("10:00", 1, 2.0), ("10:00", 1, 2.0), ("10:59:59", None, nan), ("11:00", 2, None)]
-    events = [{"ts": at(f"01-01 {time}"), "user_id": user, "value": it} for time, user, it in entries]
+    events = [{"ts": at(f"01-01 {time}"), "user_id": who, "value": it} for time, who, it in entries]
     assert_same_rows(
         event_window_metrics(spark, tables(events=events)),
         [(at("01-01 10:00"), None, 3, 1, 4.0, 2.0), (at("01-01 11:00"), None, 1, 1, None, None)],
@@ -120,7 +121,8 @@ def test_cohorts_and_growth_follow_weeks_from_monday(spark, tables):
     assert_same_rows(
         cohort_retention(spark, input_dir),
         [
-            *[(on("01-01"), 0, 2, 2, 1.0), (on("01-01"), 1, 2, 1, 0.5), (on("01-01"), 2, 2, 1, 0.5)],
+            (on("01-01"), 0, 2, 2, 1.0),
+            *[(on("01-01"), 1, 2, 1, 0.5), (on("01-01"), 2, 2, 1, 0.5)],
             *[(on("01-08"), 0, 1, 1, 1.0), (on("01-08"), 1, 1, 1, 1.0)],
         ],
     )
@@ -161,8 +163,8 @@ def test_a_week_of_a_gauge_opens_and_closes_with_its_first_and_last_point(spark,
 
 def test_a_target_is_split_over_all_depths_or_stays_whole(spark, tables):
     input_dir = tables(
-        sites=[{"site_id": site, "parent_site_id": up} for site, up in {1: 3, 2: 1, 3: 2, 4: 3}.items()],
-        readings=[reading(site, VISITS, "01-31", it) for site, it in {1: 50, 2: 1, 3: -9, 4: 3}.items()],
+        sites=[{"site_id": site, "parent_site_id": up} for site, up in enumerate([3, 1, 2, 3], 1)],
+        readings=[reading(site, VISITS, "01-31", it) for site, it in enumerate([50, 1, -9, 3], 1)],
         metric_targets=[
             target(1, VISITS, "01-01", 7),
             target(1, VISITS, "02-01", 100, weight=0),
@@ -232,7 +234,7 @@ def test_users_of_both_releases_are_compared_with_themselves(spark, tables):
 
 def test_a_metric_that_echoes_another_two_days_later_follows_it(spark, tables):
     def series(metric_id, value):
-        return [reading(1, metric_id, at("01-01") + timedelta(day), value(day)) for day in range(40)]
+        return [reading(1, metric_id, at("01-01") + timedelta(n), value(n)) for n in range(40)]
 
     readings = series(VISITS, lambda day: (day + 2) ** 2 % 11 + 50 * (day % 7))
     readings += series(ORDERS, lambda day: 3 * (day**2 % 11)) + series(FAULTS, lambda day: day)

@@ -46,7 +46,9 @@ def test_against_a_loop_over_the_rows_of_each_channel(spark, awkward_dir):
 
     days = defaultdict(lambda: defaultdict(int))
     for (channel, site, metric, day, _), value in last.items():
-        if value is not None and (metric in (ORDERS, FAULTS) or metric == VISITS and 0 <= value <= 1000):
+        if value is None or (metric == VISITS and not 0 <= value <= 1000):
+            continue
+        if metric in (VISITS, ORDERS, FAULTS):
             days[site, metric, day][channel] += value
     assert any(len(sums) == 3 for sums in days.values())
     assert_same_rows(

@@ -29,7 +29,8 @@ def brute_force(breaches):
     for breach in breaches:
         time, _, site, _, parent = breach
         recent = [it for it in recent if time - it[0] <= timedelta(hours=12)]
-        linked = {id(groups[it]): groups[it] for it in recent if it[2] in (site, parent) or it[4] == site}
+        near = (it for it in recent if it[2] in (site, parent) or it[4] == site)
+        linked = {id(groups[it]): groups[it] for it in near}
         merged = {breach}.union(*linked.values())
         groups.update(dict.fromkeys(merged, merged))
         recent.append(breach)
@@ -42,7 +43,8 @@ def brute_force(breaches):
 def test_against_brute_force(spark, request, use_settings, folder, settings):
     input_dir = request.getfixturevalue(folder)
     use_settings(settings)
-    assert_same_rows(group_alert_incidents(spark, input_dir), brute_force(run_sql(BREACHES, input_dir)))
+    expected = brute_force(run_sql(BREACHES, input_dir))
+    assert_same_rows(group_alert_incidents(spark, input_dir), expected)
 
 
 def test_siblings_are_linked_only_through_their_parent(spark, tables):
@@ -55,7 +57,7 @@ def test_siblings_are_linked_only_through_their_parent(spark, tables):
     input_dir = tables(
         readings=readings,
         sites=[{"site_id": site, "parent_site_id": 1} for site in (2, 3)],
-        alert_rules=[rule(1, HEAT, "above", 50), rule(2, HEAT, "above", 0), rule(3, VISITS, "above", 0)],
+        alert_rules=[rule(n, metric, "above", 50) for n, metric in enumerate([HEAT, HEAT, VISITS])],
     )
     assert_same_rows(
         group_alert_incidents(spark, input_dir),

@@ -97,7 +97,7 @@ def test_metrics_stand_side_by_side_for_formulas_and_filters(spark, tables):
         MetricRequest("mixed", "sum(orders * heat)", valid_only=True): (4, 200),
     }
     assert_same_rows(
-        answer_requests(spark, input_dir, list(expected))["request", "point_count", "value", "error"],
+        answer_requests(spark, input_dir, list(expected)).drop("period_start", "breakdown"),
         [(request.name, *figures, None) for request, figures in expected.items()],
     )
 

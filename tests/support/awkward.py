@@ -43,10 +43,10 @@ def awkward_tables(seed):
 def _daily_gauges():
     """Gauges beside the daily flows, of which one only ever rises by the same amount."""
     return [
-        tables.reading(site, HEAT, at(f"01-01 {hour}:00") + timedelta(day), day**power % 97 + hour % 2)
+        tables.reading(site, HEAT, at("01-01") + timedelta(day, n), day**power % 97 + n % 2)
         for site, power in [(3, 1), (4, 2)]
         for day in range(60)
-        for hour in (10, 11, 12)
+        for n in range(3)
     ]
 
 
@@ -55,7 +55,8 @@ def _second_opinions():
     payloads = []
     for day in (f"2024-01-0{number}" for number in range(1, 7)):
         points = [{"metric": "orders", "value": "5"}]
-        payloads.append(("json", json.dumps({"site": "3", "at": f"{day}T00:00:00Z", "points": points})))
+        report = {"site": "3", "at": f"{day}T00:00:00Z", "points": points}
+        payloads.append(("json", json.dumps(report)))
         payloads.append(("csv", f"site,day,orders\n3,{day},6"))
     return [tables.message(number, *payload) for number, payload in enumerate(payloads)]
 
