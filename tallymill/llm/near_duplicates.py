@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import with_computed
 from tallymill.llm.columns import broadcast_if_few, fingerprint, text_of
-from tallymill.llm.overlaps import SKETCH_VALUES, link_texts
+from tallymill.llm.overlaps import link_texts, with_sketch
 from tallymill.llm.sketches import SKETCH_TYPE, Similarity
 from tallymill.operators.skew import look_up
 from tallymill.sources.workspace import materialize, materialize_outcome
@@ -102,12 +102,8 @@ def _groups(docs: DataFrame, screened: DataFrame, similarity: Similarity) -> Dat
         .select(suspect["key"].alias("text_key"), suspect["first_id"].alias("first_id"), "text")
         .dropDuplicates(["text_key"])
     )
-    sketch = partial(similarity.sketch, SKETCH_VALUES)
-    texts = materialize(
-        with_computed(texts, "sketch", SKETCH_TYPE, sketch, F.col("text")).select(
-            F.monotonically_increasing_id().alias("node"), *texts.columns, "sketch.*"
-        )
-    )
+    texts = with_sketch(texts, similarity)
+    texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     rooted = texts.join(link_texts(texts, similarity), "node", "left").select(
         "text_key", "first_id", F.coalesce("root", "node").alias("root")
     )

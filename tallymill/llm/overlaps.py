@@ -3,18 +3,22 @@
 Similar texts share so many values that they must meet in the list of one of their rarest, so the
 lists of common phrases stay nearly empty. Lists that are long all the same belong to large groups
 of near copies. Their members are first compared with one pivot per list, which joins such a group
-in linear work. Only those that are still apart from the others are then compared one by one.
+in linear work. That leaves outsiders, which are most often just short of similar to all the others.
+A sketch cannot tell so fine a difference, so the members of long lists are listed once more by all
+their shingles, where mere counts rule out nearly every pair.
+
 Every pair must pass an estimate on its union sketch before the two texts are fetched to verify it.
 """
 
+from functools import partial
 from itertools import count
-from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import with_computed
-from tallymill.llm.sketches import Similarity
+from tallymill.llm.sketches import SKETCH_TYPE, Similarity
 from tallymill.operators.components import connected_components
 from tallymill.operators.skew import look_up
 from tallymill.sources.workspace import materialize
@@ -22,37 +26,60 @@ from tallymill.sources.workspace import materialize
 SKETCH_VALUES = 256
 # Taking a posting through another pass with pivots costs about as much as comparing this many.
 COMPARISONS_PER_POSTING = 100
+# A list of more texts than this is long.
+SHORT_LIST = 16
 # A task compares about this many members of a list with about as many others.
 TILE_SIDE = 500
 
 
+class _OpenLists(NamedTuple):
+    """The lists that span several components, and how many pairs with an outsider they hold."""
+
+    members: DataFrame
+    comparisons: float
+
+
 def link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of similar texts, as `connected_components` gives them.
 
-    `texts` is a stored table of `node`, `text`, `n_shingles` and the sketch's `values`.
+    `texts` is a stored table of `node` and `text` that has been through `with_sketch`.
     """
-    postings = materialize(_postings(texts, similarity))
-    affordable = COMPARISONS_PER_POSTING * postings.count()
-    members, comparisons = postings.withColumn("root", F.col("node")), inf
-    components = members.select("node", "root").limit(0)
-    for attempt in count():
-        lists = materialize(_open_lists(members, attempt))
-        before = comparisons
-        (comparisons,) = lists.agg(F.sum(F.col("size").cast("double") * F.col("outsiders"))).first()
-        if not comparisons:
-            return components
-        finish = attempt > 0 and not affordable < comparisons < before / 2
-        listed, entry = look_up(members, F.col("value"), lists)
-        listed = listed.where(entry.isNotNull()).withColumn("list", entry).drop(entry)
-        pairs = _remaining_pairs(listed, similarity) if finish else _pivot_pairs(listed)
-        components = connected_components(components.union(_verified(pairs, texts, similarity)))
-        if finish:
-            return components
-        members = postings.join(components, "node", "left")
-        members = members.withColumn("root", F.coalesce("root", "node"))
 
+    def extended(components: DataFrame, pairs: DataFrame) -> DataFrame:
+        return connected_components(components.union(_verified(pairs, texts, similarity)))
 
-def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    postings = materialize(_postings(texts, similarity, SKETCH_VALUES))
+    affordable = COMPARISONS_PER_POSTING * postings.count()
+    components = postings.selectExpr("node", "node AS root").limit(0)
+    lists = _open_lists(postings, components)
+    for attempt in count(1):
+        if not lists.comparisons:
+            return components
+        outsiders = lists.members.where("root != list.root")
+        components = extended(components, outsiders.select("node", "list.pivot"))
+        before, lists = lists, _open_lists(postings, components, attempt)
+        if lists.comparisons and not affordable < lists.comparisons < before.comparisons / 2:
+            break
+
+    is_long = F.col("list.size") > SHORT_LIST
+    crowded = texts.select("node", "text").join(lists.members.where(is_long), "node", "left_semi")
+    whole = materialize(with_sketch(crowded, similarity, k=None))
+    exact_lists = _open_lists(materialize(_postings(whole, similarity, k=None)), components)
+    pairs = _remaining_pairs(lists.members.where(~is_long), similarity, SKETCH_VALUES)
+    pairs = pairs.union(_remaining_pairs(exact_lists.members, similarity, k=None))
+    return extended(components, pairs)
+
+
+def with_sketch(
+    texts: DataFrame, similarity: Similarity, k: int | None = SKETCH_VALUES
+) -> DataFrame:
+    """Add the `n_shingles` of `text` and the `values` of its sketch; with a `k` of None, all."""
+    sketch = partial(similarity.sketch, k)
+    sketched = with_computed(texts, "sketch", SKETCH_TYPE, sketch, F.col("text"))
+    return sketched.select(*texts.columns, "sketch.*")
+
+
+def _postings(texts: DataFrame, similarity: Similarity, k: int | None) -> DataFrame:
     """Each text under its rarest values, leaving out one fewer than it must share with a partner.
 
     `rest` counts the text's shared values from this one on, and `oddness` is the part of its
@@ -61,13 +88,13 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     retained = texts.select("node", "n_shingles", F.explode("values").alias("value"))
     holders = retained.groupBy(F.col("value").alias("key")).count().where("count > 1")
     joined, held = look_up(retained, F.col("value"), holders)
-    by_rarity = F.sort_array(F.collect_list(F.struct(held["count"], "value")))["value"]
+    by_rarity = F.sort_array(F.collect_list(F.struct(held["count"], held["key"])))["key"]
     shared = joined.where(held.isNotNull())
     texts = shared.groupBy("node", "n_shingles").agg(by_rarity.alias("shared"))
 
-    needed = _needed_overlap(similarity, F.col("n_shingles") * similarity.percent / 100)
+    needed = _needed_overlap(similarity, k, F.col("n_shingles") * similarity.percent / 100)
     rarest = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)))
-    oddness = 1 - F.size("shared") / F.least("n_shingles", F.lit(SKETCH_VALUES))
+    oddness = 1 - F.size("shared") / F.least("n_shingles", F.lit(k))
     return texts.select("*", F.posexplode(rarest).alias("place", "value")).select(
         "value",
         "node",
@@ -77,60 +104,73 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _needed_overlap(similarity: Similarity, of_full_sets: Column) -> Column:
+def _needed_overlap(similarity: Similarity, k: int | None, of_full_sets: Column) -> Column:
     """The values that similar sketches share: all common shingles if they fit, or a sure number."""
-    return F.least(F.ceil(of_full_sets), F.lit(similarity.sure_overlap(SKETCH_VALUES))).cast("int")
+    return F.least(F.ceil(of_full_sets), F.lit(k and similarity.sure_overlap(k))).cast("int")
 
 
-def _open_lists(members: DataFrame, attempt: int) -> DataFrame:
-    """The lists that span several components: their `size`, largest component and a pivot from it.
+def _open_lists(postings: DataFrame, components: DataFrame, attempt: int = 0) -> _OpenLists:
+    """Give postings their component's `root` and a summary of their `list`, unless that is settled.
 
-    The first pivot is the most typical member, likely the original. Later ones are drawn anew.
+    The summary has the list's `size`, its `smallest` text, the `root` of its largest component, a
+    `pivot` from that, and the number of `outsiders`. The first pivot is the most typical member,
+    likely the original; later ones are drawn anew.
     """
+    members = postings.join(components, "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
     preference = F.xxhash64("node", F.lit(attempt)) if attempt else -F.col("oddness")
     largest = F.max(F.struct("members", "pivot", "root"))
-    return (
+    lists = materialize(
         members.groupBy("value", "root")
-        .agg(F.count("*").alias("members"), F.max(F.struct(preference, "node")).alias("pivot"))
+        .agg(
+            F.count("*").alias("members"),
+            F.min("n_shingles").alias("smallest"),
+            F.max(F.struct(preference, "node")).alias("pivot"),
+        )
         .groupBy(F.col("value").alias("key"))
         .agg(
             F.sum("members").alias("size"),
-            (F.sum("members") - largest["members"]).alias("outsiders"),
+            F.min("smallest").alias("smallest"),
             largest["root"].alias("root"),
             largest["pivot"]["node"].alias("pivot"),
+            (F.sum("members") - largest["members"]).alias("outsiders"),
         )
         .where("outsiders > 0")
     )
+    (comparisons,) = lists.agg(F.sum(F.col("size").cast("double") * F.col("outsiders"))).first()
+    members, entry = look_up(members, F.col("value"), lists)
+    members = members.where(entry.isNotNull()).withColumn("list", entry).drop(entry, "value")
+    return _OpenLists(members, comparisons or 0)
 
 
-def _pivot_pairs(listed: DataFrame) -> DataFrame:
-    return listed.where("root != list.root").select("node", "list.pivot")
-
-
-def _remaining_pairs(listed: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_pairs(members: DataFrame, similarity: Similarity, k: int | None) -> DataFrame:
     """Each outsider of a list with those members of other components that could be similar."""
 
+    def could_be_similar(rest: Column, size: Column, other_size: Column) -> Column:
+        # In the first list where two texts meet, all that they share is in the rest of either.
+        of_full_sets = (size + other_size) * similarity.percent / (100 + similarity.percent)
+        return rest >= _needed_overlap(similarity, k, of_full_sets)
+
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.ceil(F.col("list")[it] / TILE_SIDE) for it in (own, other))
         return rows.select(
-            "value",
+            "list.key",
             F.struct("node", "root", "n_shingles", "rest").alias(own),
             F.pmod(F.xxhash64("node"), own_tiles).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
         )
 
-    outsiders = tiled(listed.where("root != list.root"), "outsiders", "size")
-    everyone = tiled(listed, "size", "outsiders")
+    hopeful = could_be_similar(*map(F.col, ("rest", "n_shingles", "list.smallest")))
+    outsiders = tiled(members.where(hopeful).where("root != list.root"), "outsiders", "size")
+    everyone = tiled(members.where(hopeful), "size", "outsiders")
     one, other = F.col("outsiders"), F.col("size")
-    sizes, percent = (one["n_shingles"], other["n_shingles"]), similarity.percent
-    # In the first list where two texts meet, all that they share is in the rest of either.
-    needed = _needed_overlap(similarity, (sizes[0] + sizes[1]) * percent / (100 + percent))
+    sizes = one["n_shingles"], other["n_shingles"]
     return (
-        outsiders.join(everyone, ["value", "outsiders_tile", "size_tile"])
+        outsiders.join(everyone, ["key", "outsiders_tile", "size_tile"])
         .where(one["root"] != other["root"])
-        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .where(F.least(one["rest"], other["rest"]) >= needed)
-        .select(one["node"], other["node"])
+        .where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
+        .where(could_be_similar(F.least(one["rest"], other["rest"]), *sizes))
+        .select(one["node"].alias("a"), other["node"].alias("b"))
     )
 
 
@@ -146,9 +186,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     union_sketch = F.slice(F.sort_array(F.array_union("values_a", "values_b")), 1, SKETCH_VALUES)
     in_both = F.size(F.array_intersect(F.array_intersect("values_a", "values_b"), union_sketch))
-    needed = _needed_overlap(similarity, F.size(union_sketch) * similarity.percent / 100)
+    if_complete = F.size(union_sketch) * similarity.percent / 100
+    needed = _needed_overlap(similarity, SKETCH_VALUES, if_complete)
     likely = with_both(pairs, "values").where(in_both >= needed).select("a", "b")
-    both_texts = F.col("text_a"), F.col("text_b")
-    fetched = with_both(likely, "text")
+
+    fetched, both_texts = with_both(likely, "text"), (F.col("text_a"), F.col("text_b"))
     compared = with_computed(fetched, "similar", "boolean", similarity.holds, *both_texts)
     return compared.where("similar").select("a", "b")

@@ -46,8 +46,8 @@ class Similarity:
             verdicts.append(100 * shared >= self.percent * (len(first) + len(second) - shared) > 0)
         return pa.array(verdicts, pa.bool_())
 
-    def sketch(self, k: int, texts: pa.Array) -> pa.StructArray:
-        """Each text's `n_shingles` and the `values` of its sketch, in ascending order."""
+    def sketch(self, k: int | None, texts: pa.Array) -> pa.StructArray:
+        """Each text's `n_shingles` and its `k` smallest `values`, or all, in ascending order."""
         return _sketches([(len(hashes), hashes[:k]) for hashes in self._hashes(texts)])
 
     def neighbours(self, k: int, texts: pa.Array) -> pa.StructArray:
