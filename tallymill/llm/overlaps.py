@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.batches import with_computed
 from tallymill.llm.sketches import SKETCH_TYPE, Similarity
 from tallymill.operators.components import connected_components
-from tallymill.operators.skew import look_up
+from tallymill.operators.skew import heavy_keys, look_up, salted_join
 from tallymill.sources.workspace import materialize
 
 SKETCH_VALUES = 256
@@ -176,20 +176,25 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity, k: int | None)
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of nodes whose texts are similar."""
+    pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    pairs = materialize(pairs.distinct())
+    # A pair is a few bytes but much work, so Spark would not split those of a pivot by itself.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    has_hot_node = not heavy_keys(ends, ["node"]).isEmpty()
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         for end in "ab":
             side = texts.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}"))
-            pairs = pairs.join(side, end)
+            pairs = salted_join(pairs, side, [end]) if has_hot_node else pairs.join(side, end)
         return pairs
 
-    pairs = pairs.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     union_sketch = F.slice(F.sort_array(F.array_union("values_a", "values_b")), 1, SKETCH_VALUES)
     in_both = F.size(F.array_intersect(F.array_intersect("values_a", "values_b"), union_sketch))
     if_complete = F.size(union_sketch) * similarity.percent / 100
     needed = _needed_overlap(similarity, SKETCH_VALUES, if_complete)
     likely = with_both(pairs, "values").where(in_both >= needed).select("a", "b")
 
-    fetched, both_texts = with_both(likely, "text"), (F.col("text_a"), F.col("text_b"))
+    fetched = with_both(materialize(likely) if has_hot_node else likely, "text")
+    both_texts = F.col("text_a"), F.col("text_b")
     compared = with_computed(fetched, "similar", "boolean", similarity.holds, *both_texts)
     return compared.where("similar").select("a", "b")

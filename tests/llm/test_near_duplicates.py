@@ -11,6 +11,7 @@ from tallymill.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from tallymill.llm.sketches import MISS_CHANCE, Similarity
 from tests.llm.support import LONG_TEXT, ODD_ROWS, edited, prose, texts
 from tests.support.compare import assert_same_rows
+from tests.support.settings import AS_IF_HUGE
 from tests.support.stops import losing_executor_data
 
 
@@ -60,7 +61,8 @@ def test_groups_match_brute_force(spark, monkeypatch, width, percent):
     assert_same_rows(found, brute_force(rows, width, percent))
 
 
-def test_a_large_group_takes_about_one_comparison_per_member(spark, monkeypatch):
+def test_a_large_group_takes_about_one_comparison_per_member(spark, monkeypatch, use_settings):
+    use_settings(AS_IF_HUGE)
     compared, verified = [], overlaps._verified
 
     def counting(pairs, *arguments):
