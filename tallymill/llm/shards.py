@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from hashlib import sha256
 from itertools import accumulate, groupby
+from math import ceil
 from operator import itemgetter
 from uuid import uuid4
 
@@ -132,11 +133,14 @@ def write_shards(
     parts = rows.sortWithinPartitions(F.xxhash64(F.lit(key), "doc_id"), *rows.columns).mapInArrow(
         partial(without_stalls, partial(_cut_sequences, layout, spans)), from_arrow_schema(_PARTS)
     )
-    shard = F.expr(f"slot div {shard_sequences}").cast("int")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task_slots = shard_sequences * max(1, ceil(layout.shards / tasks))
+    slot_range = F.expr(f"slot div {task_slots}").cast("int")
+    write = partial(without_stalls, partial(_write_files, layout, folder.uri))
     index = (
-        parts.repartitionById(max(1, layout.shards), shard)
+        parts.repartitionById(max(1, ceil(layout.sequences / task_slots)), slot_range)
         .sortWithinPartitions("slot", "first_token")
-        .mapInArrow(partial(_write_files, layout, folder.uri), from_arrow_schema(_INDEX))
+        .mapInArrow(write, from_arrow_schema(_INDEX))
     )
     index.write.parquet(folder / "index")
     folder.create_text(MANIFEST, json.dumps(asdict(layout), indent=1))

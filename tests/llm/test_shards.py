@@ -12,7 +12,7 @@ from tests.support.stops import losing_executor_data
 from tests.support.tables import frame
 
 SEPARATOR = 0
-SMALL = {"sequence_length": 16, "shard_sequences": 50}
+SMALL = {"sequence_length": 16, "shard_sequences": 25}
 
 
 def encoded(spark, rows):
@@ -52,7 +52,7 @@ def test_the_shards_hold_every_document_once(spark, tmp_path, largest_id, token_
     sequences = list(ShardReader(folder).sequences())
 
     assert [entry.slot for entry in index] == list(range(len(sequences)))
-    assert {len(data) for data in shard_bytes(folder)[:-1]} == {50 * 16 * token_bytes}
+    assert {len(data) for data in shard_bytes(folder)[:-1]} == {25 * 16 * token_bytes}
     for entry, sequence in zip(index, sequences):
         stored = shard_bytes(folder)[entry.shard][entry.byte_offset :][: 16 * token_bytes]
         assert stored == sequence.tobytes() and sha256(stored).hexdigest() == entry.sha256
