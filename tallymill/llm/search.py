@@ -23,6 +23,8 @@ from tallymill.sources.workspace import materialize
 # Postings are read in windows, each with bounds of its own. Windows start small, to get a first
 # threshold cheaply, and double up to the larger size.
 FIRST_WINDOW, LARGEST_WINDOW = 16, 512
+# So many queries go through a window together.
+QUERIES_AT_ONCE = 512
 
 # Scores beyond the range of a long are clamped to these.
 LOWEST_SCORE, HIGHEST_SCORE = -(2**63) + 2, 2**63 - 1
@@ -42,7 +44,7 @@ def top_k(
     *,
     skip_own_id: bool = True,
     shard_rows: int = 16_384,
-    block_rows: int = 1_024,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """For each query its `k` best candidates, or all: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -76,7 +78,7 @@ def top_k(
         tiled(queries, one_of(blocks), each_of(shards))
         .cogroup(tiled(candidates, each_of(blocks), one_of(shards)))
         .applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, skip_own_id),
+            lambda block, shard: _search_tile(block, shard, k, skip_own_id),
             "query_id long, row_hash long, vec_id long, score long",
         )
     )
@@ -94,17 +96,24 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     shard = shard.sort_by("vec_id")
-    query_ids, candidate_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, candidates = _matrix(block["vector"]), _matrix(shard["vector"])
-    terms = min(queries.shape[1], candidates.shape[1])
-    postings = np.ascontiguousarray(candidates[:, :terms].T)
+    postings, candidate_ids = _matrix(shard["vector"]).T.copy(), shard["vec_id"].to_numpy()
+    return pa.concat_tables(
+        _search(block.slice(first, QUERIES_AT_ONCE), postings, candidate_ids, k, skip_own_id)
+        for first in range(0, max(len(block), 1), QUERIES_AT_ONCE)
+    )
+
 
+def _search(
+    block: pa.Table, postings: np.ndarray, candidate_ids: np.ndarray, k: int, skip_own_id: bool
+) -> pa.Table:
+    queries, query_ids = _matrix(block["vector"]), block["vec_id"].to_numpy()
+    terms = min(queries.shape[1], len(postings))
     best = _Best(len(queries), k)
     start, size = 0, FIRST_WINDOW
-    while start < len(candidates):
-        window = postings[:, start : start + size]
+    while start < len(candidate_ids):
+        window = postings[:terms, start : start + size]
         query, place, score = _scores_above(queries[:, :terms], window, best.thresholds)
         vec_id = candidate_ids[start + place]
         allowed = (vec_id != query_ids[query]) | (not skip_own_id)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.llm import search
 from tallymill.llm.search import HIGHEST_SCORE, LOWEST_SCORE, max_score, quantize, top_k
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -37,7 +38,8 @@ def test_pruning_loses_no_pair_above_the_threshold(spread):
 
 
 @pytest.mark.parametrize("spread", [1, 100])
-def test_shards_and_blocks_merge_to_the_exact_answer(spark, spread):
+def test_shards_and_blocks_merge_to_the_exact_answer(spark, monkeypatch, spread):
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 16)
     random = np.random.default_rng(2)
     rows = list(enumerate(random.integers(-spread, spread + 1, (600, 6)).tolist(), -20))
     rows += [(n, [spread] * 6) for n in range(1000, 1300)]
