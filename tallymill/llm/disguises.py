@@ -40,14 +40,13 @@ _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _BRACKETED = r"[(\[{{<] ?(?:{}) ?[)\]}}>]".format
 _BRACKETED_AT, _BRACKETED_DOT = _BRACKETED(f"{_AT}|@"), _BRACKETED(rf"{_DOT}|\.")
 _HIDDEN_DOT = rf" {{0,3}}{_BRACKETED_DOT} {{0,3}}| (?:{_DOT}|\.) |_(?:{_DOT})_"
+_HIDDEN_AT = rf" {{0,3}}{_BRACKETED_AT} {{0,3}}| @ |_(?:{_AT})_"
 _LABEL = "[a-z0-9-]{1,63}+"
-# A bare "at" is an everyday word. It counts only before a domain whose last dot is disguised too.
-_HIDDEN_DOMAIN = rf"{_LABEL}(?:(?:{_HIDDEN_DOT}|\.){_LABEL}){{0,4}}(?:{_HIDDEN_DOT})"
-_HIDDEN_AT = (
-    rf" {{0,3}}{_BRACKETED_AT} {{0,3}}| @ |_(?:{_AT})_"
-    rf"| (?:{_AT}) (?={_HIDDEN_DOMAIN}(?:{_TOP_LEVEL_DOMAINS})\b)"
+_DOMAIN = rf"(?:{_LABEL}(?P<last_dot>{_HIDDEN_DOT}|\.)){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
+_HIDDEN_SIGN = re.compile(
+    rf"(?=[ (\[{{<_])(?:(?P<at>{_HIDDEN_AT}| (?:{_AT}) (?={_DOMAIN}))|{_HIDDEN_DOT})", re.IGNORECASE
 )
-_HIDDEN_SIGN = re.compile(rf"(?=[ (\[{{<_])(?:(?P<at>{_HIDDEN_AT})|{_HIDDEN_DOT})", re.IGNORECASE)
+_NO_EVERYDAY_WORD = re.compile(r"[A-Za-z][._0-9][A-Za-z0-9]++\Z|[A-Za-z][0-9]\Z")
 
 _NAMES = "|".join(sorted(_DIGITS, key=len, reverse=True))
 _DIGIT_NAME = re.compile(rf"({_NAMES})(?:,? ?-?(?={_NAMES}))?", re.IGNORECASE)
@@ -119,9 +118,16 @@ def homoglyphs(text: str) -> Iterator[Edit]:
 
 
 def at_and_dot(text: str) -> Iterator[Edit]:
-    """Put the signs for the likes of "[at]", "(dot)" and " dot "."""
+    """Put the signs for the likes of "[at]", "(dot)" and " dot ".
+
+    A bare "at" counts only before a domain. Even then "find us at example.com" is no address, so
+    the last dot must be disguised too, or the "AT" be in capitals, or the name before it be odd.
+    """
     for match in _HIDDEN_SIGN.finditer(text):
-        yield *match.span(), "@" if match["at"] else "."
+        start, end = match.span()
+        doubtful = match["last_dot"] == "." and not match[0].isupper()
+        if not doubtful or _NO_EVERYDAY_WORD.search(text, start - 64, start):
+            yield start, end, "@" if match["at"] else "."
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.llm.batches import with_computed
 from tallymill.llm.columns import text_of
-from tallymill.llm.disguises import normalise
+from tallymill.llm.disguises import Normalised, normalise
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]+")
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -23,6 +23,7 @@ _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_ANY_NUMBER = re.compile(r"\+?[0-9](?:[ ().-]{0,2}[0-9])++")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(
@@ -78,9 +79,20 @@ def find_spans(text: str) -> list[Span]:
             nearest = bisect_left(plain, end, key=lambda span: span[1])
             if nearest == len(plain) or plain[nearest][0] > start:
                 spans.append(Span(kind, start, end, True))
+    if normalised.text != text:
+        spans += _spelled_phones(text, normalised)
     return sorted(spans, key=lambda span: span.start)
 
 
+def _spelled_phones(text: str, normalised: Normalised) -> Iterator[Span]:
+    """Ten digits could be any number, but whoever spells them out needs no + to give them away."""
+    for match in _ANY_NUMBER.finditer(normalised.text):
+        if 10 <= len(_digits(match[0])) <= 13 and not (match[0][0] == "+" or _IP.match(match[0])):
+            start, end = normalised.source_span(match.span())
+            if any(map(str.isalpha, text[start:end])):
+                yield Span("phone", start, end, True)
+
+
 def _redact(text: str) -> str:
     parts, done = [], 0
     for span in find_spans(text):

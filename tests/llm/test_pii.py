@@ -54,6 +54,8 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo.doe [at] example [dot] com"),
         ("email", "jo(AT)mail.example.org"),
         ("email", "jo dot doe at mail dot example dot com"),
+        ("email", "jo.doe at example.com"),
+        ("email", "jo AT mail.example.com"),
         ("email", "jo @ example . com"),
         ("email", "jо＠ехаmрlе。com"),
         ("email", "o\u200bﬃce@exam\u00adple.com"),
@@ -63,6 +65,7 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("card", "４１１１\u00a0١١١١–𝟏𝟏𝟏𝟏 1111"),
         ("card", "Four one one one 1111 1111 one-one-one-one"),
         ("phone", "plus one (two zero two) five five five 0 one 47"),
+        ("phone", "two zero two, five five five, zero one four seven"),
         ("phone", "+49 drei null zwei drei eins zwei fünf null null null"),
     ],
 )
