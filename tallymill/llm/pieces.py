@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallymill.llm.batches import bytes_of, cut_bytes
+from tallymill.llm.batches import bytes_of, cut_bytes, offsets_of
 
 # The split pattern of the GPT-2 family of vocabularies, and the contractions that it lists.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,11 +27,12 @@ class Splitter:
     """Holds the class of every code point, so that all executors cut alike."""
 
     def __init__(self) -> None:
-        points = range(sys.maxunicode + 1)
-        characters = pa.array("" if point in _SURROGATES else chr(point) for point in points)
-        self._classes = np.full(len(points), _OTHER, np.uint8)
+        points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
+        data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+        characters = cut_bytes(data, offsets_of(_utf8_lengths(points))).cast(pa.string())
+        self._classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
         for kind, test in _CLASS_TESTS.items():
-            self._classes[np.asarray(pc.call_function(test, [characters]))] = kind
+            self._classes[points[np.asarray(pc.call_function(test, [characters]))]] = kind
         self._classes[_SEPARATOR_CONTROLS] = _OTHER
 
     def split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -67,5 +68,9 @@ class Splitter:
         classes = np.frombuffer(bytearray(data).translate(self._classes[:256].tobytes()), np.uint8)
         wide = np.flatnonzero(data >= 0x80)
         points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-        classes[wide] = self._classes[points].repeat(2 + (points >= 0x800) + (points >= 0x10000))
+        classes[wide] = self._classes[points].repeat(_utf8_lengths(points))
         return classes
+
+
+def _utf8_lengths(points: np.ndarray) -> np.ndarray:
+    return np.searchsorted([0, 0x80, 0x800, 0x10000], points, side="right")
