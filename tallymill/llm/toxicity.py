@@ -29,6 +29,9 @@ from tallymill.sources.workspace import materialize, scratch_scope
 STEM_LENGTHS = (4, 5, 6, 8, 32)
 # The G statistic that a feature with no bearing on the label reaches once in a thousand times.
 MIN_G_STATISTIC = 10.8
+# In a large sample even everyday words pass that test. A feature must also be this many times as
+# common in toxic texts as in others.
+MIN_LIFT = 2
 
 _FIT_STEPS, _FIRST_STEP_SIZE = 400, 0.5
 
@@ -138,7 +141,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
         examples.mapInArrow(_count_features, "feature string, texts long, toxic long")
         .groupBy("feature")
         .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
-        .where(toxic * all_texts > texts * all_toxic)
+        .where(toxic * (all_texts - all_toxic) >= MIN_LIFT * (texts - toxic) * all_toxic)
         .withColumn("g", 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_texts))))
         .where(F.col("g") >= MIN_G_STATISTIC)
         .orderBy(F.desc("g"), "feature")
