@@ -88,9 +88,10 @@ def _id_ranges(sightings: DataFrame, count: int) -> list[Column]:
 
 
 def _without_repeats(docs: DataFrame, sightings: DataFrame, index: LineIndex) -> DataFrame:
+    repeated = index.repeated_lines().withColumnRenamed("line", "key")
+    sightings, line = look_up(sightings, F.col("line"), repeated)
     drops = (
-        sightings.join(index.repeated_lines(), "line")
-        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        sightings.where(line.isNotNull() & ~F.col("doc_id").eqNullSafe(line["keeper"]))
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(F.collect_set("position").alias("positions"))
     )
