@@ -101,9 +101,11 @@ def look_up(rows: DataFrame, key: Column, lookup: DataFrame) -> tuple[DataFrame,
     Returns the joined rows and that struct's column, which the caller drops when done. `lookup` has
     one row per key, so adaptive execution is free to split the rows of a hot key over many tasks.
     """
-    name = spare_name()
-    found = F.col(name)
-    return rows.join(lookup.select(F.struct("*").alias(name)), key == found["key"], "left"), found
+    name, probe = spare_name(), spare_name()
+    found, entries = F.col(name), lookup.select(F.struct("*").alias(name))
+    # As a column, the key is computed once, and what it is made from need not be shuffled.
+    joined = rows.withColumn(probe, key).join(entries, F.col(probe) == found["key"], "left")
+    return joined.drop(probe), found
 
 
 def fits_broadcast(table: DataFrame) -> bool:
