@@ -23,7 +23,7 @@ from tallymill.llm.html_tree import CONTAINERS, HEADINGS, Block, Box, parse
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 # A paragraph earns a point on reaching the first length, and one for each multiple of the second.
 PARAGRAPH_CHARS, CHARS_PER_POINT = 25, 100
-# The factor for a container that is marked up as content.
+# The factor for lying within what is marked up as content, and again for lying under a headline.
 CONTENT_BONUS = 2
 # A sibling continues the article if its own paragraphs earn a share of the article's points: the
 # first if it has the same markup, and otherwise the second.
@@ -81,14 +81,10 @@ def main_text(html: str) -> str:
     blocks = _without_furniture(boxes, blocks)
     tallies = _tally(boxes, blocks)
     _award_points(boxes, blocks, tallies)
-    article = _with_siblings(_best_container(boxes, tallies), boxes, tallies)
-    inside = _within(article, boxes)
-    menus = [
-        box
-        for box in inside
-        if box.tag in _MENU_TAGS and tallies[box].link_density > MENU_LINK_DENSITY
-    ]
-    kept = inside - _within(menus, boxes)
+    best = _best_container(boxes, tallies)
+    inside = _within(_with_siblings(best, boxes, tallies), boxes)
+    inserts = (box for box in inside if _is_insert(box, tallies[box], tallies[best]))
+    kept = inside - _within(inserts, boxes)
     return "\n\n".join(block.text for block in blocks if block.box in kept)
 
 
@@ -137,11 +133,9 @@ def _award_points(boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _
     container_of = {boxes[0]: boxes[0], None: None}
     for box in boxes[1:]:
         outer = container_of[box.parent]
-        if tallies[box].chars == tallies[outer].chars:
-            outer.content |= box.content
-        elif box.tag in CONTAINERS:
-            outer = box
-        container_of[box] = outer
+        is_new_level = box.tag in CONTAINERS and tallies[box].chars < tallies[outer].chars
+        container_of[box] = box if is_new_level else outer
+        outer.content |= box.content and tallies[box].chars == tallies[outer].chars
 
     for box, text, link_chars in blocks:
         length = len(text) - link_chars
@@ -157,9 +151,11 @@ def _award_points(boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _
 
 def _best_container(boxes: list[Box], tallies: Mapping[Box, _Tally]) -> Box:
     """The highest-scoring container or, if it is a section of an <article>, all of that."""
+    content = (box for box in boxes if box.content)
+    favoured = _within(content, boxes), _within(_headed_boxes(boxes, tallies), boxes)
 
     def score(box: Box) -> float:
-        bonus = CONTENT_BONUS ** (box.content + tallies[box].has_title * (box is not boxes[0]))
+        bonus = CONTENT_BONUS ** sum(box in region for region in favoured)
         return tallies[box].points * (1 - tallies[box].link_density) * bonus
 
     best = outer = max(boxes, key=score)
@@ -168,6 +164,16 @@ def _best_container(boxes: list[Box], tallies: Mapping[Box, _Tally]) -> Box:
     return outer or best
 
 
+def _headed_boxes(boxes: list[Box], tallies: Mapping[Box, _Tally]) -> Iterable[Box]:
+    """The boxes around each <h1>, out to the first that has other text as well."""
+    headline_chars = {}
+    for box in reversed(boxes[1:]):
+        chars = tallies[box].chars
+        if chars and (box.tag == "h1" or chars == headline_chars.get(box)):
+            headline_chars[box.parent] = chars
+    return headline_chars.keys()
+
+
 def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, _Tally]) -> list[Box]:
     """`best`, a headline before it, and the paragraphs and containers beside it that are prose."""
     siblings = [box for box in boxes if box.parent is best.parent]
@@ -192,6 +198,12 @@ def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, _Tally]) -
     return [box for box in siblings if box is best or continues(box)]
 
 
+def _is_insert(box: Box, tally: _Tally, article: _Tally) -> bool:
+    """Whether a part of the article is a list of links, or a short appeal with a button."""
+    is_appeal = box.has_control and tally.chars < min(3 * CHARS_PER_POINT, article.chars / 2)
+    return box.tag in _MENU_TAGS and (is_appeal or tally.link_density > MENU_LINK_DENSITY)
+
+
 def _within(roots: Iterable[Box], boxes: list[Box]) -> set[Box]:
     """`roots` and all boxes inside them."""
     found = set(roots)

@@ -20,6 +20,7 @@ _BLOCKS = HEADINGS | CONTAINERS | _words(
     " summary table tbody tfoot th thead tr ul"
 )
 _EMPTY = _words("area base br col embed hr img input link meta param source track wbr")
+_CONTROLS = _words("button input select")
 _FRAME = _words("html head body")
 _NEVER_PROSE = _words(
     "aside audio button canvas datalist dialog footer iframe label menu nav noscript object select"
@@ -81,6 +82,7 @@ class Box:
     classes: str = ""
     furniture: bool = False
     content: bool = False
+    has_control: bool = False
 
 
 class Block(NamedTuple):
@@ -134,6 +136,8 @@ class _TreeBuilder:
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._line_break()
+        elif tag in _CONTROLS and not self._open[-1].skipped:
+            self._open[-1].box.has_control = True
         if tag in _IMPLIED_ENDS:
             self._end_element(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:

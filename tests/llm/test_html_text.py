@@ -1,5 +1,7 @@
 """All pages here are made up."""
 
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,6 +87,38 @@ def test_the_article_and_nothing_else(name):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+def random_page(random):
+    """A page whose markup gives nothing away, and the blocks of its article."""
+
+    def words(fewest, most):
+        return prose(random.random(), random.randint(fewest, most)).replace(" the", ", the")
+
+    def div(*parts):
+        name = random.choice([f"c{random.randrange(9999)}"] * 3 + [""])
+        inner = f"<div class='{name}'>{''.join(parts)}</div>"
+        return div(inner) if random.random() < 0.2 else inner
+
+    def links(count):
+        return "<ul>" + "".join(f"<li><a href=/>{words(1, 8)}</a>" for _ in range(count)) + "</ul>"
+
+    title, paragraphs = words(3, 9), [words(5, 120) for _ in range(random.randint(3, 9))]
+    body = [f"<p>{paragraph}</p>" for paragraph in paragraphs]
+    for inserted in (div(links(3)), div(f"<p>{words(8, 20)}</p><input><button>Join</button>")):
+        body.insert(random.randrange(1, len(body)), inserted)
+    article = div(f"<h1>{title}</h1>", *random.choice([body, [div(*body)]]))
+    comments = [div(f"<a href=/>Jo</a><p>{words(5, 50)}</p>") for _ in range(random.randrange(7))]
+    sidebar = div(f"<h3>{words(1, 3)}</h3><p>{words(10, 25)}</p>", links(6))
+    notice = div(f"<p>{words(15, 40)}</p><button>Accept</button>")
+    columns = random.sample([article + div(*comments), sidebar], 2)
+    middle = f"<div id={random.choice(['content', 'x'])}>{''.join(columns)}</div>"
+    return notice + div(links(8)) + middle + div(words(5, 20), links(3)), [title, *paragraphs]
+
+
+def test_scores_alone_find_nearly_all_articles_exactly():
+    pages = [random_page(Random(seed)) for seed in range(300)]
+    assert sum(main_text(html) == "\n\n".join(blocks) for html, blocks in pages) >= 285
+
+
 TAGS = "p div a li ul td table nav form article h1 b br script title svg".split()
 MARKUP = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), *"<>&;\" x", "<![", "<!--"]
 
