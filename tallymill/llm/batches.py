@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some twenty times the bytes of the texts they describe.
-DEFAULT_BATCH_BYTES = 6 << 20
+DEFAULT_BATCH_BYTES = 4 << 20
 
 STALL_SECONDS, MAX_BATCHES_AHEAD = 1.0, 8
 
@@ -37,7 +37,9 @@ def with_computed(
 
     @F.arrow_udf(data_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return without_stalls(compute_all, batches)
+        yield from without_stalls(compute_all, batches)
+        # Workers outlive their tasks, and would otherwise sit idle on their peak memory.
+        pa.default_memory_pool().release_unused()
 
     # Spark would evaluate a deterministic function anew for each filter and column that uses it.
     return rows.withColumn(name, computed.asNondeterministic()(*inputs))
