@@ -35,10 +35,12 @@ _COMMAS = ",，、،"
 _SENTENCE_END = re.compile(r"[.!?。](?: |$)")
 # What readers' comments are headed with, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)"
-    r"[\d ():]*",
+    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)[\d ():]*"
+    r"|(?=.*\d)[\d ]*(?:replies|responses)[\d ():]*|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+# What stands over an advert, in the same languages.
+_ADVERT_LABELS = {"advertisement", "anzeige", "werbung", "publicité", "publicidad"}
 _MENU_TAGS = CONTAINERS - {"td"} | {"body", "ul", "ol", "dl", "table"}
 
 
@@ -89,26 +91,60 @@ def main_text(html: str) -> str:
 
 
 def _without_furniture(boxes: list[Box], blocks: list[Block]) -> list[Block]:
-    """Drop what is marked up as furniture, except a wrapper such as a form around the page."""
+    """Drop what is marked up as furniture, except a wrapper such as a form around the page.
+
+    A wrapper has most of the page's text, and either the headline or the only possible article.
+    """
     tallies = _tally(boxes, blocks)
-    page_chars = tallies[boxes[0]].chars
-    has_title = tallies[boxes[0]].has_title
+    page = tallies[boxes[0]]
+    marked = [box for box in boxes if box.furniture]
+    doubtful = _within(marked, boxes)
+    has_other_article = any(
+        box.tag in ("article", "h1") for box in boxes if box not in doubtful
+    ) or any(
+        len(text) - link_chars >= CHARS_PER_POINT
+        for box, text, link_chars in blocks
+        if box not in doubtful
+    )
 
     def is_wrapper(box: Box) -> bool:
-        holds_article = tallies[box].has_title or (box.tag == "form" and not has_title)
-        return holds_article and tallies[box].chars > max(page_chars / 2, 2 * CHARS_PER_POINT)
+        is_form = box.tag == "form"
+        holds_article = tallies[box].has_title or (is_form and not page.has_title)
+        holds_article |= (is_form or box.content) and not has_other_article
+        return holds_article and tallies[box].chars > max(page.chars / 2, 2 * CHARS_PER_POINT)
+
+    dropped = (box for box in marked if not is_wrapper(box))
+    furniture = _within([*dropped, *_comment_sections(boxes, blocks, tallies)], boxes)
+    return [it for it in blocks if it.box not in furniture and not _is_advert_label(it)]
 
-    marked = [box for box in boxes if box.furniture and not is_wrapper(box)]
-    furniture = _within([*marked, *_comment_sections(boxes, blocks)], boxes)
-    return [block for block in blocks if block.box not in furniture]
 
+def _is_advert_label(block: Block) -> bool:
+    return block.box.tag in ("p", "div") and block.text.lower() in _ADVERT_LABELS
 
-def _comment_sections(boxes: list[Box], blocks: list[Block]) -> list[Box]:
-    """The boxes that open with a heading such as "3 comments", however they are marked up."""
+
+def _comment_sections(
+    boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _Tally]
+) -> Iterable[Box]:
+    """The boxes under a heading such as "3 comments", however they are marked up.
+
+    A heading that opens its box stands for all of that. One that follows an article in the same box
+    stands for its later siblings, up to the next heading of its rank or above.
+    """
     headings = {
         box for box, text, _ in blocks if box.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text)
     }
-    return [box for box, first in pairwise(boxes[1:]) if first in headings and first.parent is box]
+    chars_before, open_rank = defaultdict(int), {}
+    for previous, box in pairwise(boxes if headings else ()):
+        parent = box.parent
+        if box in headings and previous is parent and parent is not boxes[0]:
+            yield parent
+        elif box in headings and chars_before[parent] >= 2 * CHARS_PER_POINT:
+            open_rank[parent] = box.tag
+        elif box.tag in HEADINGS and box.tag <= open_rank.get(parent, ""):
+            del open_rank[parent]
+        if parent in open_rank:
+            yield box
+        chars_before[parent] += tallies[box].chars - tallies[box].link_chars
 
 
 def _tally(boxes: list[Box], blocks: list[Block]) -> Mapping[Box, _Tally]:

@@ -66,8 +66,11 @@ _RAW_TEXT_ENDS = {
     for tag in ("script", "style", "textarea", "title")
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "tag-social" say what an element has, not what it is.
-_MODIFIER_CLASS = re.compile(r"(?<![^\s-])(?:has|with|without|no|tag|category)-\S+")
+# Classes such as "has-sidebar" or "comments-open" say what an element has, not what it is.
+_MODIFIER_CLASS = re.compile(
+    r"(?<![^\s-])(?:has|with|without|no|tag|category)-\S+"
+    r"|(?<!\S)[a-z]++-(?:free|open|closed|enabled|disabled)(?!\S)"
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight are already beyond the last code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -172,7 +175,7 @@ class _TreeBuilder:
 
     def _start_element(self, tag: str, attributes: dict[str, str]) -> None:
         outer, box = self._open[-1], self._open[-1].box
-        words = _name_words(attributes)
+        words = _name_words(tag, attributes)
         furniture = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
         skipped = outer.skipped or tag in _NEVER_PROSE or _is_hidden(attributes)
         if tag not in _BLOCKS:
@@ -215,8 +218,10 @@ class _TreeBuilder:
             self._parts, self._link_chars = [], 0
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes[it] for it in ("class", "id", "itemprop") if it in attributes)
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    # The id of a heading, such as "side-effects", repeats its text and says nothing of its role.
+    naming = ("class", "itemprop") if tag in HEADINGS else ("class", "id", "itemprop")
+    names = " ".join(attributes[it] for it in naming if it in attributes)
     return {word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names))}
 
 

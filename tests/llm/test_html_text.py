@@ -58,6 +58,32 @@ PAGES = {
         <p>{A}<p>{B}</div><div class=sidebar><p>{prose(2, 20)}</div></div></form>""",
         ["Title", A, B],
     ),
+    "wrapped in furniture, without a headline": (
+        f"<div class=content-sidebar-wrap><div><p>{A}<p>{B}</div><div class=sidebar>{NOISE}",
+        [A, B],
+    ),
+    "in a form below the site's name": (
+        f"<header><h1>Site</h1></header><form><div><h2>Title</h2><p>{A}<p>{B}</div></form>",
+        ["Title", A, B],
+    ),
+    "a short article with long comments": (
+        f"<article><p>Short.</article><div class=post-comments>{f'<p>{NOISE}' * 9}</div>",
+        ["Short."],
+    ),
+    "classes that tell a state": (
+        f"<div>{prose(3, 20)}</div><article class='post comments-open ad-free'><p>{A}<p>{B}",
+        [A, B],
+    ),
+    "comments that follow in the same box": (
+        f"<article><h1>Title</h1><p>{A}<h3>2 Comments</h3><h4>Jo</h4><p>{NOISE}<div>{NOISE}</div>"
+        f"<h2>Update</h2><p>{B}<div><h3>Leave a Reply</h3><p>{NOISE}</div></article>",
+        ["Title", A, "Update", B],
+    ),
+    "headings that only sound like furniture": (
+        f"<article><p>{A}<h2 id=side-effects>Side effects</h2><p>{B}<h2>Responses</h2><p>{C}",
+        [A, "Side effects", B, "Responses", C],
+    ),
+    "an advert's label": (f"<article><p>{A}<div>ADVERTISEMENT</div><p>{B}</article>", [A, B]),
     "broken inline markup": (
         f"<div><p><b>{A}<br><p>{B}</b> and</i> more</p></span><p>{C}",
         [A, f"{B} and more", C],
