@@ -9,6 +9,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from html import unescape
 
 # The characters from start up to end are to be replaced by the text.
 Edit = tuple[int, int, str]
@@ -30,32 +31,48 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
+_REPEATS = {"double": 2, "triple": 3}
+# Latin letters that pass for digits among other digits.
+_DIGIT_LOOKALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 
 # The names of @ and of the dot in the same languages, and the commonest top-level domains.
 _AT = "at|ät|arobase|arroba"
 _DOT = "dot|punkt|point|punto"
-_TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|us|uk|ca|au|de|fr|es|ch|nl|ru|cn|jp|br"
+_TOP_LEVEL_DOMAINS = (
+    "com|org|net|edu|gov|info|biz|dev|xyz|io|co|eu|us|uk|ca|au|de|fr|es|ch|nl|ru|cn|jp|br"
+    "|se|dk|fi|pl|cz|pt|ie|nz|mx|ar|za|kr"
+)
 
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
-_BRACKETED = r"[(\[{{<] ?(?:{}) ?[)\]}}>]".format
+_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);")
+_BRACKETED = r"[(\[{{<]{{1,2}} ?(?:{}) ?[)\]}}>]{{1,2}}".format
 _BRACKETED_AT, _BRACKETED_DOT = _BRACKETED(f"{_AT}|@"), _BRACKETED(rf"{_DOT}|\.")
-_HIDDEN_DOT = rf" {{0,3}}{_BRACKETED_DOT} {{0,3}}| (?:{_DOT}|\.) |_(?:{_DOT})_"
+_HIDDEN_DOT = (
+    rf" {{0,3}}{_BRACKETED_DOT} {{0,3}}| {{1,3}}(?:{_DOT}|\.) {{1,3}}|[_-](?:{_DOT})[_-]"
+)
 _HIDDEN_AT = rf" {{0,3}}{_BRACKETED_AT} {{0,3}}| @ |_(?:{_AT})_"
-_LABEL = "[a-z0-9-]{1,63}+"
+_LABEL = rf"(?:[a-z0-9]|-(?!(?:{_DOT})-)){{1,63}}+"
 _DOMAIN = rf"(?:{_LABEL}(?P<last_dot>{_HIDDEN_DOT}|\.)){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
+_AT_BEFORE_DOMAIN = rf"(?:%40|\(a\)|(?P<bare> {{1,3}}(?:{_AT}) {{1,3}}|-(?:{_AT})-))(?={_DOMAIN})"
 _HIDDEN_SIGN = re.compile(
-    rf"(?=[ (\[{{<_])(?:(?P<at>{_HIDDEN_AT}| (?:{_AT}) (?={_DOMAIN}))|{_HIDDEN_DOT})", re.IGNORECASE
+    rf"(?=[ (\[{{<_%-])(?:(?P<at>{_HIDDEN_AT}|{_AT_BEFORE_DOMAIN})|{_HIDDEN_DOT})", re.IGNORECASE
 )
 _NO_EVERYDAY_WORD = re.compile(r"[A-Za-z][._0-9][A-Za-z0-9]++\Z|[A-Za-z][0-9]\Z")
 
-_NAMES = "|".join(sorted(_DIGITS, key=len, reverse=True))
-_DIGIT_NAME = re.compile(rf"({_NAMES})(?:,? ?-?(?={_NAMES}))?", re.IGNORECASE)
+_TIMES, _SINGLE = "|".join(_REPEATS), "|".join(sorted(_DIGITS, key=len, reverse=True))
+_NAMES = rf"(?:(?:{_TIMES})[ -])?(?:{_SINGLE})"
+_DIGIT_NAME = re.compile(
+    rf"(?:(?P<times>{_TIMES})[ -])?(?P<digit>{_SINGLE})(?:,? ?-?(?={_NAMES}))?", re.IGNORECASE
+)
 _SPELLED_NUMBER = re.compile(
     rf"(?<![^\W\d_])(?:{_NAMES})(?P<more>(?:[ (),.0-9-]{{0,24}}+(?:{_NAMES}))*)(?![^\W\d_])",
     re.IGNORECASE,
 )
 _NUMERAL_BEFORE = re.compile(r"[0-9][ ().-]{0,2}\Z")
 _NUMERAL_AFTER = re.compile(r"[ ().-]{0,2}[0-9]")
+_LETTER_BESIDE_NUMERAL = re.compile(r"[0-9](?:(?<=[OoIl].)|[OoIl])")
+_MIXED_NUMBER = re.compile(r"(?<![^\W_])[OoIl]*+[0-9][0-9OoIl]*+(?![^\W_])")
 _SPELLED_PLUS = re.compile(r"[Pp](?<!\w.)(?i:lus) ?(?=[0-9])")
 
 
@@ -104,11 +121,18 @@ class Normalised:
 def normalise(text: str) -> Normalised:
     """Run all transducers in turn, so that disguises may be layered."""
     normalised = Normalised(text)
-    for transducer in (homoglyphs, at_and_dot, spelled_digits, spelled_plus):
+    characters = (character_references, homoglyphs, letters_as_digits)
+    for transducer in (*characters, at_and_dot, spelled_digits, spelled_plus):
         normalised = normalised.edited(transducer(normalised.text))
     return normalised
 
 
+def character_references(text: str) -> Iterator[Edit]:
+    """Decode the likes of "&#64;", with which web pages hide addresses from harvesters."""
+    for match in _REFERENCE.finditer(text):
+        yield *match.span(), unescape(match[0])
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Put ASCII for characters that look like it or mean the same, and drop invisible ones."""
     plain = {it: _plain_form(it) for it in set(_UNUSUAL_CHARACTER.findall(text))}
@@ -117,6 +141,15 @@ def homoglyphs(text: str) -> Iterator[Edit]:
             yield *match.span(), plain[match[0]]
 
 
+def letters_as_digits(text: str) -> Iterator[Edit]:
+    """Put 0 for O and 1 for l or I in a word that has numerals and no other letters."""
+    if _LETTER_BESIDE_NUMERAL.search(text):
+        for match in _MIXED_NUMBER.finditer(text):
+            for position, character in enumerate(match[0], match.start()):
+                if digit := _DIGIT_LOOKALIKES.get(character):
+                    yield position, position + 1, digit
+
+
 def at_and_dot(text: str) -> Iterator[Edit]:
     """Put the signs for the likes of "[at]", "(dot)" and " dot ".
 
@@ -125,7 +158,7 @@ def at_and_dot(text: str) -> Iterator[Edit]:
     """
     for match in _HIDDEN_SIGN.finditer(text):
         start, end = match.span()
-        doubtful = match["last_dot"] == "." and not match[0].isupper()
+        doubtful = match["bare"] and match["last_dot"] == "." and not match[0].isupper()
         if not doubtful or _NO_EVERYDAY_WORD.search(text, start - 64, start):
             yield start, end, "@" if match["at"] else "."
 
@@ -141,7 +174,8 @@ def spelled_digits(text: str) -> Iterator[Edit]:
         numerals = _NUMERAL_BEFORE.search(text, start - 3, start), _NUMERAL_AFTER.match(text, end)
         if number["more"] or all(numerals) or any(it and " " not in it[0] for it in numerals):
             for name in _DIGIT_NAME.finditer(text, start, end):
-                yield *name.span(), _DIGITS.get(name[1].casefold(), name[0])
+                times = _REPEATS.get((name["times"] or "").casefold(), 1)
+                yield *name.span(), times * _DIGITS.get(name["digit"].casefold(), "") or name[0]
 
 
 def spelled_plus(text: str) -> Iterator[Edit]:

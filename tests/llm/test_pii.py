@@ -38,6 +38,7 @@ def plain_spans(text):
 
 PARTS = [*"a@@..+-_ (é😀", "0", "1.", "255", "256", "0000", "4111", "1111", "b.c", "x@y.z"]
 DISGUISES = [" [at] ", " dot ", "one ", "ſix", "FİVE", "７", "\u200b", "а", "ﬁ", "plus "]
+DISGUISES += ["&#64;", "&#1;", "%40", "O", "l", "double ", "-dot-"]
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -59,6 +60,15 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo @ example . com"),
         ("email", "jо＠ехаmрlе。com"),
         ("email", "o\u200bﬃce@exam\u00adple.com"),
+        ("email", "jo  at  example  dot  se"),
+        ("email", "jo-at-example-dot-com"),
+        ("email", "jo {{at}} example {{dot}} com"),
+        ("email", "jo(a)example.com"),
+        ("email", "jo%40example.com"),
+        ("email", "&#106;o&#x40;example&period;co&#109;"),
+        ("card", "4lll 1111 1I11 111l"),
+        ("phone", "+1 2O2 555 O147"),
+        ("phone", "+1 two oh two triple five oh one double-four"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "192.0.2.seven"),
@@ -83,6 +93,7 @@ def test_a_disguised_identifier_is_found_where_it_stands(kind, disguised):
         "We are at example.com, open at 9. Someone said nine one one.",
         "Это обычный текст, 2 раза.",
         "Version one dot two dot three",
+        "See 12(a) U.S.C, logo%402x.png and work-at-home.com. Oh, double one lol, 5l of oil.",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
@@ -103,7 +114,9 @@ def test_a_replacement_maps_back_to_all_that_it_replaced():
     assert [normalised.source_span((at, at + 1)) for at in range(3)] == [(0, 1), (1, 7), (7, 8)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "@", "a@", "+1(", " ", "one", " at x dot", "0"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "@", "a@", "+1(", " ", "one", " at x dot", "0", "1l"]
+)
 def test_long_runs_take_linear_time(unit):
     assert isinstance(find_spans(unit * 100_000 + ".1.1.1x"), list)
 
