@@ -1,9 +1,10 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-The model is a logistic regression on which words and word stems a text has. No weight is negative,
-so padding an insult with harmless prose does not hide it. Since abuse often names its targets, an
-ordinary model learns their names as signs of abuse. Here each labelled sentence with such a name is
-paired with the same sentence about other groups, and any difference in log odds is penalised.
+The model is a logistic regression on which words and word stems a text has, and which of them recur
+in it. No weight is negative, so padding with harmless prose cannot hide that an insult is there.
+Since abuse often names its targets, an ordinary model learns their names as signs of abuse. Here
+each labelled sentence with such a name is paired with the same sentence about other groups, and any
+difference in log odds is penalised.
 
 Features are counted and chosen on the cluster, from a bounded sample of labelled documents. Only
 the sample's chosen features are collected to fit the weights. Scoring shuffles nothing.
@@ -20,13 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import list_offsets, prepare_tasks, split_words, with_computed
+from tallymill.llm.batches import (
+    list_offsets,
+    offsets_of,
+    prepare_tasks,
+    split_words,
+    with_computed,
+)
 from tallymill.llm.columns import broadcast_if_few, fingerprint, text_of
 from tallymill.llm.identity_terms import IDENTITY_TERMS, TermSwapper
 from tallymill.sources.workspace import materialize, scratch_scope
 
 # A word and the space after it, cut to each of these lengths, give its features.
 STEM_LENGTHS = (4, 5, 6, 8, 32)
+# Any long text may have a doubtful stem by chance. A stem recurs if a text has it twice or more,
+# and at least once in so many words. That is a feature of its own, named by the stem and the mark.
+RECURRENCE_WORDS, RECURRENCE_MARK = 100, "+"
 # The G statistic that a feature with no bearing on the label reaches once in a thousand times.
 MIN_G_STATISTIC = 10.8
 # In a large sample even everyday words pass that test. A feature must also be this many times as
@@ -112,19 +122,38 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _features_of(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
     """The `known` features, by default all that occur, and the indices of those in each text."""
+    wanted = None if known is None else pc.utf8_rtrim(known, RECURRENCE_MARK).unique()
+    stems, text, stem, recurs = _stems_of(texts, wanted)
+    marked = pc.binary_join_element_wise(stems, RECURRENCE_MARK, "")
+    if known is None:
+        known = pa.concat_arrays([stems, marked.take(np.unique(stem[recurs]))])
+    present, recurring = (pc.index_in(it, known).fill_null(-1).to_numpy() for it in (stems, marked))
+
+    feature = np.stack([present[stem], np.where(recurs, recurring[stem], -1)], axis=1)
+    is_known = feature >= 0
+    offsets = offsets_of(np.bincount(text.repeat(is_known.sum(axis=1)), minlength=len(texts)))
+    return known, pa.ListArray.from_arrays(offsets.astype(np.int32), feature[is_known])
+
+
+def _stems_of(
+    texts: pa.Array, wanted: pa.Array | None
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The `wanted` stems or all, and by text for each that it has: text, stem and if it recurs."""
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
     distinct, words, offsets = split_words(letters)
     ended = pc.binary_join_element_wise(distinct.cast(pa.string()), "", " ")
     stems = pa.concat_arrays([pc.utf8_slice_codeunits(ended, 0, it) for it in STEM_LENGTHS])
-    known = stems.unique() if known is None else known
-    of_word = pc.index_in(stems, known).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS), -1)
+    wanted = stems.unique() if wanted is None else wanted
+    of_word = pc.index_in(stems, wanted).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS), -1)
+    # A short word is the same stem at several lengths, and must count only once.
+    of_word = np.where(np.diff(of_word, axis=0, prepend=-1) == 0, -1, of_word)
 
     places = np.flatnonzero((of_word >= 0).any(axis=0)[words])
-    text, feature = np.searchsorted(offsets, places, side="right") - 1, of_word[:, words[places]]
-    pairs = np.sort((text << 32 | feature)[feature >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    text_offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
-    return known, pa.ListArray.from_arrays(text_offsets.astype(np.int32), pairs.astype(np.int32))
+    text, stem = np.searchsorted(offsets, places, side="right") - 1, of_word[:, words[places]]
+    pairs, times = np.unique((text << 32 | stem)[stem >= 0], return_counts=True)
+    text = pairs >> 32
+    recurs = (times > 1) & (times * RECURRENCE_WORDS >= np.diff(offsets)[text])
+    return wanted, text, pairs.astype(np.int32), recurs
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:

@@ -45,7 +45,7 @@ def test_toxicity_on_held_out_labels(spark, sample_dir):
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     judged = scored.join(queries.read(spark, folder, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
-    assert flagged[0] < 0.01 and flagged[1] > 0.8
+    assert flagged[0] < 0.01 and flagged[1] > 0.9
 
 
 def test_near_duplicate_groups(spark, sample_dir, documents):

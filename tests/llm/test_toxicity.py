@@ -54,6 +54,17 @@ def test_odd_rows_are_scored_and_length_hides_nothing(spark, model):
     assert score_toxicity(texts(spark, []), model).collect() == []
 
 
+def test_a_stem_that_recurs_counts_where_a_stray_one_does_not(spark):
+    abuse = [f"{prose(n)} pigs{n} pigs{n + 1}" for n in range(40)]
+    farming = [f"{prose(n, 400)} pigs{n} pigs{n + 1}" for n in range(40, 100)]
+    others = [prose(n) + " pigs" * (n % 2) for n in range(100, 400)]
+    toxic = labels(spark, [(n, int(n < len(abuse))) for n in range(400)])
+    model = train_toxicity(texts(spark, enumerate(abuse + farming + others)), toxic)
+
+    twice, *stray = scores(model, "pigsy, pigsy", "pigs", f"{prose(0, 400)} pigsy, pigsy")
+    assert twice > 0.8 and max(stray) < 0.1
+
+
 def test_repeated_null_and_unknown_rows_do_not_change_the_model(spark, biased, model):
     docs, toxic = biased
     docs = docs.union(docs).union(texts(spark, [(None, "idiot"), (900, "idiot")]))
