@@ -34,8 +34,8 @@ from tallymill.sources.workspace import materialize, scratch_scope
 
 # A word and the space after it, cut to each of these lengths, give its features.
 STEM_LENGTHS = (4, 5, 6, 8, 32)
-# Any long text may have a doubtful stem by chance. A stem recurs if a text has it twice or more,
-# and at least once in so many words. That is a feature of its own, named by the stem and the mark.
+# Any long text may have a doubtful stem by chance. A stem recurs if, anywhere in a text, it comes
+# again within so many words. That is a feature of its own, named by the stem and the mark.
 RECURRENCE_WORDS, RECURRENCE_MARK = 100, "+"
 # The G statistic that a feature with no bearing on the label reaches once in a thousand times.
 MIN_G_STATISTIC = 10.8
@@ -149,11 +149,15 @@ def _stems_of(
     of_word = np.where(np.diff(of_word, axis=0, prepend=-1) == 0, -1, of_word)
 
     places = np.flatnonzero((of_word >= 0).any(axis=0)[words])
-    text, stem = np.searchsorted(offsets, places, side="right") - 1, of_word[:, words[places]]
-    pairs, times = np.unique((text << 32 | stem)[stem >= 0], return_counts=True)
-    text = pairs >> 32
-    recurs = (times > 1) & (times * RECURRENCE_WORDS >= np.diff(offsets)[text])
-    return wanted, text, pairs.astype(np.int32), recurs
+    stem = of_word[:, words[places]].astype(np.int64)
+    # In order of stem and then place, each use of a stem is followed by the next one.
+    uses = np.sort((stem << 32 | places)[stem >= 0])
+    place = uses.astype(np.int32)
+    text = np.arange(len(texts)).repeat(np.diff(offsets))[place]
+    pairs, pair = np.unique(text << 32 | uses >> 32, return_inverse=True)
+    soon_again = (np.diff(pair) == 0) & (np.diff(place) <= RECURRENCE_WORDS)
+    recurs = np.bincount(pair[1:][soon_again], minlength=len(pairs)) > 0
+    return wanted, pairs >> 32, pairs.astype(np.int32), recurs
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:

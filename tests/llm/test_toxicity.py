@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.identity_terms import TermSwapper
-from tallymill.llm.toxicity import score_toxicity, train_toxicity
+from tallymill.llm.toxicity import RECURRENCE_WORDS, ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.support import LONG_TEXT, ODD_ROWS, prose, texts
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -56,13 +56,33 @@ def test_odd_rows_are_scored_and_length_hides_nothing(spark, model):
 
 def test_a_stem_that_recurs_counts_where_a_stray_one_does_not(spark):
     abuse = [f"{prose(n)} pigs{n} pigs{n + 1}" for n in range(40)]
-    farming = [f"{prose(n, 400)} pigs{n} pigs{n + 1}" for n in range(40, 100)]
+    farming = [f"pigs{n} {prose(n, 400)} pigs{n + 1}" for n in range(40, 100)]
     others = [prose(n) + " pigs" * (n % 2) for n in range(100, 400)]
     toxic = labels(spark, [(n, int(n < len(abuse))) for n in range(400)])
     model = train_toxicity(texts(spark, enumerate(abuse + farming + others)), toxic)
 
-    twice, *stray = scores(model, "pigsy, pigsy", "pigs", f"{prose(0, 400)} pigsy, pigsy")
+    twice, *stray = scores(model, "pigsy, pigsy", "pigs", f"pigsy, {prose(0, 400)} pigsy")
     assert twice > 0.8 and max(stray) < 0.1
+    assert scores(model, f"{prose(0, 400)} pigsy, pigsy")[0] >= twice
+
+
+@pytest.mark.parametrize(
+    "passage", ["Du Trottel, ihr Trotteln!", "Crétin, bande de crétins !", "¡Tonto, qué tontos!"]
+)
+def test_harmless_text_around_a_passage_does_not_hide_its_recurring_stem(passage):
+    model = ToxicityModel(-4, {"trot+": 8, "crét+": 8, "tont+": 8})
+    padded = [f"{passage} {prose(0, 200)}", f"{LONG_TEXT} {passage} {LONG_TEXT}"]
+    assert min(scores(model, passage, f"{LONG_TEXT} {passage}", *padded)) > 0.9
+
+
+def test_a_stem_recurs_by_its_distance_alone_and_never_across_texts():
+    def apart(distance, before):
+        return f"{'so ' * before}pigs {'so ' * (distance - 1)}pigsty"
+
+    model, starts = ToxicityModel(-4, {"pigs+": 8}), range(2 * RECURRENCE_WORDS)
+    assert min(scores(model, *(apart(RECURRENCE_WORDS, it) for it in starts))) > 0.9
+    assert max(scores(model, *(apart(RECURRENCE_WORDS + 1, it) for it in starts))) < 0.1
+    assert max(scores(model, "pigs", "", "pigs")) < 0.1
 
 
 def test_repeated_null_and_unknown_rows_do_not_change_the_model(spark, biased, model):
