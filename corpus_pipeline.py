@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.bpe import Vocabulary, encode_texts
+from tallymill.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from tallymill.llm.columns import packed, unpacked
 from tallymill.llm.line_dedup import dedup_lines
 from tallymill.llm.mixing import cycling_weights, mix_sources
@@ -47,9 +47,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by `token_ids` and `n_tokens`; a null text has no tokens."""
-    encoded = encode_texts(docs, Vocabulary.load())
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace the text of every row by `token_ids` and `n_tokens`; a null text has no tokens.
+
+    The ids are decoded again, and `decoded_sha256` lets the bytes be compared with the text's.
+    """
+    vocabulary = Vocabulary.load()
+    return (
+        decode_tokens(encode_texts(docs, vocabulary).drop("text"), vocabulary)
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
+        .withColumn("decoded_sha256", F.sha2("decoded", 256))
+        .drop("decoded")
+    )
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from tallymill.llm.bpe import Vocabulary
 from tallymill.llm.shards import ShardReader
 from tallymill.sources.workspace import materialize
 from tests.llm import test_line_dedup, test_near_duplicates
-from tests.llm.support import DOCUMENT_COLUMNS, ODD_ROWS, edited, prose
+from tests.llm.support import DOCUMENT_COLUMNS, ODD_ROWS, edited, prose, texts
 from tests.llm.test_pii import plain_spans
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.tables import frame
@@ -121,6 +121,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert_same_rows(zip(result["doc_id"].to_pylist(), decoded.to_pylist()), expected)
 
 
+def test_the_last_stage_decodes_its_tokens_to_the_bytes_of_the_text(spark, sample_dir):
+    result = corpus_pipeline.tokenize(spark, texts(spark, ODD_ROWS), sample_dir)
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
+    assert_same_rows(
+        result.select("doc_id", "decoded_sha256"),
+        [(doc_id, digest((text or "").encode())) for doc_id, text in ODD_ROWS],
+    )
+
+
 def test_the_pipeline_on_empty_tables(spark, output_dir):
     frame(spark, [], DOCUMENT_COLUMNS).write.parquet(f"{output_dir}/documents.parquet")
     frame(spark, [], "doc_id bigint, toxic int").write.parquet(f"{output_dir}/labels.parquet")
