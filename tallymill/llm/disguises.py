@@ -43,6 +43,11 @@ _TOP_LEVEL_DOMAINS = (
     "com|org|net|edu|gov|info|biz|dev|xyz|io|co|eu|us|uk|ca|au|de|fr|es|ch|nl|ru|cn|jp|br"
     "|se|dk|fi|pl|cz|pt|ie|nz|mx|ar|za|kr"
 )
+# Words that follow "at" in ordinary sentences, as in "at the dot product" or "at this point in".
+_EVERYDAY_AFTER_AT = (
+    "a|an|the|this|that|some|any|one|no|each|every|another|either|which|what|whatever|my|your|his"
+    "|her|its|our|their|me|you|him|it|us|them|all|once|first|last|least"
+)
 
 _UNUSUAL_CHARACTER = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);")
@@ -53,8 +58,18 @@ _HIDDEN_DOT = (
 )
 _HIDDEN_AT = rf" {{0,3}}{_BRACKETED_AT} {{0,3}}| @ |_(?:{_AT})_"
 _LABEL = rf"(?:[a-z0-9]|-(?!(?:{_DOT})-)){{1,63}}+"
-_DOMAIN = rf"(?:{_LABEL}(?P<last_dot>{_HIDDEN_DOT}|\.)){{1,5}}(?:{_TOP_LEVEL_DOMAINS})\b"
-_AT_BEFORE_DOMAIN = rf"(?:%40|\(a\)|(?P<bare> {{1,3}}(?:{_AT}) {{1,3}}|-(?:{_AT})-))(?={_DOMAIN})"
+_DOTTED_LABEL = rf"{_LABEL}(?:{_HIDDEN_DOT}|\.)"
+_LABELS = re.compile(rf"(?:{_DOTTED_LABEL})+", re.IGNORECASE)
+# After a plain dot only a listed ending tells a domain from a file name or an abbreviation.
+_DOMAIN = re.compile(
+    rf"{_LABELS.pattern}(?P<ending>{_TOP_LEVEL_DOMAINS}|(?<!\.)(?P<unlisted>[a-z]{{2,}}+))\b",
+    re.IGNORECASE,
+)
+_SENTENCE = re.compile(
+    rf"(?i:(?:{_EVERYDAY_AFTER_AT}) +(?:{_DOT}|\.) +[a-z]+)|\S+ +\. +[A-Z][a-z]+"
+)
+_BARE_AT = rf" {{1,3}}(?:{_AT}) {{1,3}}|-(?:{_AT})-"
+_AT_BEFORE_DOMAIN = rf"(?P<needs_domain>%40|\(a\)|(?P<bare>{_BARE_AT}))(?={_DOTTED_LABEL})"
 _HIDDEN_SIGN = re.compile(
     rf"(?=[ (\[{{<_%-])(?:(?P<at>{_HIDDEN_AT}|{_AT_BEFORE_DOMAIN})|{_HIDDEN_DOT})", re.IGNORECASE
 )
@@ -155,12 +170,21 @@ def at_and_dot(text: str) -> Iterator[Edit]:
 
     A bare "at" counts only before a domain. Even then "find us at example.com" is no address, so
     the last dot must be disguised too, or the "AT" be in capitals, or the name before it be odd.
+    A domain has any number of labels, and after a disguised dot any alphabetic ending.
     """
-    for match in _HIDDEN_SIGN.finditer(text):
-        start, end = match.span()
-        doubtful = match["bare"] and match["last_dot"] == "." and not match[0].isupper()
-        if not doubtful or _NO_EVERYDAY_WORD.search(text, start - 64, start):
-            yield start, end, "@" if match["at"] else "."
+    position, labels_end, domain = 0, 0, None
+    while match := _HIDDEN_SIGN.search(text, position):
+        start, position = match.span()
+        if match["needs_domain"]:
+            # Signs within one run of labels share its ending; reading it once keeps time linear.
+            if position >= labels_end:
+                labels_end = _LABELS.match(text, position).end()
+                domain = _DOMAIN.match(text, position)
+            if not domain or domain.start("ending") <= position:
+                position = start + 1
+                continue
+        if not match["bare"] or _is_address(match, domain):
+            yield start, position, "@" if match["at"] else "."
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
@@ -184,6 +208,14 @@ def spelled_plus(text: str) -> Iterator[Edit]:
         yield *match.span(), "+"
 
 
+def _is_address(at: re.Match, domain: re.Match) -> bool:
+    """Whether a bare "at" before this domain stands for the sign rather than for the word."""
+    text, (start, end) = at.string, at.span()
+    if text[domain.start("ending") - 1] == ".":
+        return at[0].isupper() or bool(_NO_EVERYDAY_WORD.search(text, start - 64, start))
+    return not (domain["unlisted"] and end == domain.start() and _SENTENCE.fullmatch(domain[0]))
+
+
 def _plain_form(character: str) -> str:
     category = unicodedata.category(character)
     if category == "Cf":

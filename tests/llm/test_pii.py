@@ -65,6 +65,15 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo {{at}} example {{dot}} com"),
         ("email", "jo(a)example.com"),
         ("email", "jo%40example.com"),
+        ("email", "jo at example dot it"),
+        ("email", "jo at example . no"),
+        ("email", "jo arobase exemple point be"),
+        ("email", "jo at my dot example dot photography"),
+        ("email", "jo-at-example-dot-app"),
+        ("email", "jo(a)example[.]ai"),
+        ("email", "jo%40example (dot) me"),
+        ("email", "jo at a dot b dot c dot d dot e dot example dot in"),
+        ("email", "jo%40a.b.c.d.e.f.example.com"),
         ("email", "&#106;o&#x40;example&period;co&#109;"),
         ("card", "4lll 1111 1I11 111l"),
         ("phone", "+1 2O2 555 O147"),
@@ -93,6 +102,7 @@ def test_a_disguised_identifier_is_found_where_it_stands(kind, disguised):
         "We are at example.com, open at 9. Someone said nine one one.",
         "Это обычный текст, 2 раза.",
         "Version one dot two dot three",
+        "Stop at this point in time. We met at noon . Then she looked at me . it was late.",
         "See 12(a) U.S.C, logo%402x.png and work-at-home.com. Oh, double one lol, 5l of oil.",
     ],
 )
@@ -121,6 +131,11 @@ def test_long_runs_take_linear_time(unit):
     assert isinstance(find_spans(unit * 100_000 + ".1.1.1x"), list)
 
 
+@pytest.mark.parametrize("ending", ["1", "x dot it"])
+def test_a_long_run_of_labels_with_many_signs_takes_linear_time(ending):
+    assert bool(find_spans("x-at-x." * 50_000 + ending)) == (ending != "1")
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (10, f"{LONG_TEXT} jo@example.com")]
     found = find_personal_data(texts(spark, rows).withColumn("pii_spans", F.lit(1)))
