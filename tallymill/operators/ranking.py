@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.sources.workspace import materialize
 
+# The rows of a key compete in so many heats before the best of each meet in one task.
+HEATS = 512
+
 
 def with_rank(
     rows: DataFrame,
@@ -40,6 +43,22 @@ def with_rank(
     )
 
 
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], member: str, limit: int
+) -> DataFrame:
+    """The first `limit` rows of each key in `order`, with their `rank` from 1.
+
+    `member` tells the rows of a key apart, and deals them into heats. However large a key is, no
+    task sorts more of it than one heat, or than `limit` rows from each.
+    """
+
+    def leaders(entrants: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return entrants.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+    return leaders(leaders(rows, *keys, F.pmod(F.xxhash64(member), F.lit(HEATS))), *keys)
+
+
 def _band_offsets(ranked: DataFrame, keys: Sequence[str], score: str, summed: str) -> DataFrame:
     """Per band, the rows `_before` it and the rank of its lowest score, which may begin earlier."""
     summary = ranked.groupBy(*keys, "_band").agg(

@@ -1,4 +1,4 @@
-"""Running totals along timelines that may be too long for one task."""
+"""Running totals along sequences that may be too long for one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -35,3 +35,33 @@ def with_running_totals(
         .where(filled(order[0]))
         .drop("_slice")
     )
+
+
+def with_prefix_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """As `with_running_totals`, for any `order` without ties and for few keys, or none at all.
+
+    The rows are cut by range into bands of similar size. Each band is summed by one task and opens
+    with the total of the bands before it. A null key is a key like any other.
+    """
+    ranged = rows.withColumns(dict(amounts)).repartitionByRange(*keys, *order)
+    # Spark finds the ranges by sampling, so the bands have to be fixed before they are used twice.
+    banded = materialize(ranged.withColumn("_band", F.spark_partition_id()))
+    in_bands = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_band")
+    earlier = in_bands.rowsBetween(Window.unboundedPreceding, -1)
+    openings = banded.groupBy(*keys, "_band").agg(
+        *(F.sum(F.sum(name)).over(earlier).alias(name) for name in amounts)
+    )
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_is_row", *order)
+    so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        banded.withColumn("_is_row", F.lit(True))
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in amounts})
+        .where("_is_row")
+        .drop("_band", "_is_row")
+    )

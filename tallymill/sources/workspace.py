@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.sources.files import ScratchFolder
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -42,14 +43,16 @@ def scratch_folder(spark: SparkSession) -> ScratchFolder:
     return scratch
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy belongs to `spark`, if that is given.
 
     It lasts until the end of the enclosing `scratch_scope`, or else of the application.
     Unlike `checkpoint()`, a Parquet copy is read column by column and tells Spark its true size.
     """
     spark = spark or rows.sparkSession
-    return _copy(spark, rows, scratch_folder(spark))
+    return _copy(spark, rows, scratch_folder(spark), compression)
 
 
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -67,6 +70,22 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def _copy(spark: SparkSession, rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    rows.write.parquet(scratch / "rows")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query in the block remove its shuffle files when it ends.
+
+    They would otherwise stay on the executors' disks until the driver next collects its garbage.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _copy(
+    spark: SparkSession, rows: DataFrame, scratch: ScratchFolder, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(scratch / "rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(scratch / "rows")
