@@ -1,7 +1,7 @@
 """Each corpus operator applied to the whole tables of an input folder, as a compact report.
 
-The folder holds `documents`, `labels`, `pages` and `embeddings` as `<name>.parquet`. Reports give
-digests in place of texts and tokens, so that two runs are cheap to store and to compare.
+The folder holds `documents`, `labels`, `pages`, `embeddings` and `benchmark` as `<name>.parquet`.
+Reports give digests in place of texts and tokens, so that two runs are cheap to store and compare.
 """
 
 import pyarrow as pa
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import cut_bytes, list_offsets, with_computed
 from tallymill.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tallymill.llm.collocations import find_collocations
 from tallymill.llm.html_text import extract_main_text
+from tallymill.llm.language import identify_languages, train_languages
+from tallymill.llm.lexical_search import search_texts
 from tallymill.llm.line_dedup import dedup_lines
 from tallymill.llm.mixing import cycling_weights, plan_mix
 from tallymill.llm.near_duplicates import group_near_duplicates
@@ -125,7 +128,7 @@ def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
     """Train on the folder's labelled documents, except for the quarter that is held out."""
-    labels = read(spark, input_dir, "labels", "doc_id", "toxic").where(~_held_out())
+    labels = read(spark, input_dir, "labels", "doc_id", "toxic").where(~_in_fold(2, of=4))
     return train_toxicity(read(spark, input_dir, "documents"), labels)
 
 
@@ -134,14 +137,35 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read(spark, input_dir, "documents", "doc_id", "text")
     return score_toxicity(docs, toxicity_model(spark, input_dir)).select(
         "doc_id",
-        _held_out().alias("held_out"),
+        _in_fold(2, of=4).alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell the language of every document, and mark the third that the model has not seen."""
+    docs = read(spark, input_dir, "documents", "doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", _in_fold(1, of=3))
+    identified = identify_languages(docs, train_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def top_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each language's 2,000 most closely bound phrases of two or three words."""
+    docs = read(spark, input_dir, "documents", "lang", "text")
+    return find_collocations(docs, max_words=3, min_count=10, absorbed_percent=50, top=2000)
+
+
+def benchmark_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each benchmark item, rank the fifty documents that match its words best."""
+    items = read(spark, input_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = search_texts(items, read(spark, input_dir, "documents", "doc_id", "text"), k=50)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
 def _as_uint32(id_lists: pa.ListArray) -> pa.Array:

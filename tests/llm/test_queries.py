@@ -28,7 +28,15 @@ def digest(data):
     return sha256(data).hexdigest()
 
 
-@pytest.mark.parametrize("query", [queries.repeated_line_removal, queries.nearest_vectors])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.repeated_line_removal,
+        queries.nearest_vectors,
+        queries.top_collocations,
+        queries.benchmark_matches,
+    ],
+)
 def test_against_sql(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), query, sample_dir)
 
@@ -48,6 +56,13 @@ def test_toxicity_on_held_out_labels(spark, sample_dir):
     assert flagged[0] < 0.01 and flagged[1] > 0.9
 
 
+def test_languages_of_held_out_documents(spark, sample_dir):
+    found = queries.document_languages(spark, sample_dir).where("held_out AND lang_pred != 'und'")
+    judged = found.join(queries.read(spark, sample_dir, "documents", "doc_id", "lang"), "doc_id")
+    right = judged.groupBy("lang").agg(F.avg(F.expr("int(lang = lang_pred)"))).collect()
+    assert len(right) == 4 and all(share > 0.95 for _, share in right)
+
+
 def test_near_duplicate_groups(spark, sample_dir, documents):
     expected = test_near_duplicates.brute_force(documents, width=2)
     assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
