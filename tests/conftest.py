@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Past this many, Spark forgets skipped stages at once, and some tests add up all of theirs.
+        "spark.ui.retainedStages": "100000",
         "spark.stage.maxConsecutiveAttempts": "50",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",

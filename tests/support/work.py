@@ -1,6 +1,7 @@
 """Recording what Spark did, over all the jobs that a block of code started."""
 
 import re
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -9,8 +10,14 @@ from tests.support.settings import changed_settings
 
 @dataclass
 class Work:
+    find_stage: Callable
     plans: list[str] = field(default_factory=list)
-    shuffled_rows: int = 0
+    stages: set[int] = field(default_factory=set)
+
+    @property
+    def shuffled_rows(self):
+        """Fails rather than count too few if Spark no longer remembers one of the stages."""
+        return sum(self.find_stage(stage).shuffleWriteRecords() for stage in self.stages)
 
     def scans_of(self, table):
         """How many of the plans read this input table."""
@@ -28,13 +35,10 @@ def work_done(spark):
         listed = queries.executionsList()
         return -1 if listed.isEmpty() else listed.last().executionId()
 
-    work, first = Work(), last_query_id() + 1
+    work, first = Work(context.statusStore().lastStageAttempt), last_query_id() + 1
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield work
-    stages = set()
     for found in map(queries.execution, range(first, last_query_id() + 1)):
         if found.isDefined():
             work.plans.append(found.get().physicalPlanDescription())
-            stages.update(as_java(found.get().stages()))
-    for stage in stages:
-        work.shuffled_rows += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+            work.stages.update(as_java(found.get().stages()))
