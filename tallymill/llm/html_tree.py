@@ -5,51 +5,41 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-
-def _words(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
+from tallymill.llm.html_names import CALL_TO_ACTION, Naming, read_names, word_set
 
 # HTML elements by their part in a page. All others are inline.
-HEADINGS = _words("h1 h2 h3 h4 h5 h6")
-CONTAINERS = _words(
+HEADINGS = word_set("h1 h2 h3 h4 h5 h6")
+CONTAINERS = word_set(
     "article aside center details dialog div footer form header main nav section td"
 )
-_BLOCKS = HEADINGS | CONTAINERS | _words(
+_BLOCKS = HEADINGS | CONTAINERS | word_set(
     "address blockquote caption dd dl dt fieldset figcaption figure hgroup hr li menu ol p pre"
     " summary table tbody tfoot th thead tr ul"
 )
-_EMPTY = _words("area base br col embed hr img input link meta param source track wbr")
-_CONTROLS = _words("button input select")
-_FRAME = _words("html head body")
-_NEVER_PROSE = _words(
+_PARAGRAPHS = CONTAINERS - {"td"} | {"body", "p"}
+_EMPTY = word_set("area base br col embed hr img input link meta param source track wbr")
+_FIELDS = word_set("input select textarea")
+_NO_FIELD_TYPES = word_set("button checkbox hidden radio range")
+_FRAME = word_set("html head body")
+_NEVER_PROSE = word_set(
     "aside audio button canvas datalist dialog footer iframe label menu nav noscript object select"
     " svg template video"
 )
 # The open elements that a start tag ends, and those that shield them from it.
 _IMPLIED_ENDS = {
-    "a": (_words("a"), _BLOCKS),
-    "li": (_words("li"), _words("ul ol menu")),
-    "dt": (_words("dt dd"), _words("dl")),
-    "dd": (_words("dt dd"), _words("dl")),
-    "td": (_words("td th"), _words("table")),
-    "th": (_words("td th"), _words("table")),
-    "tr": (_words("tr"), _words("table")),
+    "a": (word_set("a"), _BLOCKS),
+    "li": (word_set("li"), word_set("ul ol menu")),
+    "dt": (word_set("dt dd"), word_set("dl")),
+    "dd": (word_set("dt dd"), word_set("dl")),
+    "td": (word_set("td th"), word_set("table")),
+    "th": (word_set("td th"), word_set("table")),
+    "tr": (word_set("tr"), word_set("table")),
 }
 
-# ARIA roles, and words in classes and ids, by which authors mark the parts of a page.
-_FURNITURE_ROLES = _words(
+# The ARIA roles of what is not part of an article.
+_FURNITURE_ROLES = word_set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
-_FURNITURE_WORDS = _words(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs"
-    " comment commentlist comments consent cookie cookies copyright disclaimer discussion disqus"
-    " foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice overlay"
-    " pager pagination paywall popup promo recommended related replies reply respond share sharing"
-    " side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar trending"
-    " widget"
-)
-_CONTENT_WORDS = _words("article body content entry main post prose story text")
 
 # A comment, a tag or a declaration. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
@@ -65,12 +55,6 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
 }
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "comments-open" say what an element has, not what it is.
-_MODIFIER_CLASS = re.compile(
-    r"(?<![^\s-])(?:has|with|without|no|tag|category)-\S+"
-    r"|(?<!\S)[a-z]++-(?:free|open|closed|enabled|disabled)(?!\S)"
-)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight are already beyond the last code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -78,14 +62,19 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Box:
-    """A block-level element. `furniture` and `content` tell what its markup says that it is."""
+    """A block-level element. `furniture`, `suspect` and `content` tell what it is taken for.
+
+    It `asks` something of the reader if it has a field to fill in or a button such as "Subscribe".
+    """
 
     tag: str
     parent: "Box | None" = None
     classes: str = ""
+    naming: Naming = Naming()
     furniture: bool = False
+    suspect: bool = False
     content: bool = False
-    has_control: bool = False
+    asks: bool = False
 
 
 class Block(NamedTuple):
@@ -123,6 +112,7 @@ class _Open(NamedTuple):
     box: Box
     in_link: bool = False
     skipped: bool = False
+    doubted: bool = False
 
 
 class _TreeBuilder:
@@ -134,13 +124,14 @@ class _TreeBuilder:
         self._depths: dict[str, list[int]] = {}
         self._parts: list[str] = []
         self._link_chars = 0
+        self._has_undoubted_text = False
         self._after_break = False
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._line_break()
-        elif tag in _CONTROLS and not self._open[-1].skipped:
-            self._open[-1].box.has_control = True
+        elif tag in _FIELDS and attributes.get("type", "").lower() not in _NO_FIELD_TYPES:
+            self._open[-1].box.asks |= not self._open[-1].skipped
         if tag in _IMPLIED_ENDS:
             self._end_element(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
@@ -165,8 +156,12 @@ class _TreeBuilder:
         if source and not current.skipped:
             self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
             self._after_break &= text.isspace()
+            self._has_undoubted_text |= not (current.doubted or text.isspace())
             if current.in_link:
                 self._link_chars += len(" ".join(text.split()))
+        elif source and (button := self._depth_of({"button"})):
+            if CALL_TO_ACTION.search(source) and not self._open[button - 1].skipped:
+                current.box.asks = True
 
     def finish(self) -> None:
         while self._open[-1].skipped:
@@ -175,21 +170,26 @@ class _TreeBuilder:
 
     def _start_element(self, tag: str, attributes: dict[str, str]) -> None:
         outer, box = self._open[-1], self._open[-1].box
-        words = _name_words(tag, attributes)
-        furniture = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        skipped = outer.skipped or tag in _NEVER_PROSE or _is_hidden(attributes)
-        if tag not in _BLOCKS:
-            # Highlighted source code is full of spans with classes such as "comment".
-            skipped |= furniture and tag != "a" and not self._depth_of({"pre", "code"})
-        elif not skipped:
-            content = tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)
-            if tag == "header" or "header" in words:
-                furniture |= not content and not self._depth_of({"article", "main"})
-            box = Box(tag, box, attributes.get("class", ""), furniture, content)
-            self.boxes.append(box)
+        naming = _naming(tag, attributes)
+        skipped, doubted = outer.skipped or tag in _NEVER_PROSE or _is_hidden(attributes), False
+        if tag in _BLOCKS and not skipped:
+            box = self._new_box(tag, attributes.get("class", ""), naming)
+        # Highlighted source code is full of spans with classes such as "comment".
+        elif naming.furniture and tag != "a" and not self._depth_of({"pre", "code"}):
+            # Short of a blatant name, words go only if they make up a paragraph by themselves.
+            skipped, doubted = skipped or naming.blatant, box.tag in _PARAGRAPHS
         self._depths.setdefault(tag, []).append(len(self._open))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Open(tag, box, in_link, skipped))
+        self._open.append(_Open(tag, box, in_link, skipped, outer.doubted or doubted))
+
+    def _new_box(self, tag: str, classes: str, naming: Naming) -> Box:
+        content = tag in ("article", "main") or naming.content
+        furniture = tag == "form" or naming.furniture
+        if tag == "header" or naming.header:
+            furniture |= not content and not self._depth_of({"article", "main"})
+        suspect = naming.suspect and not furniture
+        self.boxes.append(Box(tag, self._open[-1].box, classes, naming, furniture, suspect, content))
+        return self.boxes[-1]
 
     def _end_element(self, tags: set[str], shields: frozenset[str] = frozenset()) -> None:
         """End the innermost open element out of `tags`, unless one of `shields` is open in it."""
@@ -213,16 +213,16 @@ class _TreeBuilder:
 
     def _end_block(self) -> None:
         if self._parts and not self._open[-1].skipped:
-            if text := " ".join("".join(self._parts).split()):
+            if self._has_undoubted_text and (text := " ".join("".join(self._parts).split())):
                 self.blocks.append(Block(self._open[-1].box, text, self._link_chars))
-            self._parts, self._link_chars = [], 0
+            self._parts, self._link_chars, self._has_undoubted_text = [], 0, False
 
 
-def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+def _naming(tag: str, attributes: dict[str, str]) -> Naming:
     # The id of a heading, such as "side-effects", repeats its text and says nothing of its role.
-    naming = ("class", "itemprop") if tag in HEADINGS else ("class", "id", "itemprop")
-    names = " ".join(attributes[it] for it in naming if it in attributes)
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names))}
+    anchor = "" if tag in HEADINGS else attributes.get("id", "")
+    classes = f"{attributes.get('class', '')} {attributes.get('itemprop', '')}"
+    return read_names(classes, anchor, tag == "section")
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -15,8 +15,73 @@ from tests.support.tables import frame
 A, B, C, D = (prose(seed, 50) for seed in "abcd")
 NOISE = "Well, yes, " + prose("noise", 70)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 8)}</a>" for n in range(12)) + "</ul>"
+COMMENTS = f"<div class=comments>{f'<div class=comment><p>{NOISE}</div>' * 3}</div>"
+SECTIONS = dict(zip(["introduction", "related-work", "side-effects", "discussion"], [A, B, C, D]))
+COUNTRIES = {"United Kingdom": "67", "New Zealand": "5", "South Africa": "60"}
+LINKED_TABLE = "".join(f"<tr><td><a href=/>{name}</a><td>{n}" for name, n in COUNTRIES.items())
+CELLS = [cell for row in COUNTRIES.items() for cell in row]
+
+
+def sections(tag, attribute):
+    return "".join(f"<{tag} {attribute}={name}><p>{it}</{tag}>" for name, it in SECTIONS.items())
+
 
 PAGES = {
+    **{
+        f"{name} in {wrapper}, {setting}": (f"<{wrapper}>{html}{inner}</{tag}>{outer}", blocks)
+        for tag, wrapper in [("form", "form"), ("div", "div class=content-sidebar-wrap")]
+        for name, html, blocks in [
+            ("a brief article", "<div><p>It rained all day.</div>", ["It rained all day."]),
+            ("a headline and a line", "<h1>News</h1><p>It rained.", ["News", "It rained."]),
+            ("two paragraphs", f"<article><p>{A}<p>{B}</article>", [A, B]),
+        ]
+        for setting, inner, outer in [
+            ("alone", "<input type=hidden>", ""),
+            ("with long comments", COMMENTS, ""),
+            ("beside long comments", "", COMMENTS),
+            ("above a legal line", "", "<div>© 2024 Acme, Inc. All rights reserved.</div>"),
+        ]
+    },
+    **{
+        f"parts of {outer} named by the {attribute} of a {tag}": (
+            f"<{outer}><h1>Title</h1>{sections(tag, attribute)}</{outer}><div>About us.</div>",
+            ["Title", A, B, C, D],
+        )
+        for outer in ("article", "main")
+        for tag in ("section", "div")
+        for attribute in ("id", "class")
+    },
+    "named parts that also read like furniture": (
+        f"""<article><p>{A}<section id=related-reading><p><a href=/>{prose(5, 9)}</a>
+        <p>{prose(6, 20)}</section><div class=cookie-law>We use cookies.</div><p>{B}
+        <div class=social-proof><p>{prose(7, 9)}<button>Join</button></div></article>""",
+        [A, B],
+    ),
+    "a doubtful name outside the article": (
+        f"<div><p>{A}</div><div id=discussion>{f'<p>{NOISE}' * 3}</div>",
+        [A],
+    ),
+    "a sidebar's content": (
+        f"<div><p>{A}</div><div class=sidebar-content>{f'<p>{NOISE}' * 30}</div>",
+        [A],
+    ),
+    "words with doubtful names": (
+        """<p>Bake the <span class="cookie-name">shortbread</span> and a <b class=cookie>wafer</b>.
+        <p><span class=share>Tell a friend</span><ul><li><span class=menu>Soup</span></ul>""",
+        ["Bake the shortbread and a wafer.", "Soup"],
+    ),
+    "controls that belong to the article": (
+        f"""<article><p>{A}<div><pre>pip install x</pre><button>Copy</button></div>
+        <div><p>Hear it said.<button>Play</button></div><ul><li><input type=checkbox>Pack</ul>
+        <div><p>Never miss a post.<button>Subscribe</button></div></article>""",
+        [A, "pip install x", "Hear it said.", "Pack"],
+    ),
+    "a table of linked names": (
+        f"<article><p>{A}<div><table>{LINKED_TABLE}</table></div>"
+        "<table><tr><td><a href=/>Home</a><td>|<tr><td><a href=/>Contact</a><td>|</table>",
+        [A, *CELLS],
+    ),
+    "only a form": ("<header><h1>Site</h1></header><form><p>Who are you?</p><input></form>", []),
     "semantic": (
         f"""<html><head><title>Tab</title><style>p {{}}</style><script>a = "<p>x</p>"</script>
         <body><header><h1>Site</h1><p>{NOISE}</header><nav>{LINKS}</nav><!-- <p>note</p> -->
@@ -113,7 +178,15 @@ def test_the_article_and_nothing_else(name):
     assert main_text(html) == "\n\n".join(blocks)
 
 
-def random_page(random):
+AWKWARD_PARTS = [
+    ("<div><pre>pip install x</pre><button>Copy</button></div>", ["pip install x"]),
+    (f"<table>{LINKED_TABLE}</table>", CELLS),
+    ("<p>Bake the <span class=cookie-name>wafer</span> well.</p>", ["Bake the wafer well."]),
+    *((f"<section id={name}><p>{text}</p></section>", [text]) for name, text in SECTIONS.items()),
+]
+
+
+def random_page(random, awkward_parts=0):
     """A page whose markup gives nothing away, and the blocks of its article."""
 
     def words(fewest, most):
@@ -129,6 +202,9 @@ def random_page(random):
 
     title, paragraphs = words(3, 9), [words(5, 120) for _ in range(random.randint(3, 9))]
     body = [f"<p>{paragraph}</p>" for paragraph in paragraphs]
+    for html, blocks in random.sample(AWKWARD_PARTS, awkward_parts):
+        body.append(html)
+        paragraphs += blocks
     for inserted in (div(links(3)), div(f"<p>{words(8, 20)}</p><input><button>Join</button>")):
         body.insert(random.randrange(1, len(body)), inserted)
     article = div(f"<h1>{title}</h1>", *random.choice([body, [div(*body)]]))
@@ -145,6 +221,14 @@ def test_scores_alone_find_nearly_all_articles_exactly():
     assert sum(main_text(html) == "\n\n".join(blocks) for html, blocks in pages) >= 285
 
 
+@pytest.mark.parametrize("wrapper", ["div", "form", "div class=content-sidebar-wrap"])
+def test_neither_a_wrapper_nor_awkward_parts_cost_an_article_any_text(wrapper):
+    pages = [random_page(Random(seed), awkward_parts=3) for seed in range(300)]
+    found = [(main_text(f"<{wrapper}>{html}{COMMENTS}"), "\n\n".join(it)) for html, it in pages]
+    assert all(article in text for text, article in found)
+    assert sum(text == article for text, article in found) >= 285
+
+
 TAGS = "p div a li ul td table nav form article h1 b br script title svg".split()
 MARKUP = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), *"<>&;\" x", "<![", "<!--"]
 
