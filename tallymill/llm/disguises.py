@@ -36,13 +36,19 @@ _REPEATS = {"double": 2, "triple": 3}
 # Latin letters that pass for digits among other digits.
 _DIGIT_LOOKALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 
-# The names of @ and of the dot in the same languages, and the commonest top-level domains.
+# The names of @ and of the dot in the same languages.
 _AT = "at|ät|arobase|arroba"
 _DOT = "dot|punkt|point|punto"
-_TOP_LEVEL_DOMAINS = (
-    "com|org|net|edu|gov|info|biz|dev|xyz|io|co|eu|us|uk|ca|au|de|fr|es|ch|nl|ru|cn|jp|br"
-    "|se|dk|fi|pl|cz|pt|ie|nz|mx|ar|za|kr"
+# Generic top-level domains: those that are no words in their own right, and common ones that are.
+_TELLTALE_ENDINGS = "com|org|edu|gov|biz|xyz"
+_GENERIC_ENDINGS = (
+    f"{_TELLTALE_ENDINGS}|net|int|mil|info|name|pro|app|dev|blog|cloud|club|email|online|shop|site"
+    "|store|tech"
 )
+# Any two letters pass for a country's domain, but for these file endings and English words.
+_NO_COUNTRIES = "an|cs|db|go|gz|he|if|js|md|of|ok|on|or|py|rb|sh|ts|up|we"
+# Top-level domains that a sentence may well go on with.
+_EVERYDAY_ENDINGS = "am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|name|online|shop|site|store"
 # Words that follow "at" in ordinary sentences, as in "at the dot product" or "at this point in".
 _EVERYDAY_AFTER_AT = (
     "a|an|the|this|that|some|any|one|no|each|every|another|either|which|what|whatever|my|your|his"
@@ -60,13 +66,17 @@ _HIDDEN_AT = rf" {{0,3}}{_BRACKETED_AT} {{0,3}}| @ |_(?:{_AT})_"
 _LABEL = rf"(?:[a-z0-9]|-(?!(?:{_DOT})-)){{1,63}}+"
 _DOTTED_LABEL = rf"{_LABEL}(?:{_HIDDEN_DOT}|\.)"
 _LABELS = re.compile(rf"(?:{_DOTTED_LABEL})+", re.IGNORECASE)
-# After a plain dot only a listed ending tells a domain from a file name or an abbreviation.
 _DOMAIN = re.compile(
-    rf"{_LABELS.pattern}(?P<ending>{_TOP_LEVEL_DOMAINS}|(?<!\.)(?P<unlisted>[a-z]{{2,}}+))\b",
-    re.IGNORECASE,
+    rf"(?:(?P<label>{_LABEL})(?P<dot>{_HIDDEN_DOT}|\.))+(?P<ending>[a-z]{{2,}}+)\b", re.IGNORECASE
 )
-_SENTENCE = re.compile(
-    rf"(?i:(?:{_EVERYDAY_AFTER_AT}) +(?:{_DOT}|\.) +[a-z]+)|\S+ +\. +[A-Z][a-z]+"
+_REAL_ENDING = re.compile(rf"{_GENERIC_ENDINGS}|(?!{_NO_COUNTRIES})[a-z]{{2}}", re.IGNORECASE)
+_EVERYDAY_PHRASE = re.compile(rf"(?:{_EVERYDAY_AFTER_AT}) ", re.IGNORECASE)
+_SENTENCE_GOING_ON = re.compile(rf"(?:{_EVERYDAY_ENDINGS})[ '’-]+\w", re.IGNORECASE)
+# What announces an address, shortly before it.
+_ANNOUNCEMENT = re.compile(
+    r"\b(?:e?-?mail|contact|kontakt|courriel|correo|(?:write|reach|send)(?: \w+){1,3})\b"
+    r"(?: me| us)?(?: at| on| to)?:? \S+\Z",
+    re.IGNORECASE,
 )
 _BARE_AT = rf" {{1,3}}(?:{_AT}) {{1,3}}|-(?:{_AT})-"
 _AT_BEFORE_DOMAIN = rf"(?P<needs_domain>%40|\(a\)|(?P<bare>{_BARE_AT}))(?={_DOTTED_LABEL})"
@@ -168,9 +178,8 @@ def letters_as_digits(text: str) -> Iterator[Edit]:
 def at_and_dot(text: str) -> Iterator[Edit]:
     """Put the signs for the likes of "[at]", "(dot)" and " dot ".
 
-    A bare "at" counts only before a domain. Even then "find us at example.com" is no address, so
-    the last dot must be disguised too, or the "AT" be in capitals, or the name before it be odd.
-    A domain has any number of labels, and after a disguised dot any alphabetic ending.
+    A bare "at", "%40" and "(a)" count only before a domain, which has any number of labels, and
+    only where `_is_address` finds that they are no part of an ordinary sentence or file name.
     """
     position, labels_end, domain = 0, 0, None
     while match := _HIDDEN_SIGN.search(text, position):
@@ -183,7 +192,7 @@ def at_and_dot(text: str) -> Iterator[Edit]:
             if not domain or domain.start("ending") <= position:
                 position = start + 1
                 continue
-        if not match["bare"] or _is_address(match, domain):
+        if not match["needs_domain"] or _is_address(match, domain):
             yield start, position, "@" if match["at"] else "."
 
 
@@ -209,11 +218,33 @@ def spelled_plus(text: str) -> Iterator[Edit]:
 
 
 def _is_address(at: re.Match, domain: re.Match) -> bool:
-    """Whether a bare "at" before this domain stands for the sign rather than for the word."""
+    """Whether what may stand for @ before this domain does so.
+
+    A dot in brackets settles it. Otherwise, the more the signs look like everyday words, the more
+    it takes: a real top-level domain, and a cue such as an odd name or "mail" before it.
+    """
     text, (start, end) = at.string, at.span()
-    if text[domain.start("ending") - 1] == ".":
-        return at[0].isupper() or bool(_NO_EVERYDAY_WORD.search(text, start - 64, start))
-    return not (domain["unlisted"] and end == domain.start() and _SENTENCE.fullmatch(domain[0]))
+    sign, dot, ending = at[0].strip(), domain["dot"].strip().lower(), domain["ending"]
+    is_real, is_spelled = bool(_REAL_ENDING.fullmatch(ending)), dot.isalpha()
+    if dot != "." and not (is_spelled and sign.lower() == "at"):
+        return True
+    if sign.lower().strip("-") != "at":
+        return is_real
+
+    stands_out = sign.isupper() and not ending.isupper()
+    is_marked = stands_out or bool(_NO_EVERYDAY_WORD.search(text, start - 64, start))
+    if domain["dot"] == ".":
+        return is_real and is_marked
+    has_many_labels = text[max(end, domain.start("label") - 1)] == " "
+    if is_marked or _ANNOUNCEMENT.search(text, start - 64, start):
+        return is_real or has_many_labels
+    # In English, an address has no "point".
+    if dot == "point" or ending.istitle():
+        return bool(re.fullmatch(_TELLTALE_ENDINGS, ending))
+    if has_many_labels and is_spelled:
+        return True
+    is_prose = _EVERYDAY_PHRASE.match(text, end) or _SENTENCE_GOING_ON.match(text, domain.end("dot"))
+    return is_real and not is_prose
 
 
 def _plain_form(character: str) -> str:

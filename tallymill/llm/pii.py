@@ -45,7 +45,8 @@ class Span(NamedTuple):
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Set `pii_spans` to the `Span`s of the whole `text`, by start and then in order of `KINDS`.
 
-    An empty or null text has none. Spans may overlap. Repeated rows each get their own list.
+    An empty or null text has none. Spans may overlap. Repeated rows each get their own list, and
+    an empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -57,7 +58,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each identifier in `text` by its kind, such as `[EMAIL]`; a null text becomes empty.
 
-    Overlapping spans are replaced together, by the kind of the first.
+    Overlapping spans are replaced together, by the kind of the first. No row is added or dropped.
     """
 
     def redact_all(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """All addresses and numbers here are made up, or are those reserved for examples."""
 
 import re
+from pydoc_data.topics import topics
 
 import pytest
 from hypothesis import given, settings
@@ -65,6 +66,11 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo {{at}} example {{dot}} com"),
         ("email", "jo(a)example.com"),
         ("email", "jo%40example.com"),
+        ("email", "jo%40example.it"),
+        ("email", "jo(a)example.be"),
+        ("email", "john.doe at example.in"),
+        ("email", "jo at example point com"),
+        ("email", "jo at beispiel punkt de"),
         ("email", "jo at example dot it"),
         ("email", "jo at example . no"),
         ("email", "jo arobase exemple point be"),
@@ -102,6 +108,12 @@ def test_a_disguised_identifier_is_found_where_it_stands(kind, disguised):
         "We are at example.com, open at 9. Someone said nine one one.",
         "Это обычный текст, 2 раза.",
         "Version one dot two dot three",
+        "She studied at West Point before the war. He taught at West Point in 1950.",
+        "Errors arise at floating point precision. We looked at price point changes last year.",
+        "Water at boiling point is hot. They were at breaking point by then, at match point, as ever.",
+        "She looked at polka dot dresses, at red dot in the corner, and at the dot com boom.",
+        "It fails for step2 at main.py and ends at noon . It was cold at night . in winter",
+        "WE STUDIED AT WEST POINT IN MAY",
         "Stop at this point in time. We met at noon . Then she looked at me . it was late.",
         "See 12(a) U.S.C, logo%402x.png and work-at-home.com. Oh, double one lol, 5l of oil.",
     ],
@@ -110,6 +122,15 @@ def test_ordinary_text_is_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_an_announcement_outweighs_a_sentence_that_seems_to_go_on():
+    assert find_spans("Write to jo at example dot in today") == [("email", 9, 29, True)]
+
+
+def test_the_prose_of_the_language_manual_has_no_disguised_address():
+    spans = find_spans(" ".join(" ".join(topics.values()).split()))
+    assert [span for span in spans if span.kind == "email" and span.disguised] == []
+
+
 def test_a_plain_span_stays_when_a_disguise_extends_it():
     assert find_spans("jo dot doe@example.com") == [("email", 0, 22, True), ("email", 7, 22, False)]
 
