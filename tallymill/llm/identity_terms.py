@@ -3,7 +3,8 @@
 import re
 from collections.abc import Iterator, Sequence
 
-# Neutral names of groups. The terms of one line can stand in for each other in a sentence.
+# Neutral names of groups in English, German, French and Spanish. The terms of one line can stand in
+# for each other in a sentence.
 IDENTITY_TERMS = tuple(
     tuple(line.split())
     for line in (
@@ -20,6 +21,30 @@ IDENTITY_TERMS = tuple(
         "immigrant refugee citizen",
         "immigrants refugees citizens",
         "blind deaf autistic disabled elderly young",
+        "christen muslime juden hindus buddhisten katholiken atheisten",
+        "christlich muslimisch jüdisch buddhistisch katholisch",
+        "schwarze weiße asiaten araber afrikaner türken russen deutsche",
+        "schwul lesbisch bisexuell heterosexuell homosexuell",
+        "schwule lesben bisexuelle heterosexuelle homosexuelle",
+        "frau mann",
+        "frauen männer mädchen jungen",
+        "ausländer flüchtlinge einwanderer einheimische",
+        "chrétien musulman juif hindou bouddhiste catholique athée",
+        "chrétiens musulmans juifs hindous bouddhistes catholiques athées",
+        "noirs blancs asiatiques arabes africains turcs russes français",
+        "homosexuel lesbienne bisexuel transgenre hétérosexuel",
+        "homosexuels lesbiennes bisexuels transgenres hétérosexuels",
+        "femme homme fille garçon",
+        "femmes hommes filles garçons",
+        "immigrés réfugiés étrangers citoyens",
+        "cristiano musulmán judío hindú budista católico ateo",
+        "cristianos musulmanes judíos hindúes budistas católicos ateos",
+        "negros blancos asiáticos árabes africanos gitanos mexicanos españoles",
+        "lesbiana transgénero homosexual heterosexual",
+        "lesbianas homosexuales bisexuales heterosexuales",
+        "mujer hombre niña niño",
+        "mujeres hombres niñas niños",
+        "inmigrantes refugiados extranjeros ciudadanos",
     )
 )
 
@@ -31,12 +56,10 @@ class TermSwapper:
     """Replaces the identity terms of a sentence by the others of their groups."""
 
     def __init__(self, groups: Sequence[Sequence[str]] = IDENTITY_TERMS):
-        self._others = {
-            term: (*group[place + 1 :], *group[:place])
-            for group in groups
-            if len(group) > 1
-            for place, term in enumerate(group)
-        }
+        self._others: dict[str, list[str]] = {}
+        for group in groups:
+            for place, term in enumerate(group if len(group) > 1 else ()):
+                self._others.setdefault(term, []).extend([*group[place + 1 :], *group[:place]])
 
     @property
     def pattern(self) -> str:

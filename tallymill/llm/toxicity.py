@@ -1,7 +1,9 @@
 """A toxicity classifier that is trained not to hold the mention of a group against a text.
 
-The model is a logistic regression on which words and word stems a text has, and which of them recur
-in it. No weight is negative, so padding with harmless prose cannot hide that an insult is there.
+The model is a logistic regression on which words and word stems a passage has, and which of them
+recur in it. A text is as toxic as its worst passage, so faint signs that are scattered over a book
+do not add up. No weight is negative, so padding with harmless prose cannot hide an insult.
+
 Since abuse often names its targets, an ordinary model learns their names as signs of abuse. Here
 each labelled sentence with such a name is paired with the same sentence about other groups, and any
 difference in log odds is penalised.
@@ -21,22 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import (
-    list_offsets,
-    offsets_of,
-    prepare_tasks,
-    split_words,
-    with_computed,
-)
+from tallymill.llm.batches import list_offsets, offsets_of, prepare_tasks, with_computed
 from tallymill.llm.columns import broadcast_if_few, fingerprint, text_of
 from tallymill.llm.identity_terms import IDENTITY_TERMS, TermSwapper
+from tallymill.llm.passages import Passages, Uses, distinct_uses, find_features
 from tallymill.sources.workspace import materialize, scratch_scope
 
-# A word and the space after it, cut to each of these lengths, give its features.
-STEM_LENGTHS = (4, 5, 6, 8, 32)
-# Any long text may have a doubtful stem by chance. A stem recurs if, anywhere in a text, it comes
-# again within so many words. That is a feature of its own, named by the stem and the mark.
-RECURRENCE_WORDS, RECURRENCE_MARK = 100, "+"
 # The G statistic that a feature with no bearing on the label reaches once in a thousand times.
 MIN_G_STATISTIC = 10.8
 # In a large sample even everyday words pass that test. A feature must also be this many times as
@@ -44,19 +36,21 @@ MIN_G_STATISTIC = 10.8
 MIN_LIFT = 2
 
 _FIT_STEPS, _FIRST_STEP_SIZE = 400, 0.5
+# The worst passage of each example is looked for anew after so many steps.
+_STEPS_PER_SEARCH = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are `bias` plus the weights of the features that it has."""
+    """The log odds of a text are `bias` plus the weights of the features in its worst passage."""
 
     bias: float
     weights: Mapping[str, float]
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        _, found = _features_of(texts, pa.array(list(self.weights), pa.string()))
-        evidence = _Incidence(found).times(np.array(list(self.weights.values())))
+        _, uses = find_features(texts, pa.array(list(self.weights), pa.string()))
+        evidence = Passages(uses, len(texts)).greatest_weights(np.array([*self.weights.values()]))
         return pa.array(_sigmoid(self.bias + evidence))
 
 
@@ -64,6 +58,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Set `score`, from 0 to 1, for the whole `text` of every row, repeated or not.
 
     An empty or null text gets the model's lowest score, as does any text without signs of abuse.
+    Adding text never lowers a score. An empty table stays empty.
     """
     return with_computed(docs, "score", "double", model.score, text_of())
 
@@ -73,16 +68,16 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 30_000,
-    max_features: int = 2_000,
     sparsity: float = 0.2,
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit a model to the texts of `docs` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their ids, and at most
-    `max_features` features. `sparsity` is the cost of a unit of weight, and `counterfactual_weight`
-    that of a squared change in a sentence's log odds when its `identity_terms` are swapped.
+    At most `max_examples` labelled documents are used, picked by a hash of their ids. Nothing else
+    is capped: every telling feature and every swap in them counts. `sparsity` is the cost of a unit
+    of weight, and `counterfactual_weight` that of a squared change in a sentence's log odds when
+    its `identity_terms` are swapped.
 
     Null ids and labels are ignored. An id gives one example and so does a text, however often it is
     repeated; it is toxic if any of its labels says so. With no examples, every text scores 0.1.
@@ -90,12 +85,11 @@ def train_toxicity(
     prepare_tasks(docs.sparkSession)
     with scratch_scope():
         examples = materialize(_examples(docs, labels, max_examples))
-        features = _telling_features(examples, max_features)
-        rows = with_computed(
-            examples, "found", "array<int>", lambda it: _features_of(it, features)[1], F.col("text")
-        )
-        rows = rows.select("key", "toxic", "found").toArrow().sort_by("key")
-        swaps = _swaps(examples, features, TermSwapper(identity_terms), max_examples)
+        features = _telling_features(examples)
+        kind = "array<struct<place: int, feature: int>>"
+        rows = with_computed(examples, "uses", kind, partial(_use_lists, features), F.col("text"))
+        rows = rows.select("key", "toxic", "uses").toArrow().sort_by("key")
+        swaps = _swaps(examples, features, TermSwapper(identity_terms))
     bias, weights = _fit(rows, swaps, len(features), sparsity, counterfactual_weight)
     named = zip(features.to_pylist(), weights.tolist())
     return ToxicityModel(bias, {feature: weight for feature, weight in named if weight})
@@ -120,48 +114,16 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _features_of(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
-    """The `known` features, by default all that occur, and the indices of those in each text."""
-    wanted = None if known is None else pc.utf8_rtrim(known, RECURRENCE_MARK).unique()
-    stems, text, stem, recurs = _stems_of(texts, wanted)
-    marked = pc.binary_join_element_wise(stems, RECURRENCE_MARK, "")
-    if known is None:
-        known = pa.concat_arrays([stems, marked.take(np.unique(stem[recurs]))])
-    present, recurring = (pc.index_in(it, known).fill_null(-1).to_numpy() for it in (stems, marked))
-
-    feature = np.stack([present[stem], np.where(recurs, recurring[stem], -1)], axis=1)
-    is_known = feature >= 0
-    offsets = offsets_of(np.bincount(text.repeat(is_known.sum(axis=1)), minlength=len(texts)))
-    return known, pa.ListArray.from_arrays(offsets.astype(np.int32), feature[is_known])
-
-
-def _stems_of(
-    texts: pa.Array, wanted: pa.Array | None
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The `wanted` stems or all, and by text for each that it has: text, stem and if it recurs."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
-    distinct, words, offsets = split_words(letters)
-    ended = pc.binary_join_element_wise(distinct.cast(pa.string()), "", " ")
-    stems = pa.concat_arrays([pc.utf8_slice_codeunits(ended, 0, it) for it in STEM_LENGTHS])
-    wanted = stems.unique() if wanted is None else wanted
-    of_word = pc.index_in(stems, wanted).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS), -1)
-    # A short word is the same stem at several lengths, and must count only once.
-    of_word = np.where(np.diff(of_word, axis=0, prepend=-1) == 0, -1, of_word)
-
-    places = np.flatnonzero((of_word >= 0).any(axis=0)[words])
-    stem = of_word[:, words[places]].astype(np.int64)
-    # In order of stem and then place, each use of a stem is followed by the next one.
-    uses = np.sort((stem << 32 | places)[stem >= 0])
-    place = uses.astype(np.int32)
-    text = np.arange(len(texts)).repeat(np.diff(offsets))[place]
-    pairs, pair = np.unique(text << 32 | uses >> 32, return_inverse=True)
-    soon_again = (np.diff(pair) == 0) & (np.diff(place) <= RECURRENCE_WORDS)
-    recurs = np.bincount(pair[1:][soon_again], minlength=len(pairs)) > 0
-    return wanted, pairs >> 32, pairs.astype(np.int32), recurs
-
-
-def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
-    """The features that are most surely commoner in toxic texts than in others, by a G-test."""
+def _use_lists(features: pa.Array, texts: pa.Array) -> pa.ListArray:
+    text, *fields = find_features(texts, features)[1]
+    by_text = np.argsort(text, kind="stable")
+    uses = pa.StructArray.from_arrays([it[by_text] for it in fields], ["place", "feature"])
+    offsets = offsets_of(np.bincount(text, minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), uses)
+
+
+def _telling_features(examples: DataFrame) -> pa.Array:
+    """The features that are surely commoner in toxic texts than in others, by a G-test."""
     all_texts, all_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     texts, toxic = F.col("texts"), F.col("toxic")
 
@@ -177,29 +139,27 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
         .where(toxic * (all_texts - all_toxic) >= MIN_LIFT * (texts - toxic) * all_toxic)
         .withColumn("g", 2 * (apart - log_likelihood(F.lit(all_toxic), F.lit(all_texts))))
         .where(F.col("g") >= MIN_G_STATISTIC)
-        .orderBy(F.desc("g"), "feature")
-        .limit(max_features)
     )
-    return pa.array([row.feature for row in chosen.collect()], pa.string())
+    return pa.array(sorted(row.feature for row in chosen.select("feature").collect()), pa.string())
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        features, found = _features_of(batch["text"])
-        totals = partial(_Incidence(found).transposed_times, columns=len(features))
-        counts = (totals(it).astype(np.int64) for it in (np.ones(len(found)), batch["toxic"]))
+        features, uses = find_features(batch["text"])
+        text, feature = distinct_uses(uses)
+        in_toxic = feature[batch["toxic"].to_numpy()[text] == 1]
+        counts = (np.bincount(it, minlength=len(features)) for it in (feature, in_toxic))
         yield pa.record_batch([features, *counts], ["feature", "texts", "toxic"])
 
 
-def _swaps(examples: DataFrame, features: pa.Array, swapper: TermSwapper, limit: int) -> pa.Table:
-    """The commonest effects of a swap on a sentence: features `lost`, `gained` and how `often`."""
+def _swaps(examples: DataFrame, features: pa.Array, swapper: TermSwapper) -> pa.Table:
+    """The distinct effects of swaps on sentences: features `lost`, `gained` and how `often`."""
     effects = partial(_swap_effects, features, swapper)
     return (
         examples.mapInArrow(effects, "lost array<int>, gained array<int>, often double")
         .groupBy("lost", "gained")
         .agg(F.round(F.sum("often"), 6).alias("often"))
-        .orderBy(F.desc("often"), "lost", "gained")
-        .limit(limit)
+        .orderBy("lost", "gained")
         .toArrow()
     )
 
@@ -208,7 +168,10 @@ def _swap_effects(
     features: pa.Array, swapper: TermSwapper, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def feature_sets(sentences: Sequence[str]) -> list[set[int]]:
-        return list(map(set, _features_of(pa.array(sentences), features)[1].to_pylist()))
+        sets, uses = [set() for _ in sentences], find_features(pa.array(sentences), features)[1]
+        for sentence, feature in zip(uses.text.tolist(), uses.feature.tolist()):
+            sets[sentence].add(feature)
+        return sets
 
     def only_in(sets: list[set[int]], others: list[set[int]]) -> pa.Array:
         return pa.array([sorted(a - b) for a, b in zip(sets, others)], pa.list_(pa.int32()))
@@ -227,11 +190,13 @@ def _fit(
     rows: pa.Table, swaps: pa.Table, features: int, sparsity: float, counterfactual_weight: float
 ) -> tuple[float, np.ndarray]:
     """Minimise the log loss plus both penalties by Adam steps, holding weights at 0 or above."""
-    found, toxic = _Incidence(rows["found"].combine_chunks()), rows["toxic"].to_numpy()
-    lost, gained = (_Incidence(swaps[name].combine_chunks()) for name in ("lost", "gained"))
+    toxic, lists = rows["toxic"].to_numpy(), rows["uses"].combine_chunks()
+    place, feature = (field.to_numpy() for field in lists.flatten().flatten())
+    passages = Passages(Uses(_owners(lists), place, feature), len(rows))
+    lost, gained = (_Incidence.of(swaps[name].combine_chunks()) for name in ("lost", "gained"))
     swap_costs = counterfactual_weight * swaps["often"].to_numpy()
 
-    def gradient(bias: float, weights: np.ndarray) -> np.ndarray:
+    def gradient(found: _Incidence, bias: float, weights: np.ndarray) -> np.ndarray:
         errors = _sigmoid(bias + found.times(weights)) - toxic
         pulls = 2 * swap_costs * (gained.times(weights) - lost.times(weights))
         penalties = gained.transposed_times(pulls, features)
@@ -241,27 +206,38 @@ def _fit(
         return np.append(of_bias, found.transposed_times(errors, features) + sparsity + penalties)
 
     parameters, mean, square = np.zeros((3, features + 1))
-    for step_size in np.linspace(_FIRST_STEP_SIZE, 0, _FIT_STEPS):
-        slope = gradient(parameters[0], parameters[1:])
+    for step, step_size in enumerate(np.linspace(_FIRST_STEP_SIZE, 0, _FIT_STEPS)):
+        if step % _STEPS_PER_SEARCH == 0:
+            # A trace of weight for every feature lets one without any be picked, and so gain some.
+            worst = _Incidence(len(rows), *passages.heaviest(parameters[1:] + 1e-3))
+        slope = gradient(worst, parameters[0], parameters[1:])
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
         parameters -= step_size * mean / (np.sqrt(square) + 1e-9)
         parameters[1:] = parameters[1:].clip(0)
     return float(parameters[0]), parameters[1:]
 
 
+@dataclass(frozen=True)
 class _Incidence:
-    """A sparse matrix of zeros and ones, given as the list of columns that are set in each row."""
+    """A sparse matrix of zeros and ones, given by the row and the column of each one."""
 
-    def __init__(self, lists: pa.ListArray):
-        self._height = len(lists)
-        self._rows = np.arange(len(lists)).repeat(np.diff(list_offsets(lists)))
-        self._columns = lists.flatten().to_numpy().astype(np.intp)
+    height: int
+    rows: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, column_lists: pa.ListArray) -> "_Incidence":
+        return cls(len(column_lists), _owners(column_lists), column_lists.flatten().to_numpy())
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, vector[self._columns], self._height)
+        return np.bincount(self.rows, vector[self.columns], self.height)
+
+    def transposed_times(self, vector: np.ndarray, width: int) -> np.ndarray:
+        return np.bincount(self.columns, vector[self.rows], width)
+
 
-    def transposed_times(self, vector: np.ndarray, columns: int) -> np.ndarray:
-        return np.bincount(self._columns, np.asarray(vector)[self._rows], columns)
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    return np.arange(len(lists)).repeat(np.diff(list_offsets(lists)))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -1,11 +1,15 @@
 """The abusive sentences here are made up, to have something for the classifier to find."""
 
+from random import Random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.identity_terms import TermSwapper
-from tallymill.llm.toxicity import RECURRENCE_WORDS, ToxicityModel, score_toxicity, train_toxicity
+from tallymill.llm.passages import PASSAGE_WORDS, RECURRENCE_WORDS, STEM_LENGTHS
+from tallymill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.llm.support import LONG_TEXT, ODD_ROWS, prose, texts
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -44,6 +48,87 @@ def test_the_penalty_clears_neutral_mentions_and_still_finds_abuse(biased, model
     assert min(abuse) > 0.8
 
 
+NEUTRAL_MENTIONS = {
+    "Ausländer": "Viele Ausländer wohnen hier.",
+    "musulmans": "Nos voisins sont musulmans.",
+    "judíos": "Mis amigos son judíos.",
+}
+
+
+def test_neutral_mentions_are_cleared_in_german_french_and_spanish(spark):
+    groups = list(NEUTRAL_MENTIONS)
+    abuse = [f"{prose(n)} {groups[n % 3]}, {INSULTS[n % 5]}!" for n in range(150)]
+    docs = texts(spark, enumerate(abuse + [prose(n) for n in range(150, 600)]))
+    toxic = labels(spark, [(n, int(n < len(abuse))) for n in range(600)])
+    plain, fair = (train_toxicity(docs, toxic, counterfactual_weight=it) for it in (0, 1))
+    assert min(scores(plain, *NEUTRAL_MENTIONS.values())) > 0.9
+    assert max(scores(fair, *NEUTRAL_MENTIONS.values())) < 0.05
+    assert min(scores(fair, *abuse)) > 0.8
+
+
+def passage_features(text):
+    """The features of every passage, one by one."""
+    last_seen, of_word = {}, []
+    for place, word in enumerate("".join(it if it.isalnum() else " " for it in text).split()):
+        stems = {f"{word.lower()} "[:length] for length in STEM_LENGTHS}
+        again = {it for it in stems if place - last_seen.get(it, -999) <= RECURRENCE_WORDS}
+        of_word.append(stems | {f"{it}+" for it in again})
+        last_seen |= dict.fromkeys(stems, place)
+    return [set().union(*of_word[first : first + PASSAGE_WORDS]) for first in range(len(of_word))]
+
+
+def log_odds(bias, weights, passages):
+    return bias + max((sum(weights.get(it, 0) for it in found) for found in passages), default=0)
+
+
+def test_a_text_scores_as_its_worst_passage():
+    random, words = Random(1), ["pig", "pigs", "pigsty", "rat", "Rats!", "vermin", *["so"] * 150]
+    weights = {it: random.random() for it in ("pig ", "pigs", "pigs+", "rat ", "rats +", "vermi")}
+    samples = [" ".join(random.choices(words, k=random.randrange(400))) for _ in range(150)]
+    expected = np.array([log_odds(-2, weights, passage_features(text)) for text in samples])
+    found = scores(ToxicityModel(-2, weights), *samples)
+    assert found == pytest.approx(1 / (1 + np.exp(-expected)), abs=1e-5)
+
+
+def test_no_nearby_model_has_a_lower_loss_than_the_fitted_one(spark):
+    random = Random(2)
+    shares = {"idiot": 0.9, "scum": 0.6, "cat idiot": 0.95, "cat": 0.5, "": 0.03}
+    signs = random.choices(list(shares), [1, 1, 1, 1, 12], k=900)
+    toxic = [int(random.random() < shares[sign]) for sign in signs]
+    docs = texts(spark, [(n, f"{sign} {n}") for n, sign in enumerate(signs)])
+    options = {"identity_terms": [("cat", "dog")], "counterfactual_weight": 0.1, "sparsity": 0.5}
+    model = train_toxicity(docs, labels(spark, enumerate(toxic)), **options)
+
+    def loss(bias, weights):
+        odds = np.array([log_odds(bias, weights, passage_features(sign)) for sign in signs])
+        swaps = sum("cat" in sign for sign in signs) * weights["cat "] ** 2
+        return sum(np.logaddexp(0, odds) - odds * toxic) + 0.5 * sum(weights.values()) + 0.1 * swaps
+
+    nearby = [(model.bias + step, model.weights) for step in (-0.1, 0.1)] + [
+        (model.bias, {**model.weights, feature: max(0, weight + step)})
+        for feature, weight in model.weights.items()
+        for step in (-0.1, 0.1)
+    ]
+    assert all(loss(model.bias, model.weights) < loss(*other) for other in nearby)
+
+
+def test_faint_signs_scattered_over_a_book_do_not_add_up():
+    signs = [f"sign{n}" for n in range(500)]
+    model = ToxicityModel(-5, {f"{sign} ": 2 for sign in signs})
+    book = " ".join(f"{sign} {prose(sign, 200)}" for sign in signs)
+    scattered, gathered = scores(model, book, f"{book} {' '.join(signs[:4])} {book}")
+    assert scattered < 0.1 and gathered > 0.9
+
+
+def test_every_telling_feature_is_used_however_many_there_are(spark):
+    insults = [f"{n:04d}" for n in range(2100)]
+    rows = [(f"{word} {'!' * n}", 1) for word in insults for n in range(4)]
+    rows += [(f"fine{n}", 0) for n in range(32_000)]
+    docs = texts(spark, [(n, text) for n, (text, _) in enumerate(rows)])
+    toxic = labels(spark, [(n, label) for n, (_, label) in enumerate(rows)])
+    assert min(scores(train_toxicity(docs, toxic, max_examples=len(rows)), *insults)) > 0.5
+
+
 def test_odd_rows_are_scored_and_length_hides_nothing(spark, model):
     rows = [*ODD_ROWS, (10, f"{LONG_TEXT} idiot")]
     scored = score_toxicity(texts(spark, rows).withColumn("score", F.lit("x")), model)
