@@ -13,11 +13,12 @@ a source of any size is spread over all tasks. Everything is done with built-in
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import bind
 from tallymill.llm.columns import WORD, broadcast_if_few, packed, text_of, unpacked
+from tallymill.operators.running import with_prefix_sums
 from tallymill.operators.skew import look_up
 from tallymill.sources.workspace import materialize
 
@@ -32,8 +33,8 @@ def listed_weights(weights: Mapping[str | None, float]) -> Column:
 
 def cycling_weights(weights: Sequence[float]) -> Column:
     """The given weights in turn, again and again, for the sources by code point with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+    turn = (F.col("source_number") - 1) % len(weights)
+    return F.get(F.lit([float(weight) for weight in weights]), turn.cast("int"))
 
 
 def plan_mix(
@@ -47,13 +48,15 @@ def plan_mix(
     """Set each row's `size` in words, its source's `source_size` and `target`, and its `copies`.
 
     The sources share `budget` times all words by `weight`, an expression over one row per source
-    with `source` and `source_size`; `F.pow("source_size", 0.7)` flattens the natural mix. A target
-    stops at `max_copies` times the source's size, and the others share the excess by weight.
+    with `source`, `source_size` and `source_number`, its place from 1 by code point with null last;
+    `F.pow("source_size", 0.7)` flattens the natural mix. Weights count to 18 decimal places. A
+    target stops at `max_copies` times the source's size, and the others share the excess by weight.
     The words taken from a source miss its target by at most half of one of its documents.
 
     The result follows from the rows and `seed` alone, not from their order or partitioning. Null is
     a source like any other. A document without words gets 0 copies. Rows that agree in `doc_id`,
-    `source` and `text` are rounded together, as one document of their combined size.
+    `source` and `text` are rounded together, as one document of their combined size. Texts count
+    to their end, columns with the four names above are replaced, and an empty table stays empty.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("the budget must not be negative, and max_copies must be at least 1")
@@ -64,7 +67,7 @@ def plan_mix(
         .agg(F.count("*").alias("rows"))
         .withColumn("unit", F.monotonically_increasing_id())
     )
-    sources = materialize(_source_targets(units, weight, budget, max_copies))
+    sources = _source_targets(units, weight, budget, max_copies)
     units = units.join(broadcast_if_few(sources), _source_key("key.source") == F.col("source_key"))
 
     rate = F.least(F.try_divide("target", "source_size"), F.lit(float(max_copies)))
@@ -102,23 +105,28 @@ def _source_targets(units: DataFrame, weight: Column, budget: float, max_copies:
     Sources reach their limits in the order of limit per weight. Supposing that those before some
     source have done so gives a number of words per weight, and the true number is the largest.
     """
-    sources = (
-        units.groupBy("key.source")
-        .agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units"))
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+    sizes = units.groupBy("key.source").agg(
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units")
+    )
+    numbered = with_prefix_sums(sizes, [], [F.asc_nulls_last("source")], {"source_number": F.lit(1)})
+    # As decimals, weights have the same sums however the sources are divided among tasks.
+    sources = materialize(
+        numbered.withColumn("weight", F.greatest(weight, F.lit(0)).cast("decimal(38,18)"))
         .withColumn("limit", F.when(F.col("weight") > 0, max_copies * F.col("source_size")))
+        .withColumn("share", F.col("weight").cast("double"))
     )
-    in_order = Window.orderBy(F.try_divide("limit", "weight"), "source")
-    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = F.sum("limit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum("weight").over(in_order.rowsBetween(0, Window.unboundedFollowing))
-    left = budget * F.sum("source_size").over(everywhere) - F.coalesce(filled, F.lit(0))
-    target = F.least("limit", F.max("level").over(everywhere) * F.col("weight"))
-    return sources.withColumn("level", F.try_divide(left, open_weight)).select(
+    size, limits = (it or 0 for it in sources.agg(F.sum("source_size"), F.sum("limit")).first())
+
+    last_filled_first = [F.desc(F.col("limit") / F.col("share")), "source_number"]
+    amounts = {"open_weight": F.col("weight"), "open_limit": F.col("limit")}
+    supposed = with_prefix_sums(sources.where("weight > 0"), [], last_filled_first, amounts)
+    left = float(budget) * size - (limits - F.col("open_limit"))
+    level = supposed.agg(F.max(left / F.col("open_weight"))).first()[0] or 0.0
+    return sources.select(
         _source_key("source").alias("source_key"),
         "source_size",
         "units",
-        F.coalesce(target, F.lit(0.0)).alias("target"),
+        F.least("limit", level * F.col("share")).alias("target"),
     )
 
 

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -9,6 +9,7 @@ from tallymill.llm.mixing import cycling_weights, listed_weights, mix_sources, p
 from tests.llm.support import ODD_ROWS
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
+from tests.support.work import work_done
 
 
 def sized(spark, rows):
@@ -34,6 +35,41 @@ def test_capped_targets_hand_their_excess_to_the_others(spark):
     )
 
 
+def reshared(sizes, weights, budget):
+    """Share out by weight, cap whatever is above three times its size, and repeat."""
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weight = {source: weights[n % len(weights)] for n, source in enumerate(ordered)}
+    targets, left = dict.fromkeys(sizes, 0.0), budget * sum(sizes.values())
+    sharing = {source for source in sizes if weight[source]}
+    while sharing:
+        per_weight = left / sum(map(weight.get, sharing))
+        targets |= {it: min(per_weight * weight[it], 3.0 * sizes[it]) for it in sharing}
+        capped = {it for it in sharing if per_weight * weight[it] > 3 * sizes[it]}
+        sharing, left = capped and sharing - capped, left - sum(map(targets.get, capped))
+    return targets
+
+
+@pytest.mark.parametrize(
+    "sources, weights, budget", [(200_000, [1, 2, 3], 1), (300, [0.3, 0, 7], 1.5), (40, [1, 2], 4)]
+)
+def test_targets_equal_resharing_step_by_step(spark, sources, weights, budget):
+    random = Random(sources)
+    names = [None, "", "é", "😀", "～", *(f"host-{n}" for n in range(sources))]
+    sizes = {name: random.choice([0, 1, 1, 2, 3, 5, 40]) for name in names}
+    docs = sized(spark, [(n, *entry) for n, entry in enumerate(sizes.items())])
+    with work_done(spark) as work:
+        plan = plan_mix(docs, cycling_weights(weights), budget=budget)
+    assert_same_rows(plan.select("source", "target"), reshared(sizes, weights, budget).items())
+    assert "unboundedfollowing" not in "".join(work.plans)
+
+
+def test_over_many_draws_each_document_is_taken_at_its_rate(spark):
+    rows = [(3 * n + place, f"s{n}", 10) for n in range(3000) for place in range(3)]
+    plan = by_source(plan_mix(sized(spark, rows), cycling_weights([1]), budget=4 / 3))
+    outcomes = Counter(tuple(row.copies for row in sorted(docs)) for docs in plan.values())
+    assert outcomes == pytest.approx({(2, 1, 1): 1000, (1, 2, 1): 1000, (1, 1, 2): 1000}, abs=90)
+
+
 def test_a_deep_tree_meets_each_target_and_favours_no_size(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 12)
     random = Random(1)
