@@ -1,28 +1,33 @@
 """Exact top-k search by inner product, with MaxScore pruning.
 
 Each dimension is a term, and its postings are the candidates' weights in it. A term can add no more
-to a score than its bound. The terms of lowest bounds that together cannot reach a query's k-th best
-score so far are non-essential. Only the postings of the others are traversed; the non-essential
-terms are then probed one by one, for just those candidates that could still make it.
+to a score than its bound. The terms of lowest bounds that together stay well short of a query's
+k-th best score so far are non-essential. Only the postings of the others are traversed; the
+non-essential terms are then probed one by one, for just those candidates that could still make it.
 
 Candidates are dealt into shards and queries into blocks, both of bounded size and by hash. A task
-searches one shard for one block, and the best of all shards are merged. Nothing is broadcast.
+searches one shard for one block, and the best of all shards are merged. One shard is searched
+first, so that in all others a query has a score to beat from the start. Nothing is broadcast.
 """
 
-from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import list_offsets, prepare_tasks
+from tallymill.llm.tiles import in_tiles
 from tallymill.sources.workspace import materialize
 
-# Postings are read in windows, each with bounds of its own. Windows start small, to get a first
-# threshold cheaply, and double up to the larger size.
-FIRST_WINDOW, LARGEST_WINDOW = 16, 512
+# Postings are read in windows, each with bounds of its own. Unless thresholds are known, windows
+# start small to get some cheaply, and grow fourfold up to the larger size.
+FIRST_WINDOW, LARGEST_WINDOW = 64, 4096
+# The non-essential bounds add up to at most this share of the threshold. Dense vectors have every
+# term, so with all of it, nearly every candidate would have to be probed.
+NON_ESSENTIAL_SHARE = 0.5
 # So many queries go through a window together.
 QUERIES_AT_ONCE = 512
 
@@ -44,7 +49,7 @@ def top_k(
     *,
     skip_own_id: bool = True,
     shard_rows: int = 16_384,
-    block_rows: int = 16_384,
+    block_rows: int = 131_072,
 ) -> DataFrame:
     """For each query its `k` best candidates, or all: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -59,32 +64,31 @@ def top_k(
         raise ValueError("k, shard_rows and block_rows must be at least 1")
     prepare_tasks(queries.sparkSession)
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
-    blocks = max(1, ceil(queries.count() / block_rows))
-    shards = max(1, ceil(candidates.count() / shard_rows))
-
-    def one_of(parts: int) -> Column:
-        return F.pmod("row_hash", F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def tiled(rows: DataFrame, block: Column, shard: Column):
-        rows = rows.withColumn("block", block).withColumn("shard", shard)
-        # The work in a tile far outweighs its bytes, so its tasks must not be merged by size.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(partitions, "block", "shard").groupBy("block", "shard")
-
-    found = (
-        tiled(queries, one_of(blocks), each_of(shards))
-        .cogroup(tiled(candidates, each_of(blocks), one_of(shards)))
-        .applyInArrow(
-            lambda block, shard: _search_tile(block, shard, k, skip_own_id),
+    blocks, shards = ceil(queries.count() / block_rows), ceil(candidates.count() / shard_rows)
+
+    def search(asking: DataFrame, rows: DataFrame, parts: int) -> DataFrame:
+        return in_tiles(asking, rows, blocks=blocks, shards=parts).applyInArrow(
+            lambda block, shard: search_tile(block, shard, k, skip_own_id),
             "query_id long, row_hash long, vec_id long, score long",
         )
-    )
-    best_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+    in_first_shard = F.pmod("row_hash", F.lit(max(shards, 1))) == 0
+    unseeded = queries.withColumn("to_beat", F.lit(_NO_SCORE))
+    best = best_of(search(unseeded, candidates.where(in_first_shard), 1))
+    if shards > 1:
+        best = materialize(best)
+        # One less than the k-th score, which a candidate of smaller id may still tie.
+        seeds = best.where(F.col("rank") == k).selectExpr(
+            "query_id AS vec_id", "row_hash", "score - 1 AS to_beat"
+        )
+        seeded = queries.join(seeds, ["vec_id", "row_hash"], "left")
+        found = search(seeded, candidates.where(~in_first_shard), shards - 1)
+        best = best_of(found.union(best.drop("rank")))
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -96,9 +100,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+def search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    """Each query's `k` best candidates in the shard, among those that score above its `to_beat`."""
     shard = shard.sort_by("vec_id")
-    postings, candidate_ids = _matrix(shard["vector"]).T.copy(), shard["vec_id"].to_numpy()
+    postings, candidate_ids = _matrix(shard["vector"]).T, shard["vec_id"].to_numpy()
+    # Single precision is the fastest to traverse, and exact while no sum can reach 2**24.
+    reach = max(1, _largest(block["vector"])) * _largest(shard["vector"]) * len(postings)
+    postings = np.ascontiguousarray(postings, np.float32 if reach < 2**24 else np.int64)
     return pa.concat_tables(
         _search(block.slice(first, QUERIES_AT_ONCE), postings, candidate_ids, k, skip_own_id)
         for first in range(0, max(len(block), 1), QUERIES_AT_ONCE)
@@ -110,15 +118,16 @@ def _search(
 ) -> pa.Table:
     queries, query_ids = _matrix(block["vector"]), block["vec_id"].to_numpy()
     terms = min(queries.shape[1], len(postings))
-    best = _Best(len(queries), k)
-    start, size = 0, FIRST_WINDOW
+    best, to_beat = _Best(len(queries), k), block["to_beat"].fill_null(_NO_SCORE).to_numpy()
+    start, size = 0, FIRST_WINDOW if _NO_SCORE in to_beat else LARGEST_WINDOW
     while start < len(candidate_ids):
         window = postings[:terms, start : start + size]
-        query, place, score = _scores_above(queries[:, :terms], window, best.thresholds)
+        to_beat = np.maximum(to_beat, best.thresholds)
+        query, place, score = _scores_above(queries[:, :terms], window, to_beat)
         vec_id = candidate_ids[start + place]
         allowed = (vec_id != query_ids[query]) | (not skip_own_id)
         best.offer(query[allowed], vec_id[allowed], score[allowed])
-        start, size = start + size, min(2 * size, LARGEST_WINDOW)
+        start, size = start + size, min(4 * size, LARGEST_WINDOW)
 
     query, place = np.nonzero(best.scores != _NO_SCORE)
     return pa.table(
@@ -150,21 +159,26 @@ def max_score(
 
     `queries` has a row per query and `postings` a row per term, with a column per candidate.
     """
-    bounds = np.maximum(queries * postings.max(axis=1), queries * postings.min(axis=1)).clip(0)
+    extremes = np.array([postings.min(axis=1), postings.max(axis=1)], np.int64)
+    bounds = np.maximum(queries * extremes[0], queries * extremes[1]).clip(0)
     by_bound = bounds.argsort(axis=1)
     # reach[q, n] is the most that the n terms of lowest bound can add for query q.
     reach = np.pad(np.take_along_axis(bounds, by_bound, axis=1).cumsum(axis=1), ((0, 0), (1, 0)))
-    non_essential = (reach[:, 1:] <= thresholds[:, None]).sum(axis=1)
+    non_essential = (reach[:, 1:] <= NON_ESSENTIAL_SHARE * thresholds[:, None]).sum(axis=1)
     essential = by_bound.argsort(axis=1) >= non_essential[:, None]
 
-    traversed = _product(queries * essential, postings)
+    traversed = np.zeros((len(queries), postings.shape[1]), postings.dtype)
+    for partial_scores, weights, terms in zip(traversed, queries.astype(postings.dtype), essential):
+        partial_scores += weights[terms] @ postings[terms]
     needed = thresholds - reach[np.arange(len(queries)), non_essential]
-    query, candidate = np.nonzero(traversed > needed[:, None])
-    score, unprobed = traversed[query, candidate], non_essential[query]
+    passing = np.flatnonzero(traversed > needed.astype(postings.dtype)[:, None])
+    query, candidate = np.divmod(passing, postings.shape[1])
+    score, unprobed = traversed[query, candidate].astype(np.int64), non_essential[query]
     while len(probing := np.flatnonzero(unprobed)):
         unprobed[probing] -= 1
         term = by_bound[query[probing], unprobed[probing]]
-        score[probing] += queries[query[probing], term] * postings[term, candidate[probing]]
+        probed = postings[term, candidate[probing]].astype(np.int64)
+        score[probing] += queries[query[probing], term] * probed
         competitive = np.flatnonzero(score + reach[query, unprobed] > thresholds[query])
         query, candidate = query[competitive], candidate[competitive]
         score, unprobed = score[competitive], unprobed[competitive]
@@ -200,9 +214,5 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """An exact product of integer matrices, by the faster floating point where that is exact."""
-    largest = partial(np.max, initial=0)
-    if int(largest(abs(left))) * int(largest(abs(right))) * len(right) >= 2**53:
-        return left @ right
-    return (left.astype(np.float64) @ right.astype(np.float64)).astype(np.int64)
+def _largest(vectors: pa.ChunkedArray) -> int:
+    return max(abs(it or 0) for it in pc.min_max(pc.list_flatten(vectors)).as_py().values())

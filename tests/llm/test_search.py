@@ -1,6 +1,7 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,39 @@ def test_pruning_loses_no_pair_above_the_threshold(spread):
     )
 
 
+class WatchedPostings:
+    """Postings that give their bounds freely, and count every entry that is taken out of them."""
+
+    def __init__(self, postings):
+        self._postings, self.read = postings, 0
+        self.min, self.max = postings.min, postings.max
+        self.shape, self.dtype = postings.shape, postings.dtype
+
+    def __getitem__(self, index):
+        self.read += self._postings[index].size
+        return self._postings[index]
+
+
+@pytest.mark.parametrize("decay, most_read", [(1, 0.8), (0.9, 0.2)])
+def test_non_essential_postings_are_read_only_by_probes(decay, most_read):
+    rows = np.random.default_rng(3).normal(0, 32 * decay ** np.arange(64), (4196, 64)).astype(int)
+    queries, postings = rows[:100], WatchedPostings(rows[100:].T)
+    scores = queries @ rows[100:].T
+    thresholds = np.sort(scores)[:, -6]
+    query, candidate = np.nonzero(scores > thresholds[:, None])
+    found = max_score(queries, postings, thresholds)
+    assert np.array_equal(found, (query, candidate, scores[query, candidate]))
+    assert postings.read < most_read * scores.size * 64
+
+
+def test_a_score_from_an_earlier_shard_rules_out_candidates():
+    block = pa.table({"vec_id": [1, 2], "row_hash": [0, 0], "to_beat": [7, None]})
+    block = block.append_column("vector", pa.array([[1], [1]]))
+    shard = pa.table({"vec_id": [5, 6, 7], "vector": [[9], [7], [3]]})
+    found = search.search_tile(block, shard, 2, skip_own_id=True)
+    assert (found["query_id"].to_pylist(), found["vec_id"].to_pylist()) == ([1, 2, 2], [5, 5, 6])
+
+
 @pytest.mark.parametrize("spread", [1, 100])
 def test_shards_and_blocks_merge_to_the_exact_answer(spark, monkeypatch, spread):
     monkeypatch.setattr(search, "QUERIES_AT_ONCE", 16)
