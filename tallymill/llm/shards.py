@@ -1,9 +1,9 @@
 """Writing token ids as binary shards that a trainer reads from front to back.
 
-All documents are laid end to end, each followed by a separator, and cut into sequences of one
-length. A keyed permutation gives each sequence its slot in the training order. Slots are dense, so
-the range of every shard is known without sampling or sorting, all shards are equally large however
-skewed the documents are, and the tokens cross the network once.
+All documents are laid end to end in the order of a keyed hash, each followed by a separator, and
+cut into sequences of one length. A keyed permutation gives each sequence its slot in the training
+order. Slots are dense, so the range of every shard is known without sampling, and all shards are
+equally large however skewed the documents are.
 
     shard-000000.bin   little-endian unsigned ids, no header; one sequence every `stride` bytes
     index/             Parquet: each slot's place, checksum and documents
@@ -11,11 +11,11 @@ skewed the documents are, and the tokens cross the network once.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from hashlib import sha256
-from itertools import accumulate, groupby
+from itertools import groupby
 from math import ceil
 from operator import itemgetter
 from uuid import uuid4
@@ -23,25 +23,24 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.batches import cut_bytes, list_offsets, prepare_tasks, without_stalls
+from tallymill.llm.batches import cut_bytes, list_offsets, offsets_of, with_computed, without_stalls
 from tallymill.llm.feistel import FeistelPermutation
 from tallymill.sources.files import Folder
+from tallymill.sources.workspace import freeing_shuffles, materialize, scratch_scope
 
 MANIFEST = "manifest.json"
 
-# A stretch of one sequence. Most are whole ones; at the edge of a batch a sequence comes in parts.
+# The documents whose hashes agree in so many hexadecimal digits form a range, which one task lays
+# out. Only the ranges' totals, at most 65,536, go to the driver and back.
+RANGE_DIGITS = 4
+
+# The stretch that one document has in one sequence.
 _PARTS = pa.schema(
-    {
-        "slot": pa.int64(),
-        "first_token": pa.int64(),
-        "doc_ids": pa.list_(pa.int64()),
-        "data": pa.binary(),
-    }
+    {"slot": pa.int64(), "first_token": pa.int64(), "doc_id": pa.int64(), "data": pa.binary()}
 )
 _INDEX = pa.schema(
     {
@@ -101,6 +100,7 @@ def write_shards(
     key: str = "epoch-0",
     sequence_length: int = 2048,
     shard_sequences: int = 8192,
+    waves: int = 2,
 ) -> DataFrame:
     """Write the `token_ids` of all rows to the new folder `output_dir`, and return its index.
 
@@ -110,41 +110,29 @@ def write_shards(
     separators. Every row is written, also if it is repeated or its id is null. A null or empty list
     gives just the separator, no rows give no shards, and other columns are ignored.
 
-    `encoded` is evaluated twice, to count and to write, which saves storing a copy of the corpus.
-    Its partitions must hold the same rows both times, as those of files do; the same partitions and
-    `key` give the same bytes. Executors write through PyArrow, which must know the file system.
+    The bytes follow from the rows and `key` alone, not from their order or partitioning, so a lost
+    shard can be made again on any cluster. `encoded` is evaluated once, into a compressed copy.
+    The shards are written in `waves`, each of which frees its shuffle before the next begins.
+    Executors write through PyArrow, which must know the file system.
     """
-    if sequence_length < 1 or shard_sequences < 1:
-        raise ValueError("a sequence needs at least one token and a shard at least one sequence")
+    if min(sequence_length, shard_sequences, waves) < 1:
+        raise ValueError("sequence_length, shard_sequences and waves must be at least 1")
     spark = encoded.sparkSession
     folder = Folder(spark, output_dir)
     if folder.names():
         raise FileExistsError(f"{output_dir} is not empty")
-    prepare_tasks(spark)
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("token_ids"))
-
-    spans, largest_id = _count_tokens(rows)
-    token_bytes = 2 if max(largest_id, separator_id) < 1 << 16 else 4
-    tokens = sum(map(len, spans.values()))
-    layout = ShardLayout(tokens, sequence_length, shard_sequences, token_bytes, separator_id, key)
 
-    # The order within a partition follows from the rows, so that a retried task cuts as before.
-    parts = rows.sortWithinPartitions(F.xxhash64(F.lit(key), "doc_id"), *rows.columns).mapInArrow(
-        partial(without_stalls, partial(_cut_sequences, layout, spans)), from_arrow_schema(_PARTS)
-    )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    task_slots = shard_sequences * max(1, ceil(layout.shards / tasks))
-    slot_range = F.expr(f"slot div {task_slots}").cast("int")
-    write = partial(without_stalls, partial(_write_files, layout, folder.uri))
-    index = (
-        parts.repartitionById(max(1, ceil(layout.sequences / task_slots)), slot_range)
-        .sortWithinPartitions("slot", "first_token")
-        .mapInArrow(write, from_arrow_schema(_INDEX))
-    )
-    index.write.parquet(folder / "index")
+    with scratch_scope(), freeing_shuffles(spark):
+        documents = materialize(_laid_out(encoded, key), compression="zstd")
+        range_starts, has_wide_ids = _range_starts(documents)
+        tokens = int(range_starts[-1])
+        width = 4 if has_wide_ids or separator_id >= 1 << 16 else 2
+        layout = ShardLayout(tokens, sequence_length, shard_sequences, width, separator_id, key)
+        wave_slots = shard_sequences * max(1, ceil(layout.shards / waves))
+        for first in range(0, max(1, layout.sequences), wave_slots):
+            _write_wave(documents, layout, range_starts, range(first, first + wave_slots), folder)
     folder.create_text(MANIFEST, json.dumps(asdict(layout), indent=1))
-    return spark.read.schema(index.schema).parquet(folder / "index")
+    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(folder / "index")
 
 
 class ShardReader:
@@ -167,45 +155,82 @@ class ShardReader:
                     yield np.frombuffer(data, layout.dtype, layout.sequence_length)
 
 
-def _count_tokens(rows: DataFrame) -> tuple[dict[int, range], int]:
-    """The stretch of the token stream that each partition fills, and the largest id of all."""
-    totals = sorted(
-        rows.groupBy(F.spark_partition_id().alias("partition"))
-        .agg(F.sum(F.size("token_ids") + 1).alias("tokens"), F.max(F.array_max("token_ids")))
-        .collect()
+def _laid_out(encoded: DataFrame, key: str) -> DataFrame:
+    """Each document's `length` in ids, their bytes `data`, its `range` and its `offset` in that."""
+    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
+    rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
+    packed = with_computed(rows, "data", "binary", _pack, F.col("ids"))
+    heading = F.format_string("%s %d %d ", F.lit(key), "doc_id", "length").cast("binary")
+    # Rows of equal hash are equal, so their order makes no difference.
+    earlier = Window.partitionBy("range").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        packed.withColumn("length", F.size("ids"))
+        .withColumn("hash", F.md5(F.concat(heading, "data")))
+        .withColumn("range", F.conv(F.substring("hash", 1, RANGE_DIGITS), 16, 10).cast("int"))
+        .withColumn("offset", F.zeroifnull(F.sum(F.col("length") + 1).over(earlier)))
+        .withColumn("is_wide", F.octet_length("data") > 2 * F.col("length"))
+        .select("doc_id", "length", "is_wide", "data", "range", "offset")
+    )
+
+
+def _pack(id_lists: pa.ListArray) -> pa.Array:
+    """Each list at two bytes an id, or at four if one of its own ids needs them."""
+    ids, offsets = id_lists.flatten().fill_null(-1).to_numpy(), list_offsets(id_lists)
+    if ids.min(initial=0) < 0:
+        raise ValueError("token ids must be neither null nor negative")
+    lists = np.split(ids, offsets[1:])[:-1]
+    packed = (it.astype("<u4" if it.max(initial=0) >= 1 << 16 else "<u2").tobytes() for it in lists)
+    return pa.array(packed, pa.binary())
+
+
+def _range_starts(documents: DataFrame) -> tuple[np.ndarray, bool]:
+    """Where each range begins in the stream and the last one ends, and if any id needs 4 bytes."""
+    totals = documents.groupBy("range").agg(F.sum(F.col("length") + 1), F.max("is_wide"))
+    ranges, tokens, is_wide = (column.to_numpy() for column in totals.toArrow().columns)
+    sizes = np.zeros(16**RANGE_DIGITS, np.int64)
+    sizes[ranges] = tokens
+    return offsets_of(sizes), bool(is_wide.any())
+
+
+def _write_wave(
+    documents: DataFrame, layout: ShardLayout, range_starts: np.ndarray, slots: range, folder: Folder
+) -> None:
+    """Write the shards that hold `slots`, a range of them per task, and add them to the index."""
+    cut = partial(without_stalls, partial(map, partial(_cut_parts, layout, range_starts, slots)))
+    write = partial(without_stalls, partial(_write_files, layout, folder.uri))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_slots = layout.shard_sequences * ceil(len(slots) / layout.shard_sequences / tasks)
+    task = F.expr(f"(slot - {slots.start}) div {task_slots}").cast("int")
+    index = (
+        documents.mapInArrow(cut, from_arrow_schema(_PARTS))
+        .repartitionById(ceil(len(slots) / task_slots), task)
+        .sortWithinPartitions("slot", "first_token")
+        .mapInArrow(write, from_arrow_schema(_INDEX))
     )
-    ends = accumulate(total.tokens for total in totals)
-    spans = {total.partition: range(end - total.tokens, end) for total, end in zip(totals, ends)}
-    return spans, max((largest or 0 for *_, largest in totals), default=0)
+    index.write.parquet(folder / "index", mode="append")
 
 
-def _cut_sequences(
-    layout: ShardLayout, spans: Mapping[int, range], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Cut one partition's stretch of the token stream wherever a sequence begins."""
-    span = spans.get(TaskContext.get().partitionId(), range(0))
-    slots_of, length = FeistelPermutation(layout.sequences, layout.key), layout.sequence_length
-    position = span.start
-    for batch in batches:
-        ids, offsets = batch["token_ids"].flatten().fill_null(-1), list_offsets(batch["token_ids"])
-        stream = np.insert(ids.to_numpy(), offsets[1:], layout.separator_id)
-        if (stream < 0).any():
-            raise ValueError("token ids must be neither null nor negative")
-        start, position = position, position + len(stream)
-        if position > span.stop:
-            break
-        cuts = np.unique([0, *range(-start % length, len(stream), length), len(stream)])
-        doc_edges, doc_ids = offsets + np.arange(len(offsets)), batch["doc_id"].to_pylist()
-        first_docs = np.searchsorted(doc_edges, cuts[:-1], side="right") - 1
-        columns = [
-            slots_of((start + cuts[:-1]) // length),
-            start + cuts[:-1],
-            [doc_ids[a:b] for a, b in zip(first_docs, np.searchsorted(doc_edges, cuts[1:]))],
-            cut_bytes(stream.astype(layout.dtype), cuts * layout.token_bytes),
-        ]
-        yield pa.record_batch(columns, _PARTS)
-    if position != span.stop:
-        raise RuntimeError("the rows changed between counting and writing; store them first")
+def _cut_parts(
+    layout: ShardLayout, range_starts: np.ndarray, slots: range, documents: pa.RecordBatch
+) -> pa.RecordBatch:
+    """Cut each document and its separator wherever a sequence begins; keep the parts in `slots`."""
+    separator = np.array([layout.separator_id], layout.dtype)
+    packed = zip(documents["data"].to_pylist(), documents["is_wide"].to_pylist())
+    ids = (np.frombuffer(data, "<u4" if is_wide else "<u2") for data, is_wide in packed)
+    tokens = np.concatenate([it for own in ids for it in (own, separator)], dtype=layout.dtype)
+
+    lengths, width = documents["length"].to_numpy() + 1, layout.sequence_length
+    starts = range_starts[documents["range"].to_numpy()] + documents["offset"].to_numpy()
+    parts = (starts + lengths - 1) // width - starts // width + 1
+    doc = np.arange(len(documents)).repeat(parts)
+    sequence = starts[doc] // width + np.arange(len(doc)) - offsets_of(parts)[doc]
+    first_token = np.maximum(sequence * width, starts[doc])
+    cuts = np.append(offsets_of(lengths)[doc] + first_token - starts[doc], len(tokens))
+
+    slot = FeistelPermutation(layout.sequences, layout.key)(sequence)
+    data = cut_bytes(tokens, cuts * layout.token_bytes)
+    batch = pa.record_batch([slot, first_token, documents["doc_id"].take(doc), data], _PARTS)
+    return batch.filter((slot >= slots.start) & (slot < slots.stop))
 
 
 def _write_files(
@@ -229,7 +254,7 @@ def _write_files(
                         *layout.locate(slot),
                         len(data) // layout.token_bytes,
                         sha256(padded).hexdigest(),
-                        [doc_id for part in parts for doc_id in part["doc_ids"]],
+                        [part["doc_id"] for part in parts],
                     )
                 )
         files.move(draft, f"{path}/{_shard_name(shard)}")

@@ -1,4 +1,4 @@
-from hashlib import sha256
+from hashlib import md5, sha256
 from pathlib import Path
 from random import Random
 
@@ -10,6 +10,7 @@ from tallymill.llm.feistel import FeistelPermutation
 from tallymill.llm.shards import ShardReader, write_shards
 from tests.support.stops import losing_executor_data
 from tests.support.tables import frame
+from tests.support.work import work_done
 
 SEPARATOR = 0
 SMALL = {"sequence_length": 16, "shard_sequences": 25}
@@ -84,6 +85,35 @@ def test_reading_resumes_at_any_slot_and_lost_executors_change_no_byte(spark, tm
         write_shards(encoded(spark, []), first, SEPARATOR)
 
 
+def written_one_by_one(rows, key, width):
+    def keyed_hash(row):
+        doc_id, ids = "null" if row[0] is None else row[0], row[1] or []
+        own_width = 4 if max(ids, default=0) > 65_535 else 2
+        data = b"".join(it.to_bytes(own_width, "little") for it in ids)
+        return md5(f"{key} {doc_id} {len(ids)} ".encode() + data).digest()
+
+    stream = [it for _, ids in sorted(rows, key=keyed_hash) for it in (*(ids or []), SEPARATOR)]
+    stream += [SEPARATOR] * (-len(stream) % 16)
+    slots = FeistelPermutation(len(stream) // 16, key)(range(len(stream) // 16))
+    tokens = (it for sequence in np.argsort(slots) for it in stream[16 * sequence :][:16])
+    return b"".join(it.to_bytes(width, "little") for it in tokens)
+
+
+@pytest.mark.parametrize("partitions, waves, width", [(1, 1, 2), (3, 3, 2), (7, 2, 2), (7, 1, 4)])
+def test_the_bytes_follow_from_the_rows_and_the_key(spark, output_dir, partitions, waves, width):
+    rows = some_rows(largest_id=256**width // 2 - 1)
+    docs = encoded(spark, rows).repartition(partitions)
+    write_shards(docs, output_dir, SEPARATOR, key="é 1", waves=waves, **SMALL)
+    assert b"".join(shard_bytes(output_dir)) == written_one_by_one(rows, "é 1", width)
+
+
+def test_the_input_is_evaluated_once(spark, tmp_path, output_dir):
+    encoded(spark, some_rows()).write.parquet(path := str(tmp_path / "encoded.parquet"))
+    with work_done(spark) as work:
+        write_shards(spark.read.parquet(path), output_dir, SEPARATOR, **SMALL)
+    assert work.scans_of("encoded") == 1
+
+
 def test_no_rows_give_no_shards(spark, output_dir):
     assert write_shards(encoded(spark, []), output_dir, SEPARATOR).collect() == []
     assert list(ShardReader(output_dir).sequences()) == []
