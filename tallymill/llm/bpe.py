@@ -37,7 +37,8 @@ _NONE = np.iinfo(np.int32).max
 def encode_texts(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     """Set `token_ids` to the encoding of the whole `text`; an empty or null text has no tokens.
 
-    The names of special tokens are ordinary text. Each row is encoded on its own, repeated or not.
+    The names of special tokens are ordinary text. Each row is encoded on its own, repeated or not,
+    and an empty table stays empty.
     """
     return with_computed(docs, "token_ids", "array<int>", vocabulary.encode, text_of())
 

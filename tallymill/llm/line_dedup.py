@@ -31,7 +31,8 @@ def dedup_lines(
     `batches` of ids, which bounds the work of one step and does not change the result.
 
     An empty or null text is one empty line, and a text that loses every line becomes empty. Rows
-    that share a `doc_id` count as one document, and null counts as an id below all others.
+    that share a `doc_id` count as one document, and null counts as an id below all others. An
+    empty table stays empty.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")

@@ -31,7 +31,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     `component_id` is the smallest id that a chain of similar texts leads to, the row's own
     included, and the row is kept if that is its own. A row whose text is null or has no words is a
     group by itself. Repeated rows each get the same answer. A null id names a group only if it has
-    no other.
+    no other. Texts count to their end, other columns are ignored, and an empty table stays empty.
     """
     screened = _screened(docs, similarity)
     groups = materialize_outcome(docs.sparkSession, lambda: _groups(docs, screened, similarity))

@@ -27,6 +27,7 @@ from tallymill.sources.workspace import resolve_output
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.3
+NEAR_COPIES = Similarity(shingle_words=2, percent=80)
 
 
 def read(spark: SparkSession, input_dir: str, table: str, *columns: str) -> DataFrame:
@@ -64,7 +65,7 @@ def training_shards(
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs, and mark the first of each group."""
     docs = read(spark, input_dir, "documents", "doc_id", "text")
-    return group_near_duplicates(docs, Similarity(shingle_words=2, percent=80))
+    return group_near_duplicates(docs, NEAR_COPIES)
 
 
 def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
