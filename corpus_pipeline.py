@@ -4,6 +4,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 but the last return documents with the columns they were given. Each result is stored as Parquet
 before the next stage reads it, so losing an executor never repeats more than one stage.
 
+In every stage, an empty table stays empty, texts of any length are read to their end, and further
+columns pass through unchanged, even if an operator uses their names for results of its own.
+
     spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
 
@@ -18,31 +21,43 @@ from tallymill.llm.columns import packed, unpacked
 from tallymill.llm.line_dedup import dedup_lines
 from tallymill.llm.mixing import cycling_weights, mix_sources
 from tallymill.llm.near_duplicates import drop_near_duplicates
-from tallymill.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, read, toxicity_model
+from tallymill.llm.queries import NEAR_COPIES, SOURCE_WEIGHTS, TOXIC_FROM, read, toxicity_model
 from tallymill.llm.toxicity import score_toxicity
 from tallymill.session import build_session
 from tallymill.sources.workspace import materialize_outcome
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's labels finds toxic; null texts count as empty."""
+    """Drop the rows that a model of the folder's labels finds toxic; null texts count as empty.
+
+    Repeated rows all stay or all go, and a score exactly at the threshold is toxic.
+    """
     scored = score_toxicity(packed(docs), toxicity_model(spark, sf_dir))
     return unpacked(scored.where(F.col("score") < TOXIC_FROM), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that recur across documents and renew `n_chars`; a null text becomes empty."""
+    """Drop the lines that recur across documents and renew `n_chars`; a null text becomes empty.
+
+    Every row stays. The largest `doc_id` keeps a line, and rows that share an id are one document.
+    """
     cleaned = unpacked(dedup_lines(packed(docs, "doc_id")), docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that shares 80% of its five-word shingles; wordless rows stay."""
-    return drop_near_duplicates(docs)
+    """Keep one row of each group that shares 80% of its word pairs; wordless rows all stay.
+
+    The smallest `doc_id` is kept, and just once if its row is repeated.
+    """
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that sources weigh 1, 2, 3 in turn; wordless rows go."""
+    """Take each row up to three times, so that sources weigh 1, 2, 3 in turn; wordless rows go.
+
+    Repeated rows are taken equally often, and null is a source like any other.
+    """
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS))
 
 
@@ -50,14 +65,17 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text of every row by `token_ids` and `n_tokens`; a null text has no tokens.
 
     The ids are decoded again, and `decoded_sha256` lets the bytes be compared with the text's.
+    Input columns with these three names are replaced. Repeated rows stay repeated.
     """
     vocabulary = Vocabulary.load()
-    return (
-        decode_tokens(encode_texts(docs, vocabulary).drop("text"), vocabulary)
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("decoded_sha256", F.sha2("decoded", 256))
-        .drop("decoded")
-    )
+    tokens = decode_tokens(encode_texts(packed(docs), vocabulary).drop("text"), vocabulary)
+    results = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    carried = {name: F.col("_row")[name] for name in docs.drop("text", *results).columns}
+    return tokens.select(*(column.alias(name) for name, column in (carried | results).items()))
 
 
 STAGES = [
