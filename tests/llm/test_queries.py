@@ -145,6 +145,21 @@ def test_the_last_stage_decodes_its_tokens_to_the_bytes_of_the_text(spark, sampl
     )
 
 
+def test_the_last_stage_replaces_its_own_columns_and_no_others(spark, sample_dir):
+    extra = {name: F.lit(name) for name in ("decoded", "_row", "a.b", "token_ids", "n_tokens")}
+    result = corpus_pipeline.tokenize(spark, texts(spark, [(1, "")]).withColumns(extra), sample_dir)
+    assert_same_rows(result, [(1, "decoded", "_row", "a.b", [], 0, digest(b""))])
+
+
+def test_the_pipeline_keeps_one_of_each_reported_group(spark, sample_dir, documents):
+    docs = queries.read(spark, sample_dir, "documents")
+    groups = test_near_duplicates.brute_force(documents, width=2)
+    assert_same_rows(
+        corpus_pipeline.remove_near_duplicates(spark, docs, sample_dir).select("doc_id"),
+        [(doc_id,) for doc_id, *_, kept in groups if kept],
+    )
+
+
 def test_the_pipeline_on_empty_tables(spark, output_dir):
     frame(spark, [], DOCUMENT_COLUMNS).write.parquet(f"{output_dir}/documents.parquet")
     frame(spark, [], "doc_id bigint, toxic int").write.parquet(f"{output_dir}/labels.parquet")
