@@ -3,30 +3,28 @@
 Only windows of the greatest length are formed: one per word, from `lead` columns, padded with nulls
 where a piece of text ends. Every shorter phrase is the beginning of such a window, so a ROLLUP of
 the windows' counts gives the counts of all lengths, and of all words, with no further explosion.
-
-Most windows of a corpus occur once, which makes their shuffle several times the size of the text.
-They are therefore stored compressed and counted in a few slices, by a hash of the first word. All
-beginnings of a window share that word, so each slice is complete in itself.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import fingerprint, text_of
-from tallymill.operators.ranking import first_per_key
+from tallymill.llm.window_counts import count_windows
+from tallymill.operators.running import with_prefix_sums
 from tallymill.operators.skew import lookup_join
-from tallymill.sources.workspace import freeing_shuffles, materialize, materialize_outcome
+from tallymill.sources.workspace import freeing_shuffles, materialize
 
 # No phrase reaches across one of these.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
 # The score of a phrase whose parts never occur outside it.
 FULL_SCORE = 1_000_000
-DEFAULT_SLICES = 4
+# The windows of so much text are counted by one task at a time.
+BUCKET_BYTES = 6 << 20
 
 
 def find_collocations(
@@ -36,7 +34,6 @@ def find_collocations(
     min_count: int = 10,
     absorbed_percent: int = 50,
     top: int = 2000,
-    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
     """Each language's `top` phrases: `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`.
 
@@ -49,23 +46,21 @@ def find_collocations(
     often: "new york" gives way to "new york times". Ranks follow the score, then `a`, then the
     bytes of the phrase, so there are no ties.
     """
-    counts = count_phrases(docs, max_words=max_words, min_count=min_count, slices=slices)
+    counts = count_phrases(docs, max_words=max_words, min_count=min_count)
     candidates = counts.where("n_words > 1").withColumnRenamed("occurrences", "a")
     absorbed = 100 * F.col("longer") >= absorbed_percent * F.col("a")
     standing = candidates.join(_inner_phrases(candidates, max_words), ["lang", "phrase"], "left")
     scored = _weakest_cuts(standing.where(~absorbed.eqNullSafe(True)), counts)
 
     best_first = [F.desc("score"), F.desc("a"), "phrase"]
-    ranked = first_per_key(scored, ["lang"], best_first, "phrase", top)
+    ranked = with_prefix_sums(scored, ["lang"], best_first, {"rank": F.lit(1)})
     totals = counts.where("n_words = 0").select("lang", F.col("occurrences").alias("n"))
-    return ranked.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"
+    return lookup_join(ranked.where(F.col("rank") <= top), materialize(totals), ["lang"]).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score"
     )
 
 
-def count_phrases(
-    docs: DataFrame, *, max_words: int = 3, min_count: int = 10, slices: int = DEFAULT_SLICES
-) -> DataFrame:
+def count_phrases(docs: DataFrame, *, max_words: int = 3, min_count: int = 10) -> DataFrame:
     """Per `lang`, the `occurrences` and `n_words` of each `phrase` that reaches `min_count`.
 
     Texts have A to Z lower-cased, and are cut at `PIECE_ENDS` into pieces and at spaces and tabs
@@ -73,31 +68,19 @@ def count_phrases(
     end of its text. The empty phrase stands for all words of the language, however few they are.
 
     A null `lang` is `UNKNOWN_LANGUAGE`. Null and empty texts have no words, a table without words
-    gives no rows, and columns other than `lang` and `text` are ignored. More `slices` need less
-    disk at a time, and give the same result.
+    gives no rows, and columns other than `lang` and `text` are ignored.
     """
-    if max_words < 1 or slices < 1:
-        raise ValueError("max_words and slices must be at least 1")
-    spark, words = docs.sparkSession, [f"word_{place}" for place in range(max_words)]
-
-    def counted() -> DataFrame:
-        slice_number = F.pmod(F.xxhash64(words[0]), F.lit(slices))
-        with freeing_shuffles(spark):
-            windows = materialize(_windows(docs, words), compression="zstd")
-            parts = [
-                materialize(_marginals(windows.where(slice_number == number), words, min_count))
-                for number in range(slices)
-            ]
-        counts = reduce(DataFrame.union, parts)
-        # The empty phrase is the only one that all slices have a share in.
-        totals = counts.where("n_words = 0").groupBy("lang", "phrase", "n_words").sum("occurrences")
-        return counts.where("n_words > 0").union(totals).hint("rebalance")
-
-    return materialize_outcome(spark, counted)
+    if max_words < 2:
+        raise ValueError(f"max_words must be at least 2, not {max_words}")
+    words = [f"word_{place}" for place in range(max_words)]
+    size = docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
+    counted = count_windows(_windows(docs, words), words, min_count, ceil(size / BUCKET_BYTES))
+    with freeing_shuffles(docs.sparkSession):
+        return materialize(_marginals(counted, words, min_count))
 
 
 def _windows(docs: DataFrame, words: Sequence[str]) -> DataFrame:
-    """A row per word of each distinct text, with the next `words` and the text's `copies`."""
+    """A row per word of each distinct text, with the next `words` and the text's `occurrences`."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     # The texts are shuffled here, while they are whole. The window below needs no other shuffle.
     distinct = (
@@ -116,21 +99,18 @@ def _windows(docs: DataFrame, words: Sequence[str]) -> DataFrame:
         .select(*of_text, "piece", F.posexplode(F.split("text", " ")).alias("place", "word"))
         .where("word != ''")
         .select("lang", "copies", "word", *following)
-        .toDF("lang", "copies", *words)
+        .toDF("lang", "occurrences", *words)
     )
 
 
-def _marginals(windows: DataFrame, words: Sequence[str], min_count: int) -> DataFrame:
-    """Count the windows, and sum their counts for each of their beginnings."""
+def _marginals(counted: DataFrame, words: Sequence[str], min_count: int) -> DataFrame:
+    """Sum the counts of windows for each of their beginnings."""
     occurrences = F.col("occurrences")
-    counted = windows.groupBy("lang", *words).agg(F.sum("copies").alias("occurrences"))
-    # A rare window still counts towards its beginnings, but need not be shuffled again itself.
-    folded = counted.withColumn(words[-1], F.when(occurrences >= min_count, F.col(words[-1])))
     # A group is a phrase if all its nulls were rolled up, and none is padding. Spark applies this
     # test before it sums.
     nulls = sum(F.isnull(word).cast("long") * 2**bit for bit, word in enumerate(reversed(words)))
     return (
-        folded.rollup("lang", *words)
+        counted.rollup("lang", *words)
         .agg(F.sum(occurrences).alias("occurrences"), F.grouping_id().alias("rolled_up"))
         .where(F.col("rolled_up") == nulls)
         .where((occurrences >= min_count) | F.isnull(words[0]))

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import collocations
+from tallymill.llm import collocations, window_counts
 from tallymill.llm.collocations import count_phrases, find_collocations
 from tests.llm.support import ODD_ROWS
 from tests.support.compare import assert_same_rows
@@ -66,23 +66,26 @@ def random_rows(seed):
         {"max_words": 5, "min_count": 4, "absorbed_percent": 80},
     ],
 )
-def test_against_brute_force(spark, options):
+def test_against_brute_force(spark, monkeypatch, use_settings, options):
+    use_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    monkeypatch.setattr(collocations, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(window_counts, "DEALT_BYTES", 20_000)
     rows = random_rows(1)
     expected = list(brute_force(rows, **options))
     assert len(expected) > 20
-    assert_same_rows(find_collocations(corpus(spark, rows), slices=2, **options), expected)
+    assert_same_rows(find_collocations(corpus(spark, rows), **options), expected)
 
 
 def test_a_word_in_a_third_of_all_phrases_is_salted_to_the_same_result(spark, use_settings):
     use_settings(AS_IF_HUGE)
     rows = [("en", f"the w{n % 150} x{n % 3}") for n in range(1500)]
-    assert_same_rows(find_collocations(corpus(spark, rows), slices=1), brute_force(rows))
+    assert_same_rows(find_collocations(corpus(spark, rows)), brute_force(rows))
 
 
 def test_shorter_phrases_are_summed_from_one_window_per_word(spark):
     rows = random_rows(2)
     with work_done(spark) as work:
-        counts = count_phrases(corpus(spark, rows), min_count=2, slices=3)
+        counts = count_phrases(corpus(spark, rows), min_count=2)
     expected = []
     for lang, f in phrase_counts(rows, 3).items():
         expected += [(lang, " ".join(words), len(words), n) for words, n in f.items() if n >= 2]
@@ -90,7 +93,7 @@ def test_shorter_phrases_are_summed_from_one_window_per_word(spark):
     assert_same_rows(counts, expected)
 
     (windowing,) = (plan for plan in work.plans if "lead(" in plan)
-    assert set(re.findall(r"hashpartitioning\((\w+)#", windowing)) == {"_groupingexpression"}
+    assert "Expand" in windowing and not re.search(r"hashpartitioning\(.*piece#", windowing)
 
 
 def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
@@ -106,9 +109,9 @@ def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None if doc_id == 6 else "en", text) for doc_id, text in ODD_ROWS]
     extra = {name: F.lit("x") for name in ("key", "copies", "word_0", "phrase", "a", "rank")}
-    found = find_collocations(corpus(spark, rows).withColumns(extra), min_count=2, top=40, slices=1)
+    found = find_collocations(corpus(spark, rows).withColumns(extra), min_count=2, top=40)
     assert_same_rows(found, brute_force(rows, min_count=2, top=40))
 
 
 def test_no_rows_give_no_rows(spark):
-    assert find_collocations(corpus(spark, []), slices=1).collect() == []
+    assert find_collocations(corpus(spark, [])).collect() == []
