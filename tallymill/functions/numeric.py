@@ -13,6 +13,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < float("inf"), as_column(value))
 
 
+def wide(count: ColumnOrName) -> Column:
+    """A whole number as a decimal, so that the product of two cannot overflow."""
+    return as_column(count).cast("decimal(19,0)")
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient as a double, null for a zero denominator.
 

@@ -27,25 +27,7 @@ def subtree_totals(
     `values` has one row per `node` and group, and those of unknown nodes are ignored.
     The nodes of a loop share one subtree, in which each node counts once.
     """
-
-    def added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node", *groups).agg(*combined(measures))
-
-    *jumps, endless = _jump_tables(nodes)
-    # Whoever can still jump at the end is circling a loop, and together they land on all its nodes.
-    loops = materialize(endless.select(F.col("target").alias("node"), "loop").distinct())
-
-    totals, arrived = values.join(nodes.select("node"), "node", "left_semi"), []
-    for jump in jumps:
-        # Totals travel as far as the first node of a loop, but not along the loop.
-        links = lookup_join(jump, loops.select(F.col("node").alias("last")), ["last"], "left_anti")
-        linked = materialize(totals.join(links.select("node", "target"), "node", "left"))
-        # A node without this jump has no longer one either, so its totals sit out the later passes.
-        arrived.append(linked.where(~filled("target")).drop("target"))
-        moving = linked.where(filled("target"))
-        totals = added_up(moving.withColumn("node", F.explode(F.array("node", "target"))))
-
-    totals = added_up(reduce(DataFrame.unionByName, arrived, totals))
+    totals, loops = _totals_up_to_loops(nodes, values, groups, measures)
     placed = materialize(totals.join(loops, "node", "left"))
     pooled = placed.where(filled("loop")).groupBy("loop", *groups).agg(*combined(measures))
     columns = ["node", *groups, *measures]
@@ -53,6 +35,16 @@ def subtree_totals(
     return placed.where(F.col("loop").isNull()).select(columns).unionByName(shared)
 
 
+def forest_totals(
+    nodes: DataFrame, values: DataFrame, groups: Sequence[str], measures: Measures
+) -> DataFrame:
+    """As `subtree_totals`, but each node of a loop is a root. Adds `parent`, null for any root."""
+    totals, loops = _totals_up_to_loops(nodes, values, groups, measures)
+    known = nodes.select(F.col("node").alias("parent"))
+    links = lookup_join(nodes.join(loops, "node", "left_anti"), known, ["parent"], "left_semi")
+    return totals.join(links.select("node", "parent"), "node", "left")
+
+
 def nodes_below(nodes: DataFrame, tops: DataFrame) -> DataFrame:
     """Each `node` of `tops`, as `top`, with every other `node` that has it as an ancestor.
 
@@ -65,6 +57,30 @@ def nodes_below(nodes: DataFrame, tops: DataFrame) -> DataFrame:
     return below.where(F.col("top") != F.col("node"))
 
 
+def _totals_up_to_loops(
+    nodes: DataFrame, values: DataFrame, groups: Sequence[str], measures: Measures
+) -> tuple[DataFrame, DataFrame]:
+    """The totals without the links of loops, and each `node` on a loop with the `loop` it is on."""
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node", *groups).agg(*combined(measures))
+
+    *jumps, endless = _jump_tables(nodes)
+    # Whoever can still jump at the end is circling a loop, and together they land on all its nodes.
+    loops = materialize(endless.select(F.col("target").alias("node"), "loop").distinct())
+
+    totals, arrived = values.join(nodes.select("node"), "node", "left_semi"), []
+    for jump in jumps:
+        # Totals travel as far as the first node of a loop, but not along the loop.
+        links = lookup_join(jump, loops.select(F.col("node").alias("last")), ["last"], "left_anti")
+        linked = materialize(totals.join(links.select("node", "target"), "node", "left"))
+        # A node without this jump has no longer one either, so its totals sit out the later passes.
+        arrived.append(linked.where(~filled("target")).drop("target"))
+        moving = linked.where(filled("target"))
+        totals = added_up(moving.withColumn("node", F.explode(F.array("node", "target"))))
+    return added_up(reduce(DataFrame.unionByName, arrived, totals)), loops
+
+
 def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
     """Jumps of 1, 2, 4 ... steps, until each remaining path has been all the way along a loop.
 

@@ -1,4 +1,4 @@
-"""Running totals along sequences that may be too long for one task."""
+"""Running totals and predecessors along sequences that may be too long for one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -37,6 +37,31 @@ def with_running_totals(
     )
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add `previous`: the `order` and `carry` columns of the key's row before this one, or null.
+
+    `order` and heavy keys are as in `with_running_totals`; a slice opens with the last row before.
+    """
+    stored = materialize(rows)
+    sliced = with_time_slice(stored, heavy_keys(stored, keys), order[0])
+    sliced = sliced.withColumn("previous", F.struct(*order, *carry))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    openings = (
+        sliced.where(filled("_slice"))
+        .groupBy(*keys, "_slice")
+        .agg(F.lag(F.max("previous")).over(by_slice).alias("previous"))
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    return (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumn("previous", F.lag("previous").over(in_slice))
+        .where(filled(order[0]))
+        .drop("_slice")
+    )
+
+
 def with_prefix_sums(
     rows: DataFrame,
     keys: Sequence[str],

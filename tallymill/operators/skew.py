@@ -24,9 +24,14 @@ MAX_HEAVY_KEYS = 10_000
 MAX_SALTS = 10_000
 
 
+def heavy_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task is given."""
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest keys of `rows`, each with the number of `_parts` it should be split into."""
-    limit = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    limit = heavy_rows(rows.sparkSession)
     parts = F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SALTS))
     return (
         rows.groupBy(*keys)

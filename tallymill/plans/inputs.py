@@ -21,6 +21,11 @@ def read_points(
     return read_points_of(spark, input_dir, metrics, scope)
 
 
+def read_flows(spark: SparkSession, input_dir: str, scope: Scope = ALL_DAYS) -> DataFrame:
+    """The current points of all flows, without the negative values of failed measurements."""
+    return read_points(spark, input_dir, "flow", scope).where(F.col("metric_value") >= 0)
+
+
 def read_points_of(
     spark: SparkSession,
     input_dir: str,

@@ -1,5 +1,6 @@
 """Cutting a log into loads: runs of whole days of arrival, oldest first."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate, groupby
@@ -27,8 +28,12 @@ class Load:
 
     def covers(self) -> Column:
         """Whether a row of the log arrived on one of this load's days."""
-        in_span = within_days("received_at", min(self.day_rows), max(self.day_rows))
-        return in_span & day_of("received_at").isin(list(self.day_rows))
+        return received_on(self.day_rows)
+
+
+def received_on(days: Collection[date]) -> Column:
+    """Whether a row of a log arrived on one of `days`, in a form that reaches the file scan."""
+    return within_days("received_at", min(days), max(days)) & day_of("received_at").isin(list(days))
 
 
 def plan_loads(

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
-from itertools import groupby
+from itertools import accumulate, groupby
 from random import Random
 
 import pytest
@@ -16,6 +16,7 @@ from tallymill.operators.funnel import daily_attempts
 from tallymill.operators.hierarchy import subtree_totals
 from tallymill.operators.percentiles import exact_percentiles
 from tallymill.operators.ranking import with_rank
+from tallymill.operators.running import with_prefix_sums, with_previous
 from tallymill.operators.runs import find_runs
 from tallymill.operators.sessions import SESSION_GAP, sessionize
 from tallymill.operators.throttle import throttle
@@ -42,6 +43,28 @@ def by_key(rows):
     return groups.items()
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_prefix_sums_carry_over_from_band_to_band(spark, random, use_settings, keys):
+    use_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(random.choice([None, None, None, 1, 2]), n, random.randint(-9, 9)) for n in range(300)]
+    expected = []
+    for _, group in by_key((row[0] if keys else None, *row) for row in reversed(rows)):
+        expected += [(*row, total) for row, total in zip(group, accumulate(it[2] for it in group))]
+    table = frame(spark, rows, "key int, n int, amount int")
+    summed = with_prefix_sums(table, keys, [F.desc("n")], {"total": F.col("amount")})
+    assert_same_rows(summed, expected)
+
+
+def test_predecessors_carry_over_from_slice_to_slice(spark, random, use_settings):
+    use_settings(AS_IF_HUGE)
+    rows = [(*moment, n) for n, moment in enumerate(moments(random, 300, 200))]
+    table = frame(spark, rows, "key int, time timestamp_ntz, n int")
+    assert_same_rows(
+        with_previous(table, ["key"], ["time", "n"]).select("n", "previous.n"),
+        [(n, n - 1 if rows[n - 1][0] == key else None) for key, _, n in rows],
+    )
+
+
 def test_as_of_join(spark, random, use_settings):
     use_settings(AS_IF_HUGE)
     facts = moments(random, 300, 200)
