@@ -1,36 +1,53 @@
 """Taking the rows of deleted sites out of the stored copies of the raw tables."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.times import day_of, time_literal
 from tallymill.operators.latest import latest_per_key
-from tallymill.operators.sites import change_defect, site_bucket
+from tallymill.operators.sites import SITE_BUCKETS, change_defect, site_bucket
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.inputs import read_table
 from tallymill.sources.schemas import INPUT_SCHEMAS
 from tallymill.sources.stored import StoredTable, TableSpec
 from tallymill.sources.workspace import materialize, resolve_output
 
+# Each table, with the column that tells when a row was added to it.
+ADDED_AT = {"readings": "received_at", "usage_events": "received_at", "metric_targets": "set_at"}
 STORED_COPIES = {
     name: TableSpec(f"stored_{name}", f"{INPUT_SCHEMAS[name]}, site_bucket int", "site_bucket")
-    for name in ("readings", "usage_events", "metric_targets")
+    for name in ADDED_AT
 }
 PURGE_RECORD = TableSpec(
     "purge_record",
     "table_name string, site_id bigint, deleted_at timestamp_ntz, rows_removed bigint",
 )
 
+# Unless told otherwise, a new copy gets a bucket for so many rows, up to the second number.
+ROWS_PER_BUCKET, MAX_BUCKETS = 2_000_000, 4096
+
+# A copy's receipts hold its number of buckets, and the input's rows per day that it has taken in.
+_BUCKETS, _UNDATED = "buckets", "undated"
+
 
 def purge_deleted_sites(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Remove deleted sites from stored copies of readings, events and targets, and keep a record.
 
-    A site is deleted if its last change is a delete. A table is copied when it is not stored yet or
-    its input has grown. Only the buckets that hold such a site are rewritten, and each table is
-    then read back to verify it. Returns every site's rows per table before and after.
+    A site is deleted if its last change is a delete. The first run copies each table whole, divided
+    by site into `buckets`; later runs add just the new rows, and never those of a deleted site.
+    Only the buckets that hold such a site are rewritten, and each table is then read back to verify
+    it. The record counts each removed or refused row once, and a site that comes back gets its rows
+    back. Returns every site's rows per table in the input and in the copy.
 
     Like any superseded version, the old files stay until a retention job removes them.
     """
@@ -42,34 +59,98 @@ def purge_deleted_sites(
 
     counts = []
     for name, spec in STORED_COPIES.items():
-        rows, table = read_table(spark, input_dir, name), spec.at(spark, output_dir)
-        table.replace(rows.select("*", site_bucket()), receipt={"input_rows": rows.count()})
-        left = _purge(name, table, deleted, PURGE_RECORD.at(spark, output_dir))
-        before = _site_rows(rows).selectExpr("site_id", "rows AS rows_before", "0 AS rows_after")
-        both = before.union(left.selectExpr("site_id", "0", "rows"))
-        counts.append(both.withColumn("table_name", F.lit(name)))
-    return (
-        reduce(DataFrame.union, counts)
-        .groupBy("table_name", "site_id")
-        .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
-        .join(deleted, "site_id", "left")
-        .select("table_name", "site_id", "deleted_at", "rows_before", "rows_after")
+        rows = read_table(spark, input_dir, name)
+        copy = _Copy(spec.at(spark, output_dir), rows, ADDED_AT[name], deleted)
+        copy.catch_up(buckets)
+        counts.append(copy.purge().select(F.lit(name).alias("table_name"), "*"))
+        _record(counts[-1], PURGE_RECORD.at(spark, output_dir))
+    return reduce(DataFrame.union, counts)
+
+
+def _record(counts: DataFrame, record: StoredTable) -> None:
+    """Add the removed rows that the record does not account for yet."""
+    key = ["table_name", "site_id"]
+    recorded = record.read().groupBy(*key).agg(F.sum("rows_removed").alias("recorded"))
+    entries = (
+        counts.where(F.isnotnull("deleted_at"))
+        .join(recorded, key, "left")
+        .withColumn("rows_removed", F.col("rows_before") - F.zeroifnull("recorded"))
+        .where("rows_removed > 0")
     )
+    if not entries.isEmpty():
+        record.append(entries)
+
+
+class _Copy:
+    """The stored copy of an input table whose rows are added to but never changed."""
+
+    def __init__(self, table: StoredTable, rows: DataFrame, added_at: str, deleted: DataFrame):
+        self._table, self._rows, self._deleted = table, rows, deleted
+        self._added_at = F.col(added_at)
+        self._day = F.coalesce(day_of(added_at).cast("string"), F.lit(_UNDATED))
+
+    def catch_up(self, buckets: int | None) -> None:
+        """Take in the input's days that are new or have grown; start anew if one has shrunk."""
+        days = dict(self._rows.groupBy(self._day).count().collect())
+        held = {day: rows for day, rows in self._table.receipts().items() if day != _BUCKETS}
+        if not self._table.version() or any(days.get(day, 0) < rows for day, rows in held.items()):
+            fitting = min(max(sum(days.values()) // ROWS_PER_BUCKET, SITE_BUCKETS), MAX_BUCKETS)
+            receipt = dict.fromkeys(held, 0) | days | {_BUCKETS: buckets or fitting}
+            rows = self._of_live_sites(self._rows) if self._table.version() else self._rows
+            self._table.replace(self._in_buckets(rows, receipt[_BUCKETS]), receipt=receipt)
+        elif changed := [day for day, rows in days.items() if rows != held.get(day)]:
+            new = self._of_live_sites(self._rows.where(self._added_on(changed)))
+            if grown := [day for day in changed if held.get(day)]:
+                new = new.exceptAll(self._stored().where(self._added_on(grown)))
+            self._table.append(self._in_buckets(new), receipt=days)
+
+    def purge(self) -> DataFrame:
+        """Make the copy hold just the live sites, and return its verified rows per site."""
+        counts = self._counts()
+        is_deleted, after = F.isnotnull("deleted_at"), F.col("rows_after")
+        is_wrong = after != F.when(is_deleted, 0).otherwise(F.col("rows_before"))
+        if counts.where(is_wrong).isEmpty():
+            return counts
+
+        doomed = counts.where(is_wrong & is_deleted).select("site_id")
+        returned = counts.where(is_wrong & ~is_deleted).select("site_id")
+        if buckets := self._table.partitions_of(self._in_buckets(doomed)):
+            kept = lookup_join(self._stored(buckets), doomed, ["site_id"], "left_anti")
+            self._table.replace(self._in_buckets(kept), buckets)
+        if buckets := self._table.partitions_of(self._in_buckets(returned)):
+            theirs = lookup_join(self._rows, returned, ["site_id"], "left_semi")
+            lacking = theirs.select(self._rows.columns).exceptAll(self._stored(buckets))
+            self._table.append(self._in_buckets(lacking))
+
+        counts = self._counts()
+        if not counts.where(is_wrong).isEmpty():
+            raise RuntimeError(f"{self._table.path} does not hold just the rows of the live sites")
+        return counts
+
+    def _counts(self) -> DataFrame:
+        before = self._rows.selectExpr("site_id", "1 AS rows_before", "0 AS rows_after")
+        return materialize(
+            before.union(self._stored().selectExpr("site_id", "0", "1"))
+            .groupBy("site_id")
+            .agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after")))
+            .join(self._deleted, "site_id", "left")
+            .select("site_id", "deleted_at", "rows_before", "rows_after")
+        )
 
+    def _stored(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        return self._table.read(buckets).select(self._rows.columns)
 
-def _purge(name: str, table: StoredTable, deleted: DataFrame, record: StoredTable) -> DataFrame:
-    """Purge one table, and return its verified rows per site."""
-    doomed = materialize(_site_rows(table.read()).join(deleted, "site_id"))
-    if buckets := table.partitions_of(doomed.select(site_bucket())):
-        # The record goes first: once the rows are gone, they cannot be counted.
-        entries = doomed.withColumns({"table_name": F.lit(name), "rows_removed": F.col("rows")})
-        record.append(entries, receipt={name: table.version()})
-        table.replace(lookup_join(table.read(buckets), doomed, ["site_id"], "left_anti"), buckets)
-    left = materialize(_site_rows(table.read()))
-    if not left.join(deleted, "site_id").isEmpty():
-        raise RuntimeError(f"{table.path} still holds rows of deleted sites")
-    return left
+    def _of_live_sites(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self._deleted, ["site_id"], "left_anti").select(rows.columns)
 
+    def _added_on(self, days: Sequence[str]) -> Column:
+        """Whether a row was added on one of `days`, with a lower bound that reaches the scan."""
+        if _UNDATED in days:
+            return self._day.isin(days)
+        start = time_literal(date.fromisoformat(min(days)))
+        return (self._added_at >= start) & self._day.isin(days)
 
-def _site_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("site_id").agg(F.count("*").alias("rows"))
+    def _in_buckets(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """With their bucket, and laid out so that a task writes to few of them."""
+        bucket = site_bucket(buckets or self._table.receipts()[_BUCKETS])
+        return rows.select("*", bucket).hint("rebalance", "site_bucket")

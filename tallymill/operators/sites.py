@@ -17,9 +17,9 @@ SITE_ATTRIBUTES = ("territory", "tier")
 SITE_BUCKETS = 16
 
 
-def site_bucket() -> Column:
+def site_bucket(buckets: int = SITE_BUCKETS) -> Column:
     """The partition of a row in tables that are divided by site."""
-    return F.pmod(F.hash("site_id"), F.lit(SITE_BUCKETS)).alias("site_bucket")
+    return F.pmod(F.hash("site_id"), F.lit(buckets)).alias("site_bucket")
 
 
 def with_site_known(rows: DataFrame, sites: DataFrame) -> DataFrame:

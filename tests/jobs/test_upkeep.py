@@ -46,3 +46,34 @@ def test_a_stopped_purge_is_finished_and_recorded_once(spark, tables, output_dir
     assert_same_rows(purge.PURGE_RECORD.at(spark, output_dir).read(), removed)
     assert_same_rows(result.where("rows_after < rows_before"), [(*row, 0) for row in removed])
     assert stored[0].read().drop("site_bucket").first().asDict(recursive=True) == kept
+
+
+def test_a_grown_input_adds_only_new_rows_and_none_of_a_purged_site(spark, tables, output_dir):
+    def run(readings, changes):
+        input_dir = tables(readings=readings, site_changes=changes)
+        return purge.purge_deleted_sites(spark, input_dir, output_dir, buckets=64)
+
+    def stored_ids():
+        return sorted(row.reading_id for row in stored.read().collect())
+
+    def ids_of(readings, *sites):
+        return sorted(row["reading_id"] for row in readings if row["site_id"] in sites)
+
+    stored = purge.STORED_COPIES["readings"].at(spark, output_dir)
+    deletion = [site_change(1, "delete", "01-05")]
+    readings = [reading(it, VISITS, day, 1) for it in (1, 2, None) for day in ("01-01", "01-02")]
+    run(readings, deletion)
+    folders, version = stored.folders(), stored.version()
+
+    # A copy of a stored row, a late row of the purged site, and a new day for both sites.
+    readings += [readings[2], reading(1, VISITS, "01-01", 2)]
+    readings += [reading(site, VISITS, "01-03", 3) for site in (1, 2)]
+    run(readings, deletion)
+    assert stored.version() == version + 1 and set(folders) < set(stored.folders())
+    assert stored_ids() == ids_of(readings, 2, None)
+    record = purge.PURGE_RECORD.at(spark, output_dir)
+    assert_same_rows(record.read().groupBy("site_id").sum("rows_removed"), [(1, 4)])
+
+    result = run(readings, [*deletion, site_change(1, "insert", "01-06")])
+    assert stored_ids() == ids_of(readings, 1, 2, None)
+    assert result.where("rows_after != rows_before OR deleted_at IS NOT NULL").isEmpty()
