@@ -7,11 +7,15 @@ from tallymill.jobs import (
     digest,
     downsampling,
     feeds,
+    gate,
+    protected_totals,
     purge,
     restatement,
     revenue_report,
     scorecard,
     site_history,
+    site_matching,
+    usage_mart,
     user_sketches,
     weekly_sheet,
 )
@@ -31,9 +35,12 @@ from tallymill.plans.sales import backlog, orders, revenue
 from tallymill.plans.series import (
     alerts,
     anomalies,
+    coherence,
     counters,
+    cycles,
     forecast,
     gauges,
+    imputation,
     incidents,
     indicators,
     profiles,
@@ -44,6 +51,9 @@ from tallymill.plans.usage import (
     churn,
     conversion,
     events,
+    faults,
+    first_purchase,
+    navigation,
     releases,
     service,
 )
@@ -64,6 +74,10 @@ JOBS = (
     weekly_sheet.export_weekly_sheet,
     user_sketches.approx_distinct_users,
     purge.purge_deleted_sites,
+    gate.gate_reading_loads,
+    usage_mart.load_usage_mart,
+    protected_totals.publish_protected_totals,
+    site_matching.match_duplicate_sites,
 )
 STREAMS = (
     windows.stream_window_metrics,
@@ -101,6 +115,9 @@ REPORTS = (
     anomalies.detect_level_shifts,
     anomalies.detect_stuck_series,
     forecast.forecast_daily_flows,
+    coherence.reconcile_site_forecasts,
+    imputation.impute_missing_flows,
+    cycles.detect_series_periods,
     indicators.find_leading_indicators,
     profiles.cluster_weekly_profiles,
     events.event_window_metrics,
@@ -111,6 +128,10 @@ REPORTS = (
     churn.predict_user_churn,
     conversion.conversion_funnel,
     attribution.attribute_purchases,
+    first_purchase.time_to_first_purchase,
+    navigation.frequent_event_paths,
+    navigation.page_flow_importance,
+    faults.explain_error_slices,
     service.approx_latency_percentiles,
     service.error_budget_burn,
     releases.compare_app_releases,
