@@ -29,6 +29,9 @@ Partition = date | int | bool | None
 # write whose receipt the table already holds is skipped, so repeating work after a stop is safe.
 Receipt = Mapping[str, int]
 
+# At every multiple of one of these, `append_batch` gathers that many last versions into one.
+GATHERED_VERSIONS = (16, 256, 4096)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -103,12 +106,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of now; later writes do not change it."""
-        folders = self.folders(partitions)
-        if not folders:
-            blanks = [F.lit(None).cast(it.dataType).alias(it.name) for it in self._schema]
-            return self._spark.range(0).select(blanks).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._root.path)
-        return reader.parquet(*folders).select(self._schema.names)
+        return self._read(self._folders_of(self._current(), partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` fall in: one value per folder, however many rows there are."""
@@ -121,23 +119,22 @@ class StoredTable:
         receipt: Receipt | None = None,
     ) -> None:
         """In one step, take out what `partitions` held (by default, everything) and add `rows`."""
-        if self.holds(receipt):
-            return
-        previous = self._current()
-        version = previous.version + 1
-        superseded = self._folders_of(previous, partitions)
-        commit = _Commit(
-            version,
-            folders=sorted(set(previous.folders) - set(superseded)) + self._write(rows, version),
-            receipts=previous.receipts | dict(receipt or {}),
-            spec=asdict(self.spec),
-        )
-        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit), indent=1))
+        self._commit(rows, self._folders_of(self._current(), partitions), receipt)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add `rows` to the table."""
         self.replace(rows, partitions=[], receipt=receipt)
 
+    def append_batch(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Like `append`, for a stream: the folders stay few, and no row is rewritten often."""
+        version = self.version() + 1
+        span = max((it for it in GATHERED_VERSIONS if version % it == 0), default=1)
+        recent = [it for it in self._current().folders if it > _version_prefix(version - span + 1)]
+        if recent:
+            rows = self._read(recent).union(rows.select(self._schema.names))
+            rows = rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
+        self._commit(rows, recent, receipt)
+
     def append_unseen(self, rows: DataFrame, *key: str) -> None:
         """Add the rows whose `key` is not in the table yet."""
         self.append(rows.join(self.read().select(*key).distinct(), list(key), "left_anti"))
@@ -156,6 +153,26 @@ class StoredTable:
         stored = self.read(partitions)
         self.replace(combine(stored.unionByName(rows.select(stored.columns))), partitions, receipt)
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            blanks = [F.lit(None).cast(it.dataType).alias(it.name) for it in self._schema]
+            return self._spark.range(0).select(blanks).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._root.path)
+        return reader.parquet(*(self._root / it for it in folders)).select(self._schema.names)
+
+    def _commit(self, rows: DataFrame, superseded: list[str], receipt: Receipt | None) -> None:
+        if self.holds(receipt):
+            return
+        previous = self._current()
+        version = previous.version + 1
+        commit = _Commit(
+            version,
+            folders=sorted(set(previous.folders) - set(superseded)) + self._write(rows, version),
+            receipts=previous.receipts | dict(receipt or {}),
+            spec=asdict(self.spec),
+        )
+        self._commits.create_text(_commit_name(version), json.dumps(asdict(commit), indent=1))
+
     def _write(self, rows: DataFrame, version: int) -> list[str]:
         """Write `rows` to a new folder, not yet part of the table, and list its data folders."""
         name = _version_prefix(version) + uuid4().hex[:8]

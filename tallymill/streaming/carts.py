@@ -65,12 +65,13 @@ class CartOutcomes(DistinctEventsJob):
 
     def merge_new(self, events: DataFrame, receipt: Receipt) -> None:
         reason = F.coalesce(F.when(~filled("user_id"), "no_user"), timing_defect())
-        self.set_aside.append(events.withColumn("reason", reason).where(filled("reason")), receipt)
+        unusable = events.withColumn("reason", reason).where(filled("reason"))
+        self.set_aside.append_batch(unusable, receipt)
         carts, purchases = (
             events.where(reason.isNull() & (normalised("event_name") == name))
             for name in ("cart", "purchase")
         )
-        self._purchases.append(purchases.withColumn("week", week_of("occurred_at")), receipt)
+        self._purchases.append_batch(purchases.withColumn("week", week_of("occurred_at")), receipt)
 
         horizon, at = Horizon.of(self.table, events), F.col("occurred_at")
         cart_weeks = F.explode(F.array(week_of(at - PATIENCE), week_of(at))).alias("final_week")

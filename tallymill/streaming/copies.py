@@ -46,7 +46,7 @@ class DistinctEventsJob(StreamJob):
                 if batch.isEmpty():
                     return
         stamps = {"batch": F.lit(receipt["batch"]), "received_week": week}
-        self._seen.append(batch.withColumns(stamps), receipt)
+        self._seen.append_batch(batch.withColumns(stamps), receipt)
         self.merge_new(batch, receipt)
 
     @cached_property

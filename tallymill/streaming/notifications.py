@@ -81,7 +81,7 @@ class ThresholdAlerts(StreamJob):
         if not overtaken.isEmpty():
             self.set_aside.append_unseen(overtaken.distinct(), "rule_id", "reading_id")
         due = throttle(unsilenced.where("NOT overtaken"), _KEY, ARRIVAL_ORDER, QUIET_PERIOD)
-        self.table.append(due.withColumn("received_week", week_of("received_at")), receipt)
+        self.table.append_batch(due.withColumn("received_week", week_of("received_at")), receipt)
 
     def _with_sent_nearby(self, breaches: DataFrame) -> DataFrame:
         """Add `sent`, the at most three notifications of the same key in and around its period."""

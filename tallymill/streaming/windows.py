@@ -62,7 +62,7 @@ class WindowMetrics(DistinctEventsJob):
 
     def merge_new(self, events: DataFrame, receipt: Receipt) -> None:
         events = events.withColumn("reason", timing_defect())
-        self.set_aside.append(events.where(filled("reason")), receipt)
+        self.set_aside.append_batch(events.where(filled("reason")), receipt)
         self.table.upsert(_windows(events.where(~filled("reason"))), _added_up, receipt)
 
 

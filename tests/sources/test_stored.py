@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.sources import stored
 from tallymill.sources.files import Folder
 from tallymill.sources.stored import StoredTable, TableSpec
 from tests.support.compare import assert_same_rows
@@ -86,3 +87,13 @@ def test_a_write_that_stops_before_its_commit_is_never_seen(table, rows):
 def test_a_commit_cannot_take_the_place_of_another(spark, table):
     with pytest.raises(FileExistsError):
         Folder(spark, f"{table.path}/_commits").create_text("00000001.json", "{}")
+
+
+def test_the_folders_of_many_batches_stay_few(spark, output_dir, rows, monkeypatch):
+    monkeypatch.setattr(stored, "GATHERED_VERSIONS", (3, 9))
+    table, folders = SPEC.at(spark, output_dir), []
+    for batch in [*range(12), 11]:
+        table.append_batch(rows((batch, 1, MONDAY), (batch, 2, None)), {"batch": batch})
+        folders.append(len(table.folders([MONDAY])))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 2]
+    assert_same_rows(table.read(), [(n, *it) for n in range(12) for it in [(1, MONDAY), (2, None)]])

@@ -5,6 +5,7 @@ from shutil import copyfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.sources import stored
 from tallymill.streaming import board
 from tallymill.streaming.board import LatestValues, stream_latest_values
 from tallymill.streaming.carts import CartOutcomes, stream_abandoned_carts
@@ -252,3 +253,17 @@ def test_hourly_user_estimates_are_close(spark, awkward_dir):
         awkward_dir,
     )
     assert_close_counts(stream_active_users(spark, awkward_dir, batches=4), exact)
+
+
+def test_a_stream_gathers_the_folders_that_it_looks_things_up_in(
+    spark, tables, output_dir, feed, monkeypatch
+):
+    monkeypatch.setattr(stored, "GATHERED_VERSIONS", (3,))
+    purchases = [usage_event(user, "purchase", "01-01 10:30") for user in (1, 2)]
+    cart = usage_event(1, "cart", "01-01 10:00")
+    job = CartOutcomes(spark, tables(), output_dir)
+    outcomes = feed(job, purchases[:1], purchases, [*purchases, cart])
+    assert_same_rows(outcomes.select("purchase_event_id"), [(purchases[0]["event_id"],)])
+    for name, count in [("seen", 3), ("purchases", 2)]:
+        table = stored.StoredTable.open(spark, f"{job.table.path}_{name}")
+        assert len(table.folders()) == 1 and table.read().count() == count
