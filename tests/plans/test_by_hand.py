@@ -7,15 +7,18 @@ import pytest
 
 from tallymill.jobs.downsampling import downsample_gauges
 from tallymill.plans.metrics.allocation import allocate_site_targets
+from tallymill.plans.metrics.breakdowns import metrics_by_tag
 from tallymill.plans.metrics.quality import audit_reading_quality
 from tallymill.plans.metrics.rates import ratio_metrics
+from tallymill.plans.metrics.standings import composite_site_index
 from tallymill.plans.sales.backlog import order_backlog
 from tallymill.plans.sales.orders import order_moving_metrics, order_period_change
 from tallymill.plans.sales.revenue import revenue_cube
+from tallymill.plans.series.anomalies import detect_stuck_series
 from tallymill.plans.series.indicators import find_leading_indicators
 from tallymill.plans.usage.attribution import attribute_purchases
 from tallymill.plans.usage.audience import cohort_retention, user_growth_accounting
-from tallymill.plans.usage.events import event_window_metrics
+from tallymill.plans.usage.events import event_sessions, event_window_metrics
 from tallymill.plans.usage.releases import compare_app_releases
 from tallymill.plans.usage.service import error_budget_burn
 from tests.support.compare import assert_same_rows
@@ -242,3 +245,63 @@ def test_a_metric_that_echoes_another_two_days_later_follows_it(spark, tables):
     assert len(rows) == 2 * 6
     best = max(rows, key=lambda row: row.mean_correlation)
     assert tuple(best) == (VISITS, ORDERS, 2, 1, 31, pytest.approx(1))
+
+
+def test_tags_are_cleaned_and_only_the_current_reading_counts(spark, tables):
+    def tagged(site, day, value, *tags):
+        entries = [{"tag_key": key, "tag_value": text} for key, text in tags]
+        return reading(site, VISITS, day, value, tags=entries)
+
+    readings = [
+        tagged(1, "01-01", 99, ("old", "x")),
+        tagged(1, "01-01", 2, ("crew", "b"), (" Crew", "a")),
+        tagged(1, "01-02", 4, ("CREW", "a"), ("shift", None)),
+        tagged(2, "01-01", 9, ("crew", "a")),
+        tagged(2, "01-02", 7, (" ", "blank")),
+    ]
+    assert_same_rows(
+        metrics_by_tag(spark, tables(readings=readings)).drop("metric_id"),
+        [("crew", "a", 3, 2, 5.0), ("shift", None, 1, 1, 4.0), (None, None, 1, 1, 7.0)],
+    )
+
+
+def test_a_pause_of_exactly_thirty_minutes_starts_a_session(spark, tables):
+    log = [("10:00", "view", 1.0), *[("10:29", "purchase", 2.0)] * 2, ("10:59", "Purchase", nan)]
+    events = [
+        {"event_id": 1, "user_id": 7, "ts": at(f"01-01 {time}"), "event_type": kind, "value": value}
+        for time, kind, value in log
+    ]
+    assert_same_rows(
+        event_sessions(spark, tables(events=events)),
+        [
+            (7, at("01-01 10:00"), at("01-01 10:29"), 3, 2, 5.0),
+            (7, at("01-01 10:59"), at("01-01 10:59"), 1, 0, None),
+        ],
+    )
+
+
+def test_five_equal_values_are_stuck_and_four_are_not(spark, tables):
+    values = [1] * 4 + [0] * 5 + [1] * 6
+    readings = [reading(1, HEAT, f"01-{day:02d}", value) for day, value in enumerate(values, 1)]
+    assert_same_rows(
+        detect_stuck_series(spark, tables(readings=readings)),
+        [(1, HEAT, at("01-05"), at("01-10"), 5, 0), (1, HEAT, at("01-10"), None, 6, 1)],
+    )
+
+
+def test_the_site_index_shares_ties_and_prefers_fewer_faults(spark, tables):
+    totals = {ORDERS: [30, 30, 10, 5], FAULTS: [8, 2]}
+    readings = [
+        reading(site, metric, "01-01", value)
+        for metric, values in totals.items()
+        for site, value in enumerate(values, 1)
+    ]
+    assert_same_rows(
+        composite_site_index(spark, tables(readings=readings)).drop("metric_month"),
+        [
+            (1, 2, ORDERS, FAULTS, 75.0),
+            (2, 2, ORDERS, ORDERS, 100.0),
+            (3, 1, ORDERS, ORDERS, 50.0),
+            (4, 1, ORDERS, ORDERS, 25.0),
+        ],
+    )
