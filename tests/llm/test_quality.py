@@ -2,6 +2,7 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,35 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert model.probability((1, 1, 1, -1, -1)) > 0.9 > 0.1 > model.probability((-1, -1, 0, 1, 1))
 
 
+def posteriors_text_by_text(votes):
+    """Expectation-maximisation over every text, from the same beliefs worth ten texts each."""
+    says_good, says_bad = votes > 0, votes < 0
+    share, on_good, on_bad = 0.8, np.full(votes.shape[1], 0.97), np.full(votes.shape[1], 0.4)
+    for _ in range(500):
+        if_good = share * (on_good**says_good * (1 - on_good) ** says_bad).prod(axis=1)
+        if_bad = (1 - share) * (on_bad**says_bad * (1 - on_bad) ** says_good).prod(axis=1)
+        good = if_good / (if_good + if_bad)
+        share = (good.sum() + 8) / (len(good) + 10)
+        on_good = (good @ says_good + 9.7) / (good @ (votes != 0) + 10)
+        on_bad = ((1 - good) @ says_bad + 4) / ((1 - good) @ (votes != 0) + 10)
+    return good
+
+
+def test_verdicts_equal_those_of_a_fit_to_each_text(spark):
+    random = np.random.default_rng(3)
+    truths = np.where(random.random((600, 1)) < 0.7, 1, -1)
+    votes = truths * random.choice([1, 0, -1], (600, 4), p=[0.7, 0.2, 0.1])
+    rows = [(n, n % 40, *cast) for n, cast in enumerate(votes.tolist())]
+    measured = frame(spark, rows, "n int, n_words int, v0 int, v1 int, v2 int, v3 int")
+    measured = measured.withColumn("n_repeat_words", F.lit(0))
+    rules = [Rule(f"r{n}", f"v{n} < 0", f"v{n} > 0") for n in range(4)]
+    judged = LabelModel.fit(measured, rules).judge(measured).orderBy("n").collect()
+
+    expected = posteriors_text_by_text(votes)
+    assert [row.quality_probability for row in judged] == pytest.approx(expected, abs=1e-4)
+    assert all(row.kept == (row.n_words >= 10 and expected[row.n] >= 0.5) for row in judged)
+
+
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     extra = {name: F.lit("mine") for name in ("kept", "n_words", "count", "a.b")}
     docs = texts(spark, [(1, prose(1))]).withColumns(extra)
