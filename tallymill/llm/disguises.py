@@ -243,8 +243,8 @@ def _is_address(at: re.Match, domain: re.Match) -> bool:
         return bool(re.fullmatch(_TELLTALE_ENDINGS, ending))
     if has_many_labels and is_spelled:
         return True
-    is_prose = _EVERYDAY_PHRASE.match(text, end) or _SENTENCE_GOING_ON.match(text, domain.end("dot"))
-    return is_real and not is_prose
+    goes_on = _SENTENCE_GOING_ON.match(text, domain.start("ending"))
+    return is_real and not goes_on and not _EVERYDAY_PHRASE.match(text, end)
 
 
 def _plain_form(character: str) -> str:

@@ -102,6 +102,6 @@ def read_names(classes: str, anchor: str, is_section: bool) -> Naming:
 
 
 def _names_content(words: list[str]) -> bool:
-    """The first word that tells decides: "content-sidebar-wrap" does, "sidebar-content" does not."""
+    """The first telling word decides: "content-sidebar-wrap" does, "sidebar-content" does not."""
     telling = (word for word in words if word in _CONTENT_WORDS or word in _FURNITURE_WORDS)
     return next(telling, None) in _CONTENT_WORDS

@@ -352,7 +352,7 @@ def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, _Tally]) -
 
 
 def _is_insert(box: Box, tally: _Tally, article: _Tally) -> bool:
-    """Whether a part of the article is a list of links, an appeal, or a suspect loose in the page."""
+    """Whether a part of the article is a list of links, an appeal or a suspect lying loose."""
     is_loose = box.suspect and box.parent.tag == "body"
     is_minor = 2 * tally.chars < article.chars and not tally.has_title and box.tag != "section"
     is_menu = tally.link_density > MENU_LINK_DENSITY

@@ -187,8 +187,8 @@ class _TreeBuilder:
         furniture = tag == "form" or naming.furniture
         if tag == "header" or naming.header:
             furniture |= not content and not self._depth_of({"article", "main"})
-        suspect = naming.suspect and not furniture
-        self.boxes.append(Box(tag, self._open[-1].box, classes, naming, furniture, suspect, content))
+        parent, suspect = self._open[-1].box, naming.suspect and not furniture
+        self.boxes.append(Box(tag, parent, classes, naming, furniture, suspect, content))
         return self.boxes[-1]
 
     def _end_element(self, tags: set[str], shields: frozenset[str] = frozenset()) -> None:

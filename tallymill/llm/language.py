@@ -35,7 +35,7 @@ _WORD_ORDER = 0
 
 
 class Profile(NamedTuple):
-    """The features that a language has, and by how much their log frequency beats an unseen one's."""
+    """A language's features, and by how much their log frequency beats that of an unseen one."""
 
     language: str
     features: np.ndarray
@@ -44,7 +44,7 @@ class Profile(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The sorted hashes of all known words and n-grams, and a profile per language, largest first."""
+    """The sorted hashes of all known words and n-grams, and the profiles, the largest first."""
 
     hashes: np.ndarray
     profiles: Sequence[Profile]
@@ -71,7 +71,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays(found, ["lang_pred", "score"])
 
     def _evidence(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The features that words are scored by: the word, the feature and its share in the word."""
+        """What words are scored by: a word, one of its features, and that feature's share in it."""
         known, feature = self._find(_word_hashes(words))
         evidence = [(np.flatnonzero(known), feature, np.ones(len(feature)))]
         unseen = np.flatnonzero(~known)

@@ -49,10 +49,10 @@ def search_texts(
     letters, digits and non-ASCII characters, with A to Z lower-cased. Let N documents have terms,
     L in all. A document of n terms, tf of them a query term that df documents have, gains for it
 
-        floor(1000 * ln((2N + 2) / (2df + 1))) * (10**9 * tf div (1000 * tf + saturation_tenths * m))
+        floor(1000 * ln((2N + 2) / (2df + 1))) * (10**9 * tf div (1000 * tf + k1 * m))
 
-    where m is `100 - length_percent + length_percent * n * N div L`. These two settings are BM25's
-    k1 in tenths and b in percent. Only scores above 0 are listed, and ties go to the smaller id.
+    where m is `100 - b + b * n * N div L`, k1 is `saturation_tenths` and b is `length_percent`.
+    Only scores above 0 are listed, and ties go to the smaller id.
 
     Texts count to their end, and null and empty ones have no terms. Rows with one `query_id`, null
     included, are one query, in which a term counts once. Every row with a `doc_id` is a document,
@@ -93,7 +93,7 @@ def search_texts(
 
 
 def _term_counts(rows: DataFrame, id_name: str, wanted: pa.Array | None = None) -> DataFrame:
-    """Each row's id and `length` in terms, and its distinct `wanted` `terms` with their `counts`."""
+    """Each row's id, its `length` in terms, and its distinct `wanted` `terms` with `counts`."""
     kind = "struct<length: long, terms: array<string>, counts: array<long>>"
     rows = rows.select(F.col(id_name).cast("long"), text_of().alias("text"))
     counted = with_computed(rows, "counted", kind, partial(_count_terms, wanted), F.col("text"))

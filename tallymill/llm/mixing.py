@@ -108,7 +108,8 @@ def _source_targets(units: DataFrame, weight: Column, budget: float, max_copies:
     sizes = units.groupBy("key.source").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units")
     )
-    numbered = with_prefix_sums(sizes, [], [F.asc_nulls_last("source")], {"source_number": F.lit(1)})
+    by_name = [F.asc_nulls_last("source")]
+    numbered = with_prefix_sums(sizes, [], by_name, {"source_number": F.lit(1)})
     # As decimals, weights have the same sums however the sources are divided among tasks.
     sources = materialize(
         numbered.withColumn("weight", F.greatest(weight, F.lit(0)).cast("decimal(38,18)"))

@@ -21,7 +21,7 @@ _WEIGHT_UNIT = 2.0**-20
 
 
 class Uses(NamedTuple):
-    """Each use of a feature: the number of the text, of the word in that text, and of the feature."""
+    """For each use, the numbers of the text, of the word in that text, and of the feature."""
 
     text: np.ndarray
     place: np.ndarray

@@ -193,7 +193,11 @@ def _range_starts(documents: DataFrame) -> tuple[np.ndarray, bool]:
 
 
 def _write_wave(
-    documents: DataFrame, layout: ShardLayout, range_starts: np.ndarray, slots: range, folder: Folder
+    documents: DataFrame,
+    layout: ShardLayout,
+    range_starts: np.ndarray,
+    slots: range,
+    folder: Folder,
 ) -> None:
     """Write the shards that hold `slots`, a range of them per task, and add them to the index."""
     cut = partial(without_stalls, partial(map, partial(_cut_parts, layout, range_starts, slots)))

@@ -110,7 +110,7 @@ def test_a_disguised_identifier_is_found_where_it_stands(kind, disguised):
         "Version one dot two dot three",
         "She studied at West Point before the war. He taught at West Point in 1950.",
         "Errors arise at floating point precision. We looked at price point changes last year.",
-        "Water at boiling point is hot. They were at breaking point by then, at match point, as ever.",
+        "Water at boiling point is hot. We were at breaking point by then, at match point as ever.",
         "She looked at polka dot dresses, at red dot in the corner, and at the dot com boom.",
         "It fails for step2 at main.py and ends at noon . It was cold at night . in winter",
         "WE STUDIED AT WEST POINT IN MAY",
