@@ -4,14 +4,13 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions import filled, first_true
 from tallymill.functions.numeric import ratio, wide
 from tallymill.functions.times import day_of
 from tallymill.operators.points import POINT_KEY
-from tallymill.operators.running import with_prefix_sums
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.inputs import read_table
 from tallymill.sources.loads import plan_loads, received_on
@@ -83,13 +82,10 @@ def _checks(readings: DataFrame) -> DataFrame:
         .groupBy("load", "metric_value")
         .agg(F.count("*").alias("rows"), F.count_if(~F.col("complete")).alias("incomplete"))
     )
-    # Counts go to their own load, at a lag of 0, and to each load that they are a baseline of.
-    lagged = values.select("load.*", "*", F.explode(F.lit([0, *BASELINE_LAGS])).alias("lag"))
-    lagged = lagged.withColumn("received_day", F.date_add("received_day", "lag"))
-    lagged = lagged.withColumn("load", _load())
     is_own, has_value = F.col("lag") == 0, filled("metric_value")
     loads = materialize(
-        lagged.groupBy("load")
+        _lagged(values)
+        .groupBy("load")
         .agg(
             _sum_if(is_own, "rows").alias("row_count"),
             _sum_if(is_own, "incomplete").alias("incomplete"),
@@ -108,7 +104,7 @@ def _checks(readings: DataFrame) -> DataFrame:
         "volume": (rows * MAX_VOLUME_FACTOR < usual) | (rows > usual * MAX_VOLUME_FACTOR),
         "drift": _exceeds(F.col("gap"), pairs, MAX_DRIFT),
     }
-    return loads.join(_widest_gaps(lagged, loads), "load", "left").select(
+    return loads.join(_widest_gaps(values, loads), "load", "left").select(
         "load",
         "row_count",
         ratio(usual, "baselines").alias("expected_rows"),
@@ -117,18 +113,37 @@ def _checks(readings: DataFrame) -> DataFrame:
     )
 
 
-def _widest_gaps(lagged: DataFrame, loads: DataFrame) -> DataFrame:
-    """The greatest `gap` between both distributions, times both their sizes to keep it whole."""
+def _lagged(values: DataFrame) -> DataFrame:
+    """Each row for its own `load`, at a `lag` of 0, and for each that it is in the baseline of."""
+    compared_on = F.date_add("load.received_day", "lag")
+    lagged = values.withColumn("lag", F.explode(F.lit([0, *BASELINE_LAGS])))
+    return lagged.withColumn("load", F.col("load").withField("received_day", compared_on))
+
+
+def _widest_gaps(values: DataFrame, loads: DataFrame) -> DataFrame:
+    """The greatest `gap` between both distributions, times both their sizes to keep it whole.
+
+    The values are cut into bands by range, so that no task sorts a whole load. A band reports only
+    how far the gap moves within it, and is copied to the later loads after it has been shuffled.
+    """
+    values = values.where(filled("metric_value"))
+    ranged = values.repartitionByRange("load.metric_id", "metric_value")
+    banded = ranged.withColumn("band", F.spark_partition_id()).repartition("band")
     sizes = loads.select("load", "own_values", "baseline_values")
     sizes = sizes.where(F.least("own_values", "baseline_values") >= MIN_VALUES)
+
     weight = F.when(F.col("lag") == 0, F.col("baseline_values")).otherwise(-F.col("own_values"))
-    steps = (
-        lookup_join(lagged.where(filled("metric_value")), sizes, ["load"])
-        .groupBy("load", "metric_value")
-        .agg(F.sum(wide("rows") * wide(weight)).alias("step"))
+    step, in_band = wide("rows") * wide(weight), Window.partitionBy("band", "load")
+    opening = F.sum("move").over(Window.partitionBy("load").orderBy("band")) - F.col("move")
+    return (
+        lookup_join(_lagged(banded), sizes, ["load"])
+        .withColumn("so_far", F.sum(step).over(in_band.orderBy("metric_value")))
+        .groupBy("band", "load")
+        .agg(F.sum(step).alias("move"), F.min("so_far").alias("low"), F.max("so_far").alias("high"))
+        .withColumn("gap", F.greatest(opening + F.col("high"), -opening - F.col("low")))
+        .groupBy("load")
+        .agg(F.max("gap").alias("gap"))
     )
-    gaps = with_prefix_sums(steps, ["load"], ["metric_value"], {"gap": F.col("step")})
-    return gaps.groupBy("load").agg(F.max(F.abs("gap")).alias("gap"))
 
 
 def _load() -> Column:

@@ -1,5 +1,7 @@
 """Gating loads of readings, and loading the usage mart."""
 
+from random import Random
+
 import pytest
 
 from tallymill.jobs import gate, usage_mart
@@ -59,6 +61,14 @@ def test_loads_are_published_or_held_whole_through_a_stop_and_a_change(spark, ta
     assert set(untouched) < set(published.folders())
 
 
+def test_drift_carries_over_from_one_band_of_values_to_the_next(spark, tables, use_settings):
+    use_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    random, days = Random(1), {"01-01": 50, "01-08": 60, "01-15": 35, "01-29": 48}
+    loads = (load(day, [int(random.gauss(days[day], 15)) for _ in range(60)]) for day in days)
+    input_dir = tables(readings=sum(loads, []))
+    assert_matches_sql(gate_reading_loads(spark, input_dir), gate_reading_loads, input_dir)
+
+
 MEMBERS = {
     "site_key": ["site_id"],
     "page_key": ["page_path"],
