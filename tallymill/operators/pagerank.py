@@ -39,7 +39,9 @@ def pagerank(
     limit = heavy_rows(nodes.sparkSession)
     nodes = materialize(_numbered(nodes, links, limit))
     sources = nodes.selectExpr(*_NODE, "number AS source", "weight_out", "is_large", "parts")
-    shares = lookup_join(links.withColumnRenamed("source", "node"), sources, _NODE).select(
+    # The links of a busy node are salted by the numbers in their rows.
+    leaving = links.withColumnRenamed("source", "node").withColumn("spread", F.xxhash64("target"))
+    shares = lookup_join(leaving, sources, _NODE).select(
         "graph",
         F.col("target").alias("node"),
         "source",
