@@ -15,7 +15,9 @@ from tests.support.tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Thousands of queries' generated classes would fill the default cache and stop compilation.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
