@@ -1,6 +1,7 @@
 """Preparing text corpora for training language models.
 
     html_text        main text of web pages
+    language         the language of a text, by its words and their letters
     quality          quality probability from rules that vote
     toxicity         toxicity classifier that does not hold group names against a text
     pii              personal data, also in disguise
@@ -10,6 +11,8 @@
     bpe              byte-level BPE encoding and decoding
     shards           token sequences on disk in training order
     search           exact top-k by inner product
+    lexical_search   exact BM25 ranking for many text queries
+    collocations     phrases whose words belong together
     queries          each of these applied to the tables of an input folder
 
 Documents are DataFrames with an integer `doc_id` and a string `text`. Unless an operator says
