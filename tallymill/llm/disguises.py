@@ -70,11 +70,11 @@ _DOMAIN = re.compile(
     rf"(?:(?P<label>{_LABEL})(?P<dot>{_HIDDEN_DOT}|\.))+(?P<ending>[a-z]{{2,}}+)\b", re.IGNORECASE
 )
 _REAL_ENDING = re.compile(rf"{_GENERIC_ENDINGS}|(?!{_NO_COUNTRIES})[a-z]{{2}}", re.IGNORECASE)
-_EVERYDAY_PHRASE = re.compile(rf"(?:{_EVERYDAY_AFTER_AT}) ", re.IGNORECASE)
+_EVERYDAY_PHRASE = re.compile(rf"(?:{_EVERYDAY_AFTER_AT})[ -]", re.IGNORECASE)
 _SENTENCE_GOING_ON = re.compile(rf"(?:{_EVERYDAY_ENDINGS})[ '’-]+\w", re.IGNORECASE)
 # What announces an address, shortly before it.
 _ANNOUNCEMENT = re.compile(
-    r"\b(?:e?-?mail|contact|kontakt|courriel|correo|(?:write|reach|send)(?: \w+){1,3})\b"
+    r"\b(?:e?-?mail|contact|kontakt|courriel|correo|write|reach|send \w+)\b"
     r"(?: me| us)?(?: at| on| to)?:? \S+\Z",
     re.IGNORECASE,
 )
@@ -224,27 +224,24 @@ def _is_address(at: re.Match, domain: re.Match) -> bool:
     it takes: a real top-level domain, and a cue such as an odd name or "mail" before it.
     """
     text, (start, end) = at.string, at.span()
-    sign, dot, ending = at[0].strip(), domain["dot"].strip().lower(), domain["ending"]
+    sign, dot, ending = at[0].strip(" -"), domain["dot"].strip(" -_").lower(), domain["ending"]
     is_real, is_spelled = bool(_REAL_ENDING.fullmatch(ending)), dot.isalpha()
-    if dot != "." and not (is_spelled and sign.lower() == "at"):
-        return True
-    if sign.lower().strip("-") != "at":
-        return is_real
+    if sign.lower() != "at" or not (is_spelled or dot == "."):
+        return is_real or dot != "."
 
     stands_out = sign.isupper() and not ending.isupper()
     is_marked = stands_out or bool(_NO_EVERYDAY_WORD.search(text, start - 64, start))
     if domain["dot"] == ".":
         return is_real and is_marked
-    has_many_labels = text[max(end, domain.start("label") - 1)] == " "
+    goes_on = _SENTENCE_GOING_ON.match(text, domain.start("ending"))
+    # English has many a "point", but not in addresses.
+    if dot == "point" or ending.istitle():
+        is_telltale = ending.lower() in _TELLTALE_ENDINGS.split("|")
+        return is_telltale or (is_real and is_marked and not goes_on)
+    has_many_labels = is_spelled and domain.start("label") > end
     if is_marked or _ANNOUNCEMENT.search(text, start - 64, start):
         return is_real or has_many_labels
-    # In English, an address has no "point".
-    if dot == "point" or ending.istitle():
-        return bool(re.fullmatch(_TELLTALE_ENDINGS, ending))
-    if has_many_labels and is_spelled:
-        return True
-    goes_on = _SENTENCE_GOING_ON.match(text, domain.start("ending"))
-    return is_real and not goes_on and not _EVERYDAY_PHRASE.match(text, end)
+    return has_many_labels or (is_real and not goes_on and not _EVERYDAY_PHRASE.match(text, end))
 
 
 def _plain_form(character: str) -> str:

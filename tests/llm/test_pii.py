@@ -2,6 +2,7 @@
 
 import re
 from pydoc_data.topics import topics
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.disguises import normalise
 from tallymill.llm.pii import find_personal_data, find_spans, redact_personal_data
-from tests.llm.support import LONG_TEXT, ODD_ROWS, texts
+from tests.llm.support import LONG_TEXT, ODD_ROWS, prose, texts
 from tests.support.compare import assert_same_rows
 
 
@@ -113,6 +114,7 @@ def test_a_disguised_identifier_is_found_where_it_stands(kind, disguised):
         "Water at boiling point is hot. We were at breaking point by then, at match point as ever.",
         "She looked at polka dot dresses, at red dot in the corner, and at the dot com boom.",
         "It fails for step2 at main.py and ends at noon . It was cold at night . in winter",
+        "Contact occurs at break point in play; see /a-look-at-floating-point-numbers for more.",
         "WE STUDIED AT WEST POINT IN MAY",
         "Stop at this point in time. We met at noon . Then she looked at me . it was late.",
         "See 12(a) U.S.C, logo%402x.png and work-at-home.com. Oh, double one lol, 5l of oil.",
@@ -122,6 +124,30 @@ def test_ordinary_text_is_left_alone(text):
     assert find_spans(text) == []
 
 
+@pytest.mark.parametrize(
+    "kind, identifier",
+    [
+        ("email", "jo.doe@mail.example.org"),
+        ("ip", "192.0.2.17"),
+        ("card", "4111 1111 1111 1111"),
+        ("phone", "+1 202 555 0147"),
+    ],
+)
+def test_any_mix_of_disguises_maps_back_to_just_its_characters(kind, identifier):
+    random = Random(kind)
+    special = {"@": [" [at] ", "(AT)"], ".": [" [dot] ", "[.]"], "o": ["о"], "e": ["е"]}
+
+    def disguised(character):
+        wide = "\u3000" if character == " " else chr(ord(character) + 0xFEE0)
+        return random.choice([character, wide, f"&#{ord(character)};", *special.get(character, [])])
+
+    for seed in range(200):
+        before = f"{prose(seed, 9)} ﬁ😀: "
+        hidden = random.choice(["", "\u200b"]).join(map(disguised, identifier))
+        expected = kind, len(before), len(before + hidden), hidden != identifier
+        assert expected in find_spans(f"{before}{hidden}; {prose(-seed, 9)}")
+
+
 def test_an_announcement_outweighs_a_sentence_that_seems_to_go_on():
     assert find_spans("Write to jo at example dot in today") == [("email", 9, 29, True)]
 
