@@ -6,6 +6,7 @@ such as "cookie-banner" leaves no doubt about that, while "side-effects" merely
 
 import re
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 
@@ -15,7 +16,7 @@ def word_set(text: str) -> frozenset[str]:
 
 
 # Words in classes and ids: for readers' comments, for other furniture and little else, for
-# furniture as well as for everyday things, for the article, and for mere places and shapes.
+# furniture as well as for everyday things, for the article, and for mere places, shapes and owners.
 _COMMENT_WORDS = word_set("comment commentlist comments disqus")
 _JARGON = _COMMENT_WORDS | word_set(
     "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs footer masthead nav"
@@ -29,26 +30,28 @@ _FURNITURE_WORDS = _JARGON | word_set(
 )
 _CONTENT_WORDS = word_set("article body content entry main post prose story text")
 _LAYOUT_WORDS = word_set(
-    "area articles bar block bottom box btn button buttons col column container form icons inline"
-    " inner item items left link links list media message mobile module outer page panel posts"
-    " right row section site slot stories top unit wrap wrapper"
+    "area articles bar block blog bottom box btn button buttons col column container div form"
+    " google gpt icons inline inner item items left li link links list message mobile module outer"
+    " page panel posts reader right row section site slot stories thread top unit user wrap wrapper"
 )
 # Many an article has a discussion of its own.
 _TELLING_WORDS = (_FURNITURE_WORDS | _CONTENT_WORDS | _LAYOUT_WORDS) - {"discussion"}
 
 # How furniture addresses the reader, in English, German, French and Spanish.
 APPEAL = re.compile(
-    r"©|\b(?:all rights reserved|uses? cookies|newsletter|subscribe|sign up|log ?in|follow us"
-    r"|share (?:this|on)|read more|buy now|sponsored|related (?:articles|posts|stories)"
-    r"|alle rechte vorbehalten|verwende[nt] cookies|abonnieren|anmelden|weiterlesen"
-    r"|tous droits réservés|des cookies|abonnez-vous|inscrivez-vous|lire la suite"
+    r"©|\b(?:all rights reserved|(?:we use|site uses) cookies|our newsletter|sign up (?:for|now)"
+    r"|subscribe (?:now|to our)|please log ?in|follow us|share (?:this|on)|read more|buy now"
+    r"|sponsored content|related (?:articles|posts|stories)"
+    r"|alle rechte vorbehalten|verwende[nt] cookies|jetzt (?:abonnieren|anmelden)|weiterlesen"
+    r"|tous droits réservés|utilis\w+ des cookies|abonnez-vous|inscrivez-vous|lire la suite"
     r"|todos los derechos reservados|utiliza(?:mos)? cookies|suscríbete|regístrate|leer más)\b",
     re.IGNORECASE,
 )
 # What a button says if it wants something from the reader, in the same languages.
 CALL_TO_ACTION = re.compile(
-    rf"{APPEAL.pattern}|\b(?:ok|accept|agree|allow|dismiss|got it|join|register|share|buy|shop"
-    r"|donate|upgrade|learn more|akzeptieren|kaufen|spenden|accepter|acheter|aceptar|comprar)\b",
+    rf"{APPEAL.pattern}|\b(?:accept|agree|allow|buy|dismiss|donate|got it|join|learn more|log ?in"
+    r"|register|shop|sign up|subscribe|upgrade|abonnieren|akzeptieren|anmelden|kaufen|spenden"
+    r"|accepter|acheter|aceptar|comprar)\b",
     re.IGNORECASE,
 )
 
@@ -64,43 +67,58 @@ class Naming(NamedTuple):
     """What names say: that an element is `furniture`, or a `suspect` that may be, or `content`.
 
     It is `blatant` furniture if one of its names is all jargon and layout, as "ad-slot" is.
+    `doubts` are all the words in its names that stand for furniture.
     """
 
     furniture: bool = False
     blatant: bool = False
     suspect: bool = False
     content: bool = False
-    comments: bool = False
     header: bool = False
+    doubts: frozenset[str] = frozenset()
+
+    @property
+    def comments(self) -> bool:
+        """Whether it is named as readers' comments."""
+        return not self.doubts.isdisjoint(_COMMENT_WORDS)
+
+    @property
+    def tops_the_page(self) -> bool:
+        """Whether a headline in it is likely to be the name of the site."""
+        return self.header or not self.doubts.isdisjoint(("banner", "nav", "navbar", "topbar"))
 
 
 @lru_cache(maxsize=4096)
-def read_names(classes: str, anchor: str, is_section: bool) -> Naming:
+def read_names(classes: str, anchor: str, names_a_subject: bool) -> Naming:
     """Judge an element by its classes and its id, the `anchor`.
 
-    A section is usually named after its subject, so only a blatant name settles what it is.
+    An id may well repeat a heading, so it settles nothing if it has other words too. Nor does one
+    everyday word on an element that usually `names_a_subject`, as a section or a table cell does.
     """
-    names = [
-        words
-        for name in _MODIFIER_CLASS.sub("", f"{classes} {anchor}").split()
-        if (words := [word.lower() for word in _NAME_WORD.findall(name)])
-    ]
+    class_names = _split_names(classes)
+    names = class_names + _split_names(anchor)
     all_words = {word for words in names for word in words}
     doubtful = [words for words in names if not _FURNITURE_WORDS.isdisjoint(words)]
     telling = [words for words in doubtful if _TELLING_WORDS.issuperset(words)]
     blatant = any(not _JARGON.isdisjoint(words) for words in telling)
-    is_section |= ["section"] in names
-    furniture = blatant or (not is_section and bool(telling or all_words & _JARGON))
+    if names_a_subject or ["section"] in class_names:
+        telling = [words for words in telling if len(words) > 1]
+    furniture = blatant or bool(telling) or not _JARGON.isdisjoint(chain(*class_names))
     return Naming(
         furniture=furniture,
         blatant=blatant,
         suspect=bool(doubtful) and not furniture,
         content=any(map(_names_content, names)),
-        comments=not all_words.isdisjoint(_COMMENT_WORDS),
         header=not all_words.isdisjoint(("header", "masthead")),
+        doubts=_FURNITURE_WORDS & all_words,
     )
 
 
+def _split_names(names: str) -> list[list[str]]:
+    names = _MODIFIER_CLASS.sub("", names).split()
+    return [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+
+
 def _names_content(words: list[str]) -> bool:
     """The first telling word decides: "content-sidebar-wrap" does, "sidebar-content" does not."""
     telling = (word for word in words if word in _CONTENT_WORDS or word in _FURNITURE_WORDS)

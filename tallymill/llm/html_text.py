@@ -173,19 +173,23 @@ def _wrappers(boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _Tall
     if any(tally.has_title for tally in plain):
         return []
     has_plain_article = any(tally.chars for tally in plain)
+    # A "sidebar-layout" with a "sidebar" in it is named after what it holds.
+    holders = {box.parent for box in marked if box.naming.doubts & box.parent.naming.doubts}
 
     def trust_in(box: Box) -> float:
         tally = tallies[box]
-        is_masthead = (box.tag == "header" or box.naming.header) and not tally.has_content
+        is_masthead = (box.tag == "header" or box.naming.tops_the_page) and not tally.has_content
         if tally.has_title and not is_masthead:
             return 1
         if has_plain_article or box.naming.comments:
             return 0
-        return FORM_TRUST if box.tag == "form" else NAME_TRUST * (tally.has_content or box.suspect)
+        if box.tag == "form":
+            return NAME_TRUST if tally.asks else FORM_TRUST
+        return NAME_TRUST * (tally.has_content or box.suspect or box in holders)
 
     def may_be_prose(box: Box, text: str) -> bool:
         around = tallies[box if box.tag in CONTAINERS else box.parent or box]
-        explains_a_field = around.asks and not (around.has_title or around.has_content)
+        explains_a_field = around.is_appeal and not (around.has_title or around.has_content)
         is_one_appeal = APPEAL.search(text) and len(text) == around.chars
         return box not in hopeless and not explains_a_field and not is_one_appeal
 

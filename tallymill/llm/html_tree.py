@@ -17,6 +17,7 @@ _BLOCKS = HEADINGS | CONTAINERS | word_set(
     " summary table tbody tfoot th thead tr ul"
 )
 _PARAGRAPHS = CONTAINERS - {"td"} | {"body", "p"}
+_NAMED_BY_SUBJECT = word_set("blockquote figure pre section table td th tr")
 _EMPTY = word_set("area base br col embed hr img input link meta param source track wbr")
 _FIELDS = word_set("input select textarea")
 _NO_FIELD_TYPES = word_set("button checkbox hidden radio range")
@@ -222,7 +223,7 @@ def _naming(tag: str, attributes: dict[str, str]) -> Naming:
     # The id of a heading, such as "side-effects", repeats its text and says nothing of its role.
     anchor = "" if tag in HEADINGS else attributes.get("id", "")
     classes = f"{attributes.get('class', '')} {attributes.get('itemprop', '')}"
-    return read_names(classes, anchor, tag == "section")
+    return read_names(classes, anchor, tag in _NAMED_BY_SUBJECT)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

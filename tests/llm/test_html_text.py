@@ -57,10 +57,26 @@ PAGES = {
         <div class=social-proof><p>{prose(7, 9)}<button>Join</button></div></article>""",
         [A, B],
     ),
+    "jargon in a heading's slug and in a class": (
+        f"""<article><p>{A}<div id=ad-hoc-networks><p>{B}</div>
+        <table><tr><td>Acme<td class=share>12%</table>
+        <section class=cookie-banner><p>{NOISE}</section><section id=reader-comments><p>{NOISE}
+        </section><section class=newsletter-cta><p>{NOISE}</section></article>""",
+        [A, B, "Acme", "12%"],
+    ),
     "a doubtful name outside the article": (
         f"<div><p>{A}</div><div id=discussion>{f'<p>{NOISE}' * 3}</div>",
         [A],
     ),
+    "a layout named after its sidebar": (
+        f"<div class='page right-sidebar'><div><p>{A}</div><div class=sidebar>{NOISE}</div></div>",
+        [A],
+    ),
+    "directly in a form with fields": (
+        f"<form><h2>Title</h2><p>{A}<p>{B}</p>{COMMENTS}<input type=submit></form>",
+        ["Title", A, B],
+    ),
+    "below a banner with a headline": (f"<div id=banner><h1>Site</h1><p>{NOISE}</div><p>{A}", [A]),
     "a sidebar's content": (
         f"<div><p>{A}</div><div class=sidebar-content>{f'<p>{NOISE}' * 30}</div>",
         [A],
