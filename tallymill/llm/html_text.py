@@ -3,79 +3,35 @@
 Each paragraph earns points for its length and its commas and passes them up to the containers
 around it, fewer with each level. A container's points are discounted by the share of its text that
 is links. The best container is the article, together with the siblings that continue it.
-
-What is marked up as furniture is left out, unless the best container lies inside it. A name that
-only sounds like furniture lowers a score, and a part of the article goes for it only if its text
-reads like furniture too. Each page is handled on its own and nothing is shuffled.
+Each page is handled on its own and nothing is shuffled.
 """
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from itertools import pairwise
+from collections import Counter
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallymill.llm.batches import with_computed
 from tallymill.llm.columns import text_of
-from tallymill.llm.html_names import APPEAL
+from tallymill.llm.html_furniture import MENU_LINK_DENSITY, NAME_TRUST, without_furniture
+from tallymill.llm.html_scores import (
+    CHARS_PER_POINT,
+    Tally,
+    award_points,
+    best_container,
+    tally_boxes,
+    within,
+)
 from tallymill.llm.html_tree import CONTAINERS, HEADINGS, Block, Box, parse
 
-# The share of a paragraph's points that goes to its container, to the next one out, and so on.
-LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
-# A paragraph earns a point on reaching the first length, and one for each multiple of the second.
-PARAGRAPH_CHARS, CHARS_PER_POINT = 25, 100
-# The factor for lying within what is marked up as content, and again for lying under a headline.
-CONTENT_BONUS = 2
-# The factors for lying in a form, and in a box with a name for furniture, unless it has a headline.
-FORM_TRUST, NAME_TRUST = 1 / 2, 1 / 8
 # A sibling continues the article if its own paragraphs earn a share of the article's points: the
 # first if it has the same markup, and otherwise the second.
 ALIKE_SIBLING_SHARE, OTHER_SIBLING_SHARE = 0.2, 0.5
-# The share of link text above which a sibling is no prose, and a part of the article is a menu.
-SIBLING_LINK_DENSITY, MENU_LINK_DENSITY = 0.25, 0.6
-# A suspect reads like furniture if this share of its text is in blocks that are links or appeals.
-FURNITURE_SHARE = 0.2
+# The share of link text above which a sibling is no prose.
+SIBLING_LINK_DENSITY = 0.25
 
-_COMMAS = ",，、،"
-_SENTENCE_END = re.compile(r"[.!?。](?: |$)")
-# What readers' comments are headed with, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)[\d ():]*"
-    r"|(?=.*\d)[\d ]*(?:replies|responses)[\d ():]*|leave a (?:comment|reply)",
-    re.IGNORECASE,
-)
-# What stands over an advert, in the same languages.
-_ADVERT_LABELS = {"advertisement", "anzeige", "werbung", "publicité", "publicidad"}
 _MENU_TAGS = CONTAINERS - {"td"} | {"body", "ul", "ol", "dl", "table"}
-_EXHIBITS = {"pre", "table", "figure", "blockquote"}
-
-
-@dataclass(slots=True)
-class _Tally:
-    """What is known of the text in a box, at any depth. `own_points` came from the first level."""
-
-    chars: int = 0
-    link_chars: int = 0
-    paragraphs: int = 0
-    has_title: bool = False
-    has_sentence: bool = False
-    has_content: bool = False
-    has_exhibit: bool = False
-    asks: bool = False
-    points: float = 0.0
-    own_points: float = 0.0
-
-    @property
-    def link_density(self) -> float:
-        return self.link_chars / self.chars if self.chars else 0.0
-
-    @property
-    def is_appeal(self) -> bool:
-        """One paragraph that leads up to a field or a call to action, and shows nothing else."""
-        return self.asks and self.paragraphs <= 1 and not self.has_exhibit
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -99,14 +55,14 @@ def main_text(html: str) -> str:
     Of containers with equal scores, the first wins.
     """
     boxes, blocks = parse(html)
-    blocks = _without_furniture(boxes, _with_plain_data_tables(blocks))
-    tallies = _tally(boxes, blocks)
+    blocks = without_furniture(boxes, _with_plain_data_tables(blocks))
+    tallies = tally_boxes(boxes, blocks)
     suspects = [box for box in boxes if box.suspect and not tallies[box].has_title]
-    _award_points(boxes, blocks, tallies, dict.fromkeys(suspects, NAME_TRUST))
-    best = _best_container(boxes, tallies)
-    inside = _within(_with_siblings(best, boxes, tallies), boxes)
+    award_points(boxes, blocks, tallies, dict.fromkeys(suspects, NAME_TRUST))
+    best = best_container(boxes, tallies)
+    inside = within(_with_siblings(best, boxes, tallies), boxes)
     inserts = (box for box in inside if _is_insert(box, tallies[box], tallies[best]))
-    kept = inside - _within(inserts, boxes)
+    kept = inside - within(inserts, boxes)
     return "\n\n".join(block.text for block in blocks if block.box in kept)
 
 
@@ -129,202 +85,7 @@ def _with_plain_data_tables(blocks: list[Block]) -> list[Block]:
     return [block._replace(link_chars=0) if block.box in data else block for block in blocks]
 
 
-def _without_furniture(boxes: list[Box], blocks: list[Block]) -> list[Block]:
-    """Drop furniture and comments, but not a wrapper such as a form around the whole page."""
-    tallies = _tally(boxes, blocks)
-    comments = _within(_comment_sections(boxes, blocks, tallies), boxes)
-    blocks = [it for it in blocks if it.box not in comments and not _is_advert_label(it)]
-    for box in _suspects_that_read_like_furniture(boxes, blocks, tallies):
-        box.furniture = True
-    if wrappers := _wrappers(boxes, blocks, tallies):
-        wrapped = _within(wrappers, boxes)
-        blocks = [it for it in blocks if it.box in wrapped or not APPEAL.search(it.text)]
-        for box in wrappers:
-            box.furniture = box.suspect = False
-    furniture = _within((box for box in boxes if box.furniture), boxes)
-    return [block for block in blocks if block.box not in furniture]
-
-
-def _suspects_that_read_like_furniture(
-    boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _Tally]
-) -> list[Box]:
-    suspects = [box for box in boxes if box.suspect]
-    doubted, furniture_chars = _within(suspects, boxes), defaultdict(int)
-    for box, text, link_chars in blocks:
-        if box in doubted and (link_chars > MENU_LINK_DENSITY * len(text) or APPEAL.search(text)):
-            furniture_chars[box] += len(text)
-    for box in reversed(boxes if furniture_chars else ()):
-        furniture_chars[box.parent] += furniture_chars[box]
-    return [
-        box
-        for box in suspects
-        if tallies[box].is_appeal or furniture_chars[box] > FURNITURE_SHARE * tallies[box].chars
-    ]
-
-
-def _wrappers(boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _Tally]) -> list[Box]:
-    """The furniture around the best container, if that which could hold an article competes too.
-
-    Sizes play no part. Beside a plain <article> or <main>, only a box with the headline competes.
-    """
-    marked = [box for box in boxes if box.furniture]
-    doubted = _within(marked, boxes)
-    plain = [tallies[box] for box in boxes if box.tag in ("article", "main") and box not in doubted]
-    if any(tally.has_title for tally in plain):
-        return []
-    has_plain_article = any(tally.chars for tally in plain)
-    # A "sidebar-layout" with a "sidebar" in it is named after what it holds.
-    holders = {box.parent for box in marked if box.naming.doubts & box.parent.naming.doubts}
-
-    def trust_in(box: Box) -> float:
-        tally = tallies[box]
-        is_masthead = (box.tag == "header" or box.naming.tops_the_page) and not tally.has_content
-        if tally.has_title and not is_masthead:
-            return 1
-        if has_plain_article or box.naming.comments:
-            return 0
-        if box.tag == "form":
-            return NAME_TRUST if tally.asks else FORM_TRUST
-        return NAME_TRUST * (tally.has_content or box.suspect or box in holders)
-
-    def may_be_prose(box: Box, text: str) -> bool:
-        around = tallies[box if box.tag in CONTAINERS else box.parent or box]
-        explains_a_field = around.is_appeal and not (around.has_title or around.has_content)
-        is_one_appeal = APPEAL.search(text) and len(text) == around.chars
-        return box not in hopeless and not explains_a_field and not is_one_appeal
-
-    trust = {box: trust_in(box) for box in marked}
-    if not any(trust.values()):
-        return []
-    hopeless = _within((box for box in marked if not trust[box]), boxes)
-    entrants = [block for block in blocks if may_be_prose(block.box, block.text)]
-    contest = _tally(boxes, entrants)
-    _award_points(boxes, entrants, contest, trust)
-    best = _best_container(boxes, contest)
-
-    # Of containers around the same text the outermost wins, so wrappers may also lie inside it.
-    article = _within([best], boxes)
-    if all(block.box.tag in HEADINGS for block in entrants if block.box in article):
-        return []
-    wrappers = [box for box in article if contest[box].chars == contest[best].chars]
-    while best := best.parent:
-        wrappers.append(best)
-    return [box for box in wrappers if box.furniture]
-
-
-def _is_advert_label(block: Block) -> bool:
-    return block.box.tag in ("p", "div") and block.text.lower() in _ADVERT_LABELS
-
-
-def _comment_sections(
-    boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _Tally]
-) -> Iterable[Box]:
-    """The boxes under a heading such as "3 comments", however they are marked up.
-
-    A heading that opens its box stands for all of that. One that follows an article in the same box
-    stands for its later siblings, up to the next heading of its rank or above.
-    """
-    headings = {
-        box for box, text, _ in blocks if box.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text)
-    }
-    after_prose, open_rank = set(), {}
-    for previous, box in pairwise(boxes if headings else ()):
-        parent = box.parent
-        if box in headings and previous is parent and parent is not boxes[0]:
-            yield parent
-        elif box in headings and parent in after_prose:
-            open_rank[parent] = box.tag
-        elif box.tag in HEADINGS and box.tag <= open_rank.get(parent, ""):
-            del open_rank[parent]
-        if parent in open_rank:
-            yield box
-        if tallies[box].has_sentence and box.tag not in HEADINGS and not box.furniture:
-            after_prose.add(parent)
-
-
-def _tally(boxes: list[Box], blocks: list[Block]) -> Mapping[Box, _Tally]:
-    tallies = defaultdict(_Tally)
-    for box, text, link_chars in blocks:
-        tally = tallies[box]
-        tally.chars += len(text)
-        tally.link_chars += link_chars
-        tally.paragraphs += box.tag not in HEADINGS
-        tally.has_sentence |= bool(_SENTENCE_END.search(text))
-    for box in reversed(boxes[1:]):
-        inner, outer = tallies[box], tallies[box.parent]
-        inner.asks |= box.asks
-        outer.asks |= inner.asks and not (inner.chars and box.tag in CONTAINERS)
-        if not inner.chars:
-            continue
-        inner.has_title |= box.tag in ("h1", "main")
-        inner.has_content |= box.content
-        inner.has_exhibit |= box.tag in _EXHIBITS
-        outer.chars += inner.chars
-        outer.link_chars += inner.link_chars
-        outer.paragraphs += inner.paragraphs
-        outer.has_title |= inner.has_title
-        outer.has_sentence |= inner.has_sentence
-        outer.has_content |= inner.has_content
-        outer.has_exhibit |= inner.has_exhibit
-    return tallies
-
-
-def _award_points(
-    boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, _Tally], trust: Mapping[Box, float]
-) -> None:
-    """Of containers around the very same text only the outermost counts, and makes one level.
-
-    A paragraph's points are multiplied by the least `trust` in any box around it, and none pass
-    out of furniture.
-    """
-    container_of, factor, sealed = {boxes[0]: boxes[0], None: None}, {boxes[0]: 1}, set()
-    for box in boxes[1:]:
-        outer = container_of[box.parent]
-        is_new_level = box.tag in CONTAINERS and tallies[box].chars < tallies[outer].chars
-        container_of[box] = box if is_new_level else outer
-        outer.content |= box.content and tallies[box].chars == tallies[outer].chars
-        factor[box] = min(factor[box.parent], trust.get(box, 1))
-        if box.furniture and tallies[box].chars == tallies[container_of[box]].chars:
-            sealed.add(container_of[box])
-
-    for box, text, link_chars in blocks:
-        length = len(text) - link_chars
-        points = min(length / PARAGRAPH_CHARS, 1) + length / CHARS_PER_POINT
-        points = factor[box] * (points + sum(map(text.count, _COMMAS)))
-        container = container_of[box]
-        tallies[container].own_points += points
-        for share in LEVEL_SHARES:
-            tallies[container].points += share * points
-            if container in sealed or not (container := container_of[container.parent]):
-                break
-
-
-def _best_container(boxes: list[Box], tallies: Mapping[Box, _Tally]) -> Box:
-    """The highest-scoring container or, if it is a section of an <article>, all of that."""
-    content = (box for box in boxes if box.content)
-    favoured = _within(content, boxes), _within(_headed_boxes(boxes, tallies), boxes)
-
-    def score(box: Box) -> float:
-        bonus = CONTENT_BONUS ** sum(box in region for region in favoured)
-        return tallies[box].points * (1 - tallies[box].link_density) * bonus
-
-    best = outer = max(boxes, key=score)
-    while outer and outer.tag != "article":
-        outer = outer.parent
-    return outer or best
-
-
-def _headed_boxes(boxes: list[Box], tallies: Mapping[Box, _Tally]) -> Iterable[Box]:
-    """The boxes around each <h1>, out to the first that has other text as well."""
-    headline_chars = {}
-    for box in reversed(boxes[1:]):
-        chars = tallies[box].chars
-        if chars and (box.tag == "h1" or chars == headline_chars.get(box)):
-            headline_chars[box.parent] = chars
-    return headline_chars.keys()
-
-
-def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, _Tally]) -> list[Box]:
+def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, Tally]) -> list[Box]:
     """`best`, a headline before it, and the paragraphs and containers beside it that are prose."""
     siblings = [box for box in boxes if box.parent is best.parent]
     before = set(siblings[: siblings.index(best)])
@@ -355,18 +116,9 @@ def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, _Tally]) -
     return [box for box in siblings if box is best or continues(box)]
 
 
-def _is_insert(box: Box, tally: _Tally, article: _Tally) -> bool:
+def _is_insert(box: Box, tally: Tally, article: Tally) -> bool:
     """Whether a part of the article is a list of links, an appeal or a suspect lying loose."""
     is_loose = box.suspect and box.parent.tag == "body"
     is_minor = 2 * tally.chars < article.chars and not tally.has_title and box.tag != "section"
     is_menu = tally.link_density > MENU_LINK_DENSITY
     return box.tag in _MENU_TAGS and (is_menu or (is_minor and (tally.is_appeal or is_loose)))
-
-
-def _within(roots: Iterable[Box], boxes: list[Box]) -> set[Box]:
-    """`roots` and all boxes inside them."""
-    found = set(roots)
-    for box in boxes:
-        if box.parent in found:
-            found.add(box)
-    return found

@@ -72,6 +72,11 @@ PAGES = {
         f"<div class='page right-sidebar'><div><p>{A}</div><div class=sidebar>{NOISE}</div></div>",
         [A],
     ),
+    "in a form within <main>": (f"<main><h1>Title</h1><form><p>{A}<p>{B}</form>", ["Title", A, B]),
+    "a named section with furniture of its own": (
+        f"<article><p>{A}<section id=side-effects><p>{B}<div class=share>{LINKS}</div></section>",
+        [A, B],
+    ),
     "directly in a form with fields": (
         f"<form><h2>Title</h2><p>{A}<p>{B}</p>{COMMENTS}<input type=submit></form>",
         ["Title", A, B],
