@@ -5,13 +5,13 @@ nodes of a graph, and each hidden figure as an edge between its row and its colu
 a cycle can all be shifted by one amount without breaking any equation, so a hidden figure is
 determined exactly if it lies on no cycle: if it is a bridge (Gusfield, 1988).
 
-Choosing what to hide is sequential by nature. Each table is one task's work, after Spark has summed
-the facts into its figures, so a table has to be small enough for a reader to use.
+Whether a figure can be shown depends on all that were shown before it, so each table is one task's
+work. It gets only the figures that Spark has summed, and its time is about linear in them.
 """
 
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,17 +30,10 @@ def with_hidden(figures: DataFrame, table_key: Sequence[str]) -> DataFrame:
     """
 
     def choose(table: pa.Table) -> list[bool]:
-        hidden, sensitive = _edges(table), _marked(table, "is_sensitive")
+        edges, sensitive = _edges(table), _marked(table, "is_sensitive")
         worth = table["worth"].to_pylist()
-        # Whole runs of figures are tried at once, which gives the same as trying them one by one.
-        runs = [sorted(hidden.keys() - sensitive, key=worth.__getitem__, reverse=True)]
-        while runs:
-            run = runs.pop()
-            rest = {number: hidden[number] for number in hidden.keys() - run}
-            if sensitive.isdisjoint(bridges(rest)):
-                hidden = rest
-            elif len(run) > 1:
-                runs += run[len(run) // 2 :], run[: len(run) // 2]
+        others = sorted(edges.keys() - sensitive, key=worth.__getitem__, reverse=True)
+        hidden = sensitive | cover(_some(edges, sensitive), _some(edges, others), given={})
         return [number in hidden for number in range(len(table))]
 
     return _per_table(figures, table_key, "is_hidden", choose)
@@ -50,13 +43,31 @@ def recoverable(figures: DataFrame, table_key: Sequence[str]) -> DataFrame:
     """The sensitive `figures` that are not hidden, or that follow from those that are not."""
 
     def expose(table: pa.Table) -> list[bool]:
-        edges, hidden = _edges(table), _marked(table, "is_hidden")
-        covered = hidden - bridges({number: edges[number] for number in hidden})
+        hidden = _marked(table, "is_hidden")
+        covered = hidden - bridges(_some(_edges(table), hidden))
         return [number not in covered for number in range(len(table))]
 
     return _per_table(figures, table_key, "is_known", expose).where("is_sensitive AND is_known")
 
 
+def cover(sensitive: Edges, candidates: Edges, given: Edges) -> set[int]:
+    """The `candidates` that it takes, besides the `given` edges, to put all `sensitive` on cycles.
+
+    Each is left out, in their order, if the rest still suffice. That is decided half by half, with
+    all that is settled contracted into single nodes, so that the graph shrinks with the candidates.
+    """
+    present = {**sensitive, **given}
+    exposed = _some(sensitive, bridges(present) & sensitive.keys())
+    if not exposed or len(candidates) <= 1:
+        return set(candidates) if exposed else set()
+    settled = _some(present, present.keys() - exposed.keys())
+    exposed, candidates = _contracted(settled, exposed, candidates)
+    numbers, half = list(candidates), len(candidates) // 2
+    earlier, later = _some(candidates, numbers[:half]), _some(candidates, numbers[half:])
+    needed = cover(exposed, earlier, given=later)
+    return needed | cover(exposed, later, given=_some(earlier, needed))
+
+
 def bridges(edges: Edges) -> set[int]:
     """The edges that lie on no cycle, by a depth-first search without recursion."""
     neighbours = defaultdict(list)
@@ -86,6 +97,27 @@ def bridges(edges: Edges) -> set[int]:
     return found
 
 
+def _contracted(settled: Edges, *graphs: Edges) -> list[Edges]:
+    """The `graphs`, with the ends of each `settled` edge made into one node."""
+    parents = {}
+
+    def root(node: Hashable) -> Hashable:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for ends in settled.values():
+        one, other = map(root, ends)
+        if one != other:
+            parents[one] = other
+    return [{number: tuple(map(root, ends)) for number, ends in it.items()} for it in graphs]
+
+
+def _some(edges: Edges, numbers: Iterable[int]) -> Edges:
+    return {number: edges[number] for number in numbers}
+
+
 def _per_table(
     figures: DataFrame,
     table_key: Sequence[str],

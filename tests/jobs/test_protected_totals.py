@@ -1,6 +1,7 @@
 """The release for outside readers, attacked with linear algebra."""
 
 from collections import defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tallymill.jobs.protected_totals import (
     PROTECTED_TOTALS,
     publish_protected_totals,
 )
+from tallymill.operators.suppression import bridges, cover
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import VISITS, on, reading, site_change
 
@@ -75,6 +77,31 @@ def test_just_enough_is_hidden(spark, request, output_dir, inputs):
     assert {it.reason for it in record.values()} == {"few_sites", "dominant_site", "covers_another"}
 
 
+def random_table(random, rows, columns):
+    """Its sensitive figures and all others in random order; row 0 and column -1 are complete."""
+    cells = [(row, -1 - column) for row in range(rows) for column in range(columns)]
+    cells = [it for it in cells if it[0] == 0 or it[1] == -1 or random.random() < 0.7]
+    numbered = random.sample(list(enumerate(cells)), len(cells))
+    sensitive = {n: it for n, it in numbered if it[0] and it[1] < -1 and random.random() < 0.3}
+    return sensitive, {n: it for n, it in numbered if n not in sensitive}
+
+
+def test_deciding_by_halves_equals_trying_to_show_one_figure_after_another():
+    for seed in range(200):
+        sensitive, others = random_table(Random(seed), 2 + seed % 7, 2 + seed % 5)
+        hidden = sensitive | others
+        for number in others:
+            rest = {other: ends for other, ends in hidden.items() if other != number}
+            hidden = hidden if bridges(rest) & sensitive.keys() else rest
+        assert cover(sensitive, others, given={}) == hidden.keys() - sensitive.keys()
+
+
+def test_a_table_of_ten_thousand_rows_is_covered():
+    sensitive, others = random_table(Random(1), 10_000, 5)
+    hidden = sensitive | {number: others[number] for number in cover(sensitive, others, given={})}
+    assert not bridges(hidden) and len(hidden) < 2 * len(sensitive)
+
+
 @pytest.fixture
 def grid(tables):
     """Three territories by three tiers with three sites each, except for a lone one in a corner."""
