@@ -86,6 +86,12 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def translated(table: bytes, texts: pa.Array) -> pa.StringArray:
+    """`texts` with each byte replaced by its entry in `table`, which may change only ASCII."""
+    data, offsets = bytes_of(texts)
+    return cut_bytes(data.tobytes().translate(table), offsets).view(pa.string())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where stretches of these lengths begin and end when laid end to end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -6,13 +6,15 @@ the windows' counts gives the counts of all lengths, and of all words, with no f
 """
 
 from collections.abc import Sequence
+from functools import partial
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import fingerprint, text_of
+from tallymill.llm.batches import translated, with_computed
+from tallymill.llm.columns import text_of
 from tallymill.llm.window_counts import count_windows
 from tallymill.operators.running import with_prefix_sums
 from tallymill.operators.skew import lookup_join
@@ -23,8 +25,14 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
 # The score of a phrase whose parts never occur outside it.
 FULL_SCORE = 1_000_000
-# The windows of so much text are counted by one task at a time.
-BUCKET_BYTES = 6 << 20
+# A task holds the windows of this much text at a time, in some thirty times the memory.
+DEFAULT_TASK_BYTES = 4 << 20
+
+# Leaves one character to part words, and one to part pieces.
+_PLAIN_BYTES = bytes.maketrans(
+    f"{ascii_uppercase}\t{PIECE_ENDS}".encode(),
+    f"{ascii_lowercase} {',' * len(PIECE_ENDS)}".encode(),
+)
 
 
 def find_collocations(
@@ -34,6 +42,7 @@ def find_collocations(
     min_count: int = 10,
     absorbed_percent: int = 50,
     top: int = 2000,
+    task_bytes: int = DEFAULT_TASK_BYTES,
 ) -> DataFrame:
     """Each language's `top` phrases: `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`.
 
@@ -46,7 +55,7 @@ def find_collocations(
     often: "new york" gives way to "new york times". Ranks follow the score, then `a`, then the
     bytes of the phrase, so there are no ties.
     """
-    counts = count_phrases(docs, max_words=max_words, min_count=min_count)
+    counts = count_phrases(docs, max_words=max_words, min_count=min_count, task_bytes=task_bytes)
     candidates = counts.where("n_words > 1").withColumnRenamed("occurrences", "a")
     absorbed = 100 * F.col("longer") >= absorbed_percent * F.col("a")
     standing = candidates.join(_inner_phrases(candidates, max_words), ["lang", "phrase"], "left")
@@ -60,7 +69,13 @@ def find_collocations(
     )
 
 
-def count_phrases(docs: DataFrame, *, max_words: int = 3, min_count: int = 10) -> DataFrame:
+def count_phrases(
+    docs: DataFrame,
+    *,
+    max_words: int = 3,
+    min_count: int = 10,
+    task_bytes: int = DEFAULT_TASK_BYTES,
+) -> DataFrame:
     """Per `lang`, the `occurrences` and `n_words` of each `phrase` that reaches `min_count`.
 
     Texts have A to Z lower-cased, and are cut at `PIECE_ENDS` into pieces and at spaces and tabs
@@ -68,38 +83,45 @@ def count_phrases(docs: DataFrame, *, max_words: int = 3, min_count: int = 10) -
     end of its text. The empty phrase stands for all words of the language, however few they are.
 
     A null `lang` is `UNKNOWN_LANGUAGE`. Null and empty texts have no words, a table without words
-    gives no rows, and columns other than `lang` and `text` are ignored.
+    gives no rows, and columns other than `lang` and `text` are ignored. Raising `task_bytes` keeps
+    the shuffles of a large corpus compact, and does not change the result.
     """
     if max_words < 2:
         raise ValueError(f"max_words must be at least 2, not {max_words}")
     words = [f"word_{place}" for place in range(max_words)]
     size = docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
-    counted = count_windows(_windows(docs, words), words, min_count, ceil(size / BUCKET_BYTES))
+    windows, buckets = _windows(docs, words), ceil(size / task_bytes)
+    counted = count_windows(windows, words, min_count, buckets, max_words * task_bytes)
+    counted = counted.withColumn("lang", F.unhex("group").cast("string"))
     with freeing_shuffles(docs.sparkSession):
         return materialize(_marginals(counted, words, min_count))
 
 
 def _windows(docs: DataFrame, words: Sequence[str]) -> DataFrame:
-    """A row per word of each distinct text, with the next `words` and the text's `occurrences`."""
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
+    """A row per word of each distinct text, with the next `words` and the text's `occurrences`.
+
+    Its `group` is the language in hexadecimal, which has no spaces whatever the language is called.
+    """
+    group = F.hex(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))).alias("group")
+    plain = partial(translated, _PLAIN_BYTES)
+    # Two numbers name a text; they sort much faster than one binary fingerprint would.
+    keys = {f"key_{seed}": F.xxhash64(F.lit(seed), "group", "text") for seed in range(2)}
     # The texts are shuffled here, while they are whole. The window below needs no other shuffle.
     distinct = (
-        docs.select(lang.alias("lang"), text_of().alias("text"))
-        .groupBy(fingerprint(F.concat(F.md5("lang"), "text")).alias("key"))
-        .agg(*(F.first(it).alias(it) for it in ("lang", "text")), F.count("*").alias("copies"))
-    )
-    plain = F.translate(
-        "text", f"{ascii_uppercase}\t{PIECE_ENDS}", f"{ascii_lowercase} {',' * len(PIECE_ENDS)}"
+        with_computed(docs.select(group, "text"), "text", "string", plain, text_of())
+        .withColumns(keys)
+        .groupBy(*keys)
+        .agg(*(F.first(it).alias(it) for it in ("group", "text")), F.count("*").alias("copies"))
     )
-    of_text = ["key", "lang", "copies"]
-    in_piece = Window.partitionBy("key", "piece").orderBy("place")
+    of_text = [*keys, "group", "copies"]
+    in_piece = Window.partitionBy(*keys, "piece").orderBy("place")
     following = (F.lead("word", step).over(in_piece) for step in range(1, len(words)))
     return (
-        distinct.select(*of_text, F.posexplode(F.split(plain, ",")).alias("piece", "text"))
+        distinct.select(*of_text, F.posexplode(F.split("text", ",")).alias("piece", "text"))
         .select(*of_text, "piece", F.posexplode(F.split("text", " ")).alias("place", "word"))
         .where("word != ''")
-        .select("lang", "copies", "word", *following)
-        .toDF("lang", "occurrences", *words)
+        .select("group", "copies", "word", *following)
+        .toDF("group", "occurrences", *words)
     )
 
 

@@ -23,15 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm.batches import bytes_of, cut_bytes, prepare_tasks, without_stalls
 
-# A task gathers windows of this many bytes before it adds them up and deals them out.
-DEALT_BYTES = 16 << 20
-
-# A window travels as its language in hexadecimal and its words, each followed by a space. Padding
-# is an empty word.
+# A window travels as its group and its words, each followed by a space. Padding is an empty word.
 _WINDOWS = pa.schema({"window": pa.binary(), "occurrences": pa.int64()})
 _BUNDLES = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "size": pa.int64(),
         "windows": pa.binary(),
         "occurrences": pa.list_(pa.int64()),
@@ -40,16 +36,17 @@ _BUNDLES = pa.schema(
 
 
 def count_windows(
-    windows: DataFrame, words: Sequence[str], min_count: int, buckets: int
+    windows: DataFrame, words: Sequence[str], min_count: int, buckets: int, dealt_bytes: int
 ) -> DataFrame:
-    """Sum the `occurrences` of windows, given by `lang` and two or more `words` with null padding.
+    """Sum the `occurrences` of windows: a `group` and two or more `words`, all without spaces.
 
-    The result has the same columns. For a language, a first word, or any longer beginning that
-    reaches `min_count`, its rows sum to the same as the input's. A task holds one bucket at a time.
+    Padding is null. The result has the same columns. For a group, a first word, or any longer
+    beginning that reaches `min_count`, its rows sum to the same as the input's. A task holds
+    `dealt_bytes` of windows before it deals them out, and later one of the `buckets` at a time.
     """
     prepare_tasks(windows.sparkSession)
-    counter = _Counter(len(words), min_count, max(1, buckets))
-    fields = [F.hex("lang"), *(F.coalesce(word, F.lit("")) for word in words), F.lit("")]
+    counter = _Counter(len(words), min_count, max(1, buckets), dealt_bytes)
+    fields = ["group", *(F.coalesce(word, F.lit("")) for word in words), F.lit("")]
     rows = windows.select(F.concat_ws(" ", *fields).cast("binary").alias("window"), "occurrences")
     rows = rows.mapInArrow(partial(without_stalls, counter.deal_all), from_arrow_schema(_BUNDLES))
     for depth in range(len(words), 1, -1):
@@ -57,7 +54,7 @@ def count_windows(
 
     fields = rows.select(F.split(F.col("window").cast("string"), " ").alias("field"), "occurrences")
     return fields.select(
-        F.unhex(fields.field[0]).cast("string").alias("lang"),
+        fields.field[0].alias("group"),
         *(F.nullif(fields.field[place], F.lit("")).alias(it) for place, it in enumerate(words, 1)),
         "occurrences",
     )
@@ -68,10 +65,11 @@ class _Counter:
     width: int
     min_count: int
     buckets: int
+    dealt_bytes: int
 
     def deal_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Bundle a task's windows by the hash of all their words."""
-        for gathered in _gathered(batches):
+        for gathered in _gathered(batches, self.dealt_bytes):
             windows, occurrences = (column.combine_chunks() for column in gathered.columns)
             yield self._bundles(*_summed(windows, occurrences.to_numpy()), self.width)
 
@@ -88,7 +86,9 @@ class _Counter:
             return pa.Table.from_batches([self._bundles(windows, occurrences, depth - 1)])
 
         schema = from_arrow_schema(_WINDOWS if depth == 2 else _BUNDLES)
-        return bundles.groupBy("bucket").applyInArrow(settle, schema)
+        tasks = int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        in_turn = bundles.repartitionById(min(tasks, self.buckets), "bucket")
+        return in_turn.groupBy("bucket").applyInArrow(settle, schema)
 
     def _padded(
         self, windows: pa.Array, occurrences: np.ndarray, depth: int
@@ -131,11 +131,11 @@ class _Counter:
         return windows, pc.list_flatten(bundles["occurrences"]).to_numpy()
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
     gathered, size = [], 0
     for batch in batches:
         gathered.append(batch)
-        if (size := size + batch.nbytes) >= DEALT_BYTES:
+        if (size := size + batch.nbytes) >= min_bytes:
             yield pa.Table.from_batches(gathered)
             gathered, size = [], 0
     if gathered:

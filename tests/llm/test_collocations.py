@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import collocations, window_counts
+from tallymill.llm import collocations
 from tallymill.llm.collocations import count_phrases, find_collocations
 from tests.llm.support import ODD_ROWS
 from tests.support.compare import assert_same_rows
@@ -66,14 +66,12 @@ def random_rows(seed):
         {"max_words": 5, "min_count": 4, "absorbed_percent": 80},
     ],
 )
-def test_against_brute_force(spark, monkeypatch, use_settings, options):
+def test_against_brute_force(spark, use_settings, options):
     use_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
-    monkeypatch.setattr(collocations, "BUCKET_BYTES", 2000)
-    monkeypatch.setattr(window_counts, "DEALT_BYTES", 20_000)
     rows = random_rows(1)
     expected = list(brute_force(rows, **options))
     assert len(expected) > 20
-    assert_same_rows(find_collocations(corpus(spark, rows), **options), expected)
+    assert_same_rows(find_collocations(corpus(spark, rows), task_bytes=3000, **options), expected)
 
 
 def test_a_word_in_a_third_of_all_phrases_is_salted_to_the_same_result(spark, use_settings):
