@@ -7,19 +7,19 @@ the `PostingLists` of one shard and searches them for one block, and the shards'
 """
 
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.batches import bytes_of, cut_bytes, list_offsets, split_words, with_computed
+from tallymill.llm.batches import list_offsets, split_words, translated, with_computed
 from tallymill.llm.columns import text_of
 from tallymill.llm.postings import PostingLists
-from tallymill.llm.tiles import in_tiles
+from tallymill.llm.tiles import FOUND, search_in_tiles
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.workspace import materialize
 
@@ -27,10 +27,7 @@ from tallymill.sources.workspace import materialize
 MAX_VOCABULARY_BYTES = 4 << 20
 
 # For each byte of UTF-8: itself, its lower case if it is from A to Z, or a space if it parts terms.
-_TERM_BYTES = np.frombuffer(
-    bytes(it if it > 127 or chr(it).isalnum() else 32 for it in range(256)).lower(), np.uint8
-)
-_FOUND = pa.schema({"query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
+_TERM_BYTES = bytes(it if it > 127 or chr(it).isalnum() else 32 for it in range(256)).lower()
 
 
 def search_texts(
@@ -81,15 +78,14 @@ def search_texts(
         (saturation_tenths * relative_length).alias("damping"),
         F.xxhash64("row").alias("row_hash"),
     )
-    found = in_tiles(
+    return search_in_tiles(
         _weighted_queries(asked, counted, documents),
         candidates,
+        k,
+        lambda block, shard: _search_tile(block, shard, k),
         blocks=ceil(asked.count() / block_terms),
         shards=ceil(postings / shard_postings),
-    ).applyInArrow(lambda block, shard: _search_tile(block, shard, k), from_arrow_schema(_FOUND))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "doc_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ).withColumnRenamed("found_id", "doc_id")
 
 
 def _term_counts(rows: DataFrame, id_name: str, wanted: pa.Array | None = None) -> DataFrame:
@@ -101,8 +97,7 @@ def _term_counts(rows: DataFrame, id_name: str, wanted: pa.Array | None = None)
 
 
 def _count_terms(wanted: pa.Array | None, texts: pa.Array) -> pa.StructArray:
-    data, byte_offsets = bytes_of(texts)
-    distinct, term, offsets = split_words(cut_bytes(_TERM_BYTES[data], byte_offsets).view("string"))
+    distinct, term, offsets = split_words(translated(_TERM_BYTES, texts))
     uses = np.arange(len(texts)).repeat(np.diff(offsets)) << 32 | term
     if wanted is not None:
         uses = uses[pc.is_in(distinct, wanted).to_numpy(zero_copy_only=False)[term]]
@@ -139,20 +134,25 @@ def _rarity(holders: Column, documents: int) -> Column:
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     # In order of id, so that a tie between places is a tie between ids.
     shard = shard.sort_by("doc_id")
+    vocabulary, lists = _inverted(shard)
+    weighted = block["weighted"].combine_chunks()
+    terms, weights = weighted.flatten().flatten()
+    terms = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+
+    found = [FOUND.empty_table()]
+    for number, (first, end) in enumerate(pairwise(list_offsets(weighted))):
+        present = first + np.flatnonzero(terms[first:end] >= 0)
+        floor = block["to_beat"][number].as_py() or 0
+        hits = lists.search(terms[present], weights.take(present).to_numpy(), k, floor)
+        query = (pa.repeat(block[it][number], len(hits.places)) for it in ("query_id", "row_hash"))
+        found.append(pa.table([*query, shard["doc_id"].take(hits.places), hits.scores], FOUND))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _inverted(shard: pa.Table) -> tuple[pa.Array, PostingLists]:
+    """The shard's distinct terms, and a list of impacts under the number of each."""
     term_lists, count_lists = (shard[name].combine_chunks() for name in ("terms", "counts"))
     terms, counts = term_lists.flatten().dictionary_encode(), count_lists.flatten().to_numpy()
     place = np.arange(len(shard)).repeat(np.diff(list_offsets(term_lists)))
     impact = 10**9 * counts // (1000 * counts + shard["damping"].to_numpy()[place])
-    lists, doc_ids = PostingLists(terms.indices.to_numpy(), place, impact), shard["doc_id"]
-
-    weighted = block["weighted"].combine_chunks()
-    numbers = pc.index_in(weighted.flatten().field("term"), terms.dictionary).fill_null(-1)
-    numbers, weights = numbers.to_numpy().astype(np.int64), weighted.flatten().field("weight")
-    cuts, found = list_offsets(weighted)[1:-1], []
-    for query_id, asked, weight in zip(
-        block["query_id"], np.split(numbers, cuts), np.split(weights.to_numpy(), cuts)
-    ):
-        hits = lists.search(asked[asked >= 0], weight[asked >= 0], k)
-        columns = [pa.repeat(query_id, len(hits.places)), doc_ids.take(hits.places), hits.scores]
-        found.append(pa.table(columns, schema=_FOUND))
-    return pa.concat_tables([_FOUND.empty_table(), *found]).combine_chunks()
+    return terms.dictionary, PostingLists(terms.indices.to_numpy(), place, impact)

@@ -17,6 +17,8 @@ from tallymill.llm.batches import scramble
 # would exceed the second number.
 INTERVALS_AT_ONCE, RANGES_AT_ONCE = 64, 1 << 16
 
+_INTERVAL = np.dtype([(name, np.int64) for name in ("start", "stop", "bound", "peak")])
+
 
 class Hits(NamedTuple):
     """The best documents, best first, and the number that were `scored` to find them."""
@@ -49,10 +51,10 @@ class PostingLists:
             halves, half = self._maxima[level - 1], 1 << (level - 1)
             np.maximum(halves[:-half], halves[half:], out=self._maxima[level, :-half])
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Hits:
-        """The `k` documents of greatest summed weight times impact, if that is above 0.
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: int = 0) -> Hits:
+        """The `k` documents of greatest summed weight times impact, if that is above `floor`.
 
-        Weights must not be negative. Of equal scores, the earlier place wins.
+        Weights and floor must not be negative. Of equal scores, the earlier place wins.
         """
         places, scores, scored = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         if not len(terms):
@@ -60,7 +62,7 @@ class PostingLists:
         at_once = min(INTERVALS_AT_ONCE, 1 + RANGES_AT_ONCE // len(terms))
         waiting = self._intervals(terms, weights, np.array([[0, self._documents]])).ravel()
         while True:
-            to_beat, last_place = (scores[-1], places[-1]) if len(scores) == k else (0, 0)
+            to_beat, last_place = (scores[-1], places[-1]) if len(scores) == k else (floor, 0)
             may_win_tie = waiting.start < last_place
             waiting = waiting[waiting.bound + may_win_tie > to_beat]
             if not len(waiting):
@@ -69,11 +71,12 @@ class PostingLists:
             split, waiting = waiting[best_first[:at_once]], waiting[best_first[at_once:]]
 
             edges = np.stack([split.start, split.peak, split.peak + 1, split.stop], axis=1)
-            before, peaks, after = self._intervals(terms, weights, edges).T
+            # The intervals do not overlap, and are looked up much faster in order.
+            before, peaks, after = self._intervals(terms, weights, np.sort(edges, axis=0)).T
             waiting = np.concatenate([waiting, before, after]).view(np.recarray)
             # The bound of an interval of one document is that document's score.
             places, scores = np.append(places, peaks.start), np.append(scores, peaks.bound)
-            leaders = np.lexsort((places, -scores))[:k]
+            leaders = np.lexsort((places, -scores))[: min(k, np.count_nonzero(scores > floor))]
             places, scores, scored = places[leaders], scores[leaders], scored + len(peaks)
 
     def _intervals(self, terms: np.ndarray, weights: np.ndarray, edges: np.ndarray) -> np.recarray:
@@ -95,6 +98,3 @@ class PostingLists:
         level = np.frexp(np.maximum(end - first, 1))[1] - 1
         both = np.maximum(self._maxima[level, first], self._maxima[level, end - (1 << level)])
         return np.where(end > first, both, 0)
-
-
-_INTERVAL = np.dtype([(name, np.int64) for name in ("start", "stop", "bound", "peak")])

@@ -6,8 +6,8 @@ k-th best score so far are non-essential. Only the postings of the others are tr
 non-essential terms are then probed one by one, for just those candidates that could still make it.
 
 Candidates are dealt into shards and queries into blocks, both of bounded size and by hash. A task
-searches one shard for one block, and the best of all shards are merged. One shard is searched
-first, so that in all others a query has a score to beat from the start. Nothing is broadcast.
+searches one shard for one block, and the best of all shards are merged. A few shards are searched
+first, so that in all others a query has a score to beat from the start.
 """
 
 from math import ceil
@@ -15,11 +15,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import list_offsets, prepare_tasks
-from tallymill.llm.tiles import in_tiles
+from tallymill.llm.batches import list_offsets
+from tallymill.llm.tiles import search_in_tiles
 from tallymill.sources.workspace import materialize
 
 # Postings are read in windows, each with bounds of its own. Unless thresholds are known, windows
@@ -62,33 +62,15 @@ def top_k(
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be at least 1")
-    prepare_tasks(queries.sparkSession)
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
-    blocks, shards = ceil(queries.count() / block_rows), ceil(candidates.count() / shard_rows)
-
-    def search(asking: DataFrame, rows: DataFrame, parts: int) -> DataFrame:
-        return in_tiles(asking, rows, blocks=blocks, shards=parts).applyInArrow(
-            lambda block, shard: search_tile(block, shard, k, skip_own_id),
-            "query_id long, row_hash long, vec_id long, score long",
-        )
-
-    def best_of(found: DataFrame) -> DataFrame:
-        best_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-    in_first_shard = F.pmod("row_hash", F.lit(max(shards, 1))) == 0
-    unseeded = queries.withColumn("to_beat", F.lit(_NO_SCORE))
-    best = best_of(search(unseeded, candidates.where(in_first_shard), 1))
-    if shards > 1:
-        best = materialize(best)
-        # One less than the k-th score, which a candidate of smaller id may still tie.
-        seeds = best.where(F.col("rank") == k).selectExpr(
-            "query_id AS vec_id", "row_hash", "score - 1 AS to_beat"
-        )
-        seeded = queries.join(seeds, ["vec_id", "row_hash"], "left")
-        found = search(seeded, candidates.where(~in_first_shard), shards - 1)
-        best = best_of(found.union(best.drop("rank")))
-    return best.select("query_id", "rank", "vec_id", "score")
+    return search_in_tiles(
+        queries.withColumnRenamed("vec_id", "query_id"),
+        candidates,
+        k,
+        lambda block, shard: search_tile(block, shard, k, skip_own_id),
+        blocks=ceil(queries.count() / block_rows),
+        shards=ceil(candidates.count() / shard_rows),
+    ).withColumnRenamed("found_id", "vec_id")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -116,7 +98,7 @@ def search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) ->
 def _search(
     block: pa.Table, postings: np.ndarray, candidate_ids: np.ndarray, k: int, skip_own_id: bool
 ) -> pa.Table:
-    queries, query_ids = _matrix(block["vector"]), block["vec_id"].to_numpy()
+    queries, query_ids = _matrix(block["vector"]), block["query_id"].to_numpy()
     terms = min(queries.shape[1], len(postings))
     best, to_beat = _Best(len(queries), k), block["to_beat"].fill_null(_NO_SCORE).to_numpy()
     start, size = 0, FIRST_WINDOW if _NO_SCORE in to_beat else LARGEST_WINDOW
@@ -134,7 +116,7 @@ def _search(
         {
             "query_id": query_ids[query],
             "row_hash": block["row_hash"].take(query),
-            "vec_id": best.ids[query, place],
+            "found_id": best.ids[query, place],
             "score": best.scores[query, place],
         }
     )

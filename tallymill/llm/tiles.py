@@ -1,28 +1,78 @@
-"""Bringing each block of queries together with each shard of the rows that they search."""
+"""Searching all candidates for all queries, one block of queries and one shard at a time."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from collections.abc import Callable
+from math import isqrt
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallymill.llm.batches import prepare_tasks
+from tallymill.sources.workspace import materialize
+
+# What the search of a tile returns. `row_hash` is the query's.
+FOUND = pa.schema(dict.fromkeys(["query_id", "row_hash", "found_id", "score"], pa.int64()))
 
-def in_tiles(
-    queries: DataFrame, candidates: DataFrame, *, blocks: int, shards: int
-) -> PandasCogroupedOps:
-    """Deal `queries` into `blocks` and `candidates` into `shards`, and cogroup every pair of them.
 
-    Both are dealt by their `row_hash`, into at least one part. Nothing is broadcast.
+def search_in_tiles(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    *,
+    blocks: int,
+    shards: int,
+) -> DataFrame:
+    """The `k` best that `search` finds in any shard: `query_id`, `rank`, `found_id` and `score`.
+
+    Both sides are dealt by their `row_hash`, and `search` gets each block with each shard. The root
+    of the number of shards is searched first. In all others, a query's `to_beat` is the score that
+    a candidate must exceed to matter, or null if there is none yet. Ties go to the smaller id.
     """
+    prepare_tasks(queries.sparkSession)
+    blocks, shards = max(blocks, 1), max(shards, 1)
+    query, early_shards = F.struct("query_id", "row_hash").alias("query"), isqrt(shards)
+
+    def found_in(asking: DataFrame, rows: DataFrame, parts: int) -> DataFrame:
+        return _tiles(asking, rows, blocks, parts).applyInArrow(search, from_arrow_schema(FOUND))
+
+    def best_of(found: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy("query_id", "row_hash").orderBy(F.desc("score"), "found_id")
+        return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+    is_early = F.pmod("row_hash", F.lit(shards)) < early_shards
+    unseeded = queries.withColumn("to_beat", F.lit(None).cast("long"))
+    best = best_of(found_in(unseeded, candidates.where(is_early), early_shards))
+    if shards > early_shards:
+        best = materialize(best)
+        # One less than the k-th score, which a candidate of smaller id may still tie.
+        seeds = best.where(F.col("rank") == k).select(query, (F.col("score") - 1).alias("to_beat"))
+        seeded = queries.select("*", query).join(seeds, "query", "left").drop("query")
+        found = found_in(seeded, candidates.where(~is_early), shards - early_shards)
+        best = best_of(found.union(best.drop("rank")))
+    return best.select("query_id", "rank", "found_id", "score")
+
+
+def _tiles(
+    queries: DataFrame, candidates: DataFrame, blocks: int, shards: int
+) -> PandasCogroupedOps:
+    tasks = min(blocks * shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def one_of(parts: int) -> Column:
-        return F.pmod("row_hash", F.lit(max(parts, 1))).cast("int")
+        # Hashed again, since the rows may have been picked by the remainder of their hash.
+        return F.pmod(F.xxhash64("row_hash"), F.lit(parts))
 
     def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1)))
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def tiled(rows: DataFrame, block: Column, shard: Column) -> GroupedData:
-        rows = rows.withColumn("block", block).withColumn("shard", shard)
-        # The work in a tile far outweighs its bytes, so its tasks must not be merged by size.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(partitions, "block", "shard").groupBy("block", "shard")
+        # As new aliases, the columns of both sides stay apart even if they stem from one table.
+        rows = rows.toDF(*rows.columns).withColumn("block", block).withColumn("shard", shard)
+        rows = rows.withColumn("tile", (F.col("block") * shards + F.col("shard")).cast("int"))
+        # The work in a tile far outweighs its bytes, so tasks take tiles strictly in turn. Hashing
+        # would give some of them several and others none.
+        return rows.repartitionById(tasks, "tile").groupBy("tile")
 
     asking = tiled(queries, one_of(blocks), each_of(shards))
     return asking.cogroup(tiled(candidates, each_of(blocks), one_of(shards)))

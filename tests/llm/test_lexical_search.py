@@ -3,12 +3,15 @@ from collections import Counter, defaultdict
 from math import floor, log
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallymill.llm import lexical_search
 from tallymill.llm.lexical_search import search_texts
 from tallymill.llm.postings import PostingLists
+from tallymill.llm.tiles import FOUND, search_in_tiles
 from tests.llm.support import LONG_TEXT, ODD_ROWS, prose, texts
 from tests.support.compare import assert_same_rows
 from tests.support.settings import AS_IF_HUGE
@@ -79,6 +82,10 @@ def test_range_maxima_rule_out_most_documents():
     assert_exact(hits, weights @ impacts, 10)
     assert hits.scored < np.count_nonzero(weights @ impacts) / 8
 
+    seeded = lists_of(impacts).search(np.arange(20), weights, 10, floor=hits.scores[2])
+    assert_exact(seeded, weights @ impacts, 2)
+    assert seeded.scored < hits.scored
+
 
 def test_of_very_many_copies_only_a_few_are_scored():
     hits = lists_of(np.full((3, 50_000), 7)).search(np.arange(3), np.ones(3, int), 5)
@@ -96,6 +103,18 @@ def test_shards_and_blocks_merge_to_the_exact_ranking(spark):
     assert_same_rows(found, brute_force(QUERIES, ROWS, 20))
 
 
+def test_tasks_take_equally_many_tiles_and_later_ones_know_the_score_to_beat(spark):
+    def tell_task_and_threshold(block, shard):
+        task, to_beat = TaskContext.get().partitionId(), block["to_beat"][0].as_py()
+        found = [[7, 7, -1, 10]] * 12 if to_beat is None else [[7, 7, task, 100 + to_beat]]
+        return pa.table(list(map(list, zip(*found))), FOUND)
+
+    rows = spark.range(200).selectExpr("id AS query_id", "id AS row_hash")
+    query = rows.where("query_id = 7")
+    found = search_in_tiles(query, rows, 12, tell_task_and_threshold, blocks=1, shards=16)
+    assert_same_rows(found.select("found_id", "score"), [(task, 109) for task in range(4)] * 3)
+
+
 def test_a_vocabulary_too_large_to_send_around(spark, monkeypatch, use_settings):
     use_settings(AS_IF_HUGE)
     monkeypatch.setattr(lexical_search, "MAX_VOCABULARY_BYTES", 10)
@@ -108,9 +127,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [*ODD_ROWS, (10, "x_y\x00Z9 ünï"), (11, f"{LONG_TEXT} last")]
     queries = [*ODD_ROWS, (20, "ONE one, y-z9"), (21, "ÜNÏ"), (22, "last"), (23, "absent")]
     extra = {name: F.lit("x") for name in ("terms", "score", "row", "shard", "length", "counted")}
-    found = search_texts(
-        asking(spark, queries).withColumns(extra), texts(spark, rows).withColumns(extra), 4
-    )
+    tables = (it.withColumns(extra) for it in (asking(spark, queries), texts(spark, rows)))
+    found = search_texts(*tables, 4, shard_postings=3000)
     assert_same_rows(found, brute_force(queries, rows, 4))
 
 

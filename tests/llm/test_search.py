@@ -64,11 +64,11 @@ def test_non_essential_postings_are_read_only_by_probes(decay, most_read):
 
 
 def test_a_score_from_an_earlier_shard_rules_out_candidates():
-    block = pa.table({"vec_id": [1, 2], "row_hash": [0, 0], "to_beat": [7, None]})
+    block = pa.table({"query_id": [1, 2], "row_hash": [0, 0], "to_beat": [7, None]})
     block = block.append_column("vector", pa.array([[1], [1]]))
     shard = pa.table({"vec_id": [5, 6, 7], "vector": [[9], [7], [3]]})
     found = search.search_tile(block, shard, 2, skip_own_id=True)
-    assert (found["query_id"].to_pylist(), found["vec_id"].to_pylist()) == ([1, 2, 2], [5, 5, 6])
+    assert (found["query_id"].to_pylist(), found["found_id"].to_pylist()) == ([1, 2, 2], [5, 5, 6])
 
 
 @pytest.mark.parametrize("spread", [1, 100])
