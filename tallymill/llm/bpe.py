@@ -51,6 +51,18 @@ def decode_tokens(rows: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     return with_computed(rows, "decoded", "binary", vocabulary.decode, F.col("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, with one Python worker per task instead of two."""
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    kind = "struct<token_ids: array<int>, decoded: binary>"
+    both = with_computed(docs, "token_ids", kind, round_trip, text_of())
+    return both.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded")})
+
+
 class Vocabulary:
     """Tokens by rank, where a token's rank is also its id. Its size is all that tasks are sent."""
 
