@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tallymill.llm.bpe import Vocabulary, encode_and_decode
 from tallymill.llm.columns import packed, unpacked
 from tallymill.llm.line_dedup import dedup_lines
 from tallymill.llm.mixing import cycling_weights, mix_sources
@@ -67,8 +67,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are decoded again, and `decoded_sha256` lets the bytes be compared with the text's.
     Input columns with these three names are replaced. Repeated rows stay repeated.
     """
-    vocabulary = Vocabulary.load()
-    tokens = decode_tokens(encode_texts(packed(docs), vocabulary).drop("text"), vocabulary)
+    tokens = encode_and_decode(packed(docs), Vocabulary.load())
     results = {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("long"),
