@@ -5,7 +5,7 @@ lists of common phrases stay nearly empty. Lists that are long all the same belo
 of near copies. Their members are first compared with one pivot per list, which joins such a group
 in linear work. That leaves outsiders, which are most often just short of similar to all the others.
 A sketch cannot tell so fine a difference, so the members of long lists are listed once more by all
-their shingles, where mere counts rule out nearly every pair.
+their shingles, where counts and parity bits rule out nearly every pair that is not similar.
 
 Every pair must pass an estimate on its union sketch before the two texts are fetched to verify it.
 """
@@ -30,12 +30,15 @@ COMPARISONS_PER_POSTING = 100
 SHORT_LIST = 16
 # A task compares about this many members of a list with about as many others.
 TILE_SIDE = 500
+# A full set is summed up in this many longs of parity bits (Sandes et al., "Bitmap Filter", 2020).
+PARITY_WORDS = 16
 
 
 class _OpenLists(NamedTuple):
-    """The lists that span several components, and how many pairs with an outsider they hold."""
+    """The lists that span several components, their size, and their pairs with an outsider."""
 
     members: DataFrame
+    postings: int
     comparisons: float
 
 
@@ -49,16 +52,23 @@ def link_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return connected_components(components.union(_verified(pairs, texts, similarity)))
 
     postings = materialize(_postings(texts, similarity, SKETCH_VALUES))
-    affordable = COMPARISONS_PER_POSTING * postings.count()
     components = postings.selectExpr("node", "node AS root").limit(0)
     lists = _open_lists(postings, components)
     for attempt in count(1):
         if not lists.comparisons:
             return components
         outsiders = lists.members.where("root != list.root")
-        components = extended(components, outsiders.select("node", "list.pivot"))
+        pairs = outsiders.select("node", "list.pivot")
+        if attempt > 1:
+            pairs = pairs.union(_rival_pairs(outsiders))
+        components = extended(components, pairs)
         before, lists = lists, _open_lists(postings, components, attempt)
-        if lists.comparisons and not affordable < lists.comparisons < before.comparisons / 2:
+        affordable = COMPARISONS_PER_POSTING * lists.postings
+        if affordable < lists.comparisons < before.comparisons / 2:
+            # A settled list stays settled, so further passes take only the open ones.
+            still_open = lists.members.withColumn("value", F.col("list.key"))
+            postings = materialize(still_open.select(postings.columns))
+        elif lists.comparisons:
             break
 
     is_long = F.col("list.size") > SHORT_LIST
@@ -83,7 +93,7 @@ def _postings(texts: DataFrame, similarity: Similarity, k: int | None) -> DataFr
     """Each text under its rarest values, leaving out one fewer than it must share with a partner.
 
     `rest` counts the text's shared values from this one on, and `oddness` is the part of its
-    values that no other text has.
+    values that no other text has. Full sets also get the `outline` of their shared values.
     """
     retained = texts.select("node", "n_shingles", F.explode("values").alias("value"))
     holders = retained.groupBy(F.col("value").alias("key")).count().where("count > 1")
@@ -95,15 +105,37 @@ def _postings(texts: DataFrame, similarity: Similarity, k: int | None) -> DataFr
     needed = _needed_overlap(similarity, k, F.col("n_shingles") * similarity.percent / 100)
     rarest = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)))
     oddness = 1 - F.size("shared") / F.least("n_shingles", F.lit(k))
+    if k is None:
+        texts = texts.withColumn("outline", _outline(F.col("shared")))
     return texts.select("*", F.posexplode(rarest).alias("place", "value")).select(
         "value",
-        "node",
-        "n_shingles",
+        *texts.drop("shared").columns,
         (F.size("shared") - F.col("place")).alias("rest"),
         oddness.alias("oddness"),
     )
 
 
+def _outline(shared: Column) -> Column:
+    """The number of `unshared` values, and `parities` of which each shared value flips one."""
+
+    def parities(word: Column) -> Column:
+        own = F.filter(shared, lambda value: F.pmod(F.shiftright(value, 6), PARITY_WORDS) == word)
+        bits = F.transform(own, lambda value: F.call_function("shiftleft", one, value % 64))
+        return F.aggregate(bits, one - 1, lambda flipped, bit: flipped.bitwiseXOR(bit))
+
+    one = F.lit(1).cast("long")
+    return F.struct(
+        (F.col("n_shingles") - F.size(shared)).alias("unshared"),
+        F.transform(F.lit(list(range(PARITY_WORDS))), parities).alias("parities"),
+    )
+
+
+def _least_difference(one: Column, other: Column) -> Column:
+    """How many values, at the least, are in just one of two sets with these outlines."""
+    words = (one["parities"][it].bitwiseXOR(other["parities"][it]) for it in range(PARITY_WORDS))
+    return sum(map(F.bit_count, words), one["unshared"] + other["unshared"])
+
+
 def _needed_overlap(similarity: Similarity, k: int | None, of_full_sets: Column) -> Column:
     """The values that similar sketches share: all common shingles if they fit, or a sure number."""
     return F.least(F.ceil(of_full_sets), F.lit(k and similarity.sure_overlap(k))).cast("int")
@@ -137,10 +169,18 @@ def _open_lists(postings: DataFrame, components: DataFrame, attempt: int = 0) ->
         )
         .where("outsiders > 0")
     )
-    (comparisons,) = lists.agg(F.sum(F.col("size").cast("double") * F.col("outsiders"))).first()
+    size, comparisons = lists.selectExpr("sum(size)", "sum(double(size) * outsiders)").first()
     members, entry = look_up(members, F.col("value"), lists)
     members = members.where(entry.isNotNull()).withColumn("list", entry).drop(entry, "value")
-    return _OpenLists(members, comparisons or 0)
+    return _OpenLists(members, size or 0, comparisons or 0)
+
+
+def _rival_pairs(outsiders: DataFrame) -> DataFrame:
+    """Many outsiders of a list may be a group of their own, so each meets their most typical."""
+    many = outsiders.where(F.col("list.outsiders") > SHORT_LIST)
+    rivals = many.groupBy("list.key").agg(F.min(F.struct("oddness", "node")).alias("typical"))
+    joined, rival = look_up(many, F.col("list.key"), rivals)
+    return joined.select("node", rival["typical"]["node"].alias("rival")).where("node != rival")
 
 
 def _remaining_pairs(members: DataFrame, similarity: Similarity, k: int | None) -> DataFrame:
@@ -155,7 +195,7 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity, k: int | None)
         own_tiles, other_tiles = (F.ceil(F.col("list")[it] / TILE_SIDE) for it in (own, other))
         return rows.select(
             "list.key",
-            F.struct("node", "root", "n_shingles", "rest").alias(own),
+            F.struct(*rows.drop("list", "oddness").columns).alias(own),
             F.pmod(F.xxhash64("node"), own_tiles).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
         )
@@ -165,13 +205,16 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity, k: int | None)
     everyone = tiled(members.where(hopeful), "size", "outsiders")
     one, other = F.col("outsiders"), F.col("size")
     sizes = one["n_shingles"], other["n_shingles"]
-    return (
+    pairs = (
         outsiders.join(everyone, ["key", "outsiders_tile", "size_tile"])
         .where(one["root"] != other["root"])
         .where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
         .where(could_be_similar(F.least(one["rest"], other["rest"]), *sizes))
-        .select(one["node"].alias("a"), other["node"].alias("b"))
     )
+    if k is None:
+        apart = _least_difference(one["outline"], other["outline"])
+        pairs = pairs.where(could_be_similar((sum(sizes) - apart) / 2, *sizes))
+    return pairs.select(one["node"].alias("a"), other["node"].alias("b"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

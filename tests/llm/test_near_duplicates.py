@@ -61,8 +61,9 @@ def test_groups_match_brute_force(spark, monkeypatch, width, percent):
     assert_same_rows(found, brute_force(rows, width, percent))
 
 
-def test_a_large_group_takes_about_one_comparison_per_member(spark, monkeypatch, use_settings):
-    use_settings(AS_IF_HUGE)
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each batch that is verified."""
     compared, verified = [], overlaps._verified
 
     def counting(pairs, *arguments):
@@ -70,12 +71,33 @@ def test_a_large_group_takes_about_one_comparison_per_member(spark, monkeypatch,
         return verified(pairs, *arguments)
 
     monkeypatch.setattr(overlaps, "_verified", counting)
+    return compared
+
+
+def test_a_large_group_takes_about_one_comparison_per_member(spark, compared, use_settings):
+    use_settings(AS_IF_HUGE)
     rows = [(n, edited(prose("hot", 300), 2, n % 1500)) for n in range(3000)]
     found = group_near_duplicates(texts(spark, rows))
     assert_same_rows(found.groupBy("component_id").count(), [(0, 3000)])
     assert sum(compared) < 4 * 1500
 
 
+def test_texts_just_short_of_similar_are_not_all_verified(spark, compared):
+    rows = [(n, edited(prose("template", 150), 6, n)) for n in range(300)]
+    found = group_near_duplicates(texts(spark, rows), Similarity(2, 80))
+    assert_same_rows(found, brute_force(rows, 2, 80))
+    assert compared[-1] < 2 * len(rows)
+
+
+def test_two_groups_that_share_their_lists_each_get_a_pivot(spark, compared):
+    short = prose("shared", 100)
+    sources = [f"{short} {prose('more', 40)}"] * 500 + [short] * 400 + [prose("more", 40)] * 450
+    rows = [(n, edited(text, 1, n)) for n, text in enumerate(sources)]
+    found = group_near_duplicates(texts(spark, rows), Similarity(2, 80))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 500), (500, 400), (900, 450)])
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_one_unchanged_row_of_each_group_stays_without_broadcasts(spark, monkeypatch, use_settings):
     monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", -1)
     use_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
