@@ -52,7 +52,7 @@ def gate_reading_loads(
         spec.at(spark, output_dir) for spec in (PUBLISHED_READINGS, HELD_READINGS, LOAD_CHECKS)
     )
     readings = read_table(spark, input_dir, "readings")
-    readings = readings.withColumn("received_day", day_of("received_at")).select("*", _load())
+    readings = readings.withColumn("received_day", day_of("received_at")).select("*", load_key())
 
     for arrivals in plan_loads(readings, 1, done=record.receipts()):
         days = _shifted(arrivals.day_rows, 1)
@@ -65,7 +65,7 @@ def gate_reading_loads(
             published.replace(judged.where("verdict = 'passed'"), days)
             held.replace(judged.where("verdict != 'passed'"), days)
 
-            counted = published.read(days).groupBy(_load()).count()
+            counted = published.read(days).groupBy(load_key()).count()
             entries = checks.join(counted, "load", "left").select(
                 "load.*", *checks.columns[1:], F.zeroifnull("count").alias("published_rows")
             )
@@ -74,6 +74,11 @@ def gate_reading_loads(
     return record.read()
 
 
+def load_key() -> Column:
+    """The `load` of a row. As a struct, the key also matches where the metric is null."""
+    return F.struct("metric_id", "received_day").alias("load")
+
+
 def _checks(readings: DataFrame) -> DataFrame:
     """Each `load` with its figures and its verdict."""
     values = materialize(
@@ -146,11 +151,6 @@ def _widest_gaps(values: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def _load() -> Column:
-    """As a struct, the key also matches where the metric is null."""
-    return F.struct("metric_id", "received_day").alias("load")
-
-
 def _shifted(days: Iterable[date], direction: int) -> list[date]:
     return sorted({day + timedelta(direction * lag) for day in days for lag in (0, *BASELINE_LAGS)})
 
