@@ -10,6 +10,7 @@ from tallymill.jobs import (
     gate,
     protected_totals,
     purge,
+    release,
     restatement,
     revenue_report,
     scorecard,
@@ -30,6 +31,7 @@ from tallymill.plans.metrics import (
     rates,
     requests,
     standings,
+    tier_moves,
 )
 from tallymill.plans.sales import backlog, orders, revenue
 from tallymill.plans.series import (
@@ -43,6 +45,7 @@ from tallymill.plans.series import (
     imputation,
     incidents,
     indicators,
+    nowcast,
     profiles,
 )
 from tallymill.plans.usage import (
@@ -75,6 +78,7 @@ JOBS = (
     user_sketches.approx_distinct_users,
     purge.purge_deleted_sites,
     gate.gate_reading_loads,
+    release.release_held_loads,
     usage_mart.load_usage_mart,
     protected_totals.publish_protected_totals,
     site_matching.match_duplicate_sites,
@@ -102,6 +106,7 @@ REPORTS = (
     standings.metric_concentration,
     changes.change_contribution,
     changes.like_for_like_growth,
+    tier_moves.estimate_tier_move_effects,
     pacing.target_pacing,
     allocation.allocate_site_targets,
     distributions.gauge_percentiles,
@@ -114,6 +119,7 @@ REPORTS = (
     anomalies.detect_metric_anomalies,
     anomalies.detect_level_shifts,
     anomalies.detect_stuck_series,
+    nowcast.nowcast_daily_totals,
     forecast.forecast_daily_flows,
     coherence.reconcile_site_forecasts,
     imputation.impute_missing_flows,

@@ -26,6 +26,7 @@ BY_PERIOD = {
     "gauge_time_weighted_mean": ("metric_day", DAYS),
     "fill_series_gaps": ("metric_day", DAYS),
     "detect_metric_anomalies": ("metric_day", DAYS),
+    "nowcast_daily_totals": ("as_of_day", DAYS),
     "event_window_metrics": ("window_start", DAYS),
     "active_users": ("activity_day", DAYS),
     "conversion_funnel": ("start_day", DAYS),
