@@ -38,7 +38,7 @@ def estimate_tier_move_effects(
     """
     if weeks < 1:
         raise ValueError(f"weeks must be at least 1, not {weeks}")
-    trends = _trends(read_flows(spark, input_dir, scope), weeks)
+    trends = materialize(_trends(read_flows(spark, input_dir, scope), weeks))
     stays = _stays(read_table(spark, input_dir, "site_changes"))
 
     def lasts(end: str) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from tallymill.catalog import REPORTS
 from tallymill.plans.metrics.breakdowns import metrics_by_territory_as_of, site_tree_rollup
 from tallymill.plans.metrics.distributions import gauge_percentiles
+from tallymill.plans.metrics.tier_moves import estimate_tier_move_effects
 from tallymill.plans.series.counters import counter_increase
 from tallymill.plans.series.forecast import forecast_daily_flows
 from tests.support.settings import AS_IF_HUGE
@@ -58,9 +59,10 @@ def test_looking_for_heavy_keys_does_not_scan_the_readings_again(
     assert len(scans_of_readings(plan_of(result))) == 1
 
 
-def test_the_rollup_scans_the_readings_once_over_all_its_steps(spark, awkward_dir):
+@pytest.mark.parametrize("report", [site_tree_rollup, estimate_tier_move_effects])
+def test_a_report_of_many_steps_scans_the_readings_once(spark, awkward_dir, report):
     with work_done(spark) as work:
-        site_tree_rollup(spark, awkward_dir).collect()
+        report(spark, awkward_dir).collect()
     assert work.scans_of("readings") == 1
 
 
