@@ -118,6 +118,28 @@ def _is_advert_label(block: Block) -> bool:
     return block.box.tag in ("p", "div") and block.text.lower() in _ADVERT_LABELS
 
 
+def _comment_headings(blocks: list[Block]) -> set[Box]:
+    """The headings over readers' comments.
+
+    The bare word names a subject instead if it is the page's headline, or if it stands between two
+    other headings of the same rank and markup, as a chapter of a manual does.
+    """
+    titles = {box: text for box, text, _ in blocks if box.tag in HEADINGS}
+    found = {box for box, text in titles.items() if _COMMENTS_HEADING.fullmatch(text)}
+    bare = {box for box in found if titles[box].isalpha()}
+    if not bare:
+        return found
+
+    outlines = defaultdict(list)
+    for (box, _, _), below in pairwise(blocks):
+        heads_prose = below.link_chars <= MENU_LINK_DENSITY * len(below.text)
+        if box in titles and heads_prose and (box in bare or box not in found):
+            outlines[box.tag, box.classes, box.parent.classes, box.parent.parent].append(box)
+    chapters = {box for outline in outlines.values() for box in outline[1:-1]}
+    headline = next((box for box in titles if box.tag == "h1"), None)
+    return found - (bare & {*chapters, headline})
+
+
 def _comment_sections(
     boxes: list[Box], blocks: list[Block], tallies: Mapping[Box, Tally]
 ) -> Iterable[Box]:
@@ -126,9 +148,7 @@ def _comment_sections(
     A heading that opens its box stands for all of that. One that follows an article in the same box
     stands for its later siblings, up to the next heading of its rank or above.
     """
-    headings = {
-        box for box, text, _ in blocks if box.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text)
-    }
+    headings = _comment_headings(blocks)
     after_prose, open_rank = set(), {}
     for previous, box in pairwise(boxes if headings else ()):
         parent = box.parent

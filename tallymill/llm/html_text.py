@@ -31,7 +31,8 @@ ALIKE_SIBLING_SHARE, OTHER_SIBLING_SHARE = 0.2, 0.5
 # The share of link text above which a sibling is no prose.
 SIBLING_LINK_DENSITY = 0.25
 
-_MENU_TAGS = CONTAINERS - {"td"} | {"body", "ul", "ol", "dl", "table"}
+_LISTINGS = {"ul", "ol", "dl", "table"}
+_MENU_TAGS = CONTAINERS - {"td"} | _LISTINGS | {"body"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def _with_plain_data_tables(blocks: list[Block]) -> list[Block]:
 
 
 def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, Tally]) -> list[Box]:
-    """`best`, a headline before it, and the paragraphs and containers beside it that are prose."""
+    """`best`, a headline before it, the prose beside it, and what stands loose among those."""
     siblings = [box for box in boxes if box.parent is best.parent]
     before = set(siblings[: siblings.index(best)])
     has_headline = any(tallies[box].has_title for box in before)
@@ -98,7 +99,8 @@ def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, Tally]) ->
         if box.tag in HEADINGS or tally.has_title:
             return box in before and not tallies[best].has_title
         if box.tag not in CONTAINERS:
-            return tally.has_sentence and best.tag != "article"
+            is_listing = (box.tag in _LISTINGS or box.tag == "pre") and box.parent.content
+            return (tally.has_sentence or is_listing) and tally.chars > 0 and best.tag != "article"
         # Sections side by side, none of which has the headline, are parts of one article.
         is_a_part = box.tag == best.tag and not (best.content or tallies[best].has_title)
         if is_a_part and box.tag == "section" and (box.parent.content or has_headline):
@@ -113,12 +115,22 @@ def _with_siblings(best: Box, boxes: list[Box], tallies: Mapping[Box, Tally]) ->
         long_enough = tally.chars >= 2 * CHARS_PER_POINT
         return substantial and long_enough and (alike or best.tag != "article")
 
-    return [box for box in siblings if box is best or continues(box)]
+    def connects(box: Box) -> bool:
+        """Whether it is a subheading, a listing or the like, or else the lead under a headline."""
+        tally = tallies[box]
+        is_lead = has_headline and box in before and box.parent.content and tally.has_sentence
+        is_plain = tally.link_density <= SIBLING_LINK_DENSITY and not box.suspect
+        return is_plain and (box.tag not in CONTAINERS or is_lead)
+
+    places = [place for place, box in enumerate(siblings) if box is best or continues(box)]
+    between = siblings[places[0] + 1 : places[-1]]
+    return [*(siblings[place] for place in places), *filter(connects, between)]
 
 
 def _is_insert(box: Box, tally: Tally, article: Tally) -> bool:
     """Whether a part of the article is a list of links, an appeal or a suspect lying loose."""
     is_loose = box.suspect and box.parent.tag == "body"
     is_minor = 2 * tally.chars < article.chars and not tally.has_title and box.tag != "section"
-    is_menu = tally.link_density > MENU_LINK_DENSITY
+    is_headline = tally.has_title and not tally.paragraphs
+    is_menu = tally.link_density > MENU_LINK_DENSITY and not is_headline
     return box.tag in _MENU_TAGS and (is_menu or (is_minor and (tally.is_appeal or is_loose)))

@@ -26,6 +26,8 @@ _NEVER_PROSE = word_set(
     "aside audio button canvas datalist dialog footer iframe label menu nav noscript object select"
     " svg template video"
 )
+# The exceptions: the source of a quotation, and the text of an item in a checklist.
+_PROSE_ONLY_IN = {"footer": "blockquote", "label": "li"}
 # The open elements that a start tag ends, and those that shield them from it.
 _IMPLIED_ENDS = {
     "a": (word_set("a"), _BLOCKS),
@@ -56,6 +58,7 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
 }
+_PLACE_IN_PAGE = re.compile(r"#\w")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight are already beyond the last code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -172,15 +175,16 @@ class _TreeBuilder:
     def _start_element(self, tag: str, attributes: dict[str, str]) -> None:
         outer, box = self._open[-1], self._open[-1].box
         naming = _naming(tag, attributes)
-        skipped, doubted = outer.skipped or tag in _NEVER_PROSE or _is_hidden(attributes), False
+        skipped, doubted = outer.skipped or not _may_be_prose(tag, attributes, box), False
         if tag in _BLOCKS and not skipped:
             box = self._new_box(tag, attributes.get("class", ""), naming)
+            box.furniture |= attributes.get("aria-hidden") == "true"
         # Highlighted source code is full of spans with classes such as "comment".
         elif naming.furniture and tag != "a" and not self._depth_of({"pre", "code"}):
             # Short of a blatant name, words go only if they make up a paragraph by themselves.
             skipped, doubted = skipped or naming.blatant, box.tag in _PARAGRAPHS
         self._depths.setdefault(tag, []).append(len(self._open))
-        in_link = outer.in_link or (tag == "a" and "href" in attributes)
+        in_link = outer.in_link or (tag == "a" and _leads_away(attributes, box))
         self._open.append(_Open(tag, box, in_link, skipped, outer.doubted or doubted))
 
     def _new_box(self, tag: str, classes: str, naming: Naming) -> Box:
@@ -226,10 +230,25 @@ def _naming(tag: str, attributes: dict[str, str]) -> Naming:
     return read_names(classes, anchor, tag in _NAMED_BY_SUBJECT)
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
+def _leads_away(attributes: dict[str, str], around: Box) -> bool:
+    """Whether an <a> is a link, other than that of a heading to its own place in the page."""
+    target = attributes.get("href")
+    return target is not None and not (around.tag in HEADINGS and _PLACE_IN_PAGE.match(target))
+
+
+def _may_be_prose(tag: str, attributes: dict[str, str], around: Box) -> bool:
+    if _is_hidden(tag, attributes):
+        return False
+    if tag == "button":
+        return around.tag in HEADINGS and "aria-expanded" in attributes
+    return tag not in _NEVER_PROSE or _PROSE_ONLY_IN.get(tag) == around.tag
+
+
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     return bool(
         "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
+        # While a dialog is open, the wrapper of the whole page is hidden from screen readers.
+        or (attributes.get("aria-hidden") == "true" and tag not in ("div", "main"))
         or attributes.get("role") in _FURNITURE_ROLES
         or _HIDDEN_STYLE.search(attributes.get("style", ""))
     )

@@ -17,6 +17,7 @@ NOISE = "Well, yes, " + prose("noise", 70)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 8)}</a>" for n in range(12)) + "</ul>"
 COMMENTS = f"<div class=comments>{f'<div class=comment><p>{NOISE}</div>' * 3}</div>"
 SECTIONS = dict(zip(["introduction", "related-work", "side-effects", "discussion"], [A, B, C, D]))
+CHAPTERS = ["Names", "Comments", "Loops", "Comments"]
 COUNTRIES = {"United Kingdom": "67", "New Zealand": "5", "South Africa": "60"}
 LINKED_TABLE = "".join(f"<tr><td><a href=/>{name}</a><td>{n}" for name, n in COUNTRIES.items())
 CELLS = [cell for row in COUNTRIES.items() for cell in row]
@@ -64,6 +65,50 @@ PAGES = {
         </section><section class=newsletter-cta><p>{NOISE}</section></article>""",
         [A, B, "Acme", "12%"],
     ),
+    "a linked headline, and a heading linked to itself": (
+        f"""<article><header><h1><a href=/news>Big news</a></h1></header><p>{A}
+        <div><h2><a href=#methods>Methods</a></h2></div><p>{B}
+        <div><h2><a href=/other>Another story</a></h2></div></article>""",
+        ["Big news", A, "Methods", B],
+    ),
+    "a subheading and code between the parts of an article": (
+        f"""<div><h1>Title</h1><div class=x><p>{A}<p>{B}<p>{C}</div><h2>More</h2><pre>make all</pre>
+        {LINKS}<div class=x><p>{D}</div><h2>Elsewhere</h2>{LINKS}</div>""",
+        ["Title", A, B, C, "More", "make all", D],
+    ),
+    "a lead before the body and a list after it": (
+        f"""<main><h1>Title</h1><div class=lead><p>In short, it rose.</div>
+        <div class=x><p>{A}<p>{B}<p>{C}</div><h2>Needs</h2><ul><li>flour<li>eggs</ul></main>""",
+        ["Title", "In short, it rose.", A, B, C, "Needs", "flour", "eggs"],
+    ),
+    **{
+        f"a chapter on comments, {layout}": (
+            "<article><h1>Syntax</h1>"
+            + "".join(map(part.format, CHAPTERS, [A, B, C, NOISE])),
+            ["Syntax", "Names", A, "Comments", B, "Loops", C],
+        )
+        for layout, part in [
+            ("under plain headings", "<h2>{}</h2><p>{}"),
+            ("in sections", "<section><h2>{}</h2><p>{}</section>"),
+        ]
+    },
+    "an article on comments": (f"<article><h1>Comments</h1><p>{A}</article>", ["Comments", A]),
+    "comments between a chapter and a call for more": (
+        f"<article><h2>Names</h2><p>{A}<h2>Comments</h2><p>{NOISE}<h2>Leave a reply</h2><p>Be fair",
+        ["Names", A],
+    ),
+    "the source of a quotation, a checklist and a heading that unfolds": (
+        f"""<article><blockquote><p>{A}</p><footer>A. Baker</footer></blockquote>
+        <ul><li><label><input type=checkbox> two eggs</label></ul>
+        <h2><button aria-expanded=true>How long?</button><button>Copy link</button></h2><p>{B}
+        <footer>Filed under baking.</footer></article>""",
+        [A, "A. Baker", "two eggs", "How long?", B],
+    ),
+    "a page behind an open dialog": (
+        f"""<div aria-hidden=true><article><p>{A}<div aria-hidden=true>{NOISE}</div><p>{B}</article>
+        </div><div role=dialog>{NOISE}</div>""",
+        [A, B],
+    ),
     "a doubtful name outside the article": (
         f"<div><p>{A}</div><div id=discussion>{f'<p>{NOISE}' * 3}</div>",
         [A],
