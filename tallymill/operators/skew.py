@@ -10,13 +10,16 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 from tallymill.functions import filled, spare_name
 from tallymill.functions.times import DAY, floor_time
 
-# Two session settings steer how work is divided; results never depend on them.
+# Three session settings steer how work is divided; results never depend on them.
 # A key with more rows than this gets special treatment.
 HEAVY_ROWS_SETTING = "spark.tallymill.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 20_000
 # One task sorts no more of a key's history than this.
 SLICE_SETTING = "spark.tallymill.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 3600
+# A step that holds its rows in memory gets a task for about every so many of them.
+TASK_ROWS_SETTING = "spark.tallymill.taskRows"
+DEFAULT_TASK_ROWS = 300_000
 
 # Bounds the list of heavy keys, so that it can be broadcast. A key that misses the list is handled
 # like any ordinary one, and holds less than a ten-thousandth of the rows.
@@ -29,6 +32,23 @@ def heavy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows, of all its keys together, that a task should hold in memory."""
+    rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if rows < 1:
+        raise ValueError(f"{TASK_ROWS_SETTING} must be at least 1")
+    return rows
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to hold so many rows, and to keep all cores busy.
+
+    Left to itself, Spark sizes tasks by compressed bytes and makes no more than the session's
+    shuffle partitions, so that one task may have to sort many millions of rows.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-row_count // task_rows(spark)))
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest keys of `rows`, each with the number of `_parts` it should be split into."""
     limit = heavy_rows(rows.sparkSession)

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.points import SERIES_KEY, daily_totals
+from tallymill.operators.skew import tasks_for
 from tallymill.plans.inputs import read_flows
 from tallymill.plans.scope import ALL_DAYS, Scope
+from tallymill.sources.workspace import materialize
 
 # A day deviates from the usual by at most this share, so that a spike does not spread.
 MAX_DEVIATION = 0.3
@@ -43,10 +45,10 @@ def impute_missing_flows(
     kind = F.when(actual.isNull(), "missing").when(is_held_out, "held_out").otherwise("known")
 
     next_day = F.lead(day).over(Window.partitionBy(*SERIES_KEY).orderBy(day))
+    totals = materialize(daily_totals(read_flows(spark, input_dir, scope)))
     days = (
-        daily_totals(read_flows(spark, input_dir, scope))
         # A site has one row per flow and day by now, so all windows below can share one shuffle.
-        .repartition("site_id")
+        totals.repartition(tasks_for(spark, _days_spanned(totals)), "site_id")
         .withColumn("gap", F.zeroifnull(F.datediff(next_day, day) - 1))
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), "gap")))
         .withColumn("metric_day", F.date_add(day, "days_later"))
@@ -63,6 +65,12 @@ def impute_missing_flows(
     )
 
 
+def _days_spanned(totals: DataFrame) -> int:
+    """The number of rows that all series have together once their gaps are filled."""
+    span = F.datediff(F.max("metric_day"), F.min("metric_day")) + 1
+    return totals.groupBy(*SERIES_KEY).agg(span.alias("days")).agg(F.sum("days")).first()[0] or 0
+
+
 def _with_estimates(days: DataFrame) -> DataFrame:
     """Add each day's `estimate`, given the value of the `known` ones."""
     series = Window.partitionBy(*SERIES_KEY)

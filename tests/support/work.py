@@ -19,6 +19,11 @@ class Work:
         """Fails rather than count too few if Spark no longer remembers one of the stages."""
         return sum(self.find_stage(stage).shuffleWriteRecords() for stage in self.stages)
 
+    @property
+    def most_tasks(self):
+        """The number of tasks in the widest stage."""
+        return max(self.find_stage(stage).numTasks() for stage in self.stages)
+
     def scans_of(self, table):
         """How many of the plans read this input table."""
         return sum(bool(re.search(rf"/{table}\.parquet", plan)) for plan in self.plans)
