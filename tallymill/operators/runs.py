@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import filled
 from tallymill.operators import Measures, combined
-from tallymill.operators.skew import heavy_keys, with_time_slice
+from tallymill.operators.skew import heavy_keys, tasks_for, with_time_slice
 
 
 def find_runs(
@@ -18,6 +18,7 @@ def find_runs(
     measures: Measures | None = None,
     min_points: Column | int = 1,
     heavy: DataFrame | None = None,
+    expected_points: int | None = None,
 ) -> DataFrame:
     """One row per run of at least `min_points` consecutive points of a key with equal `state`.
 
@@ -29,10 +30,14 @@ def find_runs(
     No task sorts the whole series of a heavy key. Its runs are found within time slices, and only
     the pieces at the edges of slices are then brought together. A caller that can find the `heavy`
     keys more cheaply than by counting `points` may pass them, also by a subset of `keys`.
+    Given a rough number of `expected_points`, more points make more tasks instead of larger ones.
     """
     measures = measures or {}
     heavy = heavy_keys(points, keys) if heavy is None else heavy
     sliced = with_time_slice(points, heavy, time).withColumn("_needed", F.lit(min_points))
+    if expected_points is not None:
+        tasks = tasks_for(points.sparkSession, expected_points)
+        sliced = sliced.repartition(tasks, *keys, "_slice")
     keys = [*keys, "_needed"]
     pieces = _pieces(sliced, keys, time, state, measures)
 
@@ -55,11 +60,13 @@ def _pieces(
         {
             "_position": F.row_number().over(in_slice),
             "_continues": _same_as_before(state, in_slice),
+            "_goes_on": F.col(state) == F.lead(state).over(in_slice),
             "_next_at": F.lead(time).over(in_slice),
         }
     )
-    # Points without a state have done their part by now, unless they are at the edge of a slice.
-    relevant = numbered.where(filled(state) | (position == 1) | ~filled("_next_at"))
+    # Points that can be in no run have done their part by now, unless at the edge of a slice.
+    may_count = filled(state) & (F.col("_continues") | F.col("_goes_on") | (needed <= 1))
+    relevant = numbered.where(may_count | (position == 1) | ~filled("_next_at"))
     in_pieces = relevant.withColumn("_piece", _start_of_run(in_slice))
 
     # Any early point of a slice may be the one that confirms a run from before, so they stay apart.

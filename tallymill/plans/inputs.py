@@ -47,6 +47,13 @@ def heavy_series(
     return heavy_keys(_point_source(spark, input_dir, metrics, scope), SERIES_KEY)
 
 
+def most_points(
+    spark: SparkSession, input_dir: str, metrics: DataFrame | None, scope: Scope
+) -> int:
+    """An upper bound on the rows of `read_points_of`, found without applying any corrections."""
+    return _point_source(spark, input_dir, metrics, scope).count()
+
+
 def read_readings(spark: SparkSession, input_dir: str, scope: Scope) -> DataFrame:
     """The readings observed within `scope`, as they were delivered."""
     return read_table(spark, input_dir, "readings").where(scope.covers("observed_at"))

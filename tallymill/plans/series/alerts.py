@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.points import SERIES_KEY
 from tallymill.operators.rules import apply_rules
 from tallymill.operators.runs import find_runs
-from tallymill.plans.inputs import heavy_series, read_points_of
+from tallymill.plans.inputs import heavy_series, most_points, read_points_of
 from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
 
@@ -32,6 +32,7 @@ def alert_episodes(spark: SparkSession, input_dir: str, *, scope: Scope = ALL_DA
         measures={"worst": F.max},
         min_points=F.greatest("min_points", F.lit(1)),
         heavy=heavy_series(spark, input_dir, rules, scope),
+        expected_points=most_points(spark, input_dir, rules, scope),
     )
     return runs.select(
         "rule_id",

@@ -7,7 +7,7 @@ from tallymill.functions import bind, filled
 from tallymill.functions.numeric import array_median, ratio
 from tallymill.operators.points import SERIES_KEY, daily_totals
 from tallymill.operators.runs import find_runs
-from tallymill.plans.inputs import heavy_series, read_points, read_points_of
+from tallymill.plans.inputs import heavy_series, most_points, read_points, read_points_of
 from tallymill.plans.scope import ALL_DAYS, Scope
 
 
@@ -131,6 +131,7 @@ def detect_stuck_series(
         state="metric_value",
         min_points=min_points,
         heavy=heavy_series(spark, input_dir, metrics=None, scope=scope),
+        expected_points=most_points(spark, input_dir, metrics=None, scope=scope),
     )
     return runs.select(
         *SERIES_KEY,

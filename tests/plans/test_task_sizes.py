@@ -2,10 +2,14 @@
 
 from datetime import timedelta
 
+import pytest
+
 from tallymill.operators.skew import TASK_ROWS_SETTING
+from tallymill.plans.series.alerts import alert_episodes
+from tallymill.plans.series.anomalies import detect_stuck_series
 from tallymill.plans.series.imputation import impute_missing_flows
-from tests.support.compare import assert_same_rows
-from tests.support.tables import VISITS, at, reading
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.tables import VISITS, at, decimal, reading
 from tests.support.work import work_done
 
 
@@ -21,3 +25,18 @@ def test_the_days_of_gaps_count_towards_the_tasks_that_fill_them(spark, tables,
     with work_done(spark) as work:
         assert_same_rows(impute_missing_flows(spark, input_dir, min_known_days=2), expected)
     assert (len(expected), work.most_tasks) == (6000, 20)
+
+
+@pytest.mark.parametrize("report", [detect_stuck_series, alert_episodes])
+def test_runs_are_found_by_as_many_tasks_as_the_points_need(spark, tables, use_settings, report):
+    readings = [
+        reading(site, VISITS, at("01-01") + timedelta(day), value)
+        for site in range(60)
+        for day, value in enumerate([1, 2, *[7] * 5, 3, *[7] * 4, 4, 9, 5])
+    ]
+    limit = {"comparator": "above", "threshold": decimal(6), "min_points": 1}
+    input_dir = tables(readings=readings, alert_rules=[dict(limit, rule_id=1, metric_id=VISITS)])
+    use_settings({TASK_ROWS_SETTING: "45"})
+    with work_done(spark) as work:
+        assert_matches_sql(report(spark, input_dir), report, input_dir)
+    assert work.most_tasks == 20
