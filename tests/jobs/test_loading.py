@@ -1,16 +1,20 @@
 """Gating loads of readings, and loading the usage mart."""
 
+import re
 from random import Random
 
 import pytest
 
 from tallymill.jobs import gate, usage_mart
 from tallymill.jobs.gate import gate_reading_loads
+from tallymill.jobs.release import release_held_loads
 from tallymill.jobs.usage_mart import UsageMart, load_usage_mart
+from tallymill.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING
 from tallymill.sources.inputs import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.stops import stopped_at
 from tests.support.tables import VISITS, on, reading, usage_event
+from tests.support.work import work_done
 
 
 def load(day, values, without_site=0):
@@ -61,6 +65,28 @@ def test_loads_are_published_or_held_whole_through_a_stop_and_a_change(spark, ta
     assert set(untouched) < set(published.folders())
 
 
+@pytest.mark.parametrize("job", [gate_reading_loads, release_held_loads])
+def test_whole_readings_are_shuffled_once_and_stored_once(spark, tables, job):
+    input_dir = tables(readings=[*load("01-01", range(20)) * 2, *load("01-08", range(5))])
+    with work_done(spark) as work:
+        assert_matches_sql(job(spark, input_dir), job, input_dir)
+    plans = [plan.partition("== Initial Plan ==")[0] for plan in work.plans if "remark#" in plan]
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert [len(re.findall(r"- Exchange \(", plan)) for plan in writes] == [1, 1]
+
+
+def test_a_flood_of_copies_and_a_day_of_many_tasks_store_each_reading_once(
+    spark, tables, output_dir, use_settings
+):
+    use_settings({HEAVY_ROWS_SETTING: "10", TASK_ROWS_SETTING: "16"})
+    flooded, large, small = (load("01-01", range(9)), load("01-02", range(60)), load("01-09", [1]))
+    readings = [*flooded, *flooded[:1] * 300, *large * 2, *small * 50]
+    gate_reading_loads(spark, tables(readings=readings), output_dir)
+    for table, rows in ((gate.PUBLISHED_READINGS, flooded + large), (gate.HELD_READINGS, small)):
+        stored = table.at(spark, output_dir).read().select("reading_id", "remark")
+        assert_same_rows(stored, [(row["reading_id"], row["remark"]) for row in rows])
+
+
 def test_drift_carries_over_from_one_band_of_values_to_the_next(spark, tables, use_settings):
     use_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random, days = Random(1), {"01-01": 50, "01-08": 60, "01-15": 35, "01-29": 48}
