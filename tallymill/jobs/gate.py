@@ -176,8 +176,9 @@ def _widest_gaps(values: DataFrame, loads: DataFrame) -> DataFrame:
     how far the gap moves within it, and is copied to the later loads after it has been shuffled.
     """
     values = values.where(filled("metric_value"))
-    ranged = values.repartitionByRange("load.metric_id", "metric_value")
-    banded = ranged.withColumn("band", F.spark_partition_id()).repartition("band")
+    bands = tasks_for(values.sparkSession, values.count() * (1 + len(BASELINE_LAGS)))
+    ranged = values.repartitionByRange(bands, "load.metric_id", "metric_value")
+    banded = ranged.withColumn("band", F.spark_partition_id()).repartitionById(bands, "band")
     sizes = loads.select("load", "own_values", "baseline_values")
     sizes = sizes.where(F.least("own_values", "baseline_values") >= MIN_VALUES)
 

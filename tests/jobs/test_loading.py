@@ -95,6 +95,14 @@ def test_drift_carries_over_from_one_band_of_values_to_the_next(spark, tables, u
     assert_matches_sql(gate_reading_loads(spark, input_dir), gate_reading_loads, input_dir)
 
 
+def test_more_values_are_cut_into_more_bands(spark, tables, use_settings):
+    use_settings({TASK_ROWS_SETTING: "50"})
+    input_dir = tables(readings=[*load("01-01", range(100)), *load("01-08", range(20, 120))])
+    with work_done(spark) as work:
+        assert_matches_sql(gate_reading_loads(spark, input_dir), gate_reading_loads, input_dir)
+    assert work.most_tasks == 20
+
+
 MEMBERS = {
     "site_key": ["site_id"],
     "page_key": ["page_path"],
