@@ -3,7 +3,11 @@
 A sequence that contains a pattern is represented by what is left of it after the pattern's earliest
 match (Pei et al., "PrefixSpan", 2001). Each pass extends the frequent patterns by every symbol that
 still occurs in those remainders. A pattern is never commoner than its prefix, so nothing is missed
-and no limit on the length is needed. Each pass is stored.
+and no limit on the length is needed.
+
+There are far more remainders than sequences, so they are counted in the tasks that make them, and
+only those of frequent patterns are stored for the next pass. Within a pass, a pattern goes by its
+`stem`, the number of the frequent pattern that it grew from, and the `suffix` added since.
 
 Sequences are held as strings of bounded length. One that does not fit into a single such chunk
 gets an index of sequels, which says where each symbol occurs next after each of its chunks.
@@ -15,7 +19,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import lookup_join
+from tallymill.operators.skew import lookup_join, task_rows
 from tallymill.sources.workspace import materialize
 
 CHUNK_SYMBOLS = 4096
@@ -24,6 +28,7 @@ ROWS_ON_SPECULATION, MAX_STEPS_PER_PASS = 5_000_000, 8
 
 _SEQUENCE = ("owner", "sequence")
 _CHUNK = (*_SEQUENCE, "chunk")
+_PATTERN = ("stem", "suffix")
 
 
 def frequent_subsequences(
@@ -43,26 +48,24 @@ def frequent_subsequences(
 
     # A first chunk is one that no sequel leads to.
     later = sequels.select(*_SEQUENCE, F.col("next_chunk").alias("chunk"))
-    remainders = chunks.join(later, list(_CHUNK), "left_anti").withColumn("pattern", F.lit(""))
-    found, length, waiting = [], 0, total
+    remainders = chunks.join(later, list(_CHUNK), "left_anti").selectExpr("*", "0L AS stem")
+    stems = steps.sparkSession.range(1).selectExpr("id AS stem", "'' AS pattern")
+    found, waiting = [], total
     while waiting or not found:
         affordable = int(log(ROWS_ON_SPECULATION / max(waiting, 1), max(len(alphabet), 2)))
-        levels = [remainders]
+        levels = [remainders.withColumn("suffix", F.lit(""))]
         # Looking up sequels doubles the plan with each step.
         for _ in range(max(1, min(affordable, 2 if has_sequels else MAX_STEPS_PER_PASS))):
             levels.append(_extended(levels[-1], sequels if has_sequels else None, alphabet))
-            length += 1
-        extended = materialize(reduce(DataFrame.union, levels[1:]))
-        counts = extended.groupBy("pattern").agg(
-            F.count("*").alias("sequences"), F.count_distinct("owner").alias("owners")
-        )
-        found.append(materialize(counts.where(F.col("sequences") >= needed)))
-
-        longest = found[-1].where(is_longest := F.length("pattern") == length)
-        remainders = lookup_join(extended.where(is_longest), longest.select("pattern"), ["pattern"])
-        waiting = longest.agg(F.sum("sequences")).first()[0] or 0
-
-    patterns = materialize(reduce(DataFrame.union, found))
+        extended = reduce(DataFrame.union, levels[1:])
+        found.append(materialize(_frequent(extended, stems, alphabet, needed)))
+
+        longest = found[-1].where(F.length("suffix") == len(levels) - 1)
+        stems = longest.selectExpr("number AS stem", "pattern")
+        if waiting := longest.agg(F.sum("sequences")).first()[0] or 0:
+            remainders = _carried_over(levels[-1], longest)
+
+    patterns = materialize(reduce(DataFrame.union, found).select("pattern", "sequences", "owners"))
     prefixes = patterns.selectExpr("pattern AS prefix", "sequences AS prefix_sequences")
     patterns = patterns.withColumn("prefix", F.left("pattern", F.length("pattern") - 1))
     placed = lookup_join(patterns, prefixes, ["prefix"], "left")
@@ -100,7 +103,8 @@ def _extended(remainders: DataFrame, sequels: DataFrame | None, alphabet: str) -
     tried = remainders.withColumn("symbol", F.explode(F.lit(list(alphabet)))).select(
         *_CHUNK,
         "symbol",
-        F.concat("pattern", "symbol").alias("pattern"),
+        "stem",
+        F.concat("suffix", "symbol").alias("suffix"),
         "rest",
         "may_go_on",
     )
@@ -113,5 +117,50 @@ def _extended(remainders: DataFrame, sequels: DataFrame | None, alphabet: str) -
     return matched.drop("symbol")
 
 
+def _frequent(remainders: DataFrame, stems: DataFrame, alphabet: str, needed: int) -> DataFrame:
+    """Each `pattern` with enough `sequences`, its `owners`, and a `number` close to its kin's."""
+    return (
+        remainders.groupBy(*_PATTERN)
+        .agg(F.count("*").alias("sequences"))
+        .where(F.col("sequences") >= needed)
+        .join(_owners(remainders, alphabet), list(_PATTERN))
+        .join(stems, "stem")
+        .withColumn("pattern", F.concat("pattern", "suffix"))
+        .sortWithinPartitions(F.length("pattern"), "pattern")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+
+
+def _owners(remainders: DataFrame, alphabet: str) -> DataFrame:
+    """The exact number of distinct `owners` of each pattern.
+
+    A stem and a last symbol make one bit of an owner's 64-bit words, so that one shuffled row
+    stands for many patterns.
+    """
+    size, symbols = len(alphabet), F.lit(alphabet)
+    slot = F.col("stem") * size + F.instr(symbols, F.substring("suffix", -1, 1)) - 1
+    middle = F.left("suffix", F.length("suffix") - 1)
+    last = F.substr(symbols, (F.col("slot") % size + 1).cast("int"), F.lit(1))
+    stem = F.expr(f"slot div {size}")
+    return (
+        remainders.select("owner", middle.alias("middle"), slot.alias("slot"))
+        .groupBy("owner", "middle", F.expr("slot div 64").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("bits", "bit") == 1)
+        .groupBy(F.expr("word * 64 + bit").alias("slot"), "middle")
+        .agg(F.count("*").alias("owners"))
+        .select(stem.alias("stem"), F.concat("middle", last).alias("suffix"), "owners")
+    )
+
+
+def _carried_over(remainders: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Store the remainders of `frequent` patterns that have symbols left, under their new stems."""
+    unfinished = remainders.where("rest != '' OR may_go_on")
+    kept = lookup_join(unfinished, frequent.select(*_PATTERN, "number"), _PATTERN)
+    renamed = kept.select(*_CHUNK, F.col("number").alias("stem"), "rest", "may_go_on")
+    return materialize(renamed, file_rows=task_rows(remainders.sparkSession))
+
+
 def _after_symbol() -> Column:
     return F.expr("substr(rest, instr(rest, symbol) + 1)")

@@ -44,15 +44,20 @@ def scratch_folder(spark: SparkSession) -> ScratchFolder:
 
 
 def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, *, compression: str | None = None
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    *,
+    compression: str | None = None,
+    file_rows: int | None = None,
 ) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy belongs to `spark`, if that is given.
 
     It lasts until the end of the enclosing `scratch_scope`, or else of the application.
     Unlike `checkpoint()`, a Parquet copy is read column by column and tells Spark its true size.
+    With at most `file_rows` in a file, even rows that compress very well are read by many tasks.
     """
     spark = spark or rows.sparkSession
-    return _copy(spark, rows, scratch_folder(spark), compression)
+    return _copy(spark, rows, scratch_folder(spark), compression, file_rows)
 
 
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -85,7 +90,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _copy(
-    spark: SparkSession, rows: DataFrame, scratch: ScratchFolder, compression: str | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    scratch: ScratchFolder,
+    compression: str | None = None,
+    file_rows: int | None = None,
 ) -> DataFrame:
-    rows.write.parquet(scratch / "rows", compression=compression)
+    writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
+    writer.parquet(scratch / "rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(scratch / "rows")

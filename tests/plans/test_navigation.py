@@ -13,6 +13,7 @@ from tallymill.operators.skew import HEAVY_ROWS_SETTING, SLICE_SETTING
 from tallymill.plans.usage.navigation import ACTIONS, frequent_event_paths, page_flow_importance
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import at, usage_event
+from tests.support.work import work_done
 
 GAP = timedelta(minutes=30)
 
@@ -108,6 +109,16 @@ def test_a_path_may_be_as_long_as_a_session(spark, tables):
     )
 
 
+def test_users_are_counted_without_shuffling_each_of_their_paths(spark, tables):
+    names = [*ACTIONS.values()] * 2
+    visits = [*((user, "01-01") for user in range(200)), *((user, "01-02") for user in range(9))]
+    events = [usage_event(user, name, day) for user, day in visits for name in names]
+    with work_done(spark) as work:
+        paths = frequent_event_paths(spark, tables(usage_events=events)).collect()
+    assert {(it.session_count, it.user_count) for it in paths} == {(209, 200)}
+    assert len(paths) > 900 and work.shuffled_rows < 200 * len(paths) * 0.75
+
+
 def test_importance_in_the_sample(spark, sample_dir):
     assert_importance_is_solved(spark, sample_dir)
 
