detect_series_periods: finish each series in one task

Symptom: The report shuffled 441 MB to read 0.07 GB (5 million readings).
Evidence: After corrections (158 MB), points were shuffled for a salted join (81 MB) and again by series (54 MB), and a row per series and period twice more (84 and 52 MB).
Fix: One shuffle by series now serves the join, the sums and the choice of period, in as many tasks as the rows need. Heavy series are still divided; their broadcast list has at most 10,000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1829 -> 1216 s, shuffle 4.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.07 GB, longest task 78 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7135 -> 5388 s, shuffle 33.49 -> 16.79 GB, spill 0.00 -> 0.00 GB, read 10.88 -> 12.56 GB, longest task 97 -> 44 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1776 -> 1153 s, shuffle 4.45 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.73 GB, longest task 82 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import ratio
 from tallymill.functions.times import DAY, micros, micros_between
 from tallymill.operators.points import SERIES_KEY, valid_points
-from tallymill.operators.skew import heavy_rows, lookup_join
+from tallymill.operators.skew import (
+    MAX_HEAVY_KEYS,
+    fits_broadcast,
+    heavy_rows,
+    join_heavy,
+    lookup_join,
+    tasks_for,
+)
 from tallymill.plans.inputs import read_points_of
 from tallymill.plans.scope import ALL_DAYS, Scope
 from tallymill.sources.inputs import read_table
@@ -35,22 +42,20 @@ def detect_series_periods(
     metrics = read_table(spark, input_dir, "metric_defs")
     metrics = metrics.where(F.col("metric_kind").isin("flow", "gauge"))
     points = materialize(valid_points(read_points_of(spark, input_dir, metrics, scope), metrics))
-    power, period = F.col("power"), F.col("period")
-    is_strongest = power >= F.max(power).over(Window.partitionBy(*SERIES_KEY)) - POWER_TOLERANCE
-    return (
-        _periodogram(_centred(points, min_points))
-        .withColumn("contender", F.when(is_strongest, period))
-        .groupBy(*SERIES_KEY, "point_count")
-        .agg(
-            F.min("contender").alias("period_days"),
-            F.min_by(power, "contender").alias("period_power"),
-            F.max(F.when(period == WEEK, power)).alias("weekly_power"),
-        )
+    series = materialize(_summaries(points, min_points))
+    heavy = materialize(
+        series.where(F.col("point_count") > heavy_rows(spark))
+        .orderBy(F.desc("point_count"), *SERIES_KEY)
+        .limit(MAX_HEAVY_KEYS)
     )
+    whole = _whole_series(join_heavy(points, heavy, SERIES_KEY, "anti"), series.where("usable"))
+    divided = _divided_series(join_heavy(points, heavy, SERIES_KEY, "semi"), heavy.where("usable"))
+    # The two meet last: a series that lies in one task is finished there, with no further shuffle.
+    return _strongest(_periodogram(whole)).unionByName(_strongest(_periodogram(divided)))
 
 
-def _centred(points: DataFrame, min_points: int) -> DataFrame:
-    """The points of usable series: their `deviation`, and the microseconds `elapsed` of `span`."""
+def _summaries(points: DataFrame, min_points: int) -> DataFrame:
+    """The `point_count`, `total`, `start` and `span` of each series, and whether it is `usable`."""
     value, time, count = F.col("metric_value"), F.col("observed_at"), F.col("point_count")
     series = points.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("point_count"),
@@ -60,11 +65,38 @@ def _centred(points: DataFrame, min_points: int) -> DataFrame:
         (F.min(value) < F.max(value)).alias("varies"),
     )
     usable = (count >= min_points) & F.col("varies") & (F.col("span") >= micros(2 * WEEK * DAY))
-    return lookup_join(points, materialize(series.where(usable)), SERIES_KEY).select(
+    return series.withColumn("usable", usable).drop("varies")
+
+
+def _whole_series(points: DataFrame, series: DataFrame) -> DataFrame:
+    """The centred points of `series`, each series within one task."""
+    counts = series.agg(F.count("*"), F.zeroifnull(F.sum("point_count")))
+    series_count, point_count = counts.first()
+    # Besides reading the points, a task holds each period's row thrice: partial, final and sorted.
+    tasks = tasks_for(points.sparkSession, point_count + 3 * len(PERIODS) * series_count)
+    if fits_broadcast(series):
+        return _centred(lookup_join(points, series, SERIES_KEY)).repartition(tasks, *SERIES_KEY)
+    # The join shares the shuffle. A task holds only its series' summaries, and sorts no points.
+    together = points.repartition(tasks, *SERIES_KEY)
+    return _centred(together.join(series.hint("shuffle_hash"), list(SERIES_KEY)))
+
+
+def _divided_series(points: DataFrame, series: DataFrame) -> DataFrame:
+    """The centred points of `series`, each series in parts that are small enough for one task."""
+    centred = _centred(lookup_join(points, series, SERIES_KEY))
+    parts = F.ceil(F.col("point_count") / heavy_rows(points.sparkSession))
+    # Once a part lies together, its rows per period are summed before the next shuffle.
+    return centred.repartition(*SERIES_KEY, F.pmod(F.xxhash64("elapsed"), parts))
+
+
+def _centred(points: DataFrame) -> DataFrame:
+    """Of points with their summaries: the `deviation`, and the microseconds `elapsed` of `span`."""
+    value, count = F.col("metric_value"), F.col("point_count")
+    return points.select(
         *SERIES_KEY,
         count,
         "span",
-        micros_between("start", time).alias("elapsed"),
+        micros_between("start", "observed_at").alias("elapsed"),
         # Subtracting as decimals keeps a small wave on a high level.
         ratio(value * count.cast("decimal(15,0)") - F.col("total"), count).alias("deviation"),
     )
@@ -76,12 +108,24 @@ def _periodogram(points: DataFrame) -> DataFrame:
     angle, deviation = tau * (F.col("elapsed") % length) / length, F.col("deviation")
     cosines, sines = (F.sum(deviation * wave(angle)) for wave in (F.cos, F.sin))
     power = 2 * (cosines**2 + sines**2) / (F.count("*") * F.sum(deviation * deviation))
-    parts = F.ceil(F.col("point_count") / heavy_rows(points.sparkSession))
     return (
-        # Once a series lies together, its rows per period are summed before the next shuffle.
-        points.repartition(*SERIES_KEY, F.pmod(F.xxhash64("elapsed"), parts))
-        .withColumn("period", F.explode(F.lit(list(PERIODS))))
+        points.select("*", F.posexplode(F.lit(list(PERIODS))).alias("place", "period"))
         .where(2 * length <= F.col("span"))
-        .groupBy(*SERIES_KEY, "point_count", "period")
+        # Groups are found much faster if they differ in an integer, not just in a double.
+        .groupBy(*SERIES_KEY, "point_count", "period", "place")
         .agg(power.alias("power"))
     )
+
+
+def _strongest(periodogram: DataFrame) -> DataFrame:
+    """The shortest of each series' strongest periods, with its power and that of the week."""
+    power, period, series = F.col("power"), F.col("period"), Window.partitionBy(*SERIES_KEY)
+    is_strongest = power >= F.max(power).over(series) - POWER_TOLERANCE
+    return (
+        periodogram.withColumn("contender", F.when(is_strongest, period))
+        .withColumn("weekly_power", F.max(F.when(period == WEEK, power)).over(series))
+        .withColumn("period_days", F.min("contender").over(series))
+        .where(period == F.col("period_days"))
+        .withColumnRenamed("power", "period_power")
+        .select(*SERIES_KEY, "point_count", "period_days", "period_power", "weekly_power")
+    )
