merge_reading_corrections: merge only the days already stored

Symptom: The job read 41.3 million rows to merge 5 million readings.
Evidence: Each reduced load was read back four times: for the quarantine, to list its days, to sample ranges and to shuffle. Rows of new days were then reduced again, with nothing to compete against.
Fix: The load's scratch copy is divided, without a sort, into rejected rows, rows of stored days and rows of new days. Each step reads only its part, and new days are written without a merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 823 -> 729 s, shuffle 3.79 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.17 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 4126 -> 2968 s, shuffle 23.37 -> 24.16 GB, spill 0.00 -> 0.00 GB, read 41.68 -> 26.45 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 835 -> 779 s, shuffle 3.31 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 3.66 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions import filled
+from tallymill.functions import filled, first_true
 from tallymill.functions.times import day_of, time_literal
 from tallymill.operators.latest import latest_per_key
 from tallymill.operators.points import ARRIVAL_ORDER, POINT_KEY, last_readings, missing_key
@@ -66,13 +66,23 @@ class CurrentReadings:
         # A reading without a full key competes with nothing but its own copies.
         keyed = readings.withColumn("reject_id", F.when(~filled(*POINT_KEY), F.col("reading_id")))
         reduced = latest_per_key(keyed, [*POINT_KEY, "reject_id"], ARRIVAL_ORDER, ["metric_value"])
+        parts = {
+            "rejected": filled("reject_id"),
+            "late": self.table.in_stored_partition(),
+            "fresh": F.lit(True),
+        }
+        rows = _as_rows(reduced).withColumn("part", first_true(parts)).drop("reject_id")
         with scratch_scope():
-            load = materialize(_as_rows(reduced))
-            rejected = load.where(filled("reject_id")).withColumn("reason", missing_key())
+            load = materialize(rows, partition_by="part")
+            rejected, late, fresh = (load.where(F.col("part") == it).drop("part") for it in parts)
+            rejected = rejected.withColumn("reason", missing_key())
             self.quarantine.append_unseen(rejected, "reading_id")
-            accepted = load.where(~filled("reject_id")).drop("reject_id")
-            days = self.table.partitions_of(accepted)
-            self.table.replace(_merged(self.table.read(days), accepted), days, receipt)
+            days = self.table.partitions_of(late)
+            # Readings of days that the table lacks have no stored row to compete with.
+            written = fresh.hint("rebalance", "observed_day")
+            if days:
+                written = written.unionByName(_merged(self.table.read(days), late))
+            self.table.replace(written, days, receipt)
 
 
 def _merged(stored: DataFrame, load: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,6 +112,11 @@ class StoredTable:
         """The partitions that `rows` fall in: one value per folder, however many rows there are."""
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
+    def in_stored_partition(self) -> Column:
+        """Whether a row falls in a partition that the table has by now; no data is read."""
+        text = F.coalesce(F.col(self.spec.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return text.isin([folder.rpartition("=")[2] for folder in self._current().folders])
+
     def replace(
         self,
         rows: DataFrame,

@@ -12,6 +12,9 @@ from tallymill.sources.files import ScratchFolder
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that meets this many partitions sorts its remaining rows instead of opening more files.
+MAX_OPEN_FILES = 4
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -49,14 +52,19 @@ def materialize(
     *,
     compression: str | None = None,
     file_rows: int | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy belongs to `spark`, if that is given.
 
     It lasts until the end of the enclosing `scratch_scope`, or else of the application.
     Unlike `checkpoint()`, a Parquet copy is read column by column and tells Spark its true size.
     With at most `file_rows` in a file, even rows that compress very well are read by many tasks.
+    `partition_by` names a column of two or three values; a filter on it reads no other rows.
     """
     spark = spark or rows.sparkSession
+    if partition_by:
+        with _writing_unsorted(rows.sparkSession):
+            return _copy(spark, rows, scratch_folder(spark), compression, file_rows, partition_by)
     return _copy(spark, rows, scratch_folder(spark), compression, file_rows)
 
 
@@ -89,13 +97,25 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have tasks write a few partitions side by side, which spares them sorting their rows."""
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
+
 def _copy(
     spark: SparkSession,
     rows: DataFrame,
     scratch: ScratchFolder,
     compression: str | None = None,
     file_rows: int | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
-    writer.parquet(scratch / "rows", compression=compression)
+    writer.parquet(scratch / "rows", partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(scratch / "rows")

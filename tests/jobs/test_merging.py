@@ -47,6 +47,47 @@ def test_corrections_resume_with_the_unfinished_load(spark, tables, output_dir):
     assert_same_rows(current.quarantine.read().select("reason"), [("null_site_id",)])
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_load_of_new_days_is_read_back_once(spark, tables, output_dir, use_settings, threshold):
+    use_settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    current = CurrentReadings(spark, output_dir)
+    for day in ("01-10", "01-11"):
+        load = [reading(site, VISITS, day, 10) for site in [None, *range(499)]]
+        with work_done(spark) as work:
+            current.merge(read_table(spark, tables(readings=load), "readings"))
+        assert work.rows_read < 2.1 * len(load)
+    assert (current.table.read().count(), current.quarantine.read().count()) == (998, 2)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_load_may_mix_new_days_stored_days_and_odd_rows(
+    spark, tables, output_dir, use_settings, threshold
+):
+    use_settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    keyless = [reading(None, VISITS, "01-01", 1), reading(1, VISITS, None, None, received="01-01")]
+    first = [reading(site, VISITS, day, 5) for site in (1, 2) for day in ("01-01", "01-02")]
+    second = [
+        reading(1, VISITS, "01-02", None, received="01-04"),
+        reading(1, VISITS, "01-03", 6),
+        reading(1, VISITS, "01-03", 7, received="01-04"),
+    ]
+    current = CurrentReadings(spark, output_dir)
+    for load in (first + keyless, [], (second + keyless) * 2):
+        current.merge(read_table(spark, tables(readings=load), "readings"))
+    assert_same_rows(
+        current.table.read().select("observed_day", "site_id", "metric_value"),
+        [
+            (on("01-01"), 1, 5),
+            (on("01-01"), 2, 5),
+            (on("01-02"), 1, None),
+            (on("01-02"), 2, 5),
+            (on("01-03"), 1, 7),
+        ],
+    )
+    reasons = current.quarantine.read().select("reason")
+    assert_same_rows(reasons, [("null_site_id",), ("null_observed_at",)])
+
+
 def test_reports_can_take_their_points_from_the_merged_table(spark, awkward_dir, output_dir):
     merge_reading_corrections(spark, awkward_dir, output_dir, loads=3)
     scope = Scope(points_table=CurrentReadings(spark, output_dir).table.path)

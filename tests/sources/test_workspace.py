@@ -4,7 +4,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallymill.sources.workspace import materialize, scratch_scope, shared_dir
+from tallymill.sources.workspace import OPEN_FILES_SETTING, materialize, scratch_scope, shared_dir
+from tests.support.work import work_done
 
 
 def session(master, folder):
@@ -38,6 +39,17 @@ def test_copies_lie_in_the_shared_folder(spark):
     assert all(urlparse(shared_dir(spark)).path in file for file in copy.inputFiles())
 
 
+def test_a_partitioned_copy_is_written_unsorted_and_read_in_parts(spark):
+    setting = spark.conf.get(OPEN_FILES_SETTING)
+    rows = spark.range(100).selectExpr("id", "id % 10 = 0 AS rare")
+    with work_done(spark) as writing:
+        copy = materialize(rows, partition_by="rare")
+    with work_done(spark) as reading:
+        assert len(copy.where("rare").collect()) == 10
+    assert reading.rows_read == 10 and "Sort" not in "".join(writing.plans)
+    assert spark.conf.get(OPEN_FILES_SETTING) == setting
+
+
 def test_a_scope_removes_its_own_copies_and_no_others(spark):
     def new_copy():
         return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)

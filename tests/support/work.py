@@ -19,6 +19,11 @@ class Work:
         """Fails rather than count too few if Spark no longer remembers one of the stages."""
         return sum(self.find_stage(stage).shuffleWriteRecords() for stage in self.stages)
 
+    @property
+    def rows_read(self):
+        """The rows read from files, be they inputs, stored tables or intermediate copies."""
+        return sum(self.find_stage(stage).inputRecords() for stage in self.stages)
+
     @property
     def most_tasks(self):
         """The number of tasks in the widest stage."""
