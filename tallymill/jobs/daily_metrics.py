@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import filled, first_true
 from tallymill.functions.numeric import mean
 from tallymill.functions.times import day_of, in_month, month_of
-from tallymill.operators.points import (
-    POINT_KEY,
-    SERIES_KEY,
-    current_points,
-    missing_key,
-    out_of_range,
-)
+from tallymill.operators.points import SERIES_KEY, current_points, missing_key, out_of_range
 from tallymill.operators.sites import with_site_known
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.inputs import read_table
@@ -53,25 +47,20 @@ def build_daily_metrics(
     if month:
         readings = readings.where(in_month("observed_at", month))
     checked = check_points(
-        current_points(readings, carry=["reading_id"]),
+        current_points(readings, carry=["reading_id"], keep_keyless=True),
         read_table(spark, input_dir, "sites"),
         read_table(spark, input_dir, "metric_defs"),
     )
-    keyless = (
-        readings.select("reading_id", *POINT_KEY, "metric_value", missing_key().alias("reason"))
-        .where(filled("reason"))
-        .distinct()
-    )
 
     output_dir = resolve_output(spark, output_dir)
     daily = DAILY_METRICS.at(spark, output_dir)
     months = [month.replace(day=1)] if month else None
     with scratch_scope():
-        points = materialize(checked)
-        rejected = points.where(filled("reason")).select(keyless.columns).unionByName(keyless)
-        rejected = rejected.withColumn("metric_month", month_of("observed_at"))
+        marked = checked.withColumn("rejected", filled("reason"))
+        points = materialize(marked, partition_by="rejected")
+        rejected = points.where("rejected").withColumn("metric_month", month_of("observed_at"))
         QUARANTINE.at(spark, output_dir).replace(rejected, months)
-        daily.replace(daily_figures(points.where(~filled("reason"))), months)
+        daily.replace(daily_figures(points.where(~F.col("rejected"))), months)
     return daily.read().drop("metric_month")
 
 
@@ -80,13 +69,14 @@ def check_points(points: DataFrame, sites: DataFrame, metric_defs: DataFrame) ->
     measurable = metric_defs.where(F.col("metric_kind").isin("flow", "gauge", "counter")).select(
         "metric_id", "metric_kind", "min_value", "max_value"
     )
-    reason = first_true(
+    defect = first_true(
         {
             "unknown_site": ~F.col("site_known"),
             "unknown_metric": F.col("metric_kind").isNull(),
             "out_of_range": out_of_range(),
         }
     )
+    reason = F.coalesce(missing_key(), defect)
     described = lookup_join(with_site_known(points, sites), measurable, ["metric_id"], "left")
     return described.select(*points.columns, "metric_kind", reason.alias("reason"))
 

@@ -41,15 +41,32 @@ def of_metrics(rows: DataFrame, metrics: DataFrame) -> DataFrame:
     return lookup_join(rows, metrics.select("metric_id"), ["metric_id"], "left_semi")
 
 
-def last_readings(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Per point key, the id, arrival, value and `carry` of the reading that arrived last."""
+def last_readings(
+    readings: DataFrame, carry: Sequence[str] = (), *, keep_keyless: bool = False
+) -> DataFrame:
+    """Per point key, the id, arrival, value and `carry` of the reading that arrived last.
+
+    With `keep_keyless`, readings without a full key stay too, and compete only with their copies.
+    """
+    if keep_keyless:
+        identity = F.when(~filled(*POINT_KEY), F.struct("reading_id", "metric_value"))
+        keyed, keys = readings.withColumn("_keyless", identity), [*POINT_KEY, "_keyless"]
+        return latest_per_key(keyed, keys, ARRIVAL_ORDER, ["metric_value", *carry]).drop("_keyless")
     complete = readings.where(filled(*POINT_KEY))
     return latest_per_key(complete, POINT_KEY, ARRIVAL_ORDER, ["metric_value", *carry])
 
 
-def current_points(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The point key, `metric_value` and `carry` of each last reading, unless it is a withdrawal."""
-    standing = last_readings(readings, carry).where(filled("metric_value"))
+def current_points(
+    readings: DataFrame, carry: Sequence[str] = (), *, keep_keyless: bool = False
+) -> DataFrame:
+    """The point key, `metric_value` and `carry` of each last reading, unless it is a withdrawal.
+
+    With `keep_keyless`, each reading without a full key comes along once, with a value or without.
+    """
+    stays = filled("metric_value")
+    if keep_keyless:
+        stays |= ~filled(*POINT_KEY)
+    standing = last_readings(readings, carry, keep_keyless=keep_keyless).where(stays)
     return standing.select(*POINT_KEY, "metric_value", *carry)
 
 
